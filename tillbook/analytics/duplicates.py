@@ -87,14 +87,15 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
     identical = names.filter(F.col("copies") > 1).select("name_id", "name_id", F.size("words"), F.size("words"))
     matches = _similar_names(names, threshold).union(identical)
     name_blocks = names.select("name_id", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    for side in "ab":
-        matches = matches.join(name_blocks.toDF(f"name_{side}", f"block_{side}"), f"name_{side}")
-    matches = spread(matches, "name_a", "block_a", "name_b", "block_b")
     for side in "ab":
         place = [f"name_{side}", f"block_{side}"]
-        matches = matches.join(codes.toDF(*place, f"code_{side}"), place)
-    return matches.select(
-        F.least("code_a", "code_b").alias("code_a"), F.greatest("code_a", "code_b").alias("code_b"), "shared_words", "all_words"
+        per_block = matches.join(name_blocks.toDF(*place), f"name_{side}")
+        matches = spread(per_block, *place).join(codes.toDF(*place, f"code_{side}"), place)
+    return matches.filter((F.col("name_a") != F.col("name_b")) | (F.col("code_a") < F.col("code_b"))).select(
+        F.least("code_a", "code_b").alias("code_a"),
+        F.greatest("code_a", "code_b").alias("code_b"),
+        "shared_words",
+        "all_words",
     )
 
 

@@ -29,8 +29,14 @@ def parse_clock_time(text: Column, shapes: Sequence[str] = FEED_DATE_SHAPES) ->
     return F.coalesce(*rewritten).try_cast(TIME)
 
 
-def _lenient_utc(clock_time: Column, zone: str) -> Column:
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), clock_time)
+def clock_seconds(time: Column) -> Column:
+    """The whole seconds that a clock has advanced since it showed 1970-01-01 00:00."""
+    return (time - F.lit("1970-01-01").cast(TIME)).cast("bigint")
+
+
+def _seconds_ahead_of_utc(seconds: Column, zone: str) -> Column:
+    # Unlike `convert_timezone`, this looks the zone up once per task and not once per row.
+    return seconds - F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(seconds), zone))
 
 
 def clock_change(clock_time: Column, zone: str = SHOP_ZONE) -> Column:
@@ -39,18 +45,16 @@ def clock_change(clock_time: Column, zone: str = SHOP_ZONE) -> Column:
     Spark reads such a time with the offset from before the change. So the time is affected exactly when
     looking ahead by the size of the coming change already reaches the new offset.
     """
-
-    def offset(time: Column) -> Column:
-        return time - _lenient_utc(time, zone)
-
-    now, tomorrow = offset(clock_time), offset(clock_time + F.expr("INTERVAL 1 DAY"))
-    unaffected = (now == tomorrow) | (now == offset(clock_time + F.abs(tomorrow - now)))
+    seconds = clock_seconds(clock_time)
+    now, tomorrow = _seconds_ahead_of_utc(seconds, zone), _seconds_ahead_of_utc(seconds + 24 * 3600, zone)
+    unaffected = (now == tomorrow) | (now == _seconds_ahead_of_utc(seconds + F.abs(tomorrow - now), zone))
     return F.when(~unaffected, F.when(tomorrow > now, "skipped").otherwise("repeated"))
 
 
 def to_utc(clock_time: Column, zone: str = SHOP_ZONE) -> Column:
     """The UTC time of a clock time in `zone`; null where a clock change leaves no single answer."""
-    return F.when(clock_change(clock_time, zone).isNull(), _lenient_utc(clock_time, zone))
+    offset = _seconds_ahead_of_utc(clock_seconds(clock_time), zone).cast("interval second")
+    return F.when(clock_change(clock_time, zone).isNull(), clock_time - offset)
 
 
 def day_of(time: str = "invoice_date_utc") -> Column:

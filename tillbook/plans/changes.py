@@ -69,7 +69,7 @@ def _summarise(rows: DataFrame, *contributions: Column) -> DataFrame:
 def create_summary(sales: DataFrame, path: str) -> Table:
     """Store lines, units and revenue per month and product, unless the summary exists."""
     rows = _summarise(sales, _contribution(F.struct(*_VALUES), +1))
-    return Table(sales.sparkSession, path, MONTHLY_SUMMARY, "month").create(rows)
+    return Table(sales.sparkSession, path, MONTHLY_SUMMARY, ["month", "product_code"], "month").create(rows)
 
 
 def refresh_summary(summary: Table, changes: DataFrame, load_name: str) -> None:

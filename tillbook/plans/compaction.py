@@ -1,5 +1,7 @@
 """A copy of the sales table laid out for readers, who filter by invoice date, product and country."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,26 +18,32 @@ class CompactionMismatch(RuntimeError):
     """The written copy doesn't add up to its source."""
 
 
-def _control_totals(sales: DataFrame) -> tuple:
-    return tuple(sales.agg(F.count("*"), total("gross_revenue")).first())
+def _control_totals(dated: DataFrame) -> dict:
+    """Each month's number of rows and gross revenue."""
+    per_month = dated.groupBy("month").agg(F.count("*"), total("gross_revenue"))
+    return {month: (rows, gross) for month, rows, gross in per_month.collect()}
 
 
 def compact_sales(sales: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Overwrite `path` with `sales` in one folder per month, check the copy and return it as read back.
 
-    Rows are sorted by product, country and time, so Parquet's statistics skip what an index would. The
-    sorted order is cut into ranges of `rows_per_file`: a busy month or product spans many files, and a
-    quiet month has one or two.
+    Rows are sorted by product, country and time, so Parquet's statistics skip what an index would. While
+    every month fits in a file, each gets one. Beyond that the sorted order is cut into ranges of
+    `rows_per_file`, so a busy month or product spans many files.
     """
-    expected = _control_totals(sales)
-    order = ["month", "product_code", "country", "invoice_date_utc", "sale_id"]
     dated = sales.withColumn("month", month_of())
-    ranges = dated.repartitionByRange(max(1, -(-expected[0] // rows_per_file)), *order).sortWithinPartitions(*order)
-    writer = ranges.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=2 * rows_per_file)
-    writer.partitionBy("month").parquet(path)
+    expected = _control_totals(dated)
+    sizes = [rows for rows, _ in expected.values()]
+    order = ["month", "product_code", "country", "invoice_date_utc", "sale_id"]
+    if max(sizes, default=0) <= rows_per_file:
+        ranges = dated.repartition("month")
+    else:
+        ranges = dated.repartitionByRange(math.ceil(sum(sizes) / rows_per_file), *order)
+    writer = ranges.sortWithinPartitions(*order).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.option("maxRecordsPerFile", 2 * rows_per_file).partitionBy("month").parquet(path)
     copy = sales.sparkSession.read.schema(dated.schema).parquet(path)
-    if (found := _control_totals(copy)) != expected:
-        raise CompactionMismatch(f"rows and gross of the copy are {found}, but those of the source are {expected}")
+    if _control_totals(copy) != expected:
+        raise CompactionMismatch(f"the monthly rows or gross revenue in {path} differ from those of the source")
     return copy
 
 

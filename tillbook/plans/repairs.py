@@ -72,7 +72,7 @@ def purge_copies(rows: DataFrame, fact: Fact, output: str, priority_source: str
 
 
 def _write_new_table(rows: DataFrame, fact: Fact, output: str) -> None:
-    table = Table(rows.sparkSession, f"{output}/{fact.table}", fact.rules.schema, "process_date")
+    table = Table(rows.sparkSession, f"{output}/{fact.table}", fact.rules.schema, [fact.id], "process_date")
     if table.exists():
         raise FileExistsError(table.path)
     table.create(rows)

@@ -17,8 +17,8 @@ def _statements() -> dict[str, str]:
 
 def _needed_by(name: str) -> list[str]:
     """The statements that `name` builds on, each after its own."""
-    uses = re.search(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE)
-    direct = uses[1].split(", ") if uses else []
+    lines = re.findall(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE)
+    direct = [used for line in lines for used in line.split(", ")]
     return list(dict.fromkeys(needed for used in direct for needed in (*_needed_by(used), used)))
 
 

@@ -9,7 +9,7 @@ from tillbook.functions.dates import month_of
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.dedup import keep_priority_source
 from tillbook.operators.naming import described_codes
-from tillbook.schemas import CLEAN_LINES, DEFAULT_PRIORITY, TEXT, extended, schema_of
+from tillbook.schemas import BUSINESS_KEY, CLEAN_LINES, DEFAULT_PRIORITY, TEXT, extended, schema_of
 from tillbook.sources.feeds import DAILY, HISTORY, unify
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_tables
@@ -27,7 +27,7 @@ class FeedDedup(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, priority_source: str = DEFAULT_PRIORITY):
         super().__init__(spark, folder)
         self.priority_source = priority_source
-        self.lines = self._table("lines", extended(CLEAN_LINES, month=DateType()), "month")
+        self.lines = self._table("lines", extended(CLEAN_LINES, month=DateType()), BUSINESS_KEY, "month")
 
     def writers(self, daily: DataFrame, history: DataFrame) -> list[DataStreamWriter]:
         cleaned = clean_lines(unify({DAILY: daily, HISTORY: history}))
@@ -47,7 +47,7 @@ class NameVotes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
         super().__init__(spark, folder)
         self.buckets = buckets
-        self.names = self._table("names", _NAMES, "bucket")
+        self.names = self._table("names", _NAMES, ["product_code"], "bucket")
 
     def writers(self, daily: DataFrame, history: DataFrame) -> list[DataStreamWriter]:
         # Every line also votes for the null description, whose count is thus the product's total.

@@ -1,7 +1,4 @@
-"""Streaming jobs that only append: taking in delivered files, and routing feed lines.
-
-Each batch writes a partition of its own, so a repeated batch overwrites itself.
-"""
+"""Streaming jobs that only append: taking in delivered files, and routing feed lines."""
 
 from functools import partial, reduce
 
@@ -21,10 +18,8 @@ from tillbook.sources.tables import read_table
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
 
-_STAGED = schema_of(file_id=LongType(), **dict.fromkeys(LINE_FIELDS, TEXT), source_dataset=TEXT, batch_id=LongType())
-_OVERLONG = schema_of(file_id=LongType(), source_dataset=TEXT, surplus=IntegerType(), record=TEXT, batch_id=LongType())
-_ACCEPTED = extended(CLEAN_LINES, batch_id=LongType())
-_REFUSED = extended(CLEAN_LINES, reason=TEXT, raw_payload=TEXT, batch_id=LongType())
+_STAGED = schema_of(file_id=LongType(), **dict.fromkeys(LINE_FIELDS, TEXT), source_dataset=TEXT)
+_OVERLONG = schema_of(file_id=LongType(), source_dataset=TEXT, surplus=IntegerType(), record=TEXT)
 
 
 class FileIngest(StreamJob):
@@ -35,8 +30,8 @@ class FileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.staged = self._table("staged", _STAGED, "batch_id")
-        self.overlong = self._table("overlong", _OVERLONG, "batch_id")
+        self.staged = self._log("staged", _STAGED)
+        self.overlong = self._log("overlong", _OVERLONG)
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
         parsed = parse_records(split_records(deliveries.dropDuplicates(["file_id"])))
@@ -57,9 +52,9 @@ class LineRouter(StreamJob):
         super().__init__(spark, folder)
         self.feed = feed
         self.outputs = {
-            SALE: self._table("sales", _ACCEPTED, "batch_id"),
-            RETURN: self._table("returns", _ACCEPTED, "batch_id"),
-            REJECTED: self._table("rejected", _REFUSED, "batch_id"),
+            SALE: self._log("sales", CLEAN_LINES),
+            RETURN: self._log("returns", CLEAN_LINES),
+            REJECTED: self._log("rejected", extended(CLEAN_LINES, reason=TEXT, raw_payload=TEXT)),
         }
 
     def writers(self, raw_lines: DataFrame) -> list[DataStreamWriter]:

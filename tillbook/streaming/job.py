@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from tillbook.operators.joins import lookup
+from tillbook.schemas import extended
 from tillbook.sources.scratch import short_lived
 from tillbook.warehouse.table import Table
 
@@ -21,12 +21,6 @@ def watch_folder(spark: SparkSession, inbox: str, schema: StructType, **options)
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Overwrite or add `rows` by `keys`, which must determine the partition. Other partitions stay untouched."""
-    if partitions := table.recover().partitions_of(rows):
-        table.replace(lookup(table.read(partitions), rows.select(*keys), keys, "left_anti").unionByName(rows))
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its saved progress under `folder`, and resumes from there."""
 
@@ -56,8 +50,12 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _table(self, name: str, schema: StructType, partition_column: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_column).create()
+    def _table(self, name: str, schema: StructType, key: Sequence[str], partition_column: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, partition_column).create()
+
+    def _log(self, name: str, schema: StructType) -> Table:
+        """A table that only grows. Each batch writes a partition of its own, so a repeat overwrites itself."""
+        return self._table(name, extended(schema, batch_id=LongType()), [], "batch_id")
 
     def _each_batch(
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"

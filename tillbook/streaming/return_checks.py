@@ -22,7 +22,7 @@ from tillbook.warehouse.store import stack_facts
 RETURN_PERIOD = timedelta(hours=720)
 
 _MOMENT = schema_of(customer_id=TEXT, product_code=TEXT, invoice_date_utc=TIME)
-_PURCHASES = extended(_MOMENT, sale_count=LongType(), units_bought=LongType(), batch_id=LongType())
+_PURCHASES = extended(_MOMENT, sale_count=LongType(), units_bought=LongType())
 _CHECKS = extended(
     _MOMENT,
     return_id=LongType(),
@@ -44,8 +44,8 @@ class ReturnChecks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = RETURN_PERIOD):
         super().__init__(spark, folder)
         self.period = period
-        self.purchases = self._table("purchases", _PURCHASES, "batch_id")
-        self.checks = self._table("checks", _CHECKS, "month")
+        self.purchases = self._log("purchases", _PURCHASES)
+        self.checks = self._table("checks", _CHECKS, ["return_id"], "month")
 
     def writers(self, sales: DataFrame, returns: DataFrame) -> list[DataStreamWriter]:
         facts = identified(stack_facts(sales, returns)).select("fact", "stored_id", *_MOMENT.names, "quantity")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType
 
-from tillbook.functions.dates import month_of
+from tillbook.functions.dates import clock_seconds, month_of
 from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import identified
 from tillbook.operators.joins import lookup
@@ -51,11 +51,11 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
         F.sum("line_count").alias("line_count"),
         total("gross_revenue").alias("gross_revenue"),
     ]
-    seconds = (F.col("session_start") - F.lit("0001-01-01").cast(TIME)).cast("bigint")
+    slot = F.floor(clock_seconds(F.col("session_start")) / gap.total_seconds())
     in_order = Window.partitionBy("customer_id").orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
     return (
-        sessions.groupBy("customer_id", F.floor(seconds / gap.total_seconds()))
+        sessions.groupBy("customer_id", slot)
         .agg(*spans)
         .withColumn("opens", F.col("session_start") > reach)
         .withColumn("session_no", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
@@ -71,7 +71,7 @@ class CustomerSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = self._table("sessions", _SESSIONS, "end_month")
+        self.sessions = self._table("sessions", _SESSIONS, ["customer_id", "session_start"], "end_month")
 
     def writers(self, sales: DataFrame) -> list[DataStreamWriter]:
         return [self._each_batch("sales", as_sessions(sales).withColumn("end_month", month_of("session_end")), self._merge)]

@@ -10,7 +10,7 @@ from tillbook.reports.revenue import product_days
 from tillbook.schemas import TEXT, TOTAL, schema_of
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_tables
-from tillbook.streaming.job import StreamJob, upsert
+from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
 
 _TOTALS = schema_of(
@@ -34,7 +34,7 @@ class DailyTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = self._table("totals", _TOTALS, "month")
+        self.totals = self._table("totals", _TOTALS, ["product_code", "day"], "month")
 
     def writers(self, sales: DataFrame, returns: DataFrame) -> list[DataStreamWriter]:
         gross, returned = F.col("gross_revenue"), F.col("return_value")
@@ -51,7 +51,7 @@ class DailyTotals(StreamJob):
         return self.totals.read().drop("month")
 
     def _merge(self, changed: DataFrame, batch_id: int) -> None:
-        upsert(self.totals, changed, ["product_code", "day"])
+        self.totals.recover().upsert(changed)
 
 
 def stream_daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType
 
-from tillbook.schemas import STORAGE_KEY, TEXT, schema_of
+from tillbook.schemas import STORAGE_KEY, text_schema
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_table
 from tillbook.streaming.job import StreamJob
@@ -26,7 +25,7 @@ class SalesUpsert(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, folder)
         self.sales = warehouse.sales
-        self.quarantine = self._table("quarantine", schema_of(broken_rule=TEXT, payload=TEXT, batch_id=LongType()), "batch_id")
+        self.quarantine = self._log("quarantine", text_schema("broken_rule", "payload"))
 
     def writers(self, pending: DataFrame) -> list[DataStreamWriter]:
         checked = SALES.rules.check(pending)

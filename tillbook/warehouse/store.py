@@ -41,10 +41,10 @@ class Warehouse:
             raise ValueError(f"{reject_table!r} can't be the name of the reject log")
         self.spark = spark
         self.root = root
-        self.sales = Table(spark, f"{root}/sales", schemas.SALES, "process_date")
-        self.returns = Table(spark, f"{root}/returns", schemas.RETURNS, "process_date")
-        self.products = Table(spark, f"{root}/products", schemas.PRODUCTS)
-        self.rejects = Table(spark, f"{root}/{reject_table}", schemas.REJECTS, "process_date")
+        self.sales = Table(spark, f"{root}/sales", schemas.SALES, [SALES.id], "process_date")
+        self.returns = Table(spark, f"{root}/returns", schemas.RETURNS, [RETURNS.id], "process_date")
+        self.products = Table(spark, f"{root}/products", schemas.PRODUCTS, ["product_code"])
+        self.rejects = Table(spark, f"{root}/{reject_table}", schemas.REJECTS, ["rejected_id"], "process_date")
 
     def create(
         self,

@@ -1,7 +1,7 @@
 """A Parquet table whose partitions can be replaced without losing rows to a stop."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.concurrency import concurrently
+from tillbook.operators.joins import lookup
 from tillbook.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -21,7 +22,7 @@ class UnfinishedChange(RuntimeError):
 
 
 class Table:
-    """An ordinary Parquet folder with a declared schema, optionally partitioned by a date or number.
+    """An ordinary Parquet folder with a declared schema and key, optionally partitioned by a date or number.
 
     Overwriting a partition is not atomic: Spark removes the old files before it moves the new ones in.
     So `replace` first stages the complete new content in `_journal` beside the table and notes its
@@ -29,10 +30,13 @@ class Table:
     may write to a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_column: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition_column: str | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = key
         self.partition_column = partition_column
         parent, separator, self.name = self.path.rpartition("/")
         self._journal = f"{parent}{separator}_journal/{self.name}"
@@ -83,6 +87,12 @@ class Table:
             file_system, location = files.hadoop_path(self.spark, own_path)
             file_system.delete(location, True)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Overwrite or add `rows` by the table's key, which must determine the partition."""
+        if partitions := self.partitions_of(rows):
+            others = lookup(self.read(partitions), rows.select(*self.key), self.key, "left_anti")
+            self.replace(others.unionByName(rows))
+
     def put_partition(self, rows: DataFrame, value) -> None:
         """Overwrite one partition without staging. Only for rows that a rerun can rebuild from elsewhere."""
         self._overwrite_folder(self._folder_of(value), rows)
@@ -108,10 +118,10 @@ class Table:
         ]
 
     def _stage(self, rows: DataFrame, folder: str) -> None:
-        """Write rows in files of even size: rebalancing splits a hot partition and merges small ones."""
+        """Write rows in even ranges of partition and key: a hot partition gets many files, a small one few."""
         layout = [self.partition_column] if self.partition_column else []
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
-        typed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(folder)
+        typed.repartitionByRange(*layout, *self.key).write.partitionBy(*layout).parquet(folder)
 
     def _publish(self, change: str) -> None:
         intent = json.loads(files.read_note(self.spark, f"{change}/intent"))
