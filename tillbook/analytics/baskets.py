@@ -5,6 +5,7 @@ known to be frequent, the largest invoices are only asked whether they hold a se
 invoice is cut into tiles.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,20 +41,22 @@ class Baskets:
         """The baskets of all invoices in `sales`. Quantities don't matter."""
         lines = materialize(sales.select(*INVOICE_KEY, "product_code").distinct())
         sizes = lines.groupBy(*INVOICE_KEY).agg(F.count("*").alias("size"))
-        supports = lines.groupBy("product_code").agg(F.count("*").alias("support")).orderBy("support", "product_code")
+        supports = lines.groupBy("product_code").agg(F.count("*").alias("support"))
+        rarest_first = supports.orderBy("support", "product_code")
         invoices, products = concurrently(
             sales.sparkSession,
             [
                 lambda: materialize(sizes.withColumn("invoice", F.monotonically_increasing_id())),
-                lambda: materialize(supports.withColumn("product", F.monotonically_increasing_id())),
+                lambda: materialize(rarest_first.withColumn("product", F.monotonically_increasing_id())),
             ],
         )
-        items = lookup(lookup(lines, products, ["product_code"]), invoices, INVOICE_KEY)
-        return cls(materialize(items.select("invoice", "size", "product")), invoices.select("invoice", "size"), products)
+        numbered = lookup(lookup(lines, products, ["product_code"]), invoices, INVOICE_KEY)
+        items = materialize(numbered.select("invoice", "size", "product"))
+        return cls(items, invoices.select("invoice", "size"), products)
 
 
 def _single_products(baskets: Baskets, min_invoices: int) -> DataFrame:
-    """The occurrences of frequent products outside the largest invoices, with a `mask` of those that hold them.
+    """Where frequent products occur outside the largest invoices, with a `mask` of those that hold them.
 
     Fewer than `min_invoices` invoices are set apart like this, so every frequent set still occurs in one of
     the others. It is found there, and the masks of its products give the rest of its count.
@@ -62,20 +65,26 @@ def _single_products(baskets: Baskets, min_invoices: int) -> DataFrame:
     set_apart = [row.invoice for row in largest.take(min(min_invoices - 1, _MASK_BITS))]
     place = F.array_position(F.lit(set_apart).cast("array<bigint>"), F.col("invoice"))
     items = baskets.items.withColumn("place", place.cast("int"))
-    masks = items.filter("place > 0").groupBy("product").agg(F.expr("bit_or(shiftleft(1L, place - 1))").alias("mask"))
-    frequent = baskets.products.filter(F.col("support") >= min_invoices).join(masks, "product", "left").fillna(0, "mask")
-    return lookup(items.filter("place = 0"), frequent, ["product"], "inner").select(
+    mask = F.expr("bit_or(shiftleft(1L, place - 1))").alias("mask")
+    frequent = (
+        baskets.products.filter(F.col("support") >= min_invoices)
+        .join(items.filter("place > 0").groupBy("product").agg(mask), "product", "left")
+        .select("product", F.coalesce("mask", F.lit(0)).alias("mask"))
+    )
+    return lookup(items.filter("place = 0 AND size > 1"), materialize(frequent), ["product"], "inner").select(
         "invoice", block_count(F.col("size")).alias("blocks"), F.col("product").alias("item_1"), "mask"
     )
 
 
 def frequent_sets(baskets: Baskets, min_invoices: int, max_size: int) -> list[DataFrame]:
-    """For each size from 2 to `max_size`, the sets (item_1, item_2, ...) in at least `min_invoices` invoices.
+    """For each size from 2 to `max_size`, the sets (item_1, item_2, ...) that `min_invoices` invoices hold.
 
     Two frequent sets on one invoice that differ only in their last product make a candidate. Rare products
     come first in a set, so a product that is on most invoices is never the common part of many candidates.
     """
-    occurrences = materialize(_single_products(baskets, min_invoices))
+    occurrences = _single_products(baskets, min_invoices)
+    common_mask = F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask")
+    invoice_count = (F.count("*") + F.bit_count(F.max("mask"))).alias("invoice_count")
     found = []
     for size in range(2, max_size + 1):
         members = [f"item_{place}" for place in range(1, size + 1)]
@@ -84,9 +93,9 @@ def frequent_sets(baskets: Baskets, min_invoices: int, max_size: int) -> list[Da
         candidates = (
             tiled_join(occurrences, partners, ["invoice", *prefix], last, added)
             .filter(F.col(last) < F.col(added))
-            .select("invoice", "blocks", *members, F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask"))
+            .select("invoice", "blocks", *members, common_mask)
         )
-        counted = candidates.groupBy(*members).agg((F.count("*") + F.bit_count(F.max("mask"))).alias("invoice_count"))
+        counted = candidates.groupBy(*members).agg(invoice_count)
         found.append(materialize(counted.filter(F.col("invoice_count") >= min_invoices)))
         if size < max_size:
             occurrences = materialize(lookup(candidates, found[-1], members, "left_semi"))
@@ -99,7 +108,9 @@ def pair_rules(sales: DataFrame, min_invoices: int = MIN_INVOICES) -> DataFrame:
     (pairs,) = frequent_sets(baskets, min_invoices, 2)
     both_ways = F.stack(F.lit(2), "item_1", "item_2", "item_2", "item_1").alias("product", "other")
     directed = pairs.select(both_ways, F.col("invoice_count").alias("together"))
-    others = baskets.products.selectExpr("product AS other", "product_code AS other_code", "support AS other_support")
+    others = baskets.products.withColumnsRenamed(
+        {"product": "other", "product_code": "other_code", "support": "other_support"}
+    )
     confidence = share("together", "support")
     lift = confidence / share("other_support", F.lit(baskets.invoices.count()))
     return lookup(lookup(directed, baskets.products, ["product"]), others, ["other"]).select(
@@ -110,9 +121,9 @@ def pair_rules(sales: DataFrame, min_invoices: int = MIN_INVOICES) -> DataFrame:
 def bundle_candidates(
     sales: DataFrame, max_size: int = 4, min_invoices: int = MIN_INVOICES, one_in: int = 10_000
 ) -> DataFrame:
-    """The sets of 2 to `max_size` codes that at least `min_invoices`, and one in `one_in` of all, invoices hold."""
+    """The sets of 2 to `max_size` codes on at least `min_invoices` invoices, and on one in `one_in`."""
     baskets = Baskets.of(sales)
-    threshold = max(min_invoices, -(-baskets.invoices.count() // one_in))
+    threshold = max(min_invoices, math.ceil(baskets.invoices.count() / one_in))
     sets = (
         level.select(F.array(*level.drop("invoice_count").columns).alias("members"), "invoice_count")
         for level in frequent_sets(baskets, threshold, max_size)

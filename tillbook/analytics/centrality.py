@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import Baskets
-from tillbook.operators.joins import lookup
+from tillbook.concurrency import concurrently
+from tillbook.operators.joins import block_count, lookup, salted_join
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
@@ -21,15 +22,17 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
     A product's largest invoice simply contributes its size, so one giant invoice costs nothing extra. What
     the product's other invoices add is found by OR-ing their bitmaps, 64 products to a word.
     """
-    words = baskets.items.groupBy("invoice", F.shiftright("product", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(product & 63)))").alias("bits")
+    items = baskets.items.withColumn("blocks", block_count(F.col("size")))
+    bits = F.expr("bit_or(shiftleft(1L, int(product & 63)))").alias("bits")
+    word = F.shiftright("product", 6).alias("word")
+    words = materialize(items.groupBy("invoice", "blocks", word).agg(bits))
+    largest = materialize(
+        items.groupBy("product").agg(F.max_by("invoice", "size").alias("main"), F.max("size").alias("most"))
     )
-    largest = baskets.items.groupBy("product").agg(F.max(F.struct("size", "invoice")).alias("largest"))
+    other_items = lookup(items, largest, ["product"]).filter(F.col("invoice") != F.col("main"))
     elsewhere = (
-        lookup(baskets.items, largest, ["product"])
-        .filter(F.col("invoice") != F.col("largest.invoice"))
-        .join(words, "invoice")
-        .groupBy("product", F.col("largest.invoice").alias("invoice"), "word")
+        salted_join(other_items, words, ["invoice"], "product")
+        .groupBy("product", F.col("main").alias("invoice"), "word")
         .agg(F.bit_or("bits").alias("met"))
     )
     added = (
@@ -37,15 +40,26 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
         .groupBy("product")
         .agg(F.expr("sum(bit_count(met & ~coalesce(bits, 0)))").alias("added"))
     )
-    neighbours = F.col("largest.size") - 1 + F.coalesce("added", F.lit(0))
+    neighbours = F.col("most") - 1 + F.coalesce("added", F.lit(0))
     return largest.join(added, "product", "left").select("product", neighbours.alias("neighbours"))
 
 
 def _pass_on(ranks: DataFrame, items: DataFrame, damping: float) -> DataFrame:
-    """One PageRank step. Each product puts its rank per unit of weight into its invoices and takes the others'."""
+    """One PageRank step: each product puts its rank per unit of weight into its invoices' pots.
+
+    It then takes from each pot what the others have put in.
+    """
     offers = ranks.withColumn("offer", F.try_divide("rank", "weight"))
-    pots = lookup(items, offers.select("product", "offer"), ["product"]).groupBy("invoice").agg(F.sum("offer").alias("pot"))
-    taken = lookup(items, pots, ["invoice"]).groupBy("product").agg(F.sum("pot").alias("pots"), F.count("*").alias("shares"))
+    pots = (
+        lookup(items, offers.select("product", "offer"), ["product"])
+        .groupBy("invoice")
+        .agg(F.sum("offer").alias("pot"))
+    )
+    taken = (
+        lookup(items, pots, ["invoice"])
+        .groupBy("product")
+        .agg(F.sum("pot").alias("pots"), F.count("*").alias("shares"))
+    )
     rank = 1 + damping * F.coalesce(F.col("pots") - F.col("shares") * F.col("offer"), F.lit(0.0))
     return offers.join(taken, "product", "left").select(
         "product", "weight", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("moved")
@@ -60,7 +74,8 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0005
     rank to be within a share t of its limit.
     """
     weights = materialize(baskets.items.groupBy("product").agg(F.sum(F.col("size") - 1).alias("weight")))
-    products, linked, total_weight = weights.agg(F.count("*"), F.count_if(F.col("weight") > 0), F.sum("weight")).first()
+    extent = weights.agg(F.count("*"), F.count_if(F.col("weight") > 0), F.sum("weight"))
+    products, linked, total_weight = extent.first()
     passed_on = linked * damping / (1 - damping)
     ranks = weights.withColumn("rank", 1 + F.col("weight") * (passed_on / (total_weight or 1)))
     shared_items = baskets.items.filter(F.col("size") > 1).drop("size")
@@ -74,8 +89,11 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0005
 def product_centrality(sales: DataFrame) -> DataFrame:
     """Each sold code's number of `neighbours` and its PageRank `score`. The scores add up to 1."""
     baskets = Baskets.of(sales)
-    measures = neighbour_counts(baskets).join(page_rank(baskets), "product")
-    return baskets.products.join(measures, "product").select("product_code", "neighbours", "score")
+    neighbours, scores = concurrently(
+        sales.sparkSession, [lambda: materialize(neighbour_counts(baskets)), lambda: page_rank(baskets)]
+    )
+    measured = baskets.products.join(neighbours, "product").join(scores, "product")
+    return measured.select("product_code", "neighbours", "score")
 
 
 def copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:

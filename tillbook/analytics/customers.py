@@ -16,19 +16,27 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 # Each score, the measure that it rates, and whether a greater value is worse.
-_SCORES = (("r_score", "recency_days", True), ("f_score", "invoice_count", False), ("m_score", "gross_revenue", False))
+_SCORES = (
+    ("r_score", "recency_days", True),
+    ("f_score", "invoice_count", False),
+    ("m_score", "gross_revenue", False),
+)
 
 
 def customer_measures(sales: DataFrame) -> DataFrame:
     """Each customer's invoices, spend, and days between their latest sale and the latest of all."""
-    today = sales.agg(F.max(day_of())).scalar()
+    recency = F.datediff(sales.agg(F.max(day_of())).scalar(), "last_day")
     return (
         identified(sales)
         .groupBy("customer_id", *INVOICE_KEY)
         .agg(F.sum("gross_revenue").alias("ticket"))
         .groupBy("customer_id")
-        .agg(F.max(day_of()).alias("last_day"), F.count("*").alias("invoice_count"), total("ticket").alias("gross_revenue"))
-        .select("customer_id", F.datediff(today, "last_day").alias("recency_days"), "invoice_count", "gross_revenue")
+        .agg(
+            F.max(day_of()).alias("last_day"),
+            F.count("*").alias("invoice_count"),
+            total("ticket").alias("gross_revenue"),
+        )
+        .select("customer_id", recency.alias("recency_days"), "invoice_count", "gross_revenue")
     )
 
 

@@ -50,7 +50,8 @@ def _similar_names(names: DataFrame, threshold: Fraction) -> DataFrame:
         )
     )
     shared = signatures.groupBy("signature").count().filter(F.col("count") > 1)
-    sized = lookup(signatures, shared, ["signature"], "inner").withColumn("blocks", block_count(F.col("count")))
+    blocks = shared.select("signature", block_count(F.col("count")).alias("blocks"))
+    sized = lookup(signatures, blocks, ["signature"], "inner")
     smaller = sized.filter("as_smaller").select("signature", "blocks", F.col("name").alias("a"))
     larger = sized.select("signature", "blocks", F.col("name").alias("b"))
     return (
@@ -68,7 +69,7 @@ def _similar_names(names: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Every pair of products whose names share at least `threshold` of their words, which must exceed a half.
+    """Every pair of products whose names share at least `threshold`, more than a half, of their words.
 
     Products with the same words are compared once, as one name, and only matches are expanded to codes.
     """
@@ -84,7 +85,8 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
     codes = lookup(worded, names, ["words"], "inner").select(
         "name_id", F.pmod(F.xxhash64("product_code"), blocks).cast("int").alias("block"), "product_code"
     )
-    identical = names.filter(F.col("copies") > 1).select("name_id", "name_id", F.size("words"), F.size("words"))
+    repeated = names.filter(F.col("copies") > 1)
+    identical = repeated.select("name_id", "name_id", F.size("words"), F.size("words"))
     matches = _similar_names(names, threshold).union(identical)
     name_blocks = names.select("name_id", F.explode(F.sequence(F.lit(0), blocks - 1)))
     for side in "ab":
@@ -100,7 +102,7 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
 
 
 def code_families(lines: DataFrame) -> DataFrame:
-    """Group the codes of cleaned sale lines that are linked by common descriptions, through chains of any length.
+    """Group the codes of cleaned sale lines that common descriptions link, through chains of any length.
 
     A description links each of its codes to the smallest of them, which connects them without listing pairs.
     """

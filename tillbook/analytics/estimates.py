@@ -1,4 +1,4 @@
-"""Answers from sketches: small summaries that every task builds on its own and that merge without the rows."""
+"""Answers from sketches: small summaries that every task builds on its own and that can be merged."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +51,15 @@ def counts_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def ticket_quantiles(sales: DataFrame) -> DataFrame:
-    """Per country, the number of invoices and the estimated median, 90th and 99th percentile of their value."""
+    """Per country, the number of invoices and their value's estimated median, 90th and 99th percentile."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("ticket", list(quantiles.values()), QUANTILE_ACCURACY)
+    sketch = F.percentile_approx("ticket", list(quantiles.values()), QUANTILE_ACCURACY)
+    estimates = (sketch[index].alias(name) for index, name in enumerate(quantiles))
     return (
         sales.groupBy(*INVOICE_KEY, "country")
         .agg(F.sum("gross_revenue").alias("ticket"))
         .groupBy("country")
-        .agg(F.count("*").alias("ticket_count"), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
+        .agg(F.count("*").alias("ticket_count"), *estimates)
     )
 
 
@@ -69,31 +70,34 @@ def frequent_codes(lines: DataFrame, top: int = 10, tracked: int = TRACKED_CODES
     exactly instead.
     """
     coded = lines.filter(F.col("product_code") != "")
-    summaries = materialize(
-        coded.groupBy("source_dataset").agg(
-            F.expr(f"approx_top_k(product_code, {top}, {tracked})").alias("leaders"), F.count("*").alias("total_lines")
-        )
-    )
+    leaders = F.expr(f"approx_top_k(product_code, {top}, {tracked})").alias("leaders")
+    summaries = materialize(coded.groupBy("source_dataset").agg(leaders, F.count("*").alias("total_lines")))
     is_full = F.size("leaders") == top
-    flat_sources = [row.source_dataset for row in summaries.filter(~is_full).select("source_dataset").collect()]
-    sketched = summaries.filter(is_full).select("source_dataset", F.inline("leaders").alias("product_code", "count"))
-    counted = coded.filter(F.col("source_dataset").isin(flat_sources)).groupBy("source_dataset", "product_code").count()
+    flat_sources = [row.source_dataset for row in summaries.filter(~is_full).collect()]
+    sketched = summaries.filter(is_full).select("source_dataset", F.inline("leaders"))
+    flat = coded.filter(F.col("source_dataset").isin(flat_sources))
+    counted = flat.groupBy("source_dataset", "product_code").count()
+    estimates = counted.union(sketched).withColumnRenamed("count", "estimated_lines")
     return (
-        top_per_key(sketched.unionByName(counted), ["source_dataset"], [F.desc("count"), "product_code"], top)
+        top_per_key(estimates, ["source_dataset"], [F.desc("estimated_lines"), "product_code"], top)
         .join(summaries, "source_dataset")
-        .select("source_dataset", "rank_no", "product_code", F.col("count").alias("estimated_lines"), "total_lines")
+        .select("source_dataset", "rank_no", "product_code", "estimated_lines", "total_lines")
     )
 
 
 def key_overlap(lines: DataFrame) -> DataFrame:
-    """The estimated business keys of cleaned lines in each feed, in either and in both, from theta sketches."""
+    """The business keys of cleaned lines in each feed, in either and in both, by theta sketches."""
 
     def keys_of(source: str) -> Column:
         return F.theta_sketch_agg(F.when(F.col("source_dataset") == source, F.col("key")), THETA_LOG_SIZE)
 
     return (
         lines.withColumn("key", _fingerprint(BUSINESS_KEY))
-        .agg(F.count("*").alias("line_count"), keys_of(DAILY_SOURCE).alias("daily"), keys_of(HISTORY_SOURCE).alias("history"))
+        .agg(
+            F.count("*").alias("line_count"),
+            keys_of(DAILY_SOURCE).alias("daily"),
+            keys_of(HISTORY_SOURCE).alias("history"),
+        )
         .select(
             "line_count",
             F.theta_sketch_estimate("daily").alias("daily_keys"),
@@ -105,7 +109,7 @@ def key_overlap(lines: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct products, customers and invoices per month, per year and overall, from stored sketches."""
+    """Estimate distinct products, customers and invoices per month, year and in all, from stored sketches."""
     sketches = monthly_sketches(read_table(spark, data_dir, "dw_sales"))
     return counts_by_period(write_dataset(sketches, new_folder(spark, "sketches")))
 

@@ -21,9 +21,10 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         {"rank_no": F.lit(1), "cumulative_revenue": F.col("gross_revenue")},
     )
     whole = revenue.agg(F.sum("gross_revenue")).scalar()
-    before = (F.col("cumulative_revenue") - F.col("gross_revenue")) * 100
+    cumulative = F.col("cumulative_revenue")
+    before = (cumulative - F.col("gross_revenue")) * 100
     abc_class = F.when(before < whole * a_percent, "A").when(before < whole * b_percent, "B").otherwise("C")
-    return ranked.withColumns({"cumulative_revenue": F.col("cumulative_revenue").cast(TOTAL), "abc_class": abc_class})
+    return ranked.withColumns({"cumulative_revenue": cumulative.cast(TOTAL), "abc_class": abc_class})
 
 
 def price_periods(sales: DataFrame) -> DataFrame:
@@ -31,11 +32,11 @@ def price_periods(sales: DataFrame) -> DataFrame:
 
     Sales are first reduced to one row per product and day, so the calendar bounds every window.
     """
-    counts = sales.groupBy("product_code", day_of().alias("day"), "unit_price").agg(F.count("*").alias("lines"))
+    counts = sales.groupBy("product_code", day_of().alias("day"), "unit_price").count()
     by_day = Window.partitionBy("product_code").orderBy("day")
     repriced = ~F.col("unit_price").eqNullSafe(F.col("price_before"))
     return (
-        first_per_key(counts, ["product_code", "day"], [F.desc("lines"), "unit_price"])
+        first_per_key(counts, ["product_code", "day"], [F.desc("count"), "unit_price"])
         .withColumn("price_before", F.lag("unit_price").over(by_day))
         .withColumn("first_day", F.max(F.when(repriced, F.col("day"))).over(by_day))
         .groupBy("product_code", "first_day")
@@ -65,13 +66,14 @@ def elasticities(sales: DataFrame, products: DataFrame) -> DataFrame:
             F.regr_sxx(log_quantity, log_price).alias("xx"),
         )
     )
+    sum_xy, sum_xx = (F.sum(F.when(varied, F.col(name))) for name in ("xy", "xx"))
     return (
         with_category(per_product, products)
         .groupBy("category")
         .agg(
             F.sum("lines").alias("line_count"),
             F.count_if(varied).alias("varied_products"),
-            F.try_divide(F.sum(F.when(varied, F.col("xy"))), F.sum(F.when(varied, F.col("xx")))).alias("elasticity"),
+            F.try_divide(sum_xy, sum_xx).alias("elasticity"),
         )
     )
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of
+from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import identified
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import sharing_keys
 from tillbook.operators.ordered import cut_into_slices, running_by_key
 from tillbook.sources.scratch import Keep, materialize
 from tillbook.sources.tables import read_tables
@@ -22,11 +23,6 @@ PURCHASE_KEY = ["customer_id", "product_code"]
 _TIMELINE_ORDER = ["invoice_date_utc", "is_return", "id"]
 
 
-def _sharing_a_key(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The identified `rows` whose customer and product occur in `others`."""
-    return lookup(identified(rows), others.select(*PURCHASE_KEY).distinct(), PURCHASE_KEY, "left_semi")
-
-
 def _timeline(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """All returns and the sales that they could reverse, in slices. Guests' returns meet no sale."""
 
@@ -39,7 +35,7 @@ def _timeline(sales: DataFrame, returns: DataFrame) -> DataFrame:
             F.col(units).cast("bigint").alias("units"),
         )
 
-    bought = events(_sharing_a_key(sales, returns), False, "sale_id", "quantity")
+    bought = events(sharing_keys(identified(sales), returns, PURCHASE_KEY), False, "sale_id", "quantity")
     returned = events(returns, True, "return_id", "quantity_returned")
     return cut_into_slices(bought.unionByName(returned), PURCHASE_KEY, _TIMELINE_ORDER)
 
@@ -60,7 +56,7 @@ def latest_purchases(sales: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def _unit_ranges(timeline: DataFrame) -> DataFrame:
-    """Number each key's sold units in order, and give every event the range (`start`, `end`] that it covers.
+    """Number each key's sold units in order, and give every event the range (`start`, `end`] it covers.
 
     A sale covers the units that it adds. A return covers the next ones not yet taken, but none sold after
     it. The returned units that have found no sale so far equal the greatest excess of returned over sold
@@ -73,17 +69,13 @@ def _unit_ranges(timeline: DataFrame) -> DataFrame:
     }
     excess = F.col("returned") - F.col("sold")
     totals = running_by_key(timeline, PURCHASE_KEY, _TIMELINE_ORDER, sums)
-    scanned = running_by_key(totals, PURCHASE_KEY, _TIMELINE_ORDER, {"peak": (F.max, excess)}, include_current=False)
+    peak = {"peak": (F.max, excess)}
+    scanned = running_by_key(totals, PURCHASE_KEY, _TIMELINE_ORDER, peak, include_current=False)
     unmatched_before = F.greatest("peak", F.lit(0))
     unmatched_after = F.greatest(unmatched_before, excess)
-    return scanned.select(
-        *PURCHASE_KEY,
-        is_return,
-        "id",
-        units,
-        (F.when(is_return, F.col("returned") - unmatched_before).otherwise(F.col("sold")) - units).alias("start"),
-        F.when(is_return, F.col("returned") - unmatched_after).otherwise(F.col("sold")).alias("end"),
-    )
+    start = F.when(is_return, F.col("returned") - unmatched_before).otherwise(F.col("sold")) - units
+    end = F.when(is_return, F.col("returned") - unmatched_after).otherwise(F.col("sold"))
+    return scanned.select(*PURCHASE_KEY, is_return, "id", units, start.alias("start"), end.alias("end"))
 
 
 def allocate_oldest_first(sales: DataFrame, returns: DataFrame) -> DataFrame:
@@ -110,7 +102,9 @@ def allocate_oldest_first(sales: DataFrame, returns: DataFrame) -> DataFrame:
             (F.least("sale.end", "refund.end") - F.col("start")).alias("units"),
         )
     )
-    unmatched = ranges.filter("is_return").select(F.col("id").alias("return_id"), (F.col("units") - covered).alias("units"))
+    unmatched = ranges.filter("is_return").select(
+        F.col("id").alias("return_id"), (F.col("units") - covered).alias("units")
+    )
     return charged.unionByName(unmatched, allowMissingColumns=True).filter(F.col("units") > 0)
 
 
@@ -121,31 +115,30 @@ def with_nearby_totals(
     after: timedelta = timedelta(0),
     keep: Keep = materialize,
 ) -> DataFrame:
-    """Add to each row the sums of the same customer's and product's `events` around its time, ends included.
+    """Add to each row the sums of its customer's and product's `events` around its time, ends included.
 
-    Every column of `events` besides the key and `invoice_date_utc` is summed. A period's sum is the running
-    total at its end less the running total just before its start.
+    The rows must all differ. Every column of `events` besides the key and `invoice_date_utc` is summed. A
+    period's sum is the running total at its end less the running total just before its start.
     """
-    moment = [*PURCHASE_KEY, "invoice_date_utc"]
-    measures = [column for column in events.columns if column not in moment]
     time = F.col("invoice_date_utc")
-    # `sign` doubles as the tie order: a period's start, then the events of that moment, then a period's end.
-    ends = F.array(*(F.struct(at.alias("at"), F.lit(sign).alias("sign")) for at, sign in ((time - before, -1), (time + after, 1))))
-    probes = _sharing_a_key(rows, events).select(*moment).distinct().select(*moment, F.inline(ends))
+    measures = [name for name in events.columns if name not in (*PURCHASE_KEY, "invoice_date_utc")]
+    ends = F.stack(F.lit(2), time - before, F.lit(-1), time + after, F.lit(1)).alias("at", "sign")
+    # The hash lets a cut fall between many rows of the same moment.
+    probes = rows.select("*", ends, F.xxhash64(*rows.columns).alias("row_hash"))
     steps = (
-        _sharing_a_key(events, rows)
-        .groupBy(*moment)
+        events.groupBy(*PURCHASE_KEY, time.alias("at"))
         .agg(*(F.sum(name).alias(name) for name in measures))
-        .withColumns({"at": time, "sign": F.lit(0)})
+        .withColumn("sign", F.lit(0))
     )
-    timeline = cut_into_slices(probes.unionByName(steps, allowMissingColumns=True), PURCHASE_KEY, ["at", "sign"], keep)
-    sums = (
-        running_by_key(timeline, PURCHASE_KEY, ["at", "sign"], {f"{name}_so_far": (F.sum, name) for name in measures})
+    # `sign` settles ties: a period's start, then the events of that moment, then a period's end.
+    order = ["at", "sign", "row_hash"]
+    timeline = cut_into_slices(probes.unionByName(steps, allowMissingColumns=True), PURCHASE_KEY, order, keep)
+    return (
+        running_by_key(timeline, PURCHASE_KEY, order, {f"{name}_so_far": (F.sum, name) for name in measures})
         .filter(F.col("sign") != 0)
-        .groupBy(*moment)
-        .agg(*(F.sum(F.col("sign") * F.col(f"{name}_so_far")).alias(name) for name in measures))
+        .groupBy(*rows.columns)
+        .agg(*(total(F.col("sign") * F.col(f"{name}_so_far"), "bigint").alias(name) for name in measures))
     )
-    return lookup(rows, sums, moment).fillna(0, measures)
 
 
 def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:

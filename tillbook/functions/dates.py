@@ -1,6 +1,7 @@
 """Invoice times. Everything works on zone-less timestamps, so the session's time zone plays no part."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,24 +10,33 @@ from tillbook.schemas import TIME
 
 SHOP_ZONE = "Europe/London"
 
-# Ways to write the date before the time, as patterns that name its three parts.
-DAY_FIRST = r"(?<day>\d{1,2})/(?<month>\d{1,2})/(?<year>\d{4})"
-YEAR_FIRST = r"(?<year>\d{4})-(?<month>\d{2})-(?<day>\d{2})"
-MONTH_FIRST = r"(?<month>\d{1,2})/(?<day>\d{1,2})/(?<year>\d{4})"
-DOTTED = r"(?<day>\d{2})\.(?<month>\d{2})\.(?<year>\d{4})"
-FEED_DATE_SHAPES = (YEAR_FIRST, DAY_FIRST)
+_YEAR = r"(?!0000)\d{4}"
+_CLOCK = r"\d\d?:\d\d(?::\d\d)?"
+
+
+@dataclass(frozen=True)
+class DateShape:
+    """A way to write a date: its pattern, and how to put its groups in year-month-day order if need be."""
+
+    pattern: str
+    reordered: str | None = None
 
-_CLOCK = r"(?<clock>\d{1,2}:\d{2}(?::\d{2})?)"
+    def to_iso(self, text: Column) -> Column:
+        """`text` with the year first, if it is such a date, a space and h:mm[:ss]; otherwise null."""
+        iso = F.regexp_replace(text, rf"\A{self.pattern}", self.reordered) if self.reordered else text
+        return F.when(text.rlike(rf"\A{self.pattern} {_CLOCK}\z"), iso)
+
+
+YEAR_FIRST = DateShape(rf"{_YEAR}-\d\d-\d\d")
+DAY_FIRST = DateShape(rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$2-$1")
+MONTH_FIRST = DateShape(rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$1-$2")
+DOTTED = DateShape(rf"(\d\d)\.(\d\d)\.({_YEAR})", "$3-$2-$1")
+FEED_DATE_SHAPES = (YEAR_FIRST, DAY_FIRST)
 
 
-def parse_clock_time(text: Column, shapes: Sequence[str] = FEED_DATE_SHAPES) -> Column:
-    """Read stripped text as a date of the first shape that fits, a space and h:mm[:ss]; otherwise null."""
-    patterns = [rf"^(?!\S*0000){shape} {_CLOCK}\z" for shape in shapes]
-    rewritten = [
-        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day} ${clock}"))
-        for pattern in patterns
-    ]
-    return F.coalesce(*rewritten).try_cast(TIME)
+def parse_clock_time(text: Column, shapes: Sequence[DateShape] = FEED_DATE_SHAPES) -> Column:
+    """Read stripped text by the first of `shapes` that fits. Other text and impossible times give null."""
+    return F.coalesce(*(shape.to_iso(text) for shape in shapes)).try_cast(TIME)
 
 
 def clock_seconds(time: Column) -> Column:

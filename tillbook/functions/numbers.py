@@ -14,7 +14,7 @@ _AS_GOOD_AS_ZERO = rf"[+-]?(?:0+(?:\.0*)?|\.0+)[eE][+-]?\d+|{_PLAIN}[eE]-0*[1-9]
 
 
 def parse_number(text: Column) -> Column:
-    """Read stripped text such as '+4', '6.0' or '1e2' to six places; null if it is no number or too large."""
+    """Read stripped text such as '+4', '6.0' or '1e2' to six places; null if unreadable or too large."""
     number = text.try_cast(FEED_NUMBER)
     return (
         F.when(text.rlike(rf"^{_PLAIN}\z"), number)
@@ -36,7 +36,8 @@ def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     """
     shifted, step = F.abs(dividend) * 10**places, F.abs(divisor)
     remainder = F.try_mod(shifted, step)
-    steps = F.try_divide(shifted - remainder, step).cast("decimal(30,0)") + (remainder * 2 >= step).cast("int")
+    whole_steps = F.try_divide(shifted - remainder, step).cast("decimal(30,0)")
+    steps = whole_steps + (remainder * 2 >= step).cast("int")
     sign = F.when((dividend < 0) != (divisor < 0), -1).otherwise(1)
     return (steps * sign * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(24,{places})")
 

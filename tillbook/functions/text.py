@@ -34,21 +34,30 @@ WHITE_SPACE = (
 )
 
 
-def null_if_missing(text: Column) -> Column:
-    """Null for a missing marker, else the text unchanged."""
-    return F.when(~text.isin(MISSING_MARKERS), text)
+def null_if_missing(column: str) -> Column:
+    """Null where the column holds a missing marker, else its text unchanged."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"CASE WHEN `{column}` NOT IN ({markers}) THEN `{column}` END")
 
 
-def strip(text: Column | str) -> Column:
-    """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def has_text(column: str) -> Column:
+    """Whether the column holds anything but white space."""
+    return F.col(column).rlike(f"[^{WHITE_SPACE}]")
 
 
-def normalise(text: Column | str) -> Column:
+def strip(column: str) -> Column:
+    """The column's text without white space at either end."""
+    text = F.col(column)
+    # Most text starts and ends in a visible ASCII character, which is quicker to test than to trim.
+    is_bare = text.rlike(r"(?s)\A[!-~].*+(?<=[!-~])")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def normalise(column: str) -> Column:
     """The form in which codes and descriptions are compared: stripped and in upper case."""
-    return F.upper(strip(text))
+    return F.upper(strip(column))
 
 
-def distinct_words(text: Column | str) -> Column:
-    """The different upper-cased pieces of `text` between white space."""
-    return F.array_distinct(F.array_remove(F.split(F.upper(text), f"[{WHITE_SPACE}]+"), ""))
+def distinct_words(column: str) -> Column:
+    """The different upper-cased pieces of the column's text between white space."""
+    return F.array_distinct(F.array_remove(F.split(F.upper(column), f"[{WHITE_SPACE}]+"), ""))

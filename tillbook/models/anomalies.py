@@ -21,12 +21,12 @@ DOCUMENT = ["fact", *INVOICE_KEY, "customer_id"]
 # How many lines and documents of the average customer are blended into each customer's own history.
 PRIOR_LINES = 10
 PRIOR_DOCUMENTS = 5
-# Each measure with the least spread assumed for it, so that a very regular customer isn't flagged for trifles.
+# Each measure with the least spread assumed for it, so that a regular customer isn't flagged for trifles.
 MIN_SPREADS = {"amount": 0.25, "products": 0.25, "returns": 0.15}
 
 
 def _category_totals(sales: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """Per document and category: lines, value, units, and the returned units that the customer never bought."""
+    """Per document and category: lines, value, units, and returned units that the customer never bought."""
     lines = stack_facts(sales, returns).fillna(UNKNOWN, "customer_id")
     is_sale, is_return = F.col("fact") == SALE, F.col("fact") == RETURN
     units = F.greatest("quantity", F.lit(0))
@@ -37,7 +37,8 @@ def _category_totals(sales: DataFrame, returns: DataFrame, products: DataFrame)
         .agg((1 - balance).alias("shortfall"))
         .filter(F.col("shortfall") > 0)
     )
-    checked = lines.filter(is_sale).unionByName(lookup(lines.filter(is_return), shortfalls, PURCHASE_KEY), allowMissingColumns=True)
+    credits = lookup(lines.filter(is_return), shortfalls, PURCHASE_KEY)
+    checked = lines.filter(is_sale).unionByName(credits, allowMissingColumns=True)
     return (
         with_category(checked, products)
         .groupBy(*DOCUMENT, "category")
@@ -53,8 +54,8 @@ def _category_totals(sales: DataFrame, returns: DataFrame, products: DataFrame)
 def _measured_documents(parts: DataFrame) -> DataFrame:
     """One row per document with its three measures.
 
-    `amount` is the logarithm of its value, `products` how much less likely its categories are for this customer
-    than for anyone, and `returns` the share of its units that the customer never bought.
+    `amount` is the logarithm of its value, `products` how much less likely its categories are for this
+    customer than for anyone, and `returns` the share of its units that the customer never bought.
     """
     lines = F.col("lines")
     bought = F.when(F.col("fact") == SALE, lines).otherwise(0)
@@ -75,12 +76,13 @@ def _measured_documents(parts: DataFrame) -> DataFrame:
             F.coalesce(F.try_divide(F.sum("unbought_units"), F.sum("units")), F.lit(0.0)).alias("returns"),
         )
     )
+    usual_familiarity = F.log(F.col("customer_lines") - F.col("own_lines") + PRIOR_LINES)
     return lookup(documents, customers, ["customer_id"]).select(
         *DOCUMENT,
         "line_count",
         "value",
         F.log1p(F.abs("value")).alias("amount"),
-        (F.log(F.col("customer_lines") - F.col("own_lines") + PRIOR_LINES) - F.col("familiarity")).alias("products"),
+        (usual_familiarity - F.col("familiarity")).alias("products"),
         "returns",
     )
 
@@ -90,35 +92,40 @@ def _departure(measure: str) -> Column:
 
     def moment(power: int) -> Column:
         others = F.col(f"own_{measure}_{power}") - F.pow(measure, power)
-        return (others + PRIOR_DOCUMENTS * F.col(f"all_{measure}_{power}")) / (F.col("documents") - 1 + PRIOR_DOCUMENTS)
+        prior = PRIOR_DOCUMENTS * F.col(f"all_{measure}_{power}")
+        return (others + prior) / (F.col("documents") - 1 + PRIOR_DOCUMENTS)
 
     variance = F.greatest(moment(2) - moment(1) ** 2, F.lit(MIN_SPREADS[measure] ** 2))
     return (F.col(measure) - moment(1)) / F.sqrt(variance)
 
 
-def score_documents(sales: DataFrame, returns: DataFrame, products: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Every invoice and credit note with its three departures, their combined `score` and its `main_reason`.
+def score_documents(
+    sales: DataFrame, returns: DataFrame, products: DataFrame, threshold: float = 3.5
+) -> DataFrame:
+    """Every invoice and credit note with its three departures, their joint `score` and its `main_reason`.
 
     An amount is unusual in either direction. Products count only when unfamiliar, and returns only when
     less backed by purchases than usual.
     """
     documents = materialize(_measured_documents(materialize(_category_totals(sales, returns, products))))
     powers = {f"{measure}_{power}": F.pow(measure, power) for measure in MIN_SPREADS for power in (1, 2)}
-    everyone = documents.groupBy("fact").agg(*(F.avg(value).alias(f"all_{name}") for name, value in powers.items()))
-    habits = documents.groupBy("fact", "customer_id").agg(
-        F.count("*").alias("documents"), *(F.sum(value).alias(f"own_{name}") for name, value in powers.items())
-    )
+    means = (F.avg(value).alias(f"all_{name}") for name, value in powers.items())
+    everyone = documents.groupBy("fact").agg(*means)
+    sums = (F.sum(value).alias(f"own_{name}") for name, value in powers.items())
+    habits = documents.groupBy("fact", "customer_id").agg(F.count("*").alias("documents"), *sums)
     concerns = {
         "amount": F.abs("amount_departure"),
         "products": F.greatest("products_departure", F.lit(0.0)),
         "returns": F.greatest("returns_departure", F.lit(0.0)),
     }
-    strongest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in concerns.items()))
+    named = (F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in concerns.items())
+    score = F.sqrt(sum(size**2 for size in concerns.values()))
+    departures = (_departure(name).alias(f"{name}_departure") for name in MIN_SPREADS)
     return (
         # `everyone` has one row for invoices and one for credit notes.
         lookup(documents, habits.join(F.broadcast(everyone), "fact"), ["fact", "customer_id"])
-        .select(*DOCUMENT, "line_count", "value", *(_departure(name).alias(f"{name}_departure") for name in MIN_SPREADS))
-        .withColumns({"score": F.sqrt(sum(size**2 for size in concerns.values())), "main_reason": strongest["name"]})
+        .select(*DOCUMENT, "line_count", "value", *departures)
+        .withColumns({"score": score, "main_reason": F.greatest(*named)["name"]})
         .withColumn("flagged", F.col("score") >= threshold)
     )
 

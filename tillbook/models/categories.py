@@ -7,7 +7,7 @@ of them, which gives leave-one-out predictions for the price of one fit.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, spread
 from tillbook.schemas import NO_CATEGORY
 from tillbook.sources.scratch import materialize, new_folder, write_dataset
 from tillbook.sources.tables import read_table
@@ -24,29 +24,31 @@ def _category_scores(products: DataFrame) -> DataFrame:
     """
     words = F.array_distinct(F.regexp_extract_all(F.upper("canonical_name"), F.lit(r"[\p{L}\p{N}]+"), 0))
     uses = products.select("product_code", "known_category", F.explode(words).alias("word"))
-    label = F.col("known_category").alias("category")
-    sizes = materialize(products.dropna(subset="known_category").groupBy(label).agg(F.count("*").alias("members")))
-    word_counts = uses.dropna(subset="known_category").groupBy("word", label).agg(F.count("*").alias("seen"))
+    is_labelled, label = F.isnotnull("known_category"), F.col("known_category").alias("category")
+    sizes = materialize(products.filter(is_labelled).groupBy(label).agg(F.count("*").alias("members")))
+    word_counts = uses.filter(is_labelled).groupBy("word", label).agg(F.count("*").alias("seen"))
 
     largest = [row.category for row in sizes.orderBy(F.desc("members"), "category").take(2)]
     fallback = products.select(
         "product_code", "known_category", F.explode(F.lit(largest).cast("array<string>")).alias("category")
     )
+    by_word = lookup(spread(uses, "product_code"), word_counts, ["word"], "inner")
     own = F.col("category").eqNullSafe(F.col("known_category")).cast("int")
-    other_labels = sizes.agg(F.sum("members")).scalar() - F.col("known_category").isNotNull().cast("int")
-    candidates = lookup(uses, word_counts, ["word"], "inner").unionByName(fallback, allowMissingColumns=True)
+    other_labels = sizes.agg(F.sum("members")).scalar() - is_labelled.cast("int")
+    seen_in_others = F.coalesce(F.col("seen") - own, F.lit(0))
     return (
-        lookup(candidates, sizes, ["category"])
+        lookup(by_word.unionByName(fallback, allowMissingColumns=True), sizes, ["category"])
         .filter(F.col("members") > own)
-        .withColumns({"prior": (F.col("members") - own) / other_labels, "seen": F.coalesce(F.col("seen") - own, F.lit(0))})
+        .withColumn("prior", (F.col("members") - own) / other_labels)
         .groupBy("product_code", "category", "prior")
-        .agg(F.sum(F.log1p(F.col("seen") / (SMOOTHING * F.col("prior")))).alias("evidence"))
+        .agg(F.sum(F.log1p(seen_in_others / (SMOOTHING * F.col("prior")))).alias("evidence"))
     )
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Each product's known category, and the likeliest one by its name with a confidence between 0 and 1."""
-    products = products.select("product_code", "canonical_name", F.nullif("category", F.lit(NO_CATEGORY)).alias("known_category"))
+    known_category = F.nullif("category", F.lit(NO_CATEGORY)).alias("known_category")
+    products = products.select("product_code", "canonical_name", known_category)
     scale = F.max("evidence").over(Window.partitionBy("product_code"))
     unscored_weight = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("evidence"))
     predictions = (
@@ -62,7 +64,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
 
 def suggest_categories(products: DataFrame, path: str) -> DataFrame:
-    """Write the predictions for products without a category to `path`, and return those for all products."""
+    """Write the predictions for products without a category to `path`, and return those for all."""
     predictions = materialize(predict_categories(products))
     write_dataset(predictions.filter(F.col("known_category").isNull()).drop("known_category"), path)
     return predictions

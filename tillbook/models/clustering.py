@@ -15,22 +15,27 @@ from tillbook.sources.tables import read_table
 _MEASURES = ("recency_days", "invoice_count", "gross_revenue")
 
 
-def with_clusters(rows: DataFrame, point: Column, count: int, starts: int, max_steps: int, tolerance: float) -> DataFrame:
-    """Add the `cluster` of each row's `point`, an array of numbers, from the best of several seeded `starts`."""
-    points = rows.withColumn("features", array_to_vector(point))
+def with_clusters(
+    rows: DataFrame, point: Column, count: int, starts: int, max_steps: int, tolerance: float
+) -> DataFrame:
+    """Add the `cluster` of each row's `point`, an array of numbers, from the best of several `starts`."""
     if rows.isEmpty():
         return rows.withColumn("cluster", F.lit(0))
-    estimators = [KMeans(k=count, seed=seed, maxIter=max_steps, tol=tolerance, predictionCol="cluster") for seed in range(starts)]
-    models = concurrently(rows.sparkSession, [partial(estimator.fit, points) for estimator in estimators])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    points = rows.withColumn("features", array_to_vector(point))
+    fits = [
+        partial(KMeans(k=count, seed=seed, maxIter=max_steps, tol=tolerance).fit, points)
+        for seed in range(starts)
+    ]
+    best = min(concurrently(rows.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return best.setPredictionCol("cluster").transform(points).drop("features")
 
 
 def behaviour_segments(sales: DataFrame, count: int = 5) -> DataFrame:
-    """Cluster identified customers by the logarithms of recency, invoices and spend, each scaled to variance 1."""
+    """Cluster identified customers by the standardised logarithms of recency, invoices and spend."""
     customers = materialize(customer_measures(sales))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
     moments = customers.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
+    scaled = [(value - mean) / sigma if sigma else F.lit(0.0) for value, (mean, sigma) in zip(logs, moments)]
     return with_clusters(customers, F.array(*scaled), count, starts=3, max_steps=100, tolerance=0.005)
 
 

@@ -30,19 +30,28 @@ def _shop_factors(history: DataFrame, first_offset: int) -> DataFrame:
     offset, lines = F.col("offset"), F.col("lines")
     weekday = F.pmod(offset, F.lit(7)).alias("weekday")
     shop = history.groupBy("offset").agg(F.sum(lines).alias("lines"))
-    whole_weeks = shop.filter(offset >= -(-first_offset // 7 * 7))
+    week_count = -first_offset // 7
+    whole_weeks = shop.filter(offset >= -7 * week_count)
     weekly = whole_weeks.agg(F.sum(lines)).scalar()
     weights = whole_weeks.groupBy(weekday).agg(F.sum(lines).alias("weekday_lines"))
     weight = F.coalesce(7 * F.coalesce("weekday_lines", F.lit(0)) / weekly, F.lit(1.0))
 
-    year_ago = shop.withColumn("offset", offset + YEAR_DAYS).filter(F.lit(first_offset <= -YEAR_DAYS - LEVEL_DAYS))
+    has_full_year = first_offset <= -YEAR_DAYS - LEVEL_DAYS
+    year_ago = shop.withColumn("offset", offset + YEAR_DAYS).filter(F.lit(has_full_year))
     level_then = year_ago.filter(offset.between(-LEVEL_DAYS, -1)).agg(F.sum(lines) / LEVEL_DAYS).scalar()
     around = F.explode(F.sequence(offset - SEASON_DAYS // 2 + 1, offset + SEASON_DAYS // 2)).alias("offset")
-    smoothed = year_ago.select(around, lines).groupBy("offset").agg((F.sum(lines) / SEASON_DAYS).alias("smoothed"))
+    mean_lines = (F.sum(lines) / SEASON_DAYS).alias("smoothed")
+    smoothed = year_ago.select(around, lines).groupBy("offset").agg(mean_lines)
     season = F.coalesce(F.coalesce("smoothed", F.lit(0)) / level_then, F.lit(1.0))
 
-    days = history.sparkSession.range(HORIZON_DAYS).select(F.col("id").cast("int").alias("offset")).select(offset, weekday)
-    return days.join(weights, "weekday", "left").join(smoothed, "offset", "left").select(offset, (weight * season).alias("factor"))
+    return (
+        history.sparkSession.range(HORIZON_DAYS)
+        .select(F.col("id").cast("int").alias("offset"))
+        .select(offset, weekday)
+        .join(weights, "weekday", "left")
+        .join(smoothed, "offset", "left")
+        .select(offset, (weight * season).alias("factor"))
+    )
 
 
 def forecast_demand(sales: DataFrame, products: DataFrame, start: date) -> DataFrame:
@@ -52,7 +61,8 @@ def forecast_demand(sales: DataFrame, products: DataFrame, start: date) -> DataF
     """
     offset, lines = F.col("offset"), F.col("lines")
     product_days = sales.groupBy("product_code", F.datediff(day_of(), F.lit(start)).alias("offset")).count()
-    daily = materialize(with_category(product_days, products).groupBy("category", "offset").agg(F.sum("count").alias("lines")))
+    by_category = with_category(product_days, products).groupBy("category", "offset")
+    daily = materialize(by_category.agg(F.sum("count").alias("lines")))
     history = daily.filter(offset < 0)
     first_offset = history.agg(F.min(offset)).first()[0] or -1
 
@@ -77,6 +87,8 @@ def forecast_demand(sales: DataFrame, products: DataFrame, start: date) -> DataF
     )
 
 
-def forecast_category_demand(spark: SparkSession, data_dir: str, start: date = date(2023, 12, 18)) -> DataFrame:
+def forecast_category_demand(
+    spark: SparkSession, data_dir: str, start: date = date(2023, 12, 18)
+) -> DataFrame:
     """Forecast each category's daily sale lines for four weeks, next to what happened."""
     return forecast_demand(*read_tables(spark, data_dir, "dw_sales", "dw_products"), start)

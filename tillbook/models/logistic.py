@@ -14,8 +14,8 @@ def fit_chance(examples: DataFrame, features: Sequence[Column], outcome: str) ->
     Without examples of both outcomes there is nothing to fit, and the chance is the smoothed overall rate.
     """
     inputs = [feature.cast("double") for feature in features]
-    training = examples.select(array_to_vector(F.array(*inputs)).alias("features"), F.col(outcome).cast("int").alias("label"))
-    training.persist()
+    vector, label = array_to_vector(F.array(*inputs)), F.col(outcome).cast("int")
+    training = examples.select(vector.alias("features"), label.alias("label")).persist()
     try:
         count, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, count):

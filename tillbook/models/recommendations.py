@@ -16,7 +16,7 @@ from tillbook.concurrency import concurrently
 from tillbook.models.clustering import with_clusters
 from tillbook.operators.cleaning import identified
 from tillbook.operators.dedup import top_per_key
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import ROWS_PER_BLOCK, block_count, every_block, lookup, spread
 from tillbook.operators.ordered import cut_into_slices, running_by_key, running_sums
 from tillbook.schemas import TIME
 from tillbook.sources.scratch import materialize
@@ -29,44 +29,68 @@ PURCHASES_PER_BLOCK = 2_000_000
 _EVERYONE = -1
 
 
-def _taste_segments(purchases: DataFrame, customers: DataFrame, products: DataFrame, customer_count: int) -> DataFrame:
+def _taste_segments(
+    purchases: DataFrame, customers: DataFrame, products: DataFrame, customer_count: int
+) -> DataFrame:
     """The `customers` with the `cluster` of their taste."""
+    spark = purchases.sparkSession
     users, items = concurrently(
-        purchases.sparkSession,
+        spark,
         [
             lambda: running_sums(customers, ["customer_id"], {"user": F.lit(1)}),
             lambda: running_sums(products, ["product_code"], {"item": F.lit(1)}),
         ],
     )
-    ratings = lookup(lookup(purchases, users, ["customer_id"]), items, ["product_code"])
-    blocks = max(purchases.sparkSession.sparkContext.defaultParallelism, purchases.count() // PURCHASES_PER_BLOCK)
-    factoriser = ALS(rank=TASTE_DIMENSIONS, maxIter=4, implicitPrefs=True, alpha=5.0, seed=0).setNumBlocks(blocks)
-    tastes = factoriser.fit(materialize(ratings.select("user", "item", F.log1p("lines").alias("rating")))).userFactors
+    numbered = lookup(lookup(purchases, users, ["customer_id"]), items, ["product_code"])
+    ratings = materialize(numbered.select("user", "item", F.log1p("lines").alias("rating")))
+    factoriser = ALS(rank=TASTE_DIMENSIONS, maxIter=4, implicitPrefs=True, alpha=5.0, seed=0)
+    blocks = max(spark.sparkContext.defaultParallelism, ratings.count() // PURCHASES_PER_BLOCK)
+    tastes = factoriser.setNumBlocks(blocks).fit(ratings).userFactors
     length = F.sqrt(F.aggregate("features", F.lit(1e-12), lambda squares, value: squares + value * value))
-    directions = materialize(
-        tastes.withColumn("length", length).select(
-            F.col("id").alias("user"), F.transform("features", lambda value: value / F.col("length")).alias("taste")
-        )
-    )
+    direction = F.transform("features", lambda value: value / F.col("length")).alias("taste")
+    directions = materialize(tastes.withColumn("length", length).select(F.col("id").alias("user"), direction))
     segments = min(MAX_SEGMENTS, max(2, math.isqrt(customer_count // 2)))
     clustered = with_clusters(directions, F.col("taste"), segments, starts=1, max_steps=10, tolerance=0.01)
     return users.join(clustered, "user").select(*customers.columns, "cluster")
 
 
-def _rankings(purchases: DataFrame, members: DataFrame, products: DataFrame, customer_count: int) -> DataFrame:
-    """Each segment's products, numbered by `place`. `votes` are its buyers, plus overall popularity for ties."""
+def _rankings(
+    purchases: DataFrame, members: DataFrame, products: DataFrame, customer_count: int
+) -> DataFrame:
+    """Each segment's products by `place`. `votes` are its buyers, plus overall popularity to settle ties."""
     in_segment = lookup(purchases, members, ["customer_id"]).groupBy("cluster", "product_code").count()
     overall = products.select(F.lit(_EVERYONE).alias("cluster"), "product_code", F.lit(0).alias("count"))
     voted = lookup(in_segment.unionByName(overall), products, ["product_code"]).select(
         "cluster", "product_code", (F.col("count") + F.col("buyers") / (customer_count + 1)).alias("votes")
     )
     order = [F.desc("votes"), F.asc("product_code")]
-    return running_by_key(cut_into_slices(voted, ["cluster"], order), ["cluster"], order, {"place": (F.sum, F.lit(1))})
+    sliced = cut_into_slices(voted, ["cluster"], order)
+    return running_by_key(sliced, ["cluster"], order, {"place": (F.sum, F.lit(1))})
+
+
+def _places_to_consider(members: DataFrame, rankings: DataFrame, top: int) -> DataFrame:
+    """For each customer, the `cluster` and `place` of every ranked product that could be in their `top`."""
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("segment_size"))
+    lengths = rankings.groupBy("cluster").agg(F.max("place").alias("ranked"))
+    # Whatever a customer has bought, this many leading products hold their best new ones.
+    depth = F.col("bought") + top
+    own_list, both_lists = F.array("cluster"), F.array("cluster", F.lit(_EVERYONE))
+    # The places are listed block by block, so that many tasks share a large account.
+    blocks = (
+        lookup(members, sizes.join(lengths, "cluster"), ["cluster"])
+        .withColumn("cluster", F.explode(F.when(depth > F.col("ranked"), both_lists).otherwise(own_list)))
+        .withColumn("blocks", block_count(depth))
+        .withColumn("block", every_block())
+    )
+    before = F.col("block").cast("bigint") * ROWS_PER_BLOCK
+    places = F.sequence(before + 1, F.least(before + ROWS_PER_BLOCK, depth))
+    return spread(blocks, "customer_id", "block").withColumn("place", F.explode(places))
 
 
 def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
-    """For each identified customer in `sales`, the `top` best-scoring products in it that they haven't bought."""
-    purchases = materialize(identified(sales).groupBy("customer_id", "product_code").agg(F.count("*").alias("lines")))
+    """For each identified customer in `sales`, its `top` best-scoring products that they haven't bought."""
+    pairs = identified(sales).groupBy("customer_id", "product_code")
+    purchases = materialize(pairs.agg(F.count("*").alias("lines")))
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
     products = purchases.groupBy("product_code").agg(F.count("*").alias("buyers"))
     if customer_count := customers.count():
@@ -74,19 +98,8 @@ def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
     else:
         members = customers.withColumn("cluster", F.lit(0))
     rankings = materialize(_rankings(purchases, members, products, customer_count))
-
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("segment_size"))
-    lengths = rankings.groupBy("cluster").agg(F.max("place").alias("ranked"))
-    # Whatever a customer has bought, this many leading products hold their best new ones.
-    depth = F.col("bought") + top
-    lists = F.when(depth > F.col("ranked"), F.array("cluster", F.lit(_EVERYONE))).otherwise(F.array("cluster"))
-    wanted = (
-        lookup(members, sizes.join(lengths, "cluster"), ["cluster"])
-        .withColumn("cluster", F.explode(lists))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
-    )
     candidates = (
-        lookup(wanted, rankings, ["cluster", "place"], "inner")
+        lookup(_places_to_consider(members, rankings, top), rankings, ["cluster", "place"], "inner")
         .join(purchases, ["customer_id", "product_code"], "left_anti")
         .groupBy("customer_id", "product_code")
         .agg(F.max(F.col("votes") / (F.col("segment_size") + 1)).alias("score"))
@@ -97,4 +110,5 @@ def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
 
 def recommend_products(spark: SparkSession, data_dir: str, before: date = date(2023, 10, 1)) -> DataFrame:
     """Recommend to each identified customer ten products that they hadn't bought `before` a date."""
-    return recommend(read_table(spark, data_dir, "dw_sales").filter(F.col("invoice_date_utc") < F.lit(before).cast(TIME)))
+    sales = read_table(spark, data_dir, "dw_sales")
+    return recommend(sales.filter(F.col("invoice_date_utc") < F.lit(before).cast(TIME)))

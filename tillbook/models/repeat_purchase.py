@@ -47,9 +47,11 @@ def repeat_chances(sales: DataFrame, start: date) -> DataFrame:
     snapshots = materialize(_snapshots(sales, start))
     history = ("recency", "tenure", "buying_days", "in_last_quarter", "in_last_half_year")
     overdue = F.log1p(F.col("recency") * F.col("buying_days") / F.col("tenure"))
-    features = [*(F.log1p(name) for name in history), overdue, F.col("quarters_back").isin(0, QUARTERS_PER_YEAR)]
+    same_season = F.col("quarters_back").isin(0, QUARTERS_PER_YEAR)
+    features = [*(F.log1p(name) for name in history), overdue, same_season]
     chance = fit_chance(snapshots.filter(F.col("quarters_back") > 0), features, "bought_again")
-    return snapshots.filter(F.col("quarters_back") == 0).select("customer_id", "bought_again", chance.alias("probability"))
+    latest = snapshots.filter(F.col("quarters_back") == 0)
+    return latest.select("customer_id", "bought_again", chance.alias("probability"))
 
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str, start: date = date(2023, 10, 1)) -> DataFrame:

@@ -1,14 +1,16 @@
 """The chance that a sale line comes back within 30 days."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics.returns import PURCHASE_KEY, with_nearby_totals
+from tillbook.concurrency import concurrently
 from tillbook.models.logistic import fit_chance
 from tillbook.operators.cleaning import identified
-from tillbook.operators.joins import lookup, with_category
+from tillbook.operators.joins import lookup, sharing_keys, with_category
 from tillbook.schemas import TIME
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_tables
@@ -18,46 +20,64 @@ FOLDS = 5
 # A group's return rate is pulled towards the wider one as if by this many more lines.
 PRIOR_LINES = 30
 
+_GROUPS = ("category", "product_code", "customer_id")
 
-def _with_return_rate(lines: DataFrame, examples: DataFrame, group: str, prior: Column) -> DataFrame:
-    """Add `<group>_rate`: the smoothed return rate of the line's group among the examples of other folds.
+
+def _with_outcomes(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add whether each sale's customer `returned` its product within the return period."""
+    moment = [*PURCHASE_KEY, "invoice_date_utc"]
+    candidates = sharing_keys(sales, returns, PURCHASE_KEY).select("sale_id", *moment)
+    events = identified(returns).select(*moment, F.lit(1).alias("returns"))
+    counted = with_nearby_totals(candidates, events, after=RETURN_PERIOD)
+    returned = materialize(counted.filter("returns > 0").select("sale_id", F.lit(True).alias("returned")))
+    return sales.join(returned, "sale_id", "left").fillna(False, "returned")
+
+
+def _history(examples: DataFrame, group: str) -> DataFrame:
+    """Each group's lines `sold` and lines that came `back`, as arrays that leave out one fold at a time.
 
     A rate that included an example's own outcome would look more telling than it is for new lines.
     """
 
-    def per_fold(counted: Column) -> Column:
+    def without_each_fold(counted: Column) -> Column:
         return F.array(*(F.count_if(counted & (F.col("fold") != fold)) for fold in range(FOLDS + 1)))
 
-    history = examples.groupBy(group).agg(per_fold(F.lit(True)).alias("sold"), per_fold(F.col("returned")).alias("back"))
+    sold, back = without_each_fold(F.lit(True)), without_each_fold(F.col("returned"))
+    return materialize(examples.groupBy(group).agg(sold.alias("sold"), back.alias("back")))
+
+
+def _with_rate(lines: DataFrame, history: DataFrame, group: str, prior: Column) -> DataFrame:
+    """Add `<group>_rate`: the smoothed return rate of the line's group among the examples of other folds."""
     rate = (F.get("back", "fold") + PRIOR_LINES * prior) / (F.get("sold", "fold") + PRIOR_LINES)
-    return lookup(lines, history, [group]).withColumn(f"{group}_rate", F.coalesce(rate, prior)).drop("sold", "back")
+    rated = lookup(lines, history, [group]).withColumn(f"{group}_rate", F.coalesce(rate, prior))
+    return rated.drop("sold", "back")
 
 
-def return_risks(sales: DataFrame, returns: DataFrame, products: DataFrame, start: date, end: date) -> DataFrame:
+def return_risks(
+    sales: DataFrame, returns: DataFrame, products: DataFrame, start: date, end: date
+) -> DataFrame:
     """The predicted `risk` and true outcome of each identified sale from `start` until before `end`.
 
-    It learns from the sales whose 30 days ended before `start`, so no later return plays a part. New products
-    fall back on their category's rate, and new customers on the overall one.
+    It learns from the sales whose 30 days ended before `start`, so no later return plays a part. New
+    products fall back on their category's rate, and new customers on the overall one.
     """
     time, begins = F.col("invoice_date_utc"), F.lit(start).cast(TIME)
-    is_example, is_scored = time + RETURN_PERIOD < begins, (time >= begins) & (time < F.lit(end).cast(TIME))
-    wanted = identified(sales).filter(is_example | is_scored).select("sale_id", *PURCHASE_KEY, time, "quantity", "unit_price")
-    return_events = returns.select(*PURCHASE_KEY, time, F.lit(1).alias("returns"))
+    is_example = time + RETURN_PERIOD < begins
+    is_scored = (time >= begins) & (time < F.lit(end).cast(TIME))
+    wanted = identified(sales).filter(is_example | is_scored)
     # One return marks all recent sales of its customer and product, so those share a fold.
     fold = F.when(is_example, F.pmod(F.hash(*PURCHASE_KEY), F.lit(FOLDS))).otherwise(FOLDS)
-    labelled = materialize(
-        with_category(with_nearby_totals(wanted, return_events, after=RETURN_PERIOD), products).withColumns(
-            {"returned": F.col("returns") > 0, "fold": fold}
-        )
-    )
-
-    examples = labelled.filter(is_example)
-    (overall,) = examples.agg((F.count_if("returned") + 0.5) / (F.count("*") + 1)).first()
-    lines = _with_return_rate(labelled, examples, "category", F.lit(overall))
-    lines = _with_return_rate(lines, examples, "product_code", F.col("category_rate"))
-    lines = _with_return_rate(lines, examples, "customer_id", F.lit(overall))
+    lines = with_category(_with_outcomes(wanted, returns), products).withColumn("fold", fold)
+
+    counts = [partial(_history, lines.filter(is_example), group) for group in _GROUPS]
+    by_category, by_product, by_customer = concurrently(sales.sparkSession, counts)
+    sold, back = by_category.agg(*(F.sum(F.get(name, FOLDS)) for name in ("sold", "back"))).first()
+    overall = F.lit(((back or 0) + 0.5) / ((sold or 0) + 1))
+    lines = _with_rate(lines, by_category, "category", overall)
+    lines = _with_rate(lines, by_product, "product_code", F.col("category_rate"))
+    lines = _with_rate(lines, by_customer, "customer_id", overall)
     features = [
-        *(F.log(f"{group}_rate") for group in ("category", "product_code", "customer_id")),
+        *(F.log(f"{group}_rate") for group in _GROUPS),
         *(F.log1p(F.greatest(name, F.lit(0))) for name in ("quantity", "unit_price")),
     ]
     risk = fit_chance(lines.filter(is_example), features, "returned")

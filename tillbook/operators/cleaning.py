@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import FEED_DATE_SHAPES, SHOP_ZONE, parse_clock_time, to_utc
+from tillbook.functions.dates import FEED_DATE_SHAPES, SHOP_ZONE, DateShape, parse_clock_time, to_utc
 from tillbook.functions.numbers import parse_number
-from tillbook.functions.text import normalise, strip
+from tillbook.functions.text import has_text, normalise, strip
 from tillbook.schemas import LINE_FIELDS, UNKNOWN, text_schema
 
 REWRITTEN_FIELDS = ["product_code", "quantity", "invoice_date", "unit_price", "customer_id"]
 
 
 def clean_lines(
-    lines: DataFrame, date_shapes: Sequence[str] = FEED_DATE_SHAPES, zone: str = SHOP_ZONE
+    lines: DataFrame, date_shapes: Sequence[DateShape] = FEED_DATE_SHAPES, zone: str = SHOP_ZONE
 ) -> DataFrame:
     """Normalise codes, read numbers and clock times, add `invoice_date_utc` and label guests.
 
@@ -28,7 +28,7 @@ def clean_lines(
                 "quantity": parse_number(F.col("quantity")),
                 "invoice_date": parse_clock_time(F.col("invoice_date"), date_shapes),
                 "unit_price": parse_number(F.col("unit_price")),
-                "customer_id": F.when(strip("customer_id") != "", F.col("customer_id")).otherwise(UNKNOWN),
+                "customer_id": F.when(has_text("customer_id"), F.col("customer_id")).otherwise(UNKNOWN),
             }
         )
         .withColumn("invoice_date_utc", to_utc(F.col("invoice_date"), zone))

@@ -20,13 +20,15 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge on to the least parent of its parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return lookup(edges, grandparents, ["parent"]).select("node", F.coalesce("least", "parent").alias("parent"))
+    linked = lookup(edges, grandparents, ["parent"])
+    return linked.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node with its least parent, and hang its other parents under that one."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return lookup(edges, _least_parents(edges), ["node"]).select(moved.alias("node"), F.col("least").alias("parent"))
+    linked = lookup(edges, _least_parents(edges), ["node"])
+    return linked.select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -42,8 +44,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves are not listed.
     """
     one, other = (F.col(name) for name in links.columns)
-    oriented = links.filter(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    edges = materialize(oriented.distinct())
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
+    edges = materialize(links.filter(one != other).select(*ends).distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
     return edges.withColumnRenamed("parent", "root")

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, StructType
+from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType
 
 from tillbook import schemas
 
@@ -33,6 +34,27 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def _half_step(field: StructField) -> Decimal:
+    """The least value that a numeric column doesn't round to zero: half a unit, or half a cent."""
+    places = field.dataType.scale if isinstance(field.dataType, DecimalType) else 0
+    return Decimal(5).scaleb(-places - 1)
+
+
+def _overflows(field: StructField) -> Column:
+    """Whether a value would round to one that the column can't hold. Comparing is cheaper than rounding."""
+    value, half_step = F.col(field.name), _half_step(field)
+    if isinstance(field.dataType, DecimalType):
+        whole_digits = field.dataType.precision - field.dataType.scale
+        return F.abs(value) >= 10**whole_digits - half_step
+    return (value >= 2**31 - half_step) | (value <= -(2**31) - half_step)
+
+
+def _as_stored(field: StructField) -> Column:
+    # A cast to a decimal rounds, but a cast to an integer would cut the fraction off.
+    value = F.col(field.name) if isinstance(field.dataType, DecimalType) else F.round(field.name)
+    return value.try_cast(field.dataType)
+
+
 @dataclass(frozen=True)
 class StorageRules:
     """The rules of one table: its column types, and which columns must be filled or above zero."""
@@ -41,28 +63,20 @@ class StorageRules:
     required: tuple[str, ...]
     positive: tuple[str, ...] = ()
 
-    def _stored_numbers(self, batch: DataFrame) -> dict[str, Column]:
-        """Each number of the batch as it would be stored, or null where it doesn't fit."""
-        return {
-            field.name: F.round(field.name, getattr(field.dataType, "scale", 0)).try_cast(field.dataType)
-            for field in self.schema
-            if field.name in batch.columns and isinstance(field.dataType, (IntegerType, DecimalType))
-        }
-
     def check(self, batch: DataFrame, strict: bool = False) -> DataFrame:
-        """Add `broken_rule`: 'missing', 'too_long', 'out_of_range' or 'not_positive', whichever comes first.
+        """Add `broken_rule`: the first of 'missing', 'too_long', 'out_of_range' and 'not_positive'.
 
-        Numbers are judged after rounding, so a price of 0.001 is not positive. With `strict`, any broken
-        rule raises `UnstorableRows` at once.
+        Numbers are judged as they will be rounded, so a price of 0.001 is not positive. With `strict`,
+        any broken rule raises `UnstorableRows` at once.
         """
-        stored = self._stored_numbers(batch)
-        texts = [name for name in self.schema.names if name in TEXT_LIMITS and name in batch.columns]
+        texts = [name for name in batch.columns if name in TEXT_LIMITS and name in self.schema.names]
+        positive = [self.schema[name] for name in self.positive]
         checked = batch.withColumn(
             "broken_rule",
             F.when(_any(F.isnull(name) for name in self.required), "missing")
             .when(_any(F.length(name) > TEXT_LIMITS[name] for name in texts), "too_long")
-            .when(_any(F.isnotnull(name) & value.isNull() for name, value in stored.items()), "out_of_range")
-            .when(_any(stored[name] <= 0 for name in self.positive), "not_positive"),
+            .when(_any(_overflows(field) for field in self._numbers_in(batch)), "out_of_range")
+            .when(_any(F.col(field.name) < _half_step(field) for field in positive), "not_positive"),
         )
         if strict and (counts := unstorable(checked).groupBy("broken_rule").count().collect()):
             raise UnstorableRows(", ".join(f"{rule}: {count} rows" for rule, count in sorted(counts)))
@@ -71,7 +85,11 @@ class StorageRules:
     def storable(self, checked: DataFrame) -> DataFrame:
         """The checked rows that break no rule, with units and money rounded half away from zero."""
         passed = checked.filter(F.col("broken_rule").isNull()).drop("broken_rule")
-        return passed.withColumns(self._stored_numbers(passed))
+        return passed.withColumns({field.name: _as_stored(field) for field in self._numbers_in(passed)})
+
+    def _numbers_in(self, batch: DataFrame) -> list[StructField]:
+        numbers = (field for field in self.schema if isinstance(field.dataType, (IntegerType, DecimalType)))
+        return [field for field in numbers if field.name in batch.columns]
 
 
 def unstorable(checked: DataFrame) -> DataFrame:
@@ -90,3 +108,4 @@ RETURN_RULES = StorageRules(
     positive=("quantity_returned",),
 )
 PRODUCT_RULES = StorageRules(schemas.PRODUCTS, required=("product_code",))
+REJECT_RULES = StorageRules(schemas.REJECTS, required=("reason",))

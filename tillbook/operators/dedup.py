@@ -30,12 +30,17 @@ def smallest_first(columns: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
+def priority_order(columns: Sequence[str], priority_source: str = DEFAULT_PRIORITY) -> list[Column]:
+    """Which cleaned line of a business key comes first: the priority source's, then the smallest values."""
+    others = [column for column in columns if column not in (*BUSINESS_KEY, *TIE_BREAKERS)]
+    return [F.col("source_dataset") != priority_source, *smallest_first([*TIE_BREAKERS, *others])]
+
+
 def keep_priority_source(lines: DataFrame, priority_source: str = DEFAULT_PRIORITY) -> DataFrame:
     """One cleaned line per business key, taken from the priority source if it has one.
 
     Lines of one feed merge too, and nothing is added up. Remaining ties are settled by the values, so
     the winner doesn't depend on row order.
     """
-    others = [column for column in lines.columns if column not in (*BUSINESS_KEY, *TIE_BREAKERS)]
-    order = [F.col("source_dataset") != priority_source, *smallest_first([*TIE_BREAKERS, *others])]
+    order = priority_order(lines.columns, priority_source)
     return first_per_key(lines.fillna(UNKNOWN, "source_dataset"), BUSINESS_KEY, order)

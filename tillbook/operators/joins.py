@@ -21,6 +21,11 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(values.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` occur in `others`. A key may be hot on either side."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add each row's product category, which is null for a code that the catalog lacks."""
     return lookup(rows, products.select("product_code", "category"), ["product_code"])
@@ -31,25 +36,44 @@ def block_count(group_size: Column) -> Column:
     return F.ceil(group_size / ROWS_PER_BLOCK).cast("int")
 
 
+def own_block(id_column: str) -> Column:
+    """The salt of a row: one of its group's `blocks`, chosen by a hash of its id."""
+    return F.pmod(F.xxhash64(id_column), "blocks").cast("int")
+
+
+def every_block() -> Column:
+    """Repeat a row once for each of its group's `blocks`."""
+    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` over all cores, for a step whose work is much greater than its input's bytes suggest."""
+    """Shuffle by `keys` over all cores, for a step with much more work than its input's bytes suggest."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str) -> DataFrame:
+    """A many-to-many join by `keys` in which no task meets more than a block of a group's left side.
+
+    Both sides carry their group's number of `blocks`. The right side is repeated for each of them.
+    """
+    block = [*keys, "blocks", "block"]
+    salted = spread(left.withColumn("block", own_block(left_id)), *block)
+    repeated = spread(right.withColumn("block", every_block()), *block)
+    return salted.join(repeated.hint("merge"), block).drop("block")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
     """A many-to-many join by `keys` in which no task meets more than a block of each side of a group.
 
     Both sides carry their group's number of `blocks`. Each is cut into blocks by a hash of its id, and
     every combination of a left and a right block is joined as a tile of its own.
     """
     tile = [*keys, "blocks", "left_block", "right_block"]
-
-    def tiled(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64(id_column), "blocks").cast("int"))
-        return spread(placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))), *tile)
-
-    left_tiles = tiled(left, left_id, "left_block", "right_block")
-    right_tiles = tiled(right, right_id, "right_block", "left_block")
-    return left_tiles.join(right_tiles.hint("merge"), tile).drop("left_block", "right_block")
+    left_tiles = left.withColumn("left_block", own_block(left_id)).withColumn("right_block", every_block())
+    right_tiles = right.withColumn("right_block", own_block(right_id)).withColumn("left_block", every_block())
+    joined = spread(left_tiles, *tile).join(spread(right_tiles, *tile).hint("merge"), tile)
+    return joined.drop("left_block", "right_block")

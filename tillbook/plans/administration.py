@@ -1,41 +1,17 @@
 """Set a warehouse up, and withdraw a run from it."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.plans.load import product_count
+from tillbook.reports.runs import inventory, stored_ids
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_tables
 from tillbook.warehouse.store import Warehouse, working_copy
 
 
-def stored_ids(warehouse: Warehouse) -> DataFrame:
-    """The table, id, source and run date of every sale, return and logged reject."""
-    tables = {"sale_id": warehouse.sales, "return_id": warehouse.returns, "rejected_id": warehouse.rejects}
-    listings = (
-        table.read().select(
-            F.lit(table.name).alias("table_name"), F.col(id_column).alias("stored_id"), "source_dataset", "process_date"
-        )
-        for id_column, table in tables.items()
-    )
-    return reduce(DataFrame.unionByName, listings)
-
-
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """The row count and id range of each table and run date, and the number of products."""
-    return (
-        stored_ids(warehouse)
-        .groupBy("table_name", "process_date")
-        .agg(F.count("*").alias("row_count"), F.min("stored_id").alias("first_id"), F.max("stored_id").alias("last_id"))
-        .unionByName(product_count(warehouse), allowMissingColumns=True)
-    )
-
-
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the four tables from a data folder's rows and list them. Repeating the setup changes nothing."""
+    """Create the four tables from a data folder's rows and list them. A second setup changes nothing."""
     existing = read_tables(spark, data_dir, "dw_sales", "dw_returns", "dw_products", "dw_rejects")
     warehouse = Warehouse(spark, new_folder(spark, "warehouse")).create(*existing)
     return inventory(warehouse.create(*existing))

@@ -2,32 +2,46 @@
 
 from datetime import date
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.load import load_both_facts
+from tillbook.concurrency import concurrently
 from tillbook.plans.progress import Progress
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_tables
-from tillbook.warehouse.store import Warehouse, working_copy
+from tillbook.warehouse.facts import load_several_runs, prepare_returns
+from tillbook.warehouse.store import RETURNS, SALES, Warehouse, working_copy
 
 
 def backfill(
-    warehouse: Warehouse, sales: DataFrame, returns: DataFrame, progress: Progress, until: date = date.max
+    warehouse: Warehouse,
+    sales: DataFrame,
+    returns: DataFrame,
+    progress: Progress,
+    until: date = date.max,
+    runs_per_load: int = 7,
 ) -> None:
     """Load every `run_date` of the waiting sales and returns up to `until`, oldest first.
 
-    Each run sees what the earlier ones left, and a restart continues with the first unfinished date. A
-    date is recorded with its place in the order, so an earlier date that turns up late has the later ones
-    loaded again after it.
+    Most of a load's cost is rewriting the dates that its corrections reach, so `runs_per_load` successive
+    runs share one rewrite. Each finished date is recorded, and a restart continues with the first
+    unfinished one. If an earlier date turns up late, the later ones are therefore loaded again after it.
     """
-    waiting = sales.select("run_date").union(returns.select("run_date")).distinct()
-    run_dates = sorted(row.run_date for row in waiting.collect() if row.run_date <= until)
-    for place, run_date in enumerate(run_dates, start=1):
-        of_run = F.col("run_date") == run_date
-        load = partial(load_both_facts, warehouse, sales.filter(of_run), returns.filter(of_run), run_date)
-        progress.run(f"{place:05d}-{run_date}", load)
+    waiting = {SALES: sales, RETURNS: prepare_returns(returns, F.col("run_date"))}
+    offered = sales.select("run_date").union(returns.select("run_date")).distinct().collect()
+    run_dates = sorted(row.run_date for row in offered if row.run_date <= until)
+    remaining = list(dropwhile(lambda run_date: progress.is_done(str(run_date)), run_dates))
+    while remaining:
+        # A load reaches past all finished runs, so that no stop leaves their rows overwritten by older ones.
+        finished = [place for place, day in enumerate(remaining, start=1) if progress.is_done(str(day))]
+        count = max([runs_per_load, *finished])
+        dates, remaining = remaining[:count], remaining[count:]
+        loads = [partial(load_several_runs, warehouse, fact, rows, dates) for fact, rows in waiting.items()]
+        progress.retries.attempt(partial(concurrently, warehouse.spark, loads))
+        for run_date in dates:
+            progress.mark_done(str(run_date))
 
 
 def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:

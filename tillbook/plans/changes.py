@@ -9,16 +9,21 @@ from pyspark.sql.types import DateType, LongType
 from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import total
 from tillbook.schemas import STORAGE_KEY, TEXT, TOTAL, schema_of
-from tillbook.sources.scratch import new_folder, short_lived
+from tillbook.sources.scratch import materialize, new_folder, short_lived
 from tillbook.sources.tables import DEFAULT_RUN_DATE, read_batch, read_table
-from tillbook.warehouse.facts import Scope, rows_to_store
+from tillbook.warehouse.facts import last_per_key, storable_rows
 from tillbook.warehouse.store import SALES
 from tillbook.warehouse.table import Table
 
 _VALUES = ["quantity", "unit_price", "gross_revenue", "net_revenue", "country", "customer_id"]
 
 MONTHLY_SUMMARY = schema_of(
-    month=DateType(), product_code=TEXT, line_count=LongType(), units=LongType(), gross_revenue=TOTAL, net_revenue=TOTAL
+    month=DateType(),
+    product_code=TEXT,
+    line_count=LongType(),
+    units=LongType(),
+    gross_revenue=TOTAL,
+    net_revenue=TOTAL,
 )
 
 
@@ -28,10 +33,11 @@ def load_changes(stored: DataFrame, batch: DataFrame, run_date: date) -> DataFra
     `change` is 'insert', 'delete', 'update', or 'move' if only the run date differs. Only the stored rows
     that the load reaches are compared.
     """
-    incoming = rows_to_store(SALES.rules.check(batch), SALES, run_date)
+    incoming = materialize(last_per_key(storable_rows(SALES.rules.check(batch), SALES, run_date)))
     # An empty batch deletes nothing.
-    replaced = F.lit(False) if incoming.isEmpty() else Scope(run_date).holds_row()
-    reached = stored.filter(replaced).unionByName(stored.filter(~replaced).join(incoming, STORAGE_KEY, "left_semi"))
+    replaced = F.lit(False) if incoming.isEmpty() else F.col("process_date") == run_date
+    overwritten = stored.filter(~replaced).join(incoming, STORAGE_KEY, "left_semi")
+    reached = stored.filter(replaced).unionByName(overwritten)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*STORAGE_KEY, F.struct(*_VALUES, "process_date").alias(name))
@@ -63,22 +69,26 @@ def _add_up(parts: DataFrame) -> DataFrame:
 
 
 def _summarise(rows: DataFrame, *contributions: Column) -> DataFrame:
-    return _add_up(rows.select(month_of().alias("month"), "product_code", F.inline(F.array(*contributions))))
+    parts = F.inline(F.array(*contributions))
+    return _add_up(rows.select(month_of().alias("month"), "product_code", parts))
 
 
 def create_summary(sales: DataFrame, path: str) -> Table:
     """Store lines, units and revenue per month and product, unless the summary exists."""
-    rows = _summarise(sales, _contribution(F.struct(*_VALUES), +1))
-    return Table(sales.sparkSession, path, MONTHLY_SUMMARY, ["month", "product_code"], "month").create(rows)
+    summary = Table(sales.sparkSession, path, MONTHLY_SUMMARY, ["month", "product_code"], "month")
+    if summary.exists():
+        return summary
+    with short_lived(sales.sparkSession) as keep:
+        return summary.create(keep(_summarise(sales, _contribution(F.struct(*_VALUES), +1))))
 
 
 def refresh_summary(summary: Table, changes: DataFrame, load_name: str) -> None:
     """Apply one load's `changes` to the months they affect. A `load_name` counts only the first time."""
     if summary.recover().has_applied(load_name):
         return
+    taken_out, put_in = _contribution(F.col("old"), -1), _contribution(F.col("new"), +1)
     with short_lived(summary.spark) as keep:
-        effective = changes.filter(F.col("change") != "move")
-        deltas = keep(_summarise(effective, _contribution(F.col("old"), -1), _contribution(F.col("new"), +1)))
+        deltas = keep(_summarise(changes.filter(F.col("change") != "move"), taken_out, put_in))
         months = summary.partitions_of(deltas)
         refreshed = _add_up(summary.read(months).unionByName(deltas)).filter(F.col("line_count") > 0)
         summary.replace(refreshed, months, load_name)
@@ -90,7 +100,7 @@ def _changes_of_run(spark: SparkSession, data_dir: str, run_date: date) -> DataF
 
 
 def preview_sales_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The inserts, deletes, updates and moves that loading a run's sales would make. Nothing is written."""
+    """The inserts, deletes, updates and moves that loading a run's sales would make. No table changes."""
     return _changes_of_run(spark, data_dir, run_date).select(
         *STORAGE_KEY,
         "change",
@@ -101,8 +111,11 @@ def preview_sales_load(spark: SparkSession, data_dir: str, run_date: date = DEFA
     )
 
 
-def refresh_monthly_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def refresh_monthly_summary(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The stored summary by month and product, brought up to date with the changes of one sales load."""
-    summary = create_summary(read_table(spark, data_dir, "dw_sales"), f"{new_folder(spark, 'summary')}/monthly")
+    path = f"{new_folder(spark, 'summary')}/monthly"
+    summary = create_summary(read_table(spark, data_dir, "dw_sales"), path)
     refresh_summary(summary, _changes_of_run(spark, data_dir, run_date), f"sales-{run_date}")
     return summary.read()

@@ -9,9 +9,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import total
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_table
-
-# At about 25 bytes per stored sale, this gives files of a little over 100 MB.
-ROWS_PER_FILE = 5_000_000
+from tillbook.warehouse.layout import MAX_ROWS_PER_FILE
 
 
 class CompactionMismatch(RuntimeError):
@@ -24,7 +22,7 @@ def _control_totals(dated: DataFrame) -> dict:
     return {month: (rows, gross) for month, rows, gross in per_month.collect()}
 
 
-def compact_sales(sales: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_sales(sales: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Overwrite `path` with `sales` in one folder per month, check the copy and return it as read back.
 
     Rows are sorted by product, country and time, so Parquet's statistics skip what an index would. While
@@ -39,11 +37,11 @@ def compact_sales(sales: DataFrame, path: str, rows_per_file: int = ROWS_PER_FIL
         ranges = dated.repartition("month")
     else:
         ranges = dated.repartitionByRange(math.ceil(sum(sizes) / rows_per_file), *order)
-    writer = ranges.sortWithinPartitions(*order).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.option("maxRecordsPerFile", 2 * rows_per_file).partitionBy("month").parquet(path)
+    writer = ranges.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("month")
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=2 * rows_per_file).parquet(path)
     copy = sales.sparkSession.read.schema(dated.schema).parquet(path)
     if _control_totals(copy) != expected:
-        raise CompactionMismatch(f"the monthly rows or gross revenue in {path} differ from those of the source")
+        raise CompactionMismatch(f"the monthly rows or gross revenue in {path} differ from the source's")
     return copy
 
 

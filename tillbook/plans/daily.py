@@ -1,6 +1,6 @@
-"""The whole daily job: extract both feeds, transform them and load the warehouse. Safe to stop and to rerun."""
+"""The whole daily job: extract the feeds, transform them and load the warehouse. Safe to stop and rerun."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
@@ -9,50 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.concurrency import concurrently
 from tillbook.operators.constraints import unstorable
-from tillbook.plans.extract import records_of, stage_feed, staged_path
+from tillbook.plans.extract import delivered_records, stage_feed, staged_path
 from tillbook.plans.progress import Progress, Retries
 from tillbook.plans.transform import Curated, curate
 from tillbook.reports.runs import run_totals
 from tillbook.schemas import DAILY_SOURCE, DEFAULT_PRIORITY, DEFAULT_REJECT_TABLE, HISTORY_SOURCE
 from tillbook.sources import files
-from tillbook.sources.feeds import DAILY, FEEDS, HISTORY, Feed, unify
-from tillbook.sources.scratch import new_folder, write_dataset
-from tillbook.sources.tables import DEFAULT_RUN_DATE, read_table
+from tillbook.sources.feeds import FEEDS, Feed, unify
+from tillbook.sources.scratch import new_folder
+from tillbook.sources.tables import DEFAULT_RUN_DATE, read_feeds
 from tillbook.warehouse.catalog import upsert_products
-from tillbook.warehouse.facts import load_returns, load_sales, prepare_returns
+from tillbook.warehouse.facts import last_per_key, prepare_returns, storable_rows, upsert_facts
 from tillbook.warehouse.rejects import log_entries, log_rejects
 from tillbook.warehouse.store import RETURNS, SALES, Warehouse, working_copy
 
-# Writes one feed's staged dataset into the staging folder that it is given.
-Extractor = Callable[[Feed, str], object]
-
 # The steps of one phase don't depend on each other and run side by side.
 PHASES = (("extract",), ("transform",), ("catalog",), ("sales", "returns", "rejects"))
 STEPS = tuple(step for phase in PHASES for step in phase)
 
 
-def from_deliveries(deliveries: DataFrame) -> Extractor:
-    """Extract from a table that holds one delivered CSV file per row."""
-    return lambda feed, staging: stage_feed(records_of(deliveries, feed), feed, staging)
-
-
-def from_feed_tables(spark: SparkSession, data_dir: str) -> Extractor:
-    """Take a data folder's two feed tables as the extracted records."""
-    tables = {DAILY: "daily_feed", HISTORY: "history_feed"}
-    return lambda feed, staging: write_dataset(read_table(spark, data_dir, tables[feed]), staged_path(staging, feed))
-
-
 @dataclass(frozen=True)
 class DailyRun:
-    """One day's run. Staged data, curated data and the record of finished steps lie under `work_dir`."""
+    """One day's run. Staged data, curated data and the record of finished steps lie under `work_dir`.
+
+    `inputs` has each feed's CSV records, from `parse_deliveries` or `read_export`. With `already_staged`
+    it has tables under the feeds' own column names instead, and nothing is extracted.
+    """
 
     spark: SparkSession
     run_date: date
-    extractor: Extractor
+    inputs: Mapping[Feed, DataFrame]
     work_dir: str
     warehouse_dir: str
     priority_source: str = DEFAULT_PRIORITY
     reject_table: str = DEFAULT_REJECT_TABLE
+    already_staged: bool = False
     retries: Retries = Retries()
 
     def execute(self, stop_after: str = STEPS[-1], resume: bool = True) -> Warehouse:
@@ -68,34 +59,65 @@ class DailyRun:
         actions = {
             "extract": self._extract,
             "transform": self._transform,
-            "catalog": lambda: upsert_products(self._warehouse, self._curated("products"), self.run_date),
-            "sales": lambda: load_sales(self._warehouse, self._curated("sales"), self.run_date),
-            "returns": lambda: load_returns(self._warehouse, self._curated("returns"), self.run_date),
+            "catalog": self._load_catalog,
+            "sales": self._load_sales,
+            "returns": self._load_returns,
             "rejects": self._log_rejects,
         }
         wanted = STEPS[: STEPS.index(stop_after) + 1]
         self._warehouse.create()
         for phase in PHASES:
-            concurrently(self.spark, [partial(progress.run, step, actions[step]) for step in phase if step in wanted])
+            steps = [partial(progress.run, step, actions[step]) for step in phase if step in wanted]
+            concurrently(self.spark, steps)
         if wanted == STEPS:
             progress.close()
         return self._warehouse
 
-    @property
-    def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse_dir, self.reject_table)
+    def _extract(self) -> None:
+        if not self.already_staged:
+            feeds = [partial(stage_feed, rows, feed, self._staging_dir) for feed, rows in self.inputs.items()]
+            concurrently(self.spark, feeds)
 
-    @property
-    def _staging_dir(self) -> str:
-        return f"{self.work_dir}/staging"
+    def _transform(self) -> None:
+        staged = self.inputs if self.already_staged else {feed: self._staged(feed) for feed in self.inputs}
+        curate(unify(staged), self._curated_dir, self.priority_source)
 
-    @property
-    def _curated_dir(self) -> str:
-        return f"{self.work_dir}/curated"
+    def _load_catalog(self) -> None:
+        upsert_products(self._warehouse, self._curated("products"), self.run_date)
+
+    def _load_sales(self) -> None:
+        # The transform has left one sale per key.
+        rows = storable_rows(self._checked_sales(), SALES, self.run_date)
+        upsert_facts(self._warehouse.sales, SALES, rows, [self.run_date])
+
+    def _load_returns(self) -> None:
+        # Dating a return can give it the key of another one.
+        rows = last_per_key(storable_rows(self._checked_returns(), RETURNS, self.run_date))
+        upsert_facts(self._warehouse.returns, RETURNS, rows, [self.run_date])
+
+    def _log_rejects(self) -> None:
+        """Log the lines that validation refused, and those that passed it but can't be stored."""
+        entries = log_entries(self._curated("rejected"))
+        for checked in (self._checked_sales(), self._checked_returns()):
+            entries = entries.unionByName(log_entries(unstorable(checked), "broken_rule"))
+        log_rejects(self._warehouse, entries, self.run_date)
+
+    def _checked_sales(self) -> DataFrame:
+        return SALES.rules.check(self._curated("sales"))
+
+    def _checked_returns(self) -> DataFrame:
+        return RETURNS.rules.check(prepare_returns(self._curated("returns"), self.run_date))
+
+    def _staged(self, feed: Feed) -> DataFrame:
+        return self.spark.read.schema(feed.schema).parquet(staged_path(self._staging_dir, feed))
+
+    def _curated(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self._curated_dir}/{name}")
 
     def _progress(self, resume: bool) -> Progress:
         settings = {
             "run_date": self.run_date.isoformat(),
+            "feeds": ",".join(sorted(feed.source for feed in self.inputs)),
             "warehouse": self.warehouse_dir,
             "priority_source": self.priority_source,
             "reject_table": self.reject_table,
@@ -103,60 +125,57 @@ class DailyRun:
         return Progress.of_run(self.spark, f"{self.work_dir}/progress", settings, self.retries, resume)
 
     def _outputs_are_whole(self, progress: Progress) -> bool:
-        """Whether the datasets that the remaining steps read still carry Spark's mark of a committed write."""
+        """Whether the datasets that the remaining steps read carry Spark's mark of a committed write."""
         if progress.is_done("transform"):
             needed = Curated.paths(self._curated_dir)
-        elif progress.is_done("extract"):
-            needed = [staged_path(self._staging_dir, feed) for feed in FEEDS]
+        elif progress.is_done("extract") and not self.already_staged:
+            needed = [staged_path(self._staging_dir, feed) for feed in self.inputs]
         else:
             needed = []
         return all(files.exists(self.spark, f"{path}/_SUCCESS") for path in needed)
 
-    def _curated(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._curated_dir}/{name}")
-
-    def _extract(self) -> None:
-        concurrently(self.spark, [partial(self.extractor, feed, self._staging_dir) for feed in FEEDS])
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.warehouse_dir, self.reject_table)
 
-    def _transform(self) -> None:
-        staged = {feed: self.spark.read.schema(feed.schema).parquet(staged_path(self._staging_dir, feed)) for feed in FEEDS}
-        curate(unify(staged), self._curated_dir, self.priority_source)
+    @property
+    def _staging_dir(self) -> str:
+        return f"{self.work_dir}/staging"
 
-    def _log_rejects(self) -> None:
-        """Log the lines that validation refused, and those that passed it but can't be stored."""
-        sales = SALES.rules.check(self._curated("sales"))
-        returns = RETURNS.rules.check(prepare_returns(self._curated("returns"), self.run_date))
-        entries = log_entries(self._curated("rejected"))
-        for checked in (sales, returns):
-            entries = entries.unionByName(log_entries(unstorable(checked), "broken_rule"))
-        log_rejects(self._warehouse, entries, self.run_date)
+    @property
+    def _curated_dir(self) -> str:
+        return f"{self.work_dir}/curated"
 
 
-def _run_on_copy(spark: SparkSession, data_dir: str, run_date: date, extractor: Extractor) -> DailyRun:
-    warehouse = working_copy(spark, data_dir, "sales", "returns", "products", "rejects")
-    return DailyRun(spark, run_date, extractor, new_folder(spark, "work"), warehouse.root)
+def _copied_warehouse_dir(spark: SparkSession, data_dir: str) -> str:
+    return working_copy(spark, data_dir, "sales", "returns", "products", "rejects").root
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Both fact tables after a full daily run from the delivered CSV files."""
-    extractor = from_deliveries(read_table(spark, data_dir, "feed_files"))
-    return _run_on_copy(spark, data_dir, run_date, extractor).execute().read_facts()
+    records = {feed: delivered_records(spark, data_dir, feed) for feed in FEEDS}
+    work_dir, warehouse_dir = new_folder(spark, "work"), _copied_warehouse_dir(spark, data_dir)
+    return DailyRun(spark, run_date, records, work_dir, warehouse_dir).execute().read_facts()
 
 
 def resume_daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Both fact tables after a run that stops once the sales are stored, and a restart that finishes it."""
-    run = _run_on_copy(spark, data_dir, run_date, from_feed_tables(spark, data_dir))
+    work_dir, warehouse_dir = new_folder(spark, "work"), _copied_warehouse_dir(spark, data_dir)
+    run = DailyRun(spark, run_date, read_feeds(spark, data_dir), work_dir, warehouse_dir, already_staged=True)
     run.execute(stop_after="sales")
     return run.execute().read_facts()
 
 
-def rerun_with_other_priority(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def rerun_with_other_priority(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """What an empty warehouse holds after two daily runs between which the priority source changes.
 
     The storage key includes the source, so a line that both feeds have ends up stored under both.
     """
-    work_dir, warehouse_dir = new_folder(spark, "work"), new_folder(spark, "warehouse")
-    first = DailyRun(spark, run_date, from_feed_tables(spark, data_dir), work_dir, warehouse_dir, HISTORY_SOURCE)
+    folders = new_folder(spark, "work"), new_folder(spark, "warehouse")
+    feeds = read_feeds(spark, data_dir)
+    first = DailyRun(spark, run_date, feeds, *folders, priority_source=HISTORY_SOURCE, already_staged=True)
     first.execute()
     second = replace(first, run_date=run_date + timedelta(days=1), priority_source=DAILY_SOURCE)
     return run_totals(second.execute().read_facts())

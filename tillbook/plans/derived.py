@@ -33,8 +33,9 @@ def catalog_versions(entries: DataFrame) -> DataFrame:
 
 
 def invoices(sales: DataFrame) -> DataFrame:
-    """One row per invoice with its totals, and the product, customer and country of its most valuable line."""
-    line = F.struct(-F.col("gross_revenue"), F.col("product_code").alias("top_product"), "sale_id", "customer_id", "country")
+    """Each invoice's totals, and the product, customer and country of its most valuable line."""
+    top_product = F.col("product_code").alias("top_product")
+    line = F.struct(-F.col("gross_revenue"), top_product, "sale_id", "customer_id", "country")
     return (
         sales.groupBy(*INVOICE_KEY)
         .agg(
@@ -43,13 +44,15 @@ def invoices(sales: DataFrame) -> DataFrame:
             F.sum("gross_revenue").alias("gross_revenue"),
             F.min(line).alias("top"),
         )
-        .select(*INVOICE_KEY, "line_count", "units", "gross_revenue", "top.top_product", "top.customer_id", "top.country")
+        .select("*", "top.top_product", "top.customer_id", "top.country")
+        .drop("top")
     )
 
 
 def catalog_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the history that the product table overwrites."""
-    return write_dataset(catalog_versions(read_table(spark, data_dir, "catalog_feed")), new_folder(spark, "history"))
+    versions = catalog_versions(read_table(spark, data_dir, "catalog_feed"))
+    return write_dataset(versions, new_folder(spark, "history"))
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The extract job: delivered CSV files to one staged Parquet dataset per feed. No business rule applies yet."""
+"""The extract job: CSV records to one staged Parquet dataset per feed. No business rule applies yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import concurrently
 from tillbook.schemas import LINE_FIELDS
-from tillbook.sources.deliveries import overlong_records, parse_records, split_records, usable_records
+from tillbook.sources.deliveries import overlong_records, parse_deliveries, usable_records
 from tillbook.sources.feeds import DAILY, HISTORY, Feed
 from tillbook.sources.scratch import new_folder, short_lived, write_dataset
 from tillbook.sources.tables import read_table
@@ -16,11 +16,6 @@ def staged_path(staging: str, feed: Feed) -> str:
     return f"{staging}/{feed.source}"
 
 
-def records_of(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """The records of one feed in a table that holds a delivered file per row."""
-    return split_records(deliveries.filter(F.col("source_dataset") == feed.source))
-
-
 def stage_feed(records: DataFrame, feed: Feed, staging: str) -> DataFrame:
     """Overwrite the feed's staged dataset with `records`, under the feed's own column names, and return it.
 
@@ -28,25 +23,29 @@ def stage_feed(records: DataFrame, feed: Feed, staging: str) -> DataFrame:
     """
     path = staged_path(staging, feed)
     with short_lived(records.sparkSession) as keep:
-        parsed = keep(parse_records(records))
+        parsed = keep(records)
         lines = usable_records(parsed).withColumnsRenamed(dict(zip(LINE_FIELDS, feed.columns)))
         staged, _ = concurrently(
             records.sparkSession,
-            [lambda: write_dataset(lines, path), lambda: write_dataset(overlong_records(parsed), f"{path}_overlong")],
+            [
+                lambda: write_dataset(lines, path),
+                lambda: write_dataset(overlong_records(parsed), f"{path}_overlong"),
+            ],
         )
     return staged
 
 
-def _extract(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    records = records_of(read_table(spark, data_dir, "feed_files"), feed)
-    return stage_feed(records, feed, new_folder(spark, "staging"))
+def delivered_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The records of all files that a data folder holds for one feed."""
+    deliveries = read_table(spark, data_dir, "feed_files")
+    return parse_deliveries(deliveries.filter(F.col("source_dataset") == feed.source))
 
 
 def extract_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the daily feed's CSV files as all-text records, tagged with their file and source."""
-    return _extract(spark, data_dir, DAILY)
+    return stage_feed(delivered_records(spark, data_dir, DAILY), DAILY, new_folder(spark, "staging"))
 
 
 def extract_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the history feed's CSV files, which have their own column names."""
-    return _extract(spark, data_dir, HISTORY)
+    return stage_feed(delivered_records(spark, data_dir, HISTORY), HISTORY, new_folder(spark, "staging"))

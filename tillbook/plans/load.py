@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import concurrently
-from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import payload_fields, remember_raw
 from tillbook.operators.constraints import unstorable
 from tillbook.operators.naming import canonical_names
 from tillbook.operators.revenue import date_returns
 from tillbook.operators.routing import REJECTED, on_route
 from tillbook.plans.transform import route_feeds
+from tillbook.reports.runs import control_totals
 from tillbook.schemas import DAILY_SOURCE, DEFAULT_REJECT_TABLE
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DEFAULT_RUN_DATE, read_batch, read_tables, unify_feeds
@@ -23,38 +23,18 @@ from tillbook.warehouse.rejects import log_entries, log_rejects
 from tillbook.warehouse.store import RETURNS, SALES, Warehouse, working_copy
 
 
-def load_both_facts(warehouse: Warehouse, sales: DataFrame, returns: DataFrame, run_date: date) -> None:
-    """Store one run's sales and returns side by side; the two tables don't depend on each other."""
-    concurrently(
-        warehouse.spark,
-        [lambda: load_sales(warehouse, sales, run_date), lambda: load_returns(warehouse, returns, run_date)],
-    )
-
-
-def load_run(warehouse: Warehouse, run_date: date, entries: DataFrame, sales: DataFrame, returns: DataFrame) -> None:
-    """Store one run's catalog entries and then its facts. After a failure, simply run it again.
+def load_run(
+    warehouse: Warehouse, run_date: date, entries: DataFrame, sales: DataFrame, returns: DataFrame
+) -> None:
+    """Store one run's catalog entries, and then its sales and returns. After a failure, run it again.
 
     A fact is stored whether or not the catalog lists its code, and an empty batch leaves its table alone.
     """
     upsert_products(warehouse.create(), entries, run_date)
-    load_both_facts(warehouse, sales, returns, run_date)
-
-
-def product_count(warehouse: Warehouse) -> DataFrame:
-    """The catalog's line in a listing of the warehouse's tables."""
-    return warehouse.products.read().select(F.lit("products").alias("table_name"), F.count("*").alias("row_count"))
-
-
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Rows, units and money per fact table and run date, and the number of products."""
-    per_fact = (
-        warehouse.table_of(fact)
-        .read()
-        .groupBy(F.lit(fact.table).alias("table_name"), "process_date")
-        .agg(F.count("*").alias("row_count"), F.sum(fact.quantity).alias("units"), total(fact.amount).alias("amount"))
-        for fact in (SALES, RETURNS)
+    concurrently(
+        warehouse.spark,
+        [lambda: load_sales(warehouse, sales, run_date), lambda: load_returns(warehouse, returns, run_date)],
     )
-    return reduce(DataFrame.unionByName, per_fact).unionByName(product_count(warehouse), allowMissingColumns=True)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -88,7 +68,9 @@ def reload_one_source(
     return warehouse.sales.read()
 
 
-def upsert_partial_columns(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def upsert_partial_columns(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The returns table after corrections that carry no value: stored values and ids survive them."""
     warehouse = working_copy(spark, data_dir, "returns")
     corrections = date_returns(read_batch(spark, data_dir, "pending_returns", run_date), run_date)
@@ -96,14 +78,18 @@ def upsert_partial_columns(spark: SparkSession, data_dir: str, run_date: date =
     return warehouse.returns.read()
 
 
-def upsert_product_catalog(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def upsert_product_catalog(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The product table after merging in one run's catalog entries."""
     warehouse = working_copy(spark, data_dir, "products")
     upsert_products(warehouse, read_batch(spark, data_dir, "catalog_feed", run_date), run_date)
     return warehouse.products.read()
 
 
-def upsert_derived_catalog(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def upsert_derived_catalog(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The product table after merging in the names derived from the feeds, with default attributes."""
     warehouse = working_copy(spark, data_dir, "products")
     upsert_products(warehouse, materialize(canonical_names(unify_feeds(spark, data_dir))), run_date)
@@ -111,7 +97,10 @@ def upsert_derived_catalog(spark: SparkSession, data_dir: str, run_date: date =
 
 
 def load_reject_log(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, reject_table: str = DEFAULT_REJECT_TABLE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    reject_table: str = DEFAULT_REJECT_TABLE,
 ) -> DataFrame:
     """The reject log after a run logged the feeds' refused lines, with each payload's invoice number."""
     warehouse = working_copy(spark, data_dir, "rejects", reject_table=reject_table)

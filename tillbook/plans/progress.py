@@ -20,6 +20,18 @@ class Retries:
     times: int = 2
     pause_seconds: float = 0.0
 
+    def attempt(self, action: Callable[[], object]) -> None:
+        """Carry out `action`, which must be safe to repeat, and raise its error once no try is left."""
+        for tries_left in range(self.times, -1, -1):
+            try:
+                action()
+                return
+            except Exception:
+                if not tries_left:
+                    raise
+                log.warning("a step failed, %d more tries", tries_left, exc_info=True)
+                time.sleep(self.pause_seconds)
+
 
 class Progress:
     """One marker file per finished step. A marker is written only after its step has returned."""
@@ -31,9 +43,9 @@ class Progress:
 
     @classmethod
     def of_run(
-        cls, spark: SparkSession, folder: str, settings: Mapping[str, str], retries: Retries, resume: bool = True
+        cls, spark: SparkSession, folder: str, settings: Mapping[str, str], retries: Retries, resume: bool
     ) -> "Progress":
-        """Continue the latest run in `folder` if it is open and has the same settings; else begin a new one."""
+        """Continue the latest run in `folder` if it is open and has the same settings, or begin one."""
         runs = files.list_names(spark, folder)
         if runs and resume:
             latest = cls(spark, f"{folder}/{runs[-1]}", retries)
@@ -47,26 +59,23 @@ class Progress:
         """Whether `step` has finished."""
         return files.exists(self.spark, f"{self.folder}/{step}.done")
 
+    def mark_done(self, step: str) -> None:
+        """Record that `step` has finished."""
+        if not self.is_done(step):
+            files.write_note(self.spark, f"{self.folder}/{step}.done")
+            log.info("%s: finished", step)
+
     def run(self, step: str, action: Callable[[], object]) -> None:
         """Carry out `action`, which must be safe to repeat, unless `step` has finished already."""
         if self.is_done(step):
             log.info("%s: already finished", step)
             return
-        for retries_left in range(self.retries.times, -1, -1):
-            try:
-                action()
-                break
-            except Exception:
-                if not retries_left:
-                    raise
-                log.warning("%s: failed, %d more tries", step, retries_left, exc_info=True)
-                time.sleep(self.retries.pause_seconds)
-        files.write_note(self.spark, f"{self.folder}/{step}.done")
-        log.info("%s: finished", step)
+        self.retries.attempt(action)
+        self.mark_done(step)
 
     def close(self) -> None:
         """Mark the run as complete, so that the next one starts from its first step."""
-        files.write_note(self.spark, f"{self.folder}/run.done")
+        self.mark_done("run")
 
     def _settings(self) -> dict | None:
         path = f"{self.folder}/settings.json"

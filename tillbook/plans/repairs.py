@@ -6,49 +6,72 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook import schemas
 from tillbook.concurrency import concurrently
-from tillbook.functions.dates import DOTTED, FEED_DATE_SHAPES, day_of
+from tillbook.functions.dates import DOTTED, FEED_DATE_SHAPES, DateShape, day_of
 from tillbook.functions.numbers import total
 from tillbook.functions.text import null_if_missing
 from tillbook.operators.cleaning import clean_lines, payload_fields
 from tillbook.operators.joins import lookup
 from tillbook.operators.routing import BAD_DATE
-from tillbook.schemas import BUSINESS_KEY, DEFAULT_PRIORITY, LINE_FIELDS, TOTAL
+from tillbook.schemas import AMOUNT, BUSINESS_KEY, DEFAULT_PRIORITY, LINE_FIELDS, TOTAL
 from tillbook.sources.scratch import new_folder, write_dataset
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.warehouse.store import RETURNS, SALES, Fact
 from tillbook.warehouse.table import Table
 
 
-def restate_sales(sales: DataFrame, returns: DataFrame, output: str) -> DataFrame:
-    """Write `sales` to a new table under `output` with each net recomputed, and list the corrections.
+def _unused_table(spark: SparkSession, fact: Fact, output: str) -> Table:
+    """A repair writes a copy, and never over a table that exists."""
+    table = fact.table_in(spark, output)
+    if table.exists():
+        raise FileExistsError(table.path)
+    return table
 
-    A load knows only the returns of its own batch, so later returns leave stored nets stale. A due net
-    that is too large for the column is stored as null.
+
+def stale_nets(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """The sales whose stored net isn't their gross less all stored returns of the product on that day.
+
+    A load knows only the returns of its own batch, so later returns leave stored nets stale.
     """
-    day_returns = returns.groupBy("product_code", day_of().alias("day")).agg(total("return_value").alias("day_returns"))
-    due = (
+    day_returns = returns.groupBy("product_code", day_of().alias("day")).agg(
+        total("return_value").alias("day_returns")
+    )
+    return (
         lookup(sales.withColumn("day", day_of()), day_returns, ["product_code", "day"])
         .fillna(0, "day_returns")
-        .withColumn("new_net", (F.col("gross_revenue") - F.col("day_returns")).cast(TOTAL))
-    )
-    restated = due.withColumn("net_revenue", F.col("new_net").try_cast(schemas.AMOUNT))
-    _write_new_table(restated, SALES, output)
-    return due.filter(~F.col("net_revenue").eqNullSafe(F.col("new_net"))).select(
-        "sale_id", "product_code", "day_returns", F.col("net_revenue").alias("old_net"), "new_net"
+        .select(
+            "sale_id",
+            "product_code",
+            "day_returns",
+            F.col("net_revenue").alias("old_net"),
+            (F.col("gross_revenue") - F.col("day_returns")).cast(TOTAL).alias("new_net"),
+        )
+        .filter(~F.col("old_net").eqNullSafe(F.col("new_net")))
     )
 
 
+def restate_sales(sales: DataFrame, returns: DataFrame, output: str) -> DataFrame:
+    """Write `sales` with its `stale_nets` corrected to a new table under `output`, and list the corrections.
+
+    A due net that is too large for the column is stored as null.
+    """
+    table = _unused_table(sales.sparkSession, SALES, output)
+    corrections = write_dataset(stale_nets(sales, returns), f"{output}/sales_corrections")
+    net = F.when(F.isnull("new_net"), F.col("net_revenue")).otherwise(F.col("new_net").try_cast(AMOUNT))
+    restated = sales.join(corrections.select("sale_id", "new_net"), "sale_id", "left")
+    table.create(restated.withColumn("net_revenue", net))
+    return corrections
+
+
 def surplus_copies(rows: DataFrame, fact: Fact, priority_source: str = DEFAULT_PRIORITY) -> DataFrame:
     """The stored rows that repeat a business key, each with the id of the row to keep in its place.
 
     The priority source's row is kept, or else the one with the smallest id.
     """
-    preference = F.struct((~F.col("source_dataset").eqNullSafe(priority_source)).alias("outranked"), fact.id)
+    preferred_id = F.min(F.when(F.col("source_dataset") == priority_source, F.col(fact.id)))
     keepers = (
         rows.groupBy(*BUSINESS_KEY)
-        .agg(F.count("*").alias("copies"), F.min(preference)[fact.id].alias("kept_id"))
+        .agg(F.count("*").alias("copies"), F.coalesce(preferred_id, F.min(fact.id)).alias("kept_id"))
         .filter(F.col("copies") > 1)
     )
     return (
@@ -64,21 +87,19 @@ def surplus_copies(rows: DataFrame, fact: Fact, priority_source: str = DEFAULT_P
     )
 
 
-def purge_copies(rows: DataFrame, fact: Fact, output: str, priority_source: str = DEFAULT_PRIORITY) -> DataFrame:
-    """Write `rows` without their surplus copies to a new table under `output`, and list what was left out."""
+def purge_copies(
+    rows: DataFrame, fact: Fact, output: str, priority_source: str = DEFAULT_PRIORITY
+) -> DataFrame:
+    """Write `rows` without their surplus copies to a new table under `output`, and list those left out."""
+    table = _unused_table(rows.sparkSession, fact, output)
     removed = write_dataset(surplus_copies(rows, fact, priority_source), f"{output}/{fact.table}_removed")
-    _write_new_table(rows.join(removed.select(F.col("removed_id").alias(fact.id)), fact.id, "left_anti"), fact, output)
+    table.create(rows.join(removed.select(F.col("removed_id").alias(fact.id)), fact.id, "left_anti"))
     return removed
 
 
-def _write_new_table(rows: DataFrame, fact: Fact, output: str) -> None:
-    table = Table(rows.sparkSession, f"{output}/{fact.table}", fact.rules.schema, [fact.id], "process_date")
-    if table.exists():
-        raise FileExistsError(table.path)
-    table.create(rows)
-
-
-def recover_lines(rejects: DataFrame, date_shapes: Sequence[str] = (*FEED_DATE_SHAPES, DOTTED)) -> DataFrame:
+def recover_lines(
+    rejects: DataFrame, date_shapes: Sequence[DateShape] = (*FEED_DATE_SHAPES, DOTTED)
+) -> DataFrame:
     """The sales that were logged for their date and are valid once `date_shapes` are accepted.
 
     A line that several runs logged comes back once, from its latest log entry.
@@ -86,27 +107,33 @@ def recover_lines(rejects: DataFrame, date_shapes: Sequence[str] = (*FEED_DATE_S
     lines = (
         rejects.filter(F.col("reason") == BAD_DATE)
         .select("source_dataset", "rejected_id", F.inline(F.array(payload_fields("raw_payload"))))
-        .withColumns({name: null_if_missing(F.col(name)) for name in LINE_FIELDS})
-    )
-    recovered = (
-        clean_lines(lines, date_shapes)
-        .dropna(subset=BUSINESS_KEY)
-        .filter((F.col("product_code") != "") & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
+        .withColumns({name: null_if_missing(name) for name in LINE_FIELDS})
     )
+    is_sale = (F.col("product_code") != "") & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    is_valid = is_sale & F.isnotnull("invoice_no") & F.isnotnull("invoice_date_utc")
     entry = F.struct("quantity", "unit_price", "customer_id", "country", "source_dataset", "rejected_id")
+    # Validity is tested inside the aggregates: as a filter it would be pushed down and clean each line twice.
     return (
-        recovered.groupBy(*BUSINESS_KEY)
-        .agg(F.max_by(entry, "rejected_id").alias("latest"), F.count("*").alias("times_logged"))
+        clean_lines(lines, date_shapes)
+        .groupBy(*BUSINESS_KEY)
+        .agg(
+            F.max_by(entry, F.when(is_valid, F.col("rejected_id"))).alias("latest"),
+            F.count_if(is_valid).alias("times_logged"),
+        )
+        .filter(F.col("times_logged") > 0)
         .select(*BUSINESS_KEY, "latest.*", "times_logged")
     )
 
 
 def restate_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose stored net misses returns of their day; a corrected copy of the table is written."""
-    return restate_sales(*read_tables(spark, data_dir, "dw_sales", "dw_returns"), new_folder(spark, "restated"))
+    sales, returns = read_tables(spark, data_dir, "dw_sales", "dw_returns")
+    return restate_sales(sales, returns, new_folder(spark, "restated"))
 
 
-def purge_cross_source_copies(spark: SparkSession, data_dir: str, priority_source: str = DEFAULT_PRIORITY) -> DataFrame:
+def purge_cross_source_copies(
+    spark: SparkSession, data_dir: str, priority_source: str = DEFAULT_PRIORITY
+) -> DataFrame:
     """The rows stored under more than one source that a purged copy of both fact tables leaves out."""
     output = new_folder(spark, "purged")
     purges = [
@@ -118,4 +145,5 @@ def purge_cross_source_copies(spark: SparkSession, data_dir: str, priority_sourc
 
 def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged sales that dd.mm.yyyy dates bring back, written as a batch for a later load."""
-    return write_dataset(recover_lines(read_table(spark, data_dir, "dw_rejects")), new_folder(spark, "recovered"))
+    recovered = recover_lines(read_table(spark, data_dir, "dw_rejects"))
+    return write_dataset(recovered, new_folder(spark, "recovered"))

@@ -31,11 +31,6 @@ class Curated:
         """Where the four datasets lie."""
         return [f"{folder}/{field.name}" for field in fields(cls)]
 
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Curated":
-        """The outputs that an earlier `curate` wrote to `folder`."""
-        return cls(*(spark.read.parquet(path) for path in cls.paths(folder)))
-
 
 def route_feeds(lines: DataFrame, priority_source: str = DEFAULT_PRIORITY) -> DataFrame:
     """Clean, deduplicate and route unified lines. Invalid lines compete for their key like any other."""
@@ -57,7 +52,8 @@ def curated_returns(routed: DataFrame) -> DataFrame:
 
 def curated_sales(routed: DataFrame) -> DataFrame:
     """The valid sales among routed lines, with their UTC day and their gross and net revenue."""
-    return _rounded(value_sales(on_route(routed, SALE), _valued_returns(routed)), "gross_revenue", "net_revenue")
+    valued = value_sales(on_route(routed, SALE), _valued_returns(routed))
+    return _rounded(valued, "gross_revenue", "net_revenue")
 
 
 def storable_sales(lines: DataFrame, priority_source: str = DEFAULT_PRIORITY) -> DataFrame:
@@ -77,7 +73,7 @@ def curate(lines: DataFrame, folder: str, priority_source: str = DEFAULT_PRIORIT
         routed, products = concurrently(
             spark,
             [
-                lambda: keep(route_feeds(remember_raw(lines), priority_source)),
+                lambda: keep(route_feeds(remember_raw(lines), priority_source), partition_by=["route"]),
                 lambda: write_dataset(canonical_names(lines), products_path),
             ],
         )
@@ -97,7 +93,9 @@ def clean_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(unify_feeds(spark, data_dir))
 
 
-def dedup_by_source_priority(spark: SparkSession, data_dir: str, priority_source: str = DEFAULT_PRIORITY) -> DataFrame:
+def dedup_by_source_priority(
+    spark: SparkSession, data_dir: str, priority_source: str = DEFAULT_PRIORITY
+) -> DataFrame:
     """One cleaned line per invoice, product and time across both feeds, preferring the priority source."""
     return keep_priority_source(clean_feed_lines(spark, data_dir), priority_source)
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import DAY_FIRST, MONTH_FIRST, parse_clock_time
+from tillbook.functions.text import strip
 from tillbook.operators.joins import lookup
-from tillbook.sources.deliveries import open_files, parse_records, split_records
+from tillbook.sources.deliveries import open_files, parse_deliveries
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
@@ -26,7 +28,7 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
     same_bytes = ["source_dataset", "byte_count", "digest"]
     originals = facts.groupBy(*same_bytes).agg(F.min("file_id").alias("original"))
     counts = (
-        parse_records(split_records(deliveries))
+        parse_deliveries(deliveries)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("record_count"),
@@ -51,6 +53,40 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def date_orders(records: DataFrame) -> DataFrame:
+    """For each file with dates such as 5/7/2023, whether they put the day or the month first.
+
+    Cleaning reads them day first. In a month-first file that rejects the dates after the 12th and silently
+    swaps day and month in the `ambiguous_lines`. The verdict follows the dates that read only one way.
+    """
+    day_first, month_first = F.col("day_first"), F.col("month_first")
+    text = F.when(F.col("surplus") <= 0, strip("invoice_date"))
+    lead = F.col("day_first_lines") - F.col("month_first_lines")
+    verdict = F.when(lead > 0, "day_first").when(lead < 0, "month_first").otherwise("undecided")
+    return (
+        records.withColumn("text", text)
+        .withColumns(
+            {
+                "day_first": parse_clock_time(F.col("text"), [DAY_FIRST]),
+                "month_first": parse_clock_time(F.col("text"), [MONTH_FIRST]),
+            }
+        )
+        .groupBy("file_id", "source_dataset")
+        .agg(
+            F.count_if(day_first.isNotNull() & month_first.isNull()).alias("day_first_lines"),
+            F.count_if(day_first.isNull() & month_first.isNotNull()).alias("month_first_lines"),
+            F.count_if(day_first != month_first).alias("ambiguous_lines"),
+        )
+        .filter(F.greatest("day_first_lines", "month_first_lines", "ambiguous_lines") > 0)
+        .withColumn("verdict", verdict)
+    )
+
+
 def audit_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file for a changed header, ragged records and repeated delivery."""
     return audit_files(read_table(spark, data_dir, "feed_files"))
+
+
+def detect_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each delivered file whether its dates are day first, as cleaning assumes, or month first."""
+    return date_orders(parse_deliveries(read_table(spark, data_dir, "feed_files")))

@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import clock_change, day_of, month_of
 from tillbook.functions.text import strip
 from tillbook.operators.cleaning import clean_lines
-from tillbook.operators.dedup import TIE_BREAKERS, first_per_key, smallest_first
 from tillbook.operators.joins import lookup
 from tillbook.operators.naming import description_votes
 from tillbook.operators.routing import BAD_DATE, BAD_PRICE, NO_CODE, NO_QUANTITY, RETURN, SALE
 from tillbook.plans.transform import route_feeds
-from tillbook.schemas import BUSINESS_KEY, DAILY_SOURCE, DEFAULT_PRIORITY, HISTORY_SOURCE, LINE_FIELDS
+from tillbook.schemas import (
+    BUSINESS_KEY,
+    DAILY_SOURCE,
+    DEFAULT_PRIORITY,
+    HISTORY_SOURCE,
+    LINE_FIELDS,
+    STORAGE_KEY,
+)
 from tillbook.sources.scratch import materialize, new_folder, write_dataset
 from tillbook.sources.tables import unify_feeds
 
+# In the order in which deduplication settles ties.
 _COMPARED = ["quantity", "unit_price", "customer_id", "country"]
 
 
@@ -33,7 +40,7 @@ def column_profiles(lines: DataFrame) -> DataFrame:
     return counts.groupBy("source_dataset", "column_name").agg(
         F.sum(times).alias("row_count"),
         F.sum(F.when(value.isNull(), times).otherwise(0)).alias("null_count"),
-        F.sum(F.when(strip(value) != value, times).otherwise(0)).alias("padded_count"),
+        F.sum(F.when(strip("value") != value, times).otherwise(0)).alias("padded_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
         commonest["value"].alias("top_value"),
@@ -52,17 +59,16 @@ def line_accounts(lines: DataFrame, priority_source: str = DEFAULT_PRIORITY) ->
         "sale_lines": F.col("route") == SALE,
     }
     arrived = lines.groupBy("source_dataset").agg(F.count("*").alias("rows_in"))
-    survived = (
-        route_feeds(lines, priority_source)
-        .groupBy("source_dataset")
-        .agg(F.count("*").alias("survivors"), *(F.count_if(test).alias(name) for name, test in outcomes.items()))
-    )
+    counts = (F.count_if(test).alias(name) for name, test in outcomes.items())
+    routed = route_feeds(lines, priority_source)
+    survived = routed.groupBy("source_dataset").agg(F.count("*").alias("survivors"), *counts)
     duplicates = (F.col("rows_in") - F.col("survivors")).alias("duplicates")
-    return arrived.join(survived, "source_dataset", "left").fillna(0).select(*arrived.columns, duplicates, *outcomes)
+    accounts = arrived.join(survived, "source_dataset", "left").fillna(0)
+    return accounts.select(*arrived.columns, duplicates, *outcomes)
 
 
 def date_outcomes(lines: DataFrame) -> DataFrame:
-    """Per source, why unified lines do or don't get a UTC time, and how many change day or month on the way."""
+    """Per source, why unified lines do or don't get a UTC time, and how many change day or month."""
     outcome = (
         F.when(F.col("invoice_date_utc").isNotNull(), "converted")
         .when(F.col("is_missing"), "missing")
@@ -84,14 +90,15 @@ def feed_conflicts(lines: DataFrame) -> DataFrame:
     """The complete business keys on which the two feeds' best lines disagree, and in which columns."""
 
     def line_of(source: str) -> Column:
-        return F.max(F.when(F.col("source_dataset") == source, F.struct(*_COMPARED)))
+        # Each value follows a flag for being null, which makes nulls sort last.
+        fields = (field for name in _COMPARED for field in (F.isnull(name), F.col(name)))
+        return F.min(F.when(F.col("source_dataset") == source, F.struct(*fields)))
 
-    # Ties beyond the compared columns can't show in the result, so those columns aren't carried along.
-    cleaned = clean_lines(lines).select(*BUSINESS_KEY, "source_dataset", *_COMPARED)
-    order = smallest_first([name for name in TIE_BREAKERS if name in _COMPARED])
-    differing = (F.when(~F.col(f"daily.{name}").eqNullSafe(F.col(f"history.{name}")), name) for name in _COMPARED)
+    differing = (
+        F.when(~F.col(f"daily.{name}").eqNullSafe(F.col(f"history.{name}")), name) for name in _COMPARED
+    )
     return (
-        first_per_key(cleaned, [*BUSINESS_KEY, "source_dataset"], order)
+        clean_lines(lines)
         .groupBy(*BUSINESS_KEY)
         .agg(line_of(DAILY_SOURCE).alias("daily"), line_of(HISTORY_SOURCE).alias("history"))
         .dropna()
@@ -107,12 +114,42 @@ def feed_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_merging(lines: DataFrame) -> DataFrame:
+    """Per source and month, the valid sale lines that deduplication drops although they are no copies.
+
+    An invoice can list a product twice, with another quantity or price. Those lines share a business key,
+    so of each feed's lines at most the smallest is kept, and the others' revenue is never stored.
+    """
+    quantity, price = F.col("quantity"), F.col("unit_price")
+    is_valid = F.isnotnull("invoice_no") & (F.col("product_code") != "") & (quantity > 0) & (price > 0)
+    worth = (quantity * price).cast("decimal(27,2)").alias("worth")
+    surplus = (
+        clean_lines(lines)
+        .select(*STORAGE_KEY, quantity, price)
+        .distinct()
+        .withColumn("sale", F.when(is_valid, F.struct(quantity, price, worth)))
+        .groupBy(*STORAGE_KEY)
+        .agg(
+            (F.count("sale") - 1).alias("lines"),
+            (F.sum("sale.quantity") - F.min("sale")["quantity"]).alias("units"),
+            (F.sum("sale.worth") - F.min("sale")["worth"]).alias("worth"),
+        )
+        .dropna()
+        .filter(F.col("lines") > 0)
+    )
+    return surplus.groupBy("source_dataset", month_of().alias("month")).agg(
+        F.count("*").alias("merged_keys"),
+        F.sum("lines").alias("lost_lines"),
+        F.sum("units").alias("lost_units"),
+        F.sum("worth").alias("lost_revenue"),
+    )
+
+
 def write_description_variants(lines: DataFrame, path: str) -> DataFrame:
-    """Write the descriptions, with their votes, of every product that has several; return how many each has."""
+    """Write the descriptions and votes of every product that has several, and return how many each has."""
     votes = materialize(description_votes(lines))
-    variants = (
-        votes.groupBy("product_code").agg(F.count("*").alias("num_descripciones")).filter(F.col("num_descripciones") > 1)
-    )
+    counts = votes.groupBy("product_code").agg(F.count("*").alias("num_descripciones"))
+    variants = counts.filter(F.col("num_descripciones") > 1)
     write_dataset(lookup(votes, variants, ["product_code"], "left_semi"), path)
     return variants
 
@@ -137,6 +174,11 @@ def cross_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_conflicts(unify_feeds(spark, data_dir))
 
 
+def merged_line_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and revenue that each feed loses because different lines of an invoice share a key."""
+    return losses_by_merging(unify_feeds(spark, data_dir))
+
+
 def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that appear under more than one description; the descriptions are written as evidence."""
     return write_description_variants(unify_feeds(spark, data_dir), new_folder(spark, "variants"))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import share, total
+from tillbook.functions.text import strip
+from tillbook.operators.cleaning import identified
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import cut_into_slices, running_by_key
 from tillbook.operators.routing import RETURN, SALE
 from tillbook.plans.transform import storable_sales
 from tillbook.schemas import STORAGE_KEY, TIME, TOTAL
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table, read_tables, unify_feeds
 from tillbook.warehouse.store import stack_facts
 
@@ -39,11 +42,12 @@ def compare_sales(from_feeds: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def reject_trends(rejects: DataFrame) -> DataFrame:
-    """Rejects per run, source and reason: how many an earlier run had refused too, and their share of the run."""
+    """Rejects per run, source and reason: how many were refused before, and their share of the run."""
     same_line = ["source_dataset", "raw_payload"]
     counts = rejects.groupBy(*same_line, "process_date", "reason").agg(F.count("*").alias("times"))
     first_logged = counts.groupBy(*same_line).agg(F.min("process_date").alias("first_date"))
     seen_before = F.col("raw_payload").isNotNull() & (F.col("first_date") < F.col("process_date"))
+    in_run = F.sum("reject_count").over(Window.partitionBy("process_date"))
     return (
         lookup(counts, first_logged, same_line)
         .groupBy("process_date", "source_dataset", "reason")
@@ -51,7 +55,7 @@ def reject_trends(rejects: DataFrame) -> DataFrame:
             F.sum("times").alias("reject_count"),
             F.sum(F.when(seen_before, F.col("times")).otherwise(0)).alias("seen_before"),
         )
-        .withColumn("run_share", share("reject_count", F.sum("reject_count").over(Window.partitionBy("process_date"))))
+        .withColumn("run_share", share("reject_count", in_run))
     )
 
 
@@ -81,9 +85,10 @@ def far_from_median(sales: DataFrame, factor: int = 5, min_sales: int = 10) -> D
     product = ["product_code"]
     counts = sales.groupBy(*product, "unit_price").agg(F.count("*").alias("lines"))
     prices = cut_into_slices(counts, product, ["unit_price"])
-    sizes = prices.groupBy(*product).agg(F.sum("lines").alias("all_lines")).filter(F.col("all_lines") >= min_sales)
-    medians = (
-        lookup(running_by_key(prices, product, ["unit_price"], {"through": (F.sum, "lines")}), sizes, product, "inner")
+    cumulative = running_by_key(prices, product, ["unit_price"], {"through": (F.sum, "lines")})
+    sizes = prices.groupBy(*product).agg(F.sum("lines").alias("all_lines"))
+    medians = materialize(
+        lookup(cumulative, sizes.filter(F.col("all_lines") >= min_sales), product, "inner")
         .filter(F.col("through") * 2 >= F.col("all_lines"))
         .groupBy(*product)
         .agg(F.min("unit_price").alias("median_price"))
@@ -100,7 +105,7 @@ def far_from_median(sales: DataFrame, factor: int = 5, min_sales: int = 10) -> D
 def repeated_patches(returns: DataFrame) -> DataFrame:
     """The undated returns that more than one run stored, with the units and value counted too often.
 
-    Each run dates such a return at its own midnight. That time is part of the key, so the upsert adds it anew.
+    Each run dates such a return at its own midnight. That time is part of the key, so it is added anew.
     """
     earliest = F.min(F.struct("process_date", "return_id", "quantity_returned", "return_value"))
     return (
@@ -119,9 +124,26 @@ def repeated_patches(returns: DataFrame) -> DataFrame:
     )
 
 
+def split_customers(sales: DataFrame) -> DataFrame:
+    """Every spelling of the customers whose id is stored in several ways, with its lines and revenue.
+
+    Ids are text and compare exactly, so an exporter that writes '501.0' or ' 501' makes a second customer.
+    """
+    plain_id = F.regexp_replace(strip("customer_id"), r"\A(\d+)\.0+\z", "$1")
+    spellings = materialize(
+        identified(sales)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("line_count"), total("gross_revenue").alias("gross_revenue"))
+        .select(plain_id.alias("plain_id"), "*")
+    )
+    counts = spellings.groupBy("plain_id").agg(F.count("*").alias("spelling_count"))
+    return lookup(spellings, counts.filter(F.col("spelling_count") > 1), ["plain_id"], "inner")
+
+
 def reconcile_feeds_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sales that the feeds give with those already stored, month by month."""
-    return compare_sales(storable_sales(unify_feeds(spark, data_dir)), read_table(spark, data_dir, "dw_sales"))
+    from_feeds = storable_sales(unify_feeds(spark, data_dir))
+    return compare_sales(from_feeds, read_table(spark, data_dir, "dw_sales"))
 
 
 def reject_log_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +164,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def patched_return_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undated returns that several runs stored again."""
     return repeated_patches(read_table(spark, data_dir, "dw_returns"))
+
+
+def customer_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose sales are split over ids such as '501' and '501.0'."""
+    return split_customers(read_table(spark, data_dir, "dw_sales"))

@@ -18,7 +18,9 @@ from tillbook.sources.tables import read_tables
 def sales_by_product(sales: DataFrame) -> DataFrame:
     """Each sold product's `sale_count`, `gross` and `net`."""
     return sales.groupBy("product_code").agg(
-        F.count("*").alias("sale_count"), F.sum("gross_revenue").alias("gross"), F.sum("net_revenue").alias("net")
+        F.count("*").alias("sale_count"),
+        F.sum("gross_revenue").alias("gross"),
+        F.sum("net_revenue").alias("net"),
     )
 
 
@@ -32,7 +34,9 @@ def with_returns(product_sales: DataFrame, returns: DataFrame) -> DataFrame:
 
 def counted_once(totals: DataFrame) -> DataFrame:
     """Each product's true gross revenue and returned value."""
-    return totals.select("product_code", F.col("gross").alias("revenue_bruto"), F.col("returned").alias("valor_devuelto"))
+    return totals.select(
+        "product_code", F.col("gross").alias("revenue_bruto"), F.col("returned").alias("valor_devuelto")
+    )
 
 
 def counted_per_pair(totals: DataFrame) -> DataFrame:

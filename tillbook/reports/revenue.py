@@ -74,7 +74,8 @@ def cube_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     are cubed within each invoice, which turns the distinct count into a plain one. An invoice lies in one
     month, so months are totalled last, over the small result.
     """
-    sums = [F.sum("line_count").alias("line_count"), *(total(name).alias(name) for name in ("gross_revenue", "net_revenue"))]
+    revenues = ["gross_revenue", "net_revenue"]
+    sums = [F.sum("line_count").alias("line_count"), *(total(name).alias(name) for name in revenues)]
     subsets = [["country", "category"], ["country"], ["category"], []]
     place = ["total_mask", "country", "category"]
     return (
@@ -87,15 +88,16 @@ def cube_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupingSets([[*place, "month"], place], *place, "month")
         .agg(F.grouping("month").alias("all_months"), F.sum("invoice_count").alias("invoice_count"), *sums)
         .withColumn("total_mask", F.col("total_mask") + 4 * F.col("all_months"))
-        .select("total_mask", "month", "country", "category", "line_count", "invoice_count", "gross_revenue", "net_revenue")
+        .select("total_mask", "month", "country", "category", "line_count", "invoice_count", *revenues)
     )
 
 
 def growth_by_country(sales: DataFrame) -> DataFrame:
-    """Each country's gross revenue in every month of the table's range, against a month and a year earlier."""
-    monthly = materialize(sales.groupBy("country", month_of().alias("month")).agg(total("gross_revenue").alias("gross_revenue")))
-    all_months = monthly.select(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).scalar()
-    calendar = monthly.select("country").distinct().withColumn("months", all_months)
+    """Each country's gross revenue in every month of the table's range, against a month and a year before."""
+    by_place = sales.groupBy("country", month_of().alias("month"))
+    monthly = materialize(by_place.agg(total("gross_revenue").alias("gross_revenue")))
+    all_months = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
+    calendar = monthly.select("country").distinct().withColumn("months", monthly.select(all_months).scalar())
     by_month = Window.partitionBy("country").orderBy("month")
     this_year = Window.partitionBy("country", F.year("month")).orderBy("month")
     return (

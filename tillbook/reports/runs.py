@@ -1,9 +1,61 @@
-"""What each run left in the fact tables."""
+"""What each run left in the warehouse."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
+from tillbook.warehouse.store import RETURNS, SALES, Warehouse
+
+
+def _with_product_count(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    count = warehouse.products.read().agg(F.count("*").alias("row_count"))
+    return listing.unionByName(count.withColumn("table_name", F.lit("products")), allowMissingColumns=True)
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Rows, units and money per fact table and run date, and the number of products."""
+    per_fact = (
+        warehouse.table_of(fact)
+        .read()
+        .groupBy(F.lit(fact.table).alias("table_name"), "process_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(fact.quantity).alias("units"),
+            total(fact.amount).alias("amount"),
+        )
+        for fact in (SALES, RETURNS)
+    )
+    return _with_product_count(reduce(DataFrame.unionByName, per_fact), warehouse)
+
+
+def stored_ids(warehouse: Warehouse) -> DataFrame:
+    """The table, id, source and run date of every sale, return and logged reject."""
+    listings = (
+        table.read().select(
+            F.lit(table.name).alias("table_name"),
+            F.col(*table.key).alias("stored_id"),
+            "source_dataset",
+            "process_date",
+        )
+        for table in (warehouse.sales, warehouse.returns, warehouse.rejects)
+    )
+    return reduce(DataFrame.unionByName, listings)
+
+
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """The row count and id range of each table and run date, and the number of products."""
+    ranges = (
+        stored_ids(warehouse)
+        .groupBy("table_name", "process_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("stored_id").alias("first_id"),
+            F.max("stored_id").alias("last_id"),
+        )
+    )
+    return _with_product_count(ranges, warehouse)
 
 
 def run_totals(facts: DataFrame) -> DataFrame:

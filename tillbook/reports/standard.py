@@ -86,7 +86,9 @@ def ranked_by_returns(categories: DataFrame) -> DataFrame:
     return ranked.select(F.col("rank_no").cast("int"), *categories.columns).orderBy("rank_no")
 
 
-def write_reports(sales: DataFrame, returns: DataFrame, products: DataFrame, output: str) -> dict[str, DataFrame]:
+def write_reports(
+    sales: DataFrame, returns: DataFrame, products: DataFrame, output: str
+) -> dict[str, DataFrame]:
     """Overwrite each report in a folder of its name under `output`, and return them as read back.
 
     Five of the eight share one pass that totals sales and returns per product.
@@ -109,7 +111,8 @@ def write_reports(sales: DataFrame, returns: DataFrame, products: DataFrame, out
         def write(name: str) -> DataFrame:
             return write_dataset(builders[name](), f"{output}/{name}")
 
-        return dict(zip(builders, concurrently(sales.sparkSession, [partial(write, name) for name in builders])))
+        written = concurrently(sales.sparkSession, [partial(write, name) for name in builders])
+    return dict(zip(builders, written))
 
 
 def _paired_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +130,7 @@ def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feeds_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net revenue per month straight from the raw feeds, as if they had been loaded into an empty warehouse."""
+    """Net revenue per month straight from the raw feeds, as if loaded into an empty warehouse."""
     return net_by_month(storable_sales(unify_feeds(spark, data_dir)))
 
 
@@ -170,5 +173,8 @@ def run_validation_reports(spark: SparkSession, data_dir: str, output: str | Non
     """Write all eight reports under `output`, and count the rows of each as read back."""
     tables = read_tables(spark, data_dir, "dw_sales", "dw_returns", "dw_products")
     written = write_reports(*tables, output or new_folder(spark, "reports"))
-    counts = (rows.select(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in written.items())
+    counts = (
+        rows.select(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        for name, rows in written.items()
+    )
     return reduce(DataFrame.unionByName, counts)

@@ -68,6 +68,10 @@ DELIVERIES = schema_of(
     file_id=LongType(), file_name=TEXT, source_dataset=TEXT, delivered_on=DateType(), content=BinaryType()
 )
 
+STAGED_RECORDS = schema_of(file_id=LongType(), **dict.fromkeys(LINE_FIELDS, TEXT), source_dataset=TEXT)
+
+OVERLONG_RECORDS = schema_of(file_id=LongType(), source_dataset=TEXT, surplus=IntegerType(), record=TEXT)
+
 CLEAN_LINES = schema_of(
     invoice_no=TEXT,
     product_code=TEXT,
@@ -166,3 +170,5 @@ REJECTS = schema_of(
     rejected_at=TIME,
     process_date=DateType(),
 )
+
+QUARANTINE = schema_of(broken_rule=TEXT, payload=TEXT, load=TEXT, process_date=DateType())

@@ -1,24 +1,40 @@
 """Turn delivered CSV files into records, reading each file by its own header.
 
 Exporters reorder, add and drop columns from one file to the next, and Spark's CSV source applies one
-header to a whole folder. So records and fields are cut out with JVM regular expressions instead.
+header to a whole folder. So records and fields are cut out with JVM regular expressions instead. Exports
+that are too large to be held as one value go through `tillbook.sources.exports`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import null_if_missing
-from tillbook.schemas import LINE_FIELDS
-from tillbook.sources.feeds import DAILY, HISTORY
+from tillbook.schemas import LINE_FIELDS, OVERLONG_RECORDS, STAGED_RECORDS
+from tillbook.sources.feeds import DAILY, HISTORY, Feed
 
 ENCODING = "ISO-8859-1"
 RECORDS_PER_CHUNK = 2_000
 
 # Possessive quantifiers match without recursion, however long a field is.
-QUOTED = r'"(?:[^"]++|"")*+"'
+_QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a field only at the field's start; elsewhere, as in `7" plate`, it is ordinary text.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
-_FIELD = rf",((?:{QUOTED})?+[^,]*+)"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+
+
+def read_deliveries(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The files at `path`, which may be a folder or a pattern, as deliveries of `feed`: one per row."""
+    return (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select(
+            F.xxhash64("path").alias("file_id"),
+            F.col("path").alias("file_name"),
+            F.lit(feed.source).alias("source_dataset"),
+            F.to_date("modificationTime").alias("delivered_on"),
+            "content",
+        )
+    )
 
 
 def split_fields(record: Column) -> Column:
@@ -26,78 +42,65 @@ def split_fields(record: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"^{QUOTED}\z"), inner).otherwise(field)
+        return F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
 
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, ","))
 
 
-def with_layout(files: DataFrame, header: Column) -> DataFrame:
-    """Add what each file's `header` line says: its `width`, and the `positions` of the line fields.
+def open_files(deliveries: DataFrame) -> DataFrame:
+    """Add each file's decoded `text`, its header's `width`, and the `positions` of the line fields in it.
 
     Positions count from 1, and 0 marks a column that the file lacks.
     """
-    expected = F.when(F.col("source_dataset") == DAILY.source, F.lit(list(DAILY.headers))).otherwise(
-        F.lit(list(HISTORY.headers))
-    )
+    is_daily = F.col("source_dataset") == DAILY.source
+    expected = F.when(is_daily, F.lit(list(DAILY.headers))).otherwise(F.lit(list(HISTORY.headers)))
+    positions = F.transform(expected, lambda name: F.array_position("headings", name).cast("int"))
     return (
-        files.withColumn("headings", split_fields(header))
-        .withColumns(
-            {
-                "width": F.size("headings"),
-                "positions": F.transform(expected, lambda name: F.array_position("headings", name).cast("int")),
-            }
-        )
+        deliveries.withColumn("text", F.decode("content", ENCODING))
+        .withColumn("headings", split_fields(F.regexp_extract("text", _RECORD, 0)))
+        .withColumns({"width": F.size("headings"), "positions": positions})
         .drop("headings")
     )
 
 
-def open_files(deliveries: DataFrame) -> DataFrame:
-    """Add the decoded `text` and the layout to files that are held as bytes in a `content` column."""
-    decoded = deliveries.withColumn("text", F.decode("content", ENCODING))
-    return with_layout(decoded, F.regexp_extract("text", _RECORD, 0))
-
+def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per record after the header: its line fields as text, and its `surplus` of fields.
 
-def split_records(deliveries: DataFrame) -> DataFrame:
-    """One row per `record` after the header, with its file's id, source and layout.
+    Blank lines are no records, and a quoted line break ends none. Absent columns, the end of a short record
+    and missing markers are null. A record with more fields than its header can't be told apart into
+    columns, so it keeps its text in `record`, for callers to set aside.
 
-    Blank lines are no records, and a quoted line break ends none. Records are dealt out in chunks, so
-    that the work on one large file is shared by many tasks.
+    Records are dealt out in chunks before they are parsed, so that many tasks share one large file.
     """
     records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("record_no", "record")
-    return (
+    by_position = {name: F.get("fields", F.col("positions")[i] - 1) for i, name in enumerate(LINE_FIELDS)}
+    return as_records(
         open_files(deliveries)
         .select("file_id", "source_dataset", "width", "positions", records)
         .filter(F.col("record_no") > 0)
         .repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_CHUNK))
-        .drop("record_no")
+        .withColumn("fields", split_fields(F.col("record")))
+        .withColumns({**by_position, "surplus": F.size("fields") - F.col("width")})
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Give each record its line fields as text, and its `surplus` of fields over its header.
-
-    Absent columns, the end of a short record and missing markers are null. A record with a positive
-    surplus can't be told apart into columns, so it keeps its text and callers set it aside.
-    """
-
-    def field(index: int) -> Column:
-        return F.get("fields", F.col("positions")[index] - 1)
-
-    return (
-        records.withColumn("fields", split_fields(F.col("record")))
-        .withColumns({name: null_if_missing(field(index)) for index, name in enumerate(LINE_FIELDS)})
-        .withColumn("surplus", F.size("fields") - F.col("width"))
-        .withColumn("record", F.when(F.col("surplus") > 0, F.col("record")))
-        .select("file_id", *LINE_FIELDS, "source_dataset", "surplus", "record")
+def as_records(parsed: DataFrame) -> DataFrame:
+    """The columns that every CSV reader gives, with missing markers as null."""
+    return parsed.select(
+        "file_id",
+        *(null_if_missing(name).alias(name) for name in LINE_FIELDS),
+        "source_dataset",
+        "surplus",
+        F.when(F.col("surplus") > 0, F.col("record")).alias("record"),
     )
 
 
-def usable_records(parsed: DataFrame) -> DataFrame:
-    """The parsed records that fit their header."""
-    return parsed.filter(F.col("surplus") <= 0).select("file_id", *LINE_FIELDS, "source_dataset")
+def usable_records(records: DataFrame) -> DataFrame:
+    """The records that fit their header, in the declared all-text schema."""
+    return records.filter(F.col("surplus") <= 0).to(STAGED_RECORDS)
 
 
-def overlong_records(parsed: DataFrame) -> DataFrame:
-    """The parsed records with too many fields, as delivered."""
-    return parsed.filter(F.col("surplus") > 0).select("file_id", "source_dataset", "surplus", "record")
+def overlong_records(records: DataFrame) -> DataFrame:
+    """The records with too many fields, as delivered."""
+    return records.filter(F.col("surplus") > 0).to(OVERLONG_RECORDS)

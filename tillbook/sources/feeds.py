@@ -30,15 +30,12 @@ class Feed:
         return text_schema(*self.columns)
 
 
-# The headings that each exporter writes.
-DAILY = Feed(
-    DAILY_SOURCE,
-    ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"),
-)
-HISTORY = Feed(
-    HISTORY_SOURCE,
-    ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"),
-)
+# The header line that each exporter writes.
+_DAILY_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+_HISTORY_HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+
+DAILY = Feed(DAILY_SOURCE, tuple(_DAILY_HEADER.split(",")))
+HISTORY = Feed(HISTORY_SOURCE, tuple(_HISTORY_HEADER.split(",")))
 FEEDS = (DAILY, HISTORY)
 
 
@@ -49,7 +46,7 @@ def standardise(rows: DataFrame, feed: Feed) -> DataFrame:
     """
     present = {column.lower() for column in rows.columns}
     fields = [
-        (null_if_missing(F.col(column)) if column in present else F.lit(None).cast(TEXT)).alias(name)
+        (null_if_missing(column) if column in present else F.lit(None).cast(TEXT)).alias(name)
         for name, column in zip(LINE_FIELDS, feed.columns)
     ]
     return rows.select(*fields, F.lit(feed.source).alias("source_dataset"))

@@ -1,7 +1,7 @@
 """Working folders and intermediate tables in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -11,7 +11,7 @@ from tillbook.session import is_local
 from tillbook.sources.files import hadoop_path
 
 # Writes rows down and returns them as read back: `materialize`, or what `short_lived` provides.
-Keep = Callable[[DataFrame], DataFrame]
+Keep = Callable[..., DataFrame]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,12 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[Keep]:
-    """Provide a function like `materialize` whose tables belong to `spark` and are removed when the block ends."""
+    """Provide a function like `materialize` whose tables belong to `spark` and go when the block ends."""
     folder = new_folder(spark, "rows")
 
-    def keep(rows: DataFrame) -> DataFrame:
+    def keep(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = f"{folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.sources.feeds import DAILY, HISTORY, unify
+from tillbook.sources.feeds import DAILY, HISTORY, Feed, unify
 
 TABLES = {
     "feed_files": schemas.DELIVERIES,
@@ -25,9 +25,14 @@ TABLES = {
 DEFAULT_RUN_DATE = date(2024, 1, 15)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the folder lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -40,7 +45,11 @@ def read_batch(spark: SparkSession, data_dir: str, name: str, run_date: date) ->
     return read_table(spark, data_dir, name).filter(F.col("run_date") == run_date)
 
 
+def read_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """Each feed's raw lines, under its own column names."""
+    return dict(zip((DAILY, HISTORY), read_tables(spark, data_dir, "daily_feed", "history_feed")))
+
+
 def unify_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw feeds under one schema, tagged by source, with missing markers as null."""
-    daily, history = read_tables(spark, data_dir, "daily_feed", "history_feed")
-    return unify({DAILY: daily, HISTORY: history})
+    return unify(read_feeds(spark, data_dir))

@@ -12,7 +12,8 @@ from pathlib import Path
 
 @cache
 def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    paths = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def _needed_by(name: str) -> list[str]:
@@ -22,6 +23,11 @@ def _needed_by(name: str) -> list[str]:
     return list(dict.fromkeys(needed for used in direct for needed in (*_needed_by(used), used)))
 
 
+def spec_names() -> set[str]:
+    """The names of all statements. A query's own has the query's name."""
+    return set(_statements())
+
+
 def sql_spec(name: str) -> str:
     """The self-contained statement called `name`."""
     tables = ",\n".join(f"{used} AS MATERIALIZED (\n{_statements()[used]})" for used in _needed_by(name))

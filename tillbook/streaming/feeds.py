@@ -3,51 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, IntegerType, LongType
+from pyspark.sql.types import DateType, LongType
 
 from tillbook.functions.dates import month_of
 from tillbook.operators.cleaning import clean_lines
-from tillbook.operators.dedup import keep_priority_source
+from tillbook.operators.dedup import keep_priority_source, priority_order
+from tillbook.operators.joins import sharing_keys
 from tillbook.operators.naming import described_codes
 from tillbook.schemas import BUSINESS_KEY, CLEAN_LINES, DEFAULT_PRIORITY, TEXT, extended, schema_of
 from tillbook.sources.feeds import DAILY, HISTORY, unify
-from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import read_tables
+from tillbook.sources.scratch import new_folder, short_lived
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
+from tillbook.streaming.sinks import KeyedTable
 
-_NAMES = schema_of(
-    product_code=TEXT, canonical_description=TEXT, votes=LongType(), total_votes=LongType(), bucket=IntegerType()
-)
+_LINES = extended(CLEAN_LINES, month=DateType())
+_NAMES = schema_of(product_code=TEXT, canonical_description=TEXT, votes=LongType(), total_votes=LongType())
 
 
 class FeedDedup(StreamJob):
-    """Keeps the best line of every business key in `lines`. A better line replaces it however late it comes."""
+    """Keeps the best line of every business key in `lines`. A better line replaces it however late it comes.
+
+    The table itself ranks a key's lines by priority. That spares Spark's state store a copy of every line.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, priority_source: str = DEFAULT_PRIORITY):
         super().__init__(spark, folder)
         self.priority_source = priority_source
-        self.lines = self._table("lines", extended(CLEAN_LINES, month=DateType()), BUSINESS_KEY, "month")
+        order = priority_order(CLEAN_LINES.names, priority_source)
+        self.current = KeyedTable(spark, f"{folder}/lines", _LINES, BUSINESS_KEY, "month", order)
 
     def writers(self, daily: DataFrame, history: DataFrame) -> list[DataStreamWriter]:
-        cleaned = clean_lines(unify({DAILY: daily, HISTORY: history}))
-        return [self._each_batch("lines", cleaned.withColumn("month", month_of()), self._merge)]
+        return [self._each_batch("lines", clean_lines(unify({DAILY: daily, HISTORY: history})), self._merge)]
 
     def read(self) -> DataFrame:
-        return self.lines.read().drop("month")
+        return self.current.read().drop("month")
 
     def _merge(self, arrived: DataFrame, batch_id: int) -> None:
-        if months := self.lines.recover().partitions_of(arrived):
-            self.lines.replace(keep_priority_source(self.lines.read(months).unionByName(arrived), self.priority_source))
+        best = keep_priority_source(arrived, self.priority_source)
+        self.current.put(best.withColumn("month", month_of()), batch_id)
 
 
 class NameVotes(StreamJob):
     """Keeps each product's most frequent description in `names`. The votes live in Spark's state store."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.buckets = buckets
-        self.names = self._table("names", _NAMES, ["product_code"], "bucket")
+        self.current = KeyedTable(spark, f"{folder}/names", _NAMES, ["product_code"])
 
     def writers(self, daily: DataFrame, history: DataFrame) -> list[DataStreamWriter]:
         # Every line also votes for the null description, whose count is thus the product's total.
@@ -57,33 +59,38 @@ class NameVotes(StreamJob):
         return [self._each_batch("votes", counts, self._merge, mode="update")]
 
     def read(self) -> DataFrame:
-        return self.names.read().drop("bucket")
+        return self.current.read()
 
     def _merge(self, counts: DataFrame, batch_id: int) -> None:
         """Counts only grow, so the new leader is the old one or one whose count has just changed."""
         is_total = F.col("canonical_description").isNull()
-        changed = counts.select(
+        tallies = counts.select(
             "product_code",
             "canonical_description",
             F.when(is_total, 0).otherwise(F.col("count")).alias("votes"),
             F.when(is_total, F.col("count")).alias("total_votes"),
-            F.pmod(F.hash("product_code"), F.lit(self.buckets)).alias("bucket"),
         )
-        if buckets := self.names.recover().partitions_of(changed):
-            leader = F.min(F.struct(-F.col("votes"), "canonical_description"))["canonical_description"]
-            self.names.replace(
-                self.names.read(buckets)
-                .unionByName(changed)
-                .groupBy("product_code", "bucket")
-                .agg(leader.alias("canonical_description"), *(F.max(name).alias(name) for name in ("votes", "total_votes")))
+        leader = F.min(F.struct(-F.col("votes"), "canonical_description"))
+        with short_lived(self.spark) as keep:
+            changed = keep(tallies)
+            leaders = self.current.find(lambda rows: sharing_keys(rows, changed, ["product_code"]), batch_id)
+            names = (
+                leaders.unionByName(changed)
+                .groupBy("product_code")
+                .agg(
+                    leader["canonical_description"].alias("canonical_description"),
+                    F.max("votes").alias("votes"),
+                    F.max("total_votes").alias("total_votes"),
+                )
             )
+            self.current.put(names, batch_id)
 
 
 def stream_dedup_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current line per business key after both feeds streamed in."""
-    return replay(FeedDedup(spark, new_folder(spark, "dedup")), *read_tables(spark, data_dir, "daily_feed", "history_feed"))
+    return replay(FeedDedup(spark, new_folder(spark, "dedup")), data_dir, "daily_feed", "history_feed")
 
 
 def stream_canonical_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's leading description and its votes after both feeds streamed in."""
-    return replay(NameVotes(spark, new_folder(spark, "names")), *read_tables(spark, data_dir, "daily_feed", "history_feed"))
+    return replay(NameVotes(spark, new_folder(spark, "names")), data_dir, "daily_feed", "history_feed")

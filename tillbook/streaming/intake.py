@@ -1,25 +1,33 @@
 """Streaming jobs that only append: taking in delivered files, and routing feed lines."""
 
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType
 
-from tillbook.concurrency import concurrently
 from tillbook.operators.cleaning import clean_lines, raw_payload, remember_raw
 from tillbook.operators.routing import REJECTED, RETURN, SALE, on_route, route_lines
-from tillbook.schemas import CLEAN_LINES, LINE_FIELDS, TEXT, extended, schema_of
-from tillbook.sources.deliveries import overlong_records, parse_records, split_records, usable_records
+from tillbook.schemas import CLEAN_LINES, OVERLONG_RECORDS, STAGED_RECORDS, TEXT, extended
+from tillbook.sources.deliveries import overlong_records, parse_deliveries, usable_records
 from tillbook.sources.feeds import DAILY, Feed, standardise
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import read_table
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
+from tillbook.streaming.sinks import BatchLog
 
-_STAGED = schema_of(file_id=LongType(), **dict.fromkeys(LINE_FIELDS, TEXT), source_dataset=TEXT)
-_OVERLONG = schema_of(file_id=LongType(), source_dataset=TEXT, surplus=IntegerType(), record=TEXT)
+
+def _fan_out(
+    outputs: Mapping[BatchLog, Callable[[DataFrame], DataFrame]], batch: DataFrame, batch_id: int
+) -> None:
+    """Compute a batch once, and append to each output the rows that its function picks."""
+    batch.persist()
+    try:
+        for log, pick in outputs.items():
+            log.put(pick(batch), batch_id)
+    finally:
+        batch.unpersist()
 
 
 class FileIngest(StreamJob):
@@ -30,19 +38,16 @@ class FileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.staged = self._log("staged", _STAGED)
-        self.overlong = self._log("overlong", _OVERLONG)
+        self.staged = BatchLog(spark, f"{folder}/staged", STAGED_RECORDS)
+        self.overlong = BatchLog(spark, f"{folder}/overlong", OVERLONG_RECORDS)
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
-        parsed = parse_records(split_records(deliveries.dropDuplicates(["file_id"])))
-        return [self._each_batch("files", parsed, self._append)]
+        records = parse_deliveries(deliveries.dropDuplicates(["file_id"]))
+        outputs = {self.staged: usable_records, self.overlong: overlong_records}
+        return [self._each_batch("files", records, partial(_fan_out, outputs))]
 
     def read(self) -> DataFrame:
-        return self.staged.read().drop("batch_id")
-
-    def _append(self, parsed: DataFrame, batch_id: int) -> None:
-        outputs = ((self.staged, usable_records(parsed)), (self.overlong, overlong_records(parsed)))
-        concurrently(self.spark, [partial(table.put_partition, rows, batch_id) for table, rows in outputs])
+        return self.staged.read()
 
 
 class LineRouter(StreamJob):
@@ -51,34 +56,42 @@ class LineRouter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, feed: Feed = DAILY):
         super().__init__(spark, folder)
         self.feed = feed
+        rejected_lines = extended(CLEAN_LINES, reason=TEXT, raw_payload=TEXT)
         self.outputs = {
-            SALE: self._log("sales", CLEAN_LINES),
-            RETURN: self._log("returns", CLEAN_LINES),
-            REJECTED: self._log("rejected", extended(CLEAN_LINES, reason=TEXT, raw_payload=TEXT)),
+            SALE: BatchLog(spark, f"{folder}/sales", CLEAN_LINES),
+            RETURN: BatchLog(spark, f"{folder}/returns", CLEAN_LINES),
+            REJECTED: BatchLog(spark, f"{folder}/rejected", rejected_lines),
         }
 
     def writers(self, raw_lines: DataFrame) -> list[DataStreamWriter]:
-        routed = route_lines(clean_lines(remember_raw(standardise(raw_lines, self.feed))))
-        payload = F.when(F.col("route") == REJECTED, raw_payload())
-        return [self._each_batch("lines", routed.withColumn("raw_payload", payload).drop("raw"), self._append)]
+        routed = (
+            route_lines(clean_lines(remember_raw(standardise(raw_lines, self.feed))))
+            .withColumn("raw_payload", F.when(F.col("route") == REJECTED, raw_payload()))
+            .drop("raw")
+        )
+        outputs = {log: partial(on_route, route=route) for route, log in self.outputs.items()}
+        return [self._each_batch("lines", routed, partial(_fan_out, outputs))]
 
     def read(self) -> DataFrame:
-        parts = (table.read().withColumn("route", F.lit(route)) for route, table in self.outputs.items())
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).drop("batch_id")
-
-    def _append(self, routed: DataFrame, batch_id: int) -> None:
-        writes = [partial(table.put_partition, on_route(routed, route), batch_id) for route, table in self.outputs.items()]
-        concurrently(self.spark, writes)
+        parts = (log.read().withColumn("route", F.lit(route)) for route, log in self.outputs.items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records after all CSV deliveries were picked up as a stream."""
-    return replay(FileIngest(spark, new_folder(spark, "ingest")), read_table(spark, data_dir, "feed_files"))
+    return replay(FileIngest(spark, new_folder(spark, "ingest")), data_dir, "feed_files")
 
 
 def stream_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily line, cleaned and routed as it arrived. Nothing is deduplicated."""
-    routed = replay(LineRouter(spark, new_folder(spark, "router")), read_table(spark, data_dir, "daily_feed"))
-    return routed.select(
-        "route", "reason", "invoice_no", "product_code", "quantity", "unit_price", "invoice_date_utc", "customer_id", "country"
+    return replay(LineRouter(spark, new_folder(spark, "router")), data_dir, "daily_feed").select(
+        "route",
+        "reason",
+        "invoice_no",
+        "product_code",
+        "quantity",
+        "unit_price",
+        "invoice_date_utc",
+        "customer_id",
+        "country",
     )

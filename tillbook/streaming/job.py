@@ -1,19 +1,16 @@
 """What the streaming jobs have in common.
 
-Lines arrive weeks late and every one must count, so no job sets a watermark. Spark repeats a batch after a
-failure, so every job's write leaves the same table when it is made twice.
+Lines arrive weeks late and every one must count, so no job sets a watermark and no state expires.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from tillbook.schemas import extended
-from tillbook.sources.scratch import short_lived
-from tillbook.warehouse.table import Table
+from tillbook.streaming.sinks import KeyedTable
 
 
 def watch_folder(spark: SparkSession, inbox: str, schema: StructType, **options) -> DataFrame:
@@ -24,6 +21,11 @@ def watch_folder(spark: SparkSession, inbox: str, schema: StructType, **options)
 class StreamJob(ABC):
     """A job that keeps its tables and its saved progress under `folder`, and resumes from there."""
 
+    # After this many batches, the changes to a job's `current` table are merged into it.
+    compact_every = 32
+    # The table of one row per key that the job keeps up to date, if it has one.
+    current: KeyedTable | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -40,8 +42,8 @@ class StreamJob(ABC):
         """Keep running in the background, with a batch `every` so often."""
         return [writer.trigger(processingTime=every).start() for writer in self.writers(*streams)]
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process what has arrived since the last time, then stop."""
+    def catch_up(self, *streams: DataFrame, compact: bool = False) -> None:
+        """Process what has arrived since the last time, then stop. With `compact`, leave no loose changes."""
         queries = [writer.trigger(availableNow=True).start() for writer in self.writers(*streams)]
         try:
             for query in queries:
@@ -49,26 +51,20 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-
-    def _table(self, name: str, schema: StructType, key: Sequence[str], partition_column: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, partition_column).create()
-
-    def _log(self, name: str, schema: StructType) -> Table:
-        """A table that only grows. Each batch writes a partition of its own, so a repeat overwrites itself."""
-        return self._table(name, extended(schema, batch_id=LongType()), [], "batch_id")
+        if compact and self.current:
+            self.current.recover().compact()
 
     def _each_batch(
-        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> DataStreamWriter:
-        """A query that hands each batch of `rows`, and its number, to `apply`.
-
-        The batch is written down first. That runs any stateful step exactly once, and moves the rest of the
-        work to the job's own session, where adaptive execution is on.
-        """
+        """A query that hands each batch of `rows`, and its number, to `apply`."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with short_lived(self.spark) as keep:
-                apply(keep(batch), batch_id)
+            if self.current:
+                self.current.recover()
+                if batch_id > 0 and batch_id % self.compact_every == 0:
+                    self.current.compact(before_batch=batch_id)
+            apply(batch, batch_id)
 
         progress = f"{self.folder}/progress/{name}"
         return rows.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(handle)

@@ -1,34 +1,32 @@
-"""Put stored tables through a streaming job, to seed it with history or to rehearse it."""
+"""Put stored tables through a streaming job, to seed it with history."""
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.concurrency import concurrently
-from tillbook.sources import files
-from tillbook.streaming.job import StreamJob, watch_folder
+from tillbook.sources.scratch import new_folder
+from tillbook.sources.tables import read_table, table_path
+from tillbook.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
-    """Deliver all rows of `tables`, one per input of `job`, in `batches` parts, and return the job's result.
+def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
+    """All rows of a data folder's table as a stream of about `batches` batches, in no particular order.
 
-    Rows are dealt out regardless of their time, so many arrive late. The job stops after each part and
-    resumes from its saved progress for the next.
+    A batch is a number of whole files, so a table with too few is first copied into smaller ones.
     """
-    spark = job.spark
-    homes = [f"{job.folder}/input/{place}" for place in range(len(tables))]
-
-    def deal(rows: DataFrame, home: str) -> None:
-        part = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{home}/waiting")
-        files.write_note(spark, f"{home}/inbox/_OPEN")
-
-    concurrently(spark, [partial(deal, rows, home) for rows, home in zip(tables, homes)])
-    streams = [watch_folder(spark, f"{home}/inbox", rows.schema) for rows, home in zip(tables, homes)]
-    for part in range(batches):
-        for home in homes:
-            if files.exists(spark, f"{home}/waiting/part={part}"):
-                files.move(spark, f"{home}/waiting/part={part}", f"{home}/inbox/{part}")
-        job.catch_up(*streams)
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if len(rows.inputFiles()) < batches:
+        path = new_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+    files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = 3) -> DataFrame:
+    """Stream the named tables, one per input of `job`, through it to their end, and return its result."""
+    readers = [partial(stream_table, job.spark, data_dir, name, batches) for name in tables]
+    job.catch_up(*concurrently(job.spark, readers), compact=True)
     return job.read()

@@ -1,90 +1,92 @@
 """Check streaming returns against what the same customer bought shortly before."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
 
-from tillbook.analytics.returns import with_nearby_totals
+from tillbook.analytics.returns import PURCHASE_KEY, with_nearby_totals
 from tillbook.concurrency import concurrently
 from tillbook.functions.dates import month_of
 from tillbook.operators.cleaning import identified
+from tillbook.operators.joins import sharing_keys
 from tillbook.operators.routing import RETURN, SALE
 from tillbook.schemas import TEXT, TIME, extended, schema_of
 from tillbook.sources.scratch import new_folder, short_lived
-from tillbook.sources.tables import read_tables
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
+from tillbook.streaming.sinks import BatchLog, KeyedTable
 from tillbook.warehouse.store import stack_facts
 
 RETURN_PERIOD = timedelta(hours=720)
 
 _MOMENT = schema_of(customer_id=TEXT, product_code=TEXT, invoice_date_utc=TIME)
-_PURCHASES = extended(_MOMENT, sale_count=LongType(), units_bought=LongType())
+_PURCHASES = extended(_MOMENT, units_bought=IntegerType())
+_RETURNS = extended(_MOMENT, return_id=LongType(), quantity_returned=IntegerType())
 _CHECKS = extended(
-    _MOMENT,
-    return_id=LongType(),
-    quantity_returned=IntegerType(),
-    sale_count=LongType(),
-    units_bought=LongType(),
-    covered=BooleanType(),
-    month=DateType(),
+    _RETURNS, sale_count=LongType(), units_bought=LongType(), covered=BooleanType(), month=DateType()
 )
 
 
+def _first_month(rows: DataFrame) -> date | None:
+    return rows.agg(F.min(month_of())).first()[0]
+
+
 class ReturnChecks(StreamJob):
-    """Keeps each identified return in `checks`, with the units of its product bought in the `period` before it.
+    """Keeps each identified return in `checks`, with the units bought in the `period` before it.
 
     A stream-stream join would pair every return with every matching sale and hold both in state for ever.
-    Instead, purchases are appended to a table, and each batch recounts the months of returns that it reaches.
+    Instead, purchases are appended to a table, and each batch counts only for its own returns and for
+    those whose customer and product got a new sale.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = RETURN_PERIOD):
         super().__init__(spark, folder)
         self.period = period
-        self.purchases = self._log("purchases", _PURCHASES)
-        self.checks = self._table("checks", _CHECKS, ["return_id"], "month")
+        self.purchases = BatchLog(spark, f"{folder}/purchases", _PURCHASES)
+        self.current = KeyedTable(spark, f"{folder}/checks", _CHECKS, ["return_id"], "month")
 
     def writers(self, sales: DataFrame, returns: DataFrame) -> list[DataStreamWriter]:
-        facts = identified(stack_facts(sales, returns)).select("fact", "stored_id", *_MOMENT.names, "quantity")
-        return [self._each_batch("facts", facts, self._merge)]
+        facts = identified(stack_facts(sales, returns))
+        needed = facts.select("fact", "stored_id", *_MOMENT.names, "quantity")
+        return [self._each_batch("facts", needed, self._merge)]
 
     def read(self) -> DataFrame:
-        return self.checks.read().drop(*_MOMENT.names, "month")
+        return self.current.read().drop(*_MOMENT.names, "month")
 
     def _merge(self, facts: DataFrame, batch_id: int) -> None:
-        bought = (
-            facts.filter(F.col("fact") == SALE)
-            .groupBy(*_MOMENT.names)
-            .agg(F.count("*").alias("sale_count"), F.sum("quantity").alias("units_bought"))
-            .sortWithinPartitions("invoice_date_utc")
-        )
-        reached = facts.select(F.explode(self._months_reached()).alias("month"))
-        _, months = concurrently(
-            self.spark,
-            [lambda: self.purchases.put_partition(bought, batch_id), lambda: self.checks.recover().partitions_of(reached)],
-        )
-        if months:
-            self._recount(facts.filter(F.col("fact") == RETURN), months)
-
-    def _months_reached(self) -> Column:
-        """A return's own month, or all those in which a return could match a sale."""
-        time = F.col("invoice_date_utc")
-        last = F.when(F.col("fact") == SALE, time + self.period).otherwise(time)
-        return F.sequence(month_of(), last.cast("date"), F.expr("INTERVAL 1 MONTH"))
-
-    def _recount(self, arrived: DataFrame, months: set) -> None:
-        new = arrived.select(*_MOMENT.names, F.col("stored_id").alias("return_id"), F.col("quantity").alias("quantity_returned"))
-        returns = self.checks.read(months).select(*new.columns).join(new, "return_id", "left_anti").unionByName(new)
-        recent = F.col("invoice_date_utc") >= F.lit(min(months)).cast(TIME) - self.period
+        sales = facts.filter(F.col("fact") == SALE).withColumnRenamed("quantity", "units_bought")
+        returns = facts.filter(F.col("fact") == RETURN).select(*_MOMENT.names, "stored_id", "quantity")
         with short_lived(self.spark) as keep:
-            counted = with_nearby_totals(returns, self.purchases.read().filter(recent).drop("batch_id"), self.period, keep=keep)
+            outdated, arrived = concurrently(
+                self.spark,
+                [
+                    lambda: self._outdated_by(self.purchases.put(sales, batch_id), batch_id),
+                    lambda: keep(returns.toDF(*_RETURNS.names)),
+                ],
+            )
+            unchecked = keep(outdated.unionByName(arrived).distinct())
+            counted = with_nearby_totals(unchecked, self._purchases_for(unchecked), self.period, keep=keep)
             covered = F.col("units_bought") >= F.col("quantity_returned")
-            self.checks.replace(counted.withColumns({"covered": covered, "month": month_of()}))
+            self.current.put(counted.withColumns({"covered": covered, "month": month_of()}), batch_id)
+
+    def _outdated_by(self, sales: DataFrame, batch_id: int) -> DataFrame:
+        """The returns checked so far that new `sales` might match."""
+        not_earlier = F.col("month") >= _first_month(sales)
+        checks = self.current.find(
+            lambda rows: sharing_keys(rows.filter(not_earlier), sales, PURCHASE_KEY), batch_id
+        )
+        return checks.select(*_RETURNS.names)
+
+    def _purchases_for(self, returns: DataFrame) -> DataFrame:
+        """The purchases so far that might match `returns`."""
+        is_recent = F.col("invoice_date_utc") >= F.lit(_first_month(returns)).cast(TIME) - self.period
+        purchases = sharing_keys(self.purchases.read().filter(is_recent), returns, PURCHASE_KEY)
+        return purchases.withColumn("sale_count", F.lit(1))
 
 
 def stream_return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each identified return against its customer's purchases of the previous 30 days, after both streamed in."""
-    return replay(ReturnChecks(spark, new_folder(spark, "checks")), *read_tables(spark, data_dir, "dw_sales", "dw_returns"))
+    """Each identified return against its customer's purchases of the previous 30 days, after streaming."""
+    return replay(ReturnChecks(spark, new_folder(spark, "checks")), data_dir, "dw_sales", "dw_returns")

@@ -6,7 +6,7 @@ the stored sessions are the state, so a row can still join two of them however l
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType
@@ -14,17 +14,22 @@ from pyspark.sql.types import DateType, LongType
 from tillbook.functions.dates import clock_seconds, month_of
 from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import identified
-from tillbook.operators.joins import lookup
 from tillbook.schemas import TEXT, TIME, TOTAL, schema_of
-from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import read_table
+from tillbook.sources.scratch import new_folder, short_lived
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
+from tillbook.streaming.sinks import KeyedTable
 
 SESSION_GAP = timedelta(minutes=30)
 
+_SESSION_KEY = ["customer_id", "session_start", "session_end"]
 _SESSIONS = schema_of(
-    customer_id=TEXT, session_start=TIME, session_end=TIME, line_count=LongType(), gross_revenue=TOTAL, end_month=DateType()
+    customer_id=TEXT,
+    session_start=TIME,
+    session_end=TIME,
+    line_count=LongType(),
+    gross_revenue=TOTAL,
+    end_month=DateType(),
 )
 
 
@@ -42,8 +47,8 @@ def as_sessions(sales: DataFrame) -> DataFrame:
 def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join each customer's sessions that overlap or lie at most `gap`, a whole number of seconds, apart.
 
-    Sessions that start in the same gap-long slot of the clock always join. Adding those up first leaves even
-    the busiest customer with no more rows to order than the calendar has slots.
+    Sessions that start in the same gap-long slot of the clock always join. Adding those up first leaves
+    even the busiest customer with no more rows to order than the calendar has slots.
     """
     spans = [
         F.min("session_start").alias("session_start"),
@@ -54,52 +59,53 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     slot = F.floor(clock_seconds(F.col("session_start")) / gap.total_seconds())
     in_order = Window.partitionBy("customer_id").orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    session_no = F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
         sessions.groupBy("customer_id", slot)
         .agg(*spans)
         .withColumn("opens", F.col("session_start") > reach)
-        .withColumn("session_no", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("session_no", session_no)
         .groupBy("customer_id", "session_no")
         .agg(*spans)
         .drop("session_no")
     )
 
 
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first.cast("date"), last.cast("date")))
+
+
 class CustomerSessions(StreamJob):
     """Keeps one row per shopping session in `sessions`, partitioned by the month in which it ends."""
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = self._table("sessions", _SESSIONS, ["customer_id", "session_start"], "end_month")
+        self.current = KeyedTable(spark, f"{folder}/sessions", _SESSIONS, _SESSION_KEY, "end_month")
 
     def writers(self, sales: DataFrame) -> list[DataStreamWriter]:
-        return [self._each_batch("sales", as_sessions(sales).withColumn("end_month", month_of("session_end")), self._merge)]
+        return [self._each_batch("sales", as_sessions(sales), self._merge)]
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("end_month")
-
-    def _merge(self, arrived: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if self.sessions.recover().has_applied(label):
-            return
-        if months := self._months_reached(arrived):
-            merged = merge_sessions(self.sessions.read(months).unionByName(arrived), self.gap)
-            self.sessions.replace(merged.withColumn("end_month", month_of("session_end")), months, label)
-
-    def _months_reached(self, arrived: DataFrame) -> set:
-        """The months of the new rows, and those of the stored sessions that they may join."""
-        periods = arrived.groupBy("customer_id", "end_month").agg(
-            (F.min("session_start") - self.gap).alias("reach_start"), (F.max("session_end") + self.gap).alias("reach_end")
-        )
-        earliest = periods.agg(F.min(month_of("reach_start"))).scalar()
-        stored = self.sessions.read().filter(F.col("end_month") >= earliest)
-        nearby = lookup(stored, periods.drop("end_month"), ["customer_id"], "inner").filter(
-            (F.col("session_end") >= F.col("reach_start")) & (F.col("session_start") <= F.col("reach_end"))
-        )
-        return self.sessions.partitions_of(nearby.select("end_month").union(arrived.select("end_month")))
+        return self.current.read().drop("end_month")
+
+    def _merge(self, lines: DataFrame, batch_id: int) -> None:
+        with short_lived(self.spark) as keep:
+            arrived = keep(merge_sessions(lines, self.gap))
+            nearby = keep(self.current.find(lambda stored: self._near(stored, arrived), batch_id))
+            merged = merge_sessions(nearby.drop("end_month").unionByName(arrived), self.gap)
+            dated = merged.withColumn("end_month", month_of("session_end"))
+            self.current.put(dated, batch_id, removing=nearby)
+
+    def _near(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The stored sessions that touch a day which one of the customer's new sessions reaches."""
+        start, end = F.col("session_start"), F.col("session_end")
+        reached = arrived.select("customer_id", _each_day(start - self.gap, end + self.gap).alias("day"))
+        (first_month,) = reached.agg(F.min(month_of("day"))).first()
+        days = stored.filter(F.col("end_month") >= first_month).withColumn("day", _each_day(start, end))
+        return days.join(reached, ["customer_id", "day"], "left_semi")
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' shopping sessions, with gaps of at most 30 minutes, after the stored sales streamed in."""
-    return replay(CustomerSessions(spark, new_folder(spark, "sessions")), read_table(spark, data_dir, "dw_sales"))
+    return replay(CustomerSessions(spark, new_folder(spark, "sessions")), data_dir, "dw_sales")

@@ -9,9 +9,9 @@ from tillbook.functions.dates import month_of
 from tillbook.reports.revenue import product_days
 from tillbook.schemas import TEXT, TOTAL, schema_of
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import read_tables
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
+from tillbook.streaming.sinks import KeyedTable
 
 _TOTALS = schema_of(
     product_code=TEXT,
@@ -29,12 +29,13 @@ _TOTALS = schema_of(
 class DailyTotals(StreamJob):
     """Keeps one row per product and UTC day in `totals`. A return may arrive before its day's sales.
 
-    `true_net` takes the day's returns off once, and `line_rule_net` once per sale line, as the daily run does.
+    `true_net` takes the day's returns off once, and `line_rule_net` once per sale line, as the daily run
+    does. The running sums live in Spark's state store.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = self._table("totals", _TOTALS, ["product_code", "day"], "month")
+        self.current = KeyedTable(spark, f"{folder}/totals", _TOTALS, ["product_code", "day"], "month")
 
     def writers(self, sales: DataFrame, returns: DataFrame) -> list[DataStreamWriter]:
         gross, returned = F.col("gross_revenue"), F.col("return_value")
@@ -45,15 +46,12 @@ class DailyTotals(StreamJob):
                 "month": month_of("day"),
             }
         )
-        return [self._each_batch("totals", days.select(*_TOTALS.names), self._merge, mode="update")]
+        return [self._each_batch("totals", days.select(*_TOTALS.names), self.current.put, mode="update")]
 
     def read(self) -> DataFrame:
-        return self.totals.read().drop("month")
-
-    def _merge(self, changed: DataFrame, batch_id: int) -> None:
-        self.totals.recover().upsert(changed)
+        return self.current.read().drop("month")
 
 
 def stream_daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily totals after the stored sales and returns streamed in."""
-    return replay(DailyTotals(spark, new_folder(spark, "totals")), *read_tables(spark, data_dir, "dw_sales", "dw_returns"))
+    return replay(DailyTotals(spark, new_folder(spark, "totals")), data_dir, "dw_sales", "dw_returns")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.operators.constraints import unstorable
 from tillbook.schemas import STORAGE_KEY, text_schema
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import read_table
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
+from tillbook.streaming.sinks import BatchLog
 from tillbook.warehouse.facts import upsert_facts
-from tillbook.warehouse.store import SALES, Warehouse, quarantine_entries, working_copy
+from tillbook.warehouse.store import SALES, Warehouse, row_as_json, working_copy
 
 _VALUES = ["quantity", "unit_price", "gross_revenue", "net_revenue", "country", "customer_id"]
 
@@ -25,15 +26,16 @@ class SalesUpsert(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, folder)
         self.sales = warehouse.sales
-        self.quarantine = self._log("quarantine", text_schema("broken_rule", "payload"))
+        self.quarantine = BatchLog(self.spark, f"{folder}/quarantine", text_schema("broken_rule", "payload"))
 
     def writers(self, pending: DataFrame) -> list[DataStreamWriter]:
         checked = SALES.rules.check(pending)
         latest = F.max(F.struct(F.col("run_date").alias("process_date"), "row_id", *_VALUES))
         winners = SALES.rules.storable(checked).groupBy(*STORAGE_KEY).agg(latest.alias("latest"))
+        refused = unstorable(checked).select("broken_rule", row_as_json(checked).alias("payload"))
         return [
-            self._each_batch("sales", winners.select(*STORAGE_KEY, "latest.*").drop("row_id"), self._merge, mode="update"),
-            self._each_batch("quarantine", quarantine_entries(checked), self.quarantine.put_partition),
+            self._each_batch("sales", winners.select(*STORAGE_KEY, "latest.*"), self._merge, mode="update"),
+            self._each_batch("quarantine", refused, self.quarantine.put),
         ]
 
     def read(self) -> DataFrame:
@@ -46,4 +48,4 @@ class SalesUpsert(StreamJob):
 def stream_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after all waiting sales, of every run, were merged into it as a stream."""
     job = SalesUpsert(working_copy(spark, data_dir, "sales"), new_folder(spark, "upsert"))
-    return replay(job, read_table(spark, data_dir, "pending_sales"))
+    return replay(job, data_dir, "pending_sales")

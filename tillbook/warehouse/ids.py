@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import concurrently
 from tillbook.sources.scratch import Keep
 
 # The low 33 bits of Spark's increasing id count the rows within a task.
 _POSITION_BITS = 2**33 - 1
 
 
-def fill_ids(rows: DataFrame, id_column: str, stored: DataFrame, keep: Keep) -> DataFrame:
-    """Give every row whose `id_column` is null an id above all those in `stored`.
+def with_new_ids(rows: DataFrame, id_column: str, stored: DataFrame, keep: Keep) -> DataFrame:
+    """Give every row an `id_column` of its own, above all the ids in `stored`.
 
     The tasks take turns along the number line, which needs no sort and, unlike a hash, can't collide.
     `keep` writes the rows down first, so a retried task can't hand out an id for a second time.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
-    pinned = keep(rows.withColumns({"_task": F.spark_partition_id(), "_position": position}))
-    task_count = pinned.agg(F.max("_task") + 1).scalar()
-    last_id = stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    fresh = last_id + 1 + F.col("_position") * task_count + F.col("_task")
-    return pinned.withColumn(id_column, F.coalesce(id_column, fresh)).drop("_task", "_position")
+    placed = rows.withColumns({"_task": F.spark_partition_id(), "_position": position})
+    pinned, (last_id,) = concurrently(
+        stored.sparkSession, [lambda: keep(placed), stored.agg(F.max(id_column)).first]
+    )
+    (task_count,) = pinned.agg(F.max("_task") + 1).first()
+    new_id = (last_id or 0) + 1 + F.col("_position") * (task_count or 0) + F.col("_task")
+    return pinned.withColumn(id_column, new_id).drop("_task", "_position")

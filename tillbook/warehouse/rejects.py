@@ -8,25 +8,21 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import raw_payload
 from tillbook.schemas import TIME
 from tillbook.sources.scratch import short_lived
-from tillbook.warehouse.ids import fill_ids
+from tillbook.warehouse.ids import with_new_ids
 from tillbook.warehouse.store import Warehouse
 
 
 def log_entries(lines: DataFrame, reason_column: str = "reason") -> DataFrame:
     """The source, reason and raw JSON payload of refused lines that were cleaned after `remember_raw`."""
-    return lines.select("source_dataset", F.col(reason_column).alias("reason"), raw_payload().alias("raw_payload"))
+    reason = F.col(reason_column).alias("reason")
+    return lines.select("source_dataset", reason, raw_payload().alias("raw_payload"))
 
 
 def log_rejects(warehouse: Warehouse, entries: DataFrame, run_date: date) -> None:
     """Make `entries` the log's rows for the run date, stamped with the current UTC time."""
     table = warehouse.rejects.recover()
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    stamped = entries.withColumns(
-        {
-            "rejected_id": F.lit(None).cast("bigint"),
-            "rejected_at": F.lit(now.isoformat()).cast(TIME),
-            "process_date": F.lit(run_date),
-        }
-    )
+    stamps = {"rejected_at": F.lit(now.isoformat()).cast(TIME), "process_date": F.lit(run_date)}
     with short_lived(warehouse.spark) as keep:
-        table.replace(fill_ids(stamped, "rejected_id", table.read(), keep), [run_date])
+        numbered = with_new_ids(entries, "rejected_id", table.read(), keep)
+        table.replace(numbered.withColumns(stamps), [run_date])

@@ -1,11 +1,11 @@
 """The warehouse: two fact tables, the product catalog, the reject log, and a quarantine beside them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -16,6 +16,8 @@ from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_table
 from tillbook.warehouse.table import Table
 
+_LOADED_TABLES = ("sales", "returns", "products")
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -28,6 +30,11 @@ class Fact:
     quantity: str
     amount: str
 
+    def table_in(self, spark: SparkSession, root: str) -> Table:
+        """This fact's table under the folder `root`."""
+        path = f"{root}/{self.table}"
+        return Table(spark, path, self.rules.schema, [self.id], "process_date", sort_by=["invoice_date_utc"])
+
 
 SALES = Fact(SALE, "sales", SALE_RULES, "sale_id", "quantity", "gross_revenue")
 RETURNS = Fact(RETURN, "returns", RETURN_RULES, "return_id", "quantity_returned", "return_value")
@@ -37,14 +44,17 @@ class Warehouse:
     """The tables under one root folder. Facts and rejects are partitioned by the run that stored them."""
 
     def __init__(self, spark: SparkSession, root: str, reject_table: str = schemas.DEFAULT_REJECT_TABLE):
-        if not reject_table.isidentifier() or reject_table in ("sales", "returns", "products", "quarantine"):
+        is_plain_name = reject_table.isidentifier() and not reject_table.startswith("_")
+        if not is_plain_name or reject_table in (*_LOADED_TABLES, "quarantine"):
             raise ValueError(f"{reject_table!r} can't be the name of the reject log")
         self.spark = spark
         self.root = root
-        self.sales = Table(spark, f"{root}/sales", schemas.SALES, [SALES.id], "process_date")
-        self.returns = Table(spark, f"{root}/returns", schemas.RETURNS, [RETURNS.id], "process_date")
+        self.sales = SALES.table_in(spark, root)
+        self.returns = RETURNS.table_in(spark, root)
         self.products = Table(spark, f"{root}/products", schemas.PRODUCTS, ["product_code"])
-        self.rejects = Table(spark, f"{root}/{reject_table}", schemas.REJECTS, ["rejected_id"], "process_date")
+        self.rejects = Table(
+            spark, f"{root}/{reject_table}", schemas.REJECTS, ["rejected_id"], "process_date"
+        )
 
     def create(
         self,
@@ -54,7 +64,8 @@ class Warehouse:
         rejects: DataFrame | None = None,
     ) -> "Warehouse":
         """Create each absent table, importing the rows given for it. A table that exists is left as it is."""
-        imports = [(self.sales, sales), (self.returns, returns), (self.products, products), (self.rejects, rejects)]
+        tables = (self.sales, self.returns, self.products, self.rejects)
+        imports = zip(tables, (sales, returns, products, rejects))
         concurrently(self.spark, [partial(table.create, rows) for table, rows in imports])
         return self
 
@@ -62,30 +73,40 @@ class Warehouse:
         """The table that stores `fact`."""
         return self.sales if fact is SALES else self.returns
 
-    def withdraw_run(self, run_date: date) -> None:
-        """Remove the facts and rejects that one run stored. Values that it overwrote are not restored."""
-        tables = (self.sales, self.returns, self.rejects)
-        concurrently(self.spark, [partial(table.recover().replace, None, [run_date]) for table in tables])
-
-    def quarantine(self, table: str, checked: DataFrame, run_date: date, load: str) -> None:
-        """Keep a checked batch's unstorable rows, in place of those from an earlier try of the same load."""
-        folder = f"{self.root}/quarantine/{table}/process_date={run_date}/load={quote(load, safe='')}"
-        quarantine_entries(checked).write.mode("overwrite").parquet(folder)
-
-    def read_quarantine(self, table: str) -> DataFrame:
-        """What the loads of `table` refused: the broken rule, the row as JSON, the run date and the load."""
-        schema = "broken_rule string, payload string, process_date date, load string"
-        return self.spark.read.schema(schema).parquet(f"{self.root}/quarantine/{table}")
-
     def read_facts(self) -> DataFrame:
         """Sales and returns under common column names, without their ids."""
         return stack_facts(self.sales.read(), self.returns.read()).drop("stored_id")
 
+    def withdraw_run(self, run_date: date) -> None:
+        """Remove the facts and refused rows that one run stored. Values that it overwrote aren't restored."""
+        tables = [self.sales, self.returns, self.rejects, *map(self.quarantine_of, _LOADED_TABLES)]
+        concurrently(self.spark, [partial(table.recover().clear, [run_date]) for table in tables])
+
+    def quarantine_of(self, table: str) -> Table:
+        """Where the loads of `table` keep the rows that they refused. It exists from the first load on."""
+        path = f"{self.root}/quarantine/{table}"
+        return Table(self.spark, path, schemas.QUARANTINE, ["payload"], "process_date")
+
+    def quarantine(self, table: str, checked: DataFrame, run_dates: Collection[date], load: str) -> None:
+        """Keep a checked batch's unstorable rows under their `run_date`.
+
+        They take the place of what an earlier try of the same kind of `load` refused for `run_dates`.
+        """
+        target = self.quarantine_of(table).create().recover()
+        refused = unstorable(checked).select(
+            "broken_rule",
+            row_as_json(checked).alias("payload"),
+            F.lit(load).alias("load"),
+            F.col("run_date").alias("process_date"),
+        )
+        of_other_loads = target.read(run_dates).filter(F.col("load") != load)
+        target.replace(of_other_loads.unionByName(refused), run_dates)
+
 
-def quarantine_entries(checked: DataFrame) -> DataFrame:
-    """The unstorable rows of a checked batch, each as its `broken_rule` and a JSON `payload`."""
+def row_as_json(checked: DataFrame) -> Column:
+    """A row of a checked batch as a JSON object, nulls included."""
     row = F.struct(*(column for column in checked.columns if column != "broken_rule"))
-    return unstorable(checked).select("broken_rule", F.to_json(row, {"ignoreNullFields": "false"}).alias("payload"))
+    return F.to_json(row, {"ignoreNullFields": "false"})
 
 
 def stack_facts(sales: DataFrame, returns: DataFrame) -> DataFrame:

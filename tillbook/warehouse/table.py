@@ -6,19 +6,20 @@ from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.concurrency import concurrently
-from tillbook.operators.joins import lookup
 from tillbook.sources import files
+from tillbook.warehouse.layout import one_task_per_file
 
+# What Spark calls the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnfinishedChange(RuntimeError):
-    """A writer stopped while overwriting a table. Rerunning its job, or `Table.recover`, finishes the change."""
+    """A writer stopped while overwriting a table. Rerunning its job, or `Table.recover`, finishes it."""
 
 
 class Table:
@@ -28,21 +29,30 @@ class Table:
     So `replace` first stages the complete new content in `_journal` beside the table and notes its
     intent. If the overwrite is cut short, `recover` repeats it from the staged copy. One job at a time
     may write to a table.
+
+    Files are sorted by `sort_by`, so that Parquet's statistics let filters on it skip most of each file.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition_column: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_column: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
         self.partition_column = partition_column
+        self.sort_by = sort_by
         parent, separator, self.name = self.path.rpartition("/")
         self._journal = f"{parent}{separator}_journal/{self.name}"
 
     def exists(self) -> bool:
-        """Whether the table was created, even if an overwrite that was cut short has taken its folder away."""
+        """Whether the table was created, even if an interrupted overwrite has taken its folder away."""
         return files.exists(self.spark, self.path) or bool(self._unfinished_changes())
 
     def create(self, rows: DataFrame | None = None) -> "Table":
@@ -51,7 +61,7 @@ class Table:
             return self
         draft = f"{self._journal}/drafts/{uuid4().hex}"
         if rows is not None:
-            self._stage(rows, draft)
+            self._write(rows, draft)
         files.write_note(self.spark, f"{draft}/_schema.json", self.schema.json())
         files.move(self.spark, draft, self.path)
         return self
@@ -61,24 +71,30 @@ class Table:
         if self._unfinished_changes():
             raise UnfinishedChange(self.path)
         rows = self._scan(self.path)
-        if partitions is None:
-            return rows
-        column = F.col(self.partition_column)
-        listed = column.isin([value for value in partitions if value is not None])
-        return rows.filter(listed | column.isNull() if None in partitions else listed)
+        return rows if partitions is None else rows.filter(self.is_in(partitions))
+
+    def is_in(self, partitions: Collection) -> Column:
+        """Whether a row belongs to one of `partitions`; never null."""
+        column = self._partition
+        listed = column.isNotNull() & column.isin([value for value in partitions if value is not None])
+        return listed | column.isNull() if None in partitions else listed
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions in which `rows` belong."""
-        return {row[0] for row in rows.select(self.partition_column).distinct().collect()}
+        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` without looking at what is stored."""
+        self._typed(rows).write.mode("append").partitionBy(*self._partitioning).parquet(self.path)
 
-    def replace(self, rows: DataFrame | None, partitions: Collection = (), label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection = (), label: str | None = None) -> None:
         """Make `rows` the whole content of their partitions, or of an unpartitioned table.
 
         Listed `partitions` that get no rows are emptied; all others stay untouched. `rows` may be derived
         from the table itself. A `label` is recorded together with the change, for `has_applied`.
         """
         change = f"{self._journal}/changes/{uuid4().hex}"
-        self._stage(self._no_rows() if rows is None else rows, f"{change}/rows")
+        self._typed(rows).write.parquet(f"{change}/rows")
         intent = {"folders": [self._folder_of(value) for value in partitions], "label": label}
         files.write_note(self.spark, f"{change}/intent", json.dumps(intent))
         self._publish(change)
@@ -87,15 +103,9 @@ class Table:
             file_system, location = files.hadoop_path(self.spark, own_path)
             file_system.delete(location, True)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Overwrite or add `rows` by the table's key, which must determine the partition."""
-        if partitions := self.partitions_of(rows):
-            others = lookup(self.read(partitions), rows.select(*self.key), self.key, "left_anti")
-            self.replace(others.unionByName(rows))
-
-    def put_partition(self, rows: DataFrame, value) -> None:
-        """Overwrite one partition without staging. Only for rows that a rerun can rebuild from elsewhere."""
-        self._overwrite_folder(self._folder_of(value), rows)
+    def clear(self, partitions: Collection) -> None:
+        """Leave no rows in `partitions`."""
+        self._empty({self._folder_of(value) for value in partitions})
 
     def has_applied(self, label: str) -> bool:
         """Whether a change with this label is in the table. It makes additive updates safe to repeat."""
@@ -110,42 +120,51 @@ class Table:
 
     def _unfinished_changes(self) -> list[str]:
         folder = f"{self._journal}/changes"
-        changes = (f"{folder}/{name}" for name in files.list_names(self.spark, folder))
-        return [
-            change
-            for change in changes
-            if files.exists(self.spark, f"{change}/intent") and not files.exists(self.spark, f"{change}/recovered")
-        ]
-
-    def _stage(self, rows: DataFrame, folder: str) -> None:
-        """Write rows in even ranges of partition and key: a hot partition gets many files, a small one few."""
-        layout = [self.partition_column] if self.partition_column else []
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
-        typed.repartitionByRange(*layout, *self.key).write.partitionBy(*layout).parquet(folder)
+        changes = [f"{folder}/{name}" for name in files.list_names(self.spark, folder)]
+        staged = [change for change in changes if files.exists(self.spark, f"{change}/intent")]
+        return [change for change in staged if not files.exists(self.spark, f"{change}/recovered")]
 
     def _publish(self, change: str) -> None:
         intent = json.loads(files.read_note(self.spark, f"{change}/intent"))
-        writer = self._scan(f"{change}/rows").write.mode("overwrite")
-        if self.partition_column:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_column)
-        writer.parquet(self.path)
-        # A dynamic overwrite skips partitions without new rows, so each of those gets an overwrite of its own.
-        emptied = set(intent["folders"]) - set(files.list_names(self.spark, f"{change}/rows"))
-        stored = emptied.intersection(files.list_names(self.spark, self.path)) if emptied else ()
-        concurrently(self.spark, [partial(self._overwrite_folder, folder, self._no_rows()) for folder in stored])
+        filled = self._write(self._scan(f"{change}/rows"), self.path)
+        self._empty(set(intent["folders"]) - filled)
         if intent["label"] is not None and not self.has_applied(intent["label"]):
             files.write_note(self.spark, self._label_path(intent["label"]))
 
-    def _overwrite_folder(self, folder: str, rows: DataFrame) -> None:
-        columns = (name for name in self.schema.names if name != self.partition_column)
-        rows.select(*columns).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+    def _write(self, rows: DataFrame, path: str) -> set[str]:
+        """Overwrite the partitions under `path` that `rows` belong in, and return their folders."""
+        placed, partitions = one_task_per_file(self._typed(rows), self._partition, self.key)
+        if self.sort_by:
+            placed = placed.sortWithinPartitions(*self._partitioning, *self.sort_by)
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._partitioning).parquet(path)
+        return {self._folder_of(value) for value in partitions}
+
+    def _empty(self, folders: set[str]) -> None:
+        """A dynamic overwrite skips partitions without new rows, so each gets an overwrite of its own."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        stored = [path for path in paths if files.exists(self.spark, path)]
+        concurrently(self.spark, [partial(self._write_no_rows, path) for path in stored])
+
+    def _write_no_rows(self, path: str) -> None:
+        no_rows = self._typed(self.spark.range(0).withColumns(dict.fromkeys(self.schema.names, F.lit(None))))
+        no_rows.drop(*self._partitioning).write.mode("overwrite").parquet(path)
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder).selectExpr(*self.schema.names)
 
-    def _no_rows(self) -> DataFrame:
-        columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        return self.spark.range(0).selectExpr(*columns)
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        return rows.selectExpr(*casts)
+
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.partition_column] if self.partition_column else []
+
+    @property
+    def _partition(self) -> Column:
+        """A row's partition. An unpartitioned table counts as a single one."""
+        return F.col(self.partition_column) if self.partition_column else F.lit("all")
 
     def _folder_of(self, value) -> str:
         return f"{self.partition_column}={_NULL_PARTITION if value is None else value}"
