@@ -1,4 +1,4 @@
-"""Small tables full of trouble: few keys that collide all the time, nulls, ties and values on every limit.
+"""Small tables full of trouble: few keys that keep colliding, nulls, ties and values on every limit.
 
 All of it is made up for the tests, including the deliberately corrupted text.
 """
@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from tillbook.operators.routing import BAD_DATE, BAD_PRICE, NO_CODE
-from tillbook.schemas import DAILY_SOURCE, HISTORY_SOURCE, LINE_FIELDS
+from tillbook.schemas import DAILY_SOURCE, HISTORY_SOURCE, LINE_FIELDS, STORAGE_KEY
 from tillbook.sources.feeds import DAILY, FEEDS, HISTORY
 
 # The last two sort differently by code point than by UTF-16 unit.
@@ -25,10 +25,16 @@ WORDS = ["red", "Blue", "TALL", "mug", "mug,", "café", "straße", "STRASSE", "t
 RAW_FIELDS = {
     "invoice_no": (["1", "2", "3", "C4"], ["1 ", " ", "9" * 50, "9" * 51, "NA", " NA"]),
     "product_code": ([*"ABCDEF"], ["a", "\tb\xa0", "A B", " ", "é", "007", "X" * 51, "null", "Null"]),
-    "description": (["Mug", "mug ", "Tin"], [" ", 'Plate 7", blue', "two\nlines", "a\r\n\r\nb", "Straße", "N" * 256, "x\\"]),
+    "description": (
+        ["Mug", "mug ", "Tin"],
+        [" ", 'Plate 7", blue', "two\nlines", "a\r\n\r\nb", "Straße", "N" * 256, "x\\"],
+    ),
     "quantity": (
         ["1", "2", "12", "-1", "-3"],
-        ["0", "0.4", "-0.5", "2.5", "+4", " 6.0 ", "1e2", ".5", "5.", "1,200", "inf", "six", "2147483648", "1e12", "1d"],
+        [
+            *("0", "0.4", "-0.5", "2.5", "+4", " 6.0 ", "1e2", ".5", "5."),
+            *("1,200", "inf", "six", "2147483648", "1e12", "1d"),
+        ],
     ),
     "invoice_date": (
         ["1/7/2023 9:05", "2023-07-01 09:05:00", "01/07/2023 0:30", "2023-06-30 18:00", "15/01/2024 00:00"],
@@ -36,21 +42,26 @@ RAW_FIELDS = {
             *("26/03/2023 00:59:59", "26/03/2023 01:00", "2023-03-26 01:59:59", "26/3/2023 2:00"),
             *("29/10/2023 00:59", "29/10/2023 01:00", "2023-10-29 01:59:59", "2023-10-29 2:00"),
             *("12/03/2023 02:30", "29/02/2023 10:00", "7/22/2023 10:00", "2023-7-1 09:05", "1/7/2023 24:00"),
-            *("01.07.2023 09:05", "1.7.2023 09:05", "2023-07-01T09:05", " 1/7/2023 9:05\t", "1/7/23 9:05", "soon", " "),
+            *("01.07.2023 09:05", "1.7.2023 09:05", "2023-07-01T09:05", " 1/7/2023 9:05\t", "1/7/23 9:05"),
+            *("soon", " "),
         ],
     ),
-    "unit_price": (["2.50", "1.005", "3"], ["0", "-1", "0.004", "0.005", "0.0000004", "2,50", "£2", "9999999999.995"]),
+    "unit_price": (
+        ["2.50", "1.005", "3"],
+        ["0", "-1", "0.004", "0.005", "0.0000004", "2,50", "£2", "9999999999.995"],
+    ),
     "customer_id": (["1", "2"], ["2.0", " 3", " ", "\xa0", "C" * 51, "nan"]),
     "country": (["France", "Spain"], ["Korea, South", "Éire ", "Z" * 101, "#N/A"]),
 }
 
 
 def _raw_line(rng: random.Random) -> list[str | None]:
-    return [rng.choice(usual if rng.random() < 0.75 else [*odd, "", None]) for usual, odd in RAW_FIELDS.values()]
+    choices = RAW_FIELDS.values()
+    return [rng.choice(usual if rng.random() < 0.75 else [*odd, "", None]) for usual, odd in choices]
 
 
 def _time(rng: random.Random) -> datetime:
-    start = rng.choice([datetime(2022, 12, 31, 23, 30), datetime(2023, 1, 30), datetime(2023, 8, 2), datetime(2024, 1, 15)])
+    start = datetime.fromisoformat(rng.choice(["2022-12-31 23:30", "2023-01-30", "2023-08-02", "2024-01-15"]))
     days, minutes = rng.choice([0, 0, 0, -1, 27, 28, 30, 60]), rng.choice([0, 0, 30, 60, 61])
     return start + timedelta(days=days, minutes=minutes, microseconds=rng.choice([0, 0, 0, 0, 1]))
 
@@ -79,25 +90,30 @@ def _stored_line(rng: random.Random, invoices: list[tuple]) -> dict:
 
 def _stored(rng: random.Random, invoices: list[tuple], id_column: str, count: int) -> list[dict]:
     lines = (_stored_line(rng, invoices) for _ in range(count))
-    by_key = {(row["invoice_no"], row["product_code"], row["invoice_date_utc"], row["source_dataset"]): row for row in lines}
+    by_key = {tuple(row[name] for name in STORAGE_KEY): row for row in lines}
     ids = rng.sample(range(1, 5 * count), len(by_key))
     return [{**row, id_column: row_id} for row_id, row in zip(ids, by_key.values())]
 
 
-def _pending(rng: random.Random, stored: list[dict], invoices: list[tuple], nullable: list[str]) -> list[dict]:
+def _pending(
+    rng: random.Random, stored: list[dict], invoices: list[tuple], nullable: list[str]
+) -> list[dict]:
     quantities = ["0.499999", "0.5", "2.5", "2147483647.4", "2147483647.5"]
+    prices = ["0.004999", "0.005", "-0.005", "9999999999.994", "9999999999.995"]
+    texts = ["invoice_no", "customer_id", "country"]
     troubles = [
         *({"quantity": value, "quantity_returned": value} for value in quantities),
-        *({"unit_price": value} for value in ("0.004999", "0.005", "-0.005", "9999999999.994", "9999999999.995")),
+        *({"unit_price": value} for value in prices),
         *({"net_revenue": value} for value in ("-999999999999.994", "-999999999999.995")),
-        *({name: "é" * length} for name in ("invoice_no", "customer_id", "country") for length in (50, 51, 101)),
+        *({name: "é" * length} for name in texts for length in (50, 51, 101)),
         *({name: None} for name in nullable),
     ]
     rows = []
     for row_id in rng.sample(range(1_000), 300):
         line = rng.choice(stored[:60]) if rng.random() < 0.6 else _stored_line(rng, invoices)
         trouble = rng.choice(troubles) if rng.random() < 0.5 else {}
-        rows.append({**line, **trouble, "row_id": row_id, "run_date": date(2024, 1, rng.choice([14, 15, 15, 17]))})
+        run_date = date(2024, 1, rng.choice([14, 15, 15, 17]))
+        rows.append({**line, **trouble, "row_id": row_id, "run_date": run_date})
     return rows
 
 
@@ -135,36 +151,44 @@ def _file(rng: random.Random, headers: tuple[str, ...]) -> bytes:
     for _ in range(rng.choice([0, 3, 80])):
         line = [*_raw_line(rng), "x"]
         fields = [line[place] for place in places]
-        writer.writerow(rng.choice([fields] * 12 + [fields[:3], [*fields, ""], [*fields, "y", "z"], [], [""]]))
+        ragged = [fields[:3], [*fields, ""], [*fields, "y", "z"], [], [""]]
+        writer.writerow(rng.choice([fields] * 12 + ragged))
     content = text.getvalue()
     return rng.choice([content, content, content.removesuffix(line_end)]).encode("iso-8859-1")
 
 
+def _delivery(number: int, source: str, content: bytes) -> dict:
+    name = {"file_id": number, "file_name": f"{number}.csv"}
+    return {**name, "source_dataset": source, "delivered_on": "2024-01-15", "content": content}
+
+
+def _catalog_entry(rng: random.Random, entry_id: int) -> dict:
+    product = _product(rng, rng.choice([*CODES, None, "X" * 51]))
+    return {**product, "entry_id": entry_id, "run_date": date(2024, 1, rng.randint(15, 19))}
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every table of a data folder."""
     rng = random.Random(seed)
     in_feeds = [("1", datetime(2023, 7, 1, 8, 5)), ("2", datetime(2024, 1, 15)), ("2", datetime(2024, 1, 14))]
     invoices = [*in_feeds, *((rng.choice("123"), _time(rng)) for _ in range(40))]
-    sales, returns = _stored(rng, invoices, "sale_id", 700), _stored(rng, invoices + in_feeds * 8, "return_id", 350)
+    sales = _stored(rng, invoices, "sale_id", 700)
+    returns = _stored(rng, invoices + in_feeds * 8, "return_id", 350)
     contents = [(feed.source, _file(rng, feed.headers)) for feed in FEEDS * 8]
     contents += [*contents[:3], (DAILY_SOURCE, b""), (HISTORY_SOURCE, b""), (DAILY_SOURCE, contents[1][1])]
     payloads = [_payload(rng) for _ in range(120)]
+    null_in_returns = ["invoice_no", "product_code", "unit_price", *["invoice_date_utc"] * 8]
+    listed_codes = [*CODES[1:-1], *(f"P{number}" for number in range(60))]
     return {
-        "feed_files": [
-            {"file_id": number, "file_name": f"{number}.csv", "source_dataset": source, "delivered_on": "2024-01-15", "content": content}
-            for number, (source, content) in enumerate(contents)
-        ],
+        "feed_files": [_delivery(number, *file) for number, file in enumerate(contents)],
         "daily_feed": [dict(zip(DAILY.columns, _raw_line(rng))) for _ in range(500)],
         "history_feed": [dict(zip(HISTORY.columns, _raw_line(rng))) for _ in range(300)],
-        "catalog_feed": [
-            {**_product(rng, rng.choice([*CODES, None, "X" * 51])), "entry_id": entry_id, "run_date": date(2024, 1, rng.randint(15, 19))}
-            for entry_id in rng.sample(range(500), 150)
-        ],
+        "catalog_feed": [_catalog_entry(rng, entry_id) for entry_id in rng.sample(range(500), 150)],
         "pending_sales": _pending(rng, sales, invoices, ["invoice_no", "unit_price", "gross_revenue"]),
-        "pending_returns": _pending(rng, returns, invoices, ["invoice_no", "product_code", "unit_price", *["invoice_date_utc"] * 8]),
+        "pending_returns": _pending(rng, returns, invoices, null_in_returns),
         "dw_sales": sales,
         "dw_returns": returns,
-        "dw_products": [_product(rng, code) for code in (*CODES[1:-1], *(f"P{number}" for number in range(60)))],
+        "dw_products": [_product(rng, code) for code in listed_codes],
         "dw_rejects": [
             {
                 "rejected_id": rejected_id,

@@ -8,6 +8,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import write_data_folder
 from tillbook.session import build_session
+from tillbook.warehouse.store import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -68,5 +69,16 @@ def settings(spark):
 
 @pytest.fixture
 def many_tasks(settings):
-    """Treat small test tables like large ones: shuffles keep all their partitions, and nothing is broadcast."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Treat small tables like large ones: shuffles keep all their partitions, and nothing is broadcast."""
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A warehouse whose tables haven't been created yet."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -32,13 +32,13 @@ _LINE = {
 def sale_rows(*rows: dict) -> list[dict]:
     """Stored or waiting sales, numbered in order, with ordinary values wherever `rows` give none."""
     usual = {**_LINE, "quantity": 1, "gross_revenue": 2, "net_revenue": 2}
-    return [{"sale_id": number, "row_id": number, **usual, **row} for number, row in enumerate(rows, start=1)]
+    return [{"sale_id": n, "row_id": n, **usual, **row} for n, row in enumerate(rows, start=1)]
 
 
 def return_rows(*rows: dict) -> list[dict]:
     """Stored or waiting returns, numbered in order, with ordinary values wherever `rows` give none."""
     usual = {**_LINE, "invoice_no": "C1", "quantity_returned": 1, "return_value": 2}
-    return [{"return_id": number, "row_id": number, **usual, **row} for number, row in enumerate(rows, start=1)]
+    return [{"return_id": n, "row_id": n, **usual, **row} for n, row in enumerate(rows, start=1)]
 
 
 def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
@@ -68,6 +68,11 @@ def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """One table of a data folder as dictionaries."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -96,7 +101,7 @@ def _nulls_last(row: tuple) -> list:
 
 
 def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
-    """The rows are the same in the columns of `expected`, in any order. Floats may differ in their last digits."""
+    """The rows agree in the columns of `expected`, in any order. Floats may differ in their last digits."""
     assert len(found) == len(expected)
     columns = list(expected[0]) if expected else []
     exact = [name for name in columns if not any(isinstance(row[name], float) for row in expected)]
@@ -117,6 +122,11 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(records(result), run_sql(data_dir, sql_spec(name)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark computes `rows`, as adapted while running if they have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Spark names every file anew, so equal sets mean untouched data."""
     return set(Path(folder).rglob("*.parquet"))

@@ -45,9 +45,9 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
 
 
 def _pass_on(ranks: DataFrame, items: DataFrame, damping: float) -> DataFrame:
-    """One PageRank step: each product puts its rank per unit of weight into its invoices' pots.
+    """Add the `next_rank` that one PageRank step gives.
 
-    It then takes from each pot what the others have put in.
+    Each product puts its rank per unit of weight into its invoices' pots, and takes what the others put in.
     """
     offers = ranks.withColumn("offer", F.try_divide("rank", "weight"))
     pots = (
@@ -60,10 +60,8 @@ def _pass_on(ranks: DataFrame, items: DataFrame, damping: float) -> DataFrame:
         .groupBy("product")
         .agg(F.sum("pot").alias("pots"), F.count("*").alias("shares"))
     )
-    rank = 1 + damping * F.coalesce(F.col("pots") - F.col("shares") * F.col("offer"), F.lit(0.0))
-    return offers.join(taken, "product", "left").select(
-        "product", "weight", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("moved")
-    )
+    received = F.coalesce(F.col("pots") - F.col("shares") * F.col("offer"), F.lit(0.0))
+    return offers.join(taken, "product", "left").withColumn("next_rank", 1 + damping * received)
 
 
 def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
@@ -72,18 +70,30 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0005
     It solves rank = 1 + damping * (rank received), which is the score up to a common factor, also with
     products that have no neighbours. On that scale, a step that moves no rank by more than t proves every
     rank to be within a share t of its limit.
+
+    Plain steps are quick on a well-mixed graph and slow on stars and chains. Once they are seen to be slow,
+    they get the momentum of the second-order Richardson method, whose pace holds on any graph.
     """
     weights = materialize(baskets.items.groupBy("product").agg(F.sum(F.col("size") - 1).alias("weight")))
     extent = weights.agg(F.count("*"), F.count_if(F.col("weight") > 0), F.sum("weight"))
     products, linked, total_weight = extent.first()
     passed_on = linked * damping / (1 - damping)
-    ranks = weights.withColumn("rank", 1 + F.col("weight") * (passed_on / (total_weight or 1)))
+    first_guess = 1 + F.col("weight") * (passed_on / (total_weight or 1))
+    ranks = weights.withColumns(dict.fromkeys(["last_rank", "rank", "next_rank"], first_guess))
     shared_items = baskets.items.filter(F.col("size") > 1).drop("size")
-    moved = math.inf if linked else 0.0
+
+    best_momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
+    momentum, moved = 0.0, math.inf if linked else 0.0
+    last_rank, rank, next_rank = F.col("last_rank"), F.col("rank"), F.col("next_rank")
     while moved > tolerance:
-        ranks = materialize(_pass_on(ranks, shared_items, damping))
-        (moved,) = ranks.agg(F.max("moved")).first()
-    return ranks.select("product", F.try_divide("rank", F.lit(products + passed_on)).alias("score"))
+        stepped = _pass_on(ranks, shared_items, damping).withColumns(
+            {"last_rank": rank, "rank": next_rank + momentum * (next_rank - last_rank)}
+        )
+        ranks = materialize(stepped.select(*ranks.columns))
+        moved_before, (moved,) = moved, ranks.agg(F.max(F.abs(next_rank - last_rank))).first()
+        if moved > moved_before * math.sqrt(best_momentum):
+            momentum = best_momentum
+    return ranks.select("product", F.try_divide(next_rank, F.lit(products + passed_on)).alias("score"))
 
 
 def product_centrality(sales: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def customer_measures(sales: DataFrame) -> DataFrame:
 def rfm_scores(sales: DataFrame) -> DataFrame:
     """Rate recency, frequency and spend from 1 to 5 by the fifth of customers who are strictly worse."""
     customers = materialize(customer_measures(sales))
-    rankings = [partial(rows_ahead, customers, measure, "worse", descending) for _, measure, descending in _SCORES]
+    rankings = [
+        partial(rows_ahead, customers, measure, "worse", descending) for _, measure, descending in _SCORES
+    ]
     customer_count, *ranked = concurrently(sales.sparkSession, [customers.count, *rankings])
     fifth = F.expr(f"1 + 5 * worse div {max(customer_count, 1)}").cast("int")
     for (score, measure, _), worse in zip(_SCORES, ranked):

@@ -55,13 +55,14 @@ def latest_purchases(sales: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def _unit_ranges(timeline: DataFrame) -> DataFrame:
+def _unit_ranges(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Number each key's sold units in order, and give every event the range (`start`, `end`] it covers.
 
     A sale covers the units that it adds. A return covers the next ones not yet taken, but none sold after
     it. The returned units that have found no sale so far equal the greatest excess of returned over sold
     units up to then, which makes the whole queue a running sum followed by a running maximum.
     """
+    timeline = _timeline(sales.filter(F.col("quantity") > 0), returns.filter(F.col("quantity_returned") > 0))
     is_return, units = F.col("is_return"), F.col("units")
     sums = {
         "sold": (F.sum, F.when(is_return, 0).otherwise(units)),
@@ -78,15 +79,23 @@ def _unit_ranges(timeline: DataFrame) -> DataFrame:
     return scanned.select(*PURCHASE_KEY, is_return, "id", units, start.alias("start"), end.alias("end"))
 
 
+def _uncovered(ranges: DataFrame) -> DataFrame:
+    left_over = (F.col("units") - (F.col("end") - F.col("start"))).alias("units")
+    return ranges.filter("is_return").select(F.col("id").alias("return_id"), left_over).filter("units > 0")
+
+
+def unmatched_units(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """The returns that exceed what their customer had bought and kept so far, with the excess `units`."""
+    return _uncovered(_unit_ranges(sales, returns))
+
+
 def allocate_oldest_first(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Charge each return's units to the customer's oldest earlier sales that still have units left.
 
     Units that find no sale get one row with a null `sale_id`, and are never charged to a later sale.
     """
-    timeline = _timeline(sales.filter(F.col("quantity") > 0), returns.filter(F.col("quantity_returned") > 0))
     order = ["start", "is_return", "id"]
-    ranges = cut_into_slices(_unit_ranges(timeline), PURCHASE_KEY, order)
-    covered = F.col("end") - F.col("start")
+    ranges = cut_into_slices(_unit_ranges(sales, returns), PURCHASE_KEY, order)
 
     def latest(of_kind: Column) -> tuple:
         return F.max, F.when(of_kind, F.struct("end", "id"))
@@ -94,18 +103,16 @@ def allocate_oldest_first(sales: DataFrame, returns: DataFrame) -> DataFrame:
     # Every overlap of a sale's range with a return's begins where one of the two begins.
     current = {"sale": latest(~F.col("is_return")), "refund": latest(F.col("is_return"))}
     charged = (
-        running_by_key(ranges.filter(covered > 0), PURCHASE_KEY, order, current)
+        running_by_key(ranges.filter(F.col("end") > F.col("start")), PURCHASE_KEY, order, current)
         .dropna(subset=list(current))
         .select(
             F.col("refund.id").alias("return_id"),
             F.col("sale.id").alias("sale_id"),
             (F.least("sale.end", "refund.end") - F.col("start")).alias("units"),
         )
+        .filter("units > 0")
     )
-    unmatched = ranges.filter("is_return").select(
-        F.col("id").alias("return_id"), (F.col("units") - covered).alias("units")
-    )
-    return charged.unionByName(unmatched, allowMissingColumns=True).filter(F.col("units") > 0)
+    return charged.unionByName(_uncovered(ranges), allowMissingColumns=True)
 
 
 def with_nearby_totals(

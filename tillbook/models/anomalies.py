@@ -8,8 +8,9 @@ customer.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.analytics.returns import PURCHASE_KEY
+from tillbook.analytics.returns import unmatched_units
 from tillbook.functions.numbers import total
+from tillbook.operators.cleaning import identified
 from tillbook.operators.joins import lookup, with_category
 from tillbook.operators.routing import RETURN, SALE
 from tillbook.schemas import INVOICE_KEY, UNKNOWN
@@ -26,27 +27,19 @@ MIN_SPREADS = {"amount": 0.25, "products": 0.25, "returns": 0.15}
 
 
 def _category_totals(sales: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """Per document and category: lines, value, units, and returned units that the customer never bought."""
+    """Per document and category: lines, value, units, and returned units that no purchase accounts for."""
     lines = stack_facts(sales, returns).fillna(UNKNOWN, "customer_id")
-    is_sale, is_return = F.col("fact") == SALE, F.col("fact") == RETURN
-    units = F.greatest("quantity", F.lit(0))
-    balance = F.try_divide(F.sum(F.when(is_sale, units).otherwise(0)), F.sum(F.when(is_return, units)))
-    shortfalls = (
-        lines.filter(F.col("customer_id") != UNKNOWN)
-        .groupBy(*PURCHASE_KEY)
-        .agg((1 - balance).alias("shortfall"))
-        .filter(F.col("shortfall") > 0)
-    )
-    credits = lookup(lines.filter(is_return), shortfalls, PURCHASE_KEY)
-    checked = lines.filter(is_sale).unionByName(credits, allowMissingColumns=True)
+    unmatched = unmatched_units(sales, identified(returns)).toDF("stored_id", "unbought_units")
+    credits = lines.filter(F.col("fact") == RETURN).join(unmatched, "stored_id", "left")
+    checked = lines.filter(F.col("fact") == SALE).unionByName(credits, allowMissingColumns=True)
     return (
         with_category(checked, products)
         .groupBy(*DOCUMENT, "category")
         .agg(
             F.count("*").alias("lines"),
             total("amount").alias("value"),
-            F.sum(units).alias("units"),
-            total(units * F.col("shortfall"), "double").alias("unbought_units"),
+            F.sum(F.greatest("quantity", F.lit(0))).alias("units"),
+            total("unbought_units", "bigint").alias("unbought_units"),
         )
     )
 
@@ -55,7 +48,7 @@ def _measured_documents(parts: DataFrame) -> DataFrame:
     """One row per document with its three measures.
 
     `amount` is the logarithm of its value, `products` how much less likely its categories are for this
-    customer than for anyone, and `returns` the share of its units that the customer never bought.
+    customer than for anyone, and `returns` the share of its units that no purchase accounts for.
     """
     lines = F.col("lines")
     bought = F.when(F.col("fact") == SALE, lines).otherwise(0)
