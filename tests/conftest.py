@@ -6,7 +6,7 @@ import sys
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import write_data_folder
+from tests.support import AS_IF_LARGE, write_data_folder
 from tillbook.session import build_session
 from tillbook.warehouse.store import Warehouse
 
@@ -69,13 +69,8 @@ def settings(spark):
 
 @pytest.fixture
 def many_tasks(settings):
-    """Treat small tables like large ones: shuffles keep all their partitions, and nothing is broadcast."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    """Treat small tables like large ones for the rest of one test."""
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture

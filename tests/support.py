@@ -16,6 +16,12 @@ from tillbook import schemas
 from tillbook.sources.tables import TABLES
 from tillbook.specs import sql_spec
 
+# Settings under which shuffles keep all their partitions and nothing is broadcast, as with large tables.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _LINE = {
     "invoice_no": "1",
     "product_code": "A",

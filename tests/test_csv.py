@@ -115,7 +115,7 @@ def test_every_reader_stages_a_ragged_file_alike(spark, tmp_path, read):
         ("5", "E", '12" tray', "Spain", None),
         (None, "C", None, "Spain", None),
     ]
-    set_aside = spark.read.parquet(str(tmp_path / "staging" / f"{DAILY.source}_overlong"))
+    set_aside = spark.read.parquet(str(tmp_path / "staging" / DAILY.source / "status=overlong"))
     assert values(set_aside, "surplus", "record") == [(1, "Spain,4,D,4,Lamp,")]
 
 

@@ -91,7 +91,7 @@ def run(spark, tmp_path):
     return run_on(spark, tmp_path, FILES)
 
 
-def test_a_day_at_the_command_line(spark, tmp_path):
+def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     paths, warehouse = write_files(tmp_path, FILES), Warehouse(spark, str(tmp_path / "warehouse"), "refused")
 
     def tillbook(*arguments: str) -> int:
@@ -118,6 +118,9 @@ def test_a_day_at_the_command_line(spark, tmp_path):
     assert report("customer_segments")[1] == ("sin_identificar", 2, "14.00", "28.00")
     assert report("distinct_products") == [(4,)]
 
+    assert tillbook("sql", "SELECT sum(return_value) FROM returns JOIN products USING (product_code)") == 0
+    assert "|17.00 " in capsys.readouterr().out
+
     database = Database.embedded(spark)
     assert tillbook("publish", "--url", database.url) == 0
     assert database.read("sales").count() == 5

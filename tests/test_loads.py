@@ -166,6 +166,14 @@ def test_the_reject_log_replaces_only_its_run_date(spark, warehouse):
     assert values(warehouse.rejects.read(), "reason") == [("c",)]
 
 
+def test_logged_rejects_have_unique_ids_times_and_whole_payloads(spark, awkward_dir, many_tasks):
+    log = records(load.load_reject_log(spark, awkward_dir, DAY_1))
+    assert len({row["rejected_id"] for row in log} - {None}) == len(log)
+    new = [row for row in log if row["process_date"] == DAY_1]
+    assert new and all(row["rejected_at"] for row in new)
+    assert all(list(json.loads(row["raw_payload"])) == schemas.LINE_FIELDS for row in new)
+
+
 def test_a_second_setup_and_a_second_withdrawal_change_nothing(spark, warehouse):
     warehouse.create(sales=stored(spark, line("X"), line("Y", DAY_2)))
     kept = data_files(f"{warehouse.sales.path}/process_date={DAY_2}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from tests.support import frame, physical_plan, values
+from tillbook.operators import joins
 from tillbook.operators.components import component_roots
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.joins import lookup, salted_join, tiled_join
@@ -77,13 +78,22 @@ def test_rows_ahead_counts_ties_once_each(spark, many_tasks):
     assert values(rows_ahead(squares, "root", "ahead")) == expected
 
 
-@pytest.mark.parametrize("join, ids", [(tiled_join, ["a", "b"]), (salted_join, ["a"])])
-def test_a_many_to_many_join_shares_one_group_among_tasks(spark, join, ids):
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda left, right: tiled_join(left, right, ["key"], "a", "b"),
+        lambda left, right: salted_join(left.drop("blocks"), right.drop("blocks"), ["key"], "a"),
+    ],
+    ids=["tiled", "salted"],
+)
+def test_a_many_to_many_join_shares_one_group_among_tasks(spark, monkeypatch, join):
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 10)
+
     def side(name: str):
         schema = schema_of(**{name: LongType()}, key=TEXT, blocks=IntegerType())
         return frame(spark, schema, [{name: number, "key": "hot", "blocks": 20} for number in range(200)])
 
-    joined = join(side("a"), side("b"), ["key"], *ids)
+    joined = join(side("a"), side("b"))
     assert values(joined, "a", "b") == [(a, b) for a in range(200) for b in range(200)]
     assert largest_task(joined) < 200 * 200 / 3
 

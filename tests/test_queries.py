@@ -3,14 +3,15 @@
 import inspect
 import pkgutil
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 import tillbook
-from tests.support import assert_matches_sql, physical_plan, records
-from tillbook.specs import spec_names
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, records, run_sql
+from tillbook.specs import spec_names, sql_spec
 
 
 def _is_query(member) -> bool:
@@ -26,7 +27,6 @@ QUERIES = {
     for module in pkgutil.walk_packages(tillbook.__path__, "tillbook.")
     for name, query in inspect.getmembers(import_module(module.name), _is_query)
 }
-STATED = sorted(set(QUERIES) & spec_names())
 
 # Python in the row path, joins of all rows with all rows, and a window over a whole table.
 UNSCALABLE = re.compile(
@@ -35,41 +35,48 @@ UNSCALABLE = re.compile(
 )
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all Parquet writes that a test makes."""
-    plans, write = [], DataFrameWriter.parquet
+def _scalable(rows: DataFrame) -> DataFrame:
+    assert not UNSCALABLE.search(physical_plan(rows))
+    return rows
 
-    def recording(writer, *args, **options):
-        plans.append(physical_plan(writer._df))
-        write(writer, *args, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
+def _run(session, name: str, data_dir: str) -> list[dict]:
+    return records(_scalable(QUERIES[name](session, data_dir)))
 
 
-def _check(result: DataFrame, name: str, data_dir: str) -> None:
-    if name in STATED:
-        assert_matches_sql(result, name, data_dir)
-    else:
-        records(result)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    return request.param
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_sample_tables(spark, sample_dir, written_plans, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert not UNSCALABLE.search("\n".join([*written_plans, physical_plan(result)]))
-    _check(result, name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries' coming results. Small jobs leave most cores idle, so several run at a time.
+
+    The plan of every table that a query writes on its way is checked too.
+    """
+    data_dir, session, write = request.getfixturevalue(folder), spark.newSession(), DataFrameWriter.parquet
+    if folder == "awkward_dir":
+        for key, value in AS_IF_LARGE.items():
+            session.conf.set(key, value)
 
+    def checked_write(writer, *arguments, **options):
+        _scalable(writer._df)
+        write(writer, *arguments, **options)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, many_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    names = [case["name"] for case in cases if case["folder"] == folder]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {name: pool.submit(_run, session, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
-    _check(QUERIES[name](spark, empty_dir), name, empty_dir)
+def test_query(request, results, folder, name):
+    found = results[name].result()
+    if name in spec_names():
+        assert_same_rows(found, run_sql(request.getfixturevalue(folder), sql_spec(name)))
 
 
 def test_the_plan_check_knows_a_bad_plan(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import Baskets
 from tillbook.concurrency import concurrently
-from tillbook.operators.joins import block_count, lookup, salted_join
+from tillbook.operators.joins import lookup, salted_join
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
@@ -22,10 +22,10 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
     A product's largest invoice simply contributes its size, so one giant invoice costs nothing extra. What
     the product's other invoices add is found by OR-ing their bitmaps, 64 products to a word.
     """
-    items = baskets.items.withColumn("blocks", block_count(F.col("size")))
+    items = baskets.items
     bits = F.expr("bit_or(shiftleft(1L, int(product & 63)))").alias("bits")
     word = F.shiftright("product", 6).alias("word")
-    words = materialize(items.groupBy("invoice", "blocks", word).agg(bits))
+    words = materialize(items.groupBy("invoice", word).agg(bits))
     largest = materialize(
         items.groupBy("product").agg(F.max_by("invoice", "size").alias("main"), F.max("size").alias("most"))
     )

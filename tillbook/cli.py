@@ -87,6 +87,12 @@ def _reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
         rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the warehouse's tables, and print the start of its result."""
+    warehouse.register_views()
+    warehouse.spark.sql(args.query).show(SHOWN_ROWS, truncate=False)
+
+
 def _audit(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Check the stored rows against the tables' constraints, and exit with 1 if any breaks one."""
     checklist = constraint_checklist(*_loaded_tables(warehouse), warehouse.rejects.read()).collect()
@@ -141,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("reports", _reports)
     option("--output", required=True, help="a folder that gets one Parquet dataset per report")
 
+    option = command("sql", _sql)
+    option("query", help="a statement over sales, returns, products and the reject log")
+
     command("audit", _audit)
 
     option = command("publish", _publish)

@@ -64,10 +64,11 @@ def return_risks(
     time, begins = F.col("invoice_date_utc"), F.lit(start).cast(TIME)
     is_example = time + RETURN_PERIOD < begins
     is_scored = (time >= begins) & (time < F.lit(end).cast(TIME))
-    wanted = identified(sales).filter(is_example | is_scored)
+    fields = identified(sales).select("sale_id", *PURCHASE_KEY, time, "quantity", "unit_price")
+    labelled = _with_outcomes(fields.filter(is_example | is_scored), returns)
     # One return marks all recent sales of its customer and product, so those share a fold.
     fold = F.when(is_example, F.pmod(F.hash(*PURCHASE_KEY), F.lit(FOLDS))).otherwise(FOLDS)
-    lines = with_category(_with_outcomes(wanted, returns), products).withColumn("fold", fold)
+    lines = materialize(with_category(labelled, products).withColumn("fold", fold))
 
     counts = [partial(_history, lines.filter(is_example), group) for group in _GROUPS]
     by_category, by_product, by_customer = concurrently(sales.sparkSession, counts)

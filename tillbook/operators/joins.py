@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.scratch import materialize
+
 ROWS_PER_BLOCK = 256
 
 
@@ -56,12 +58,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str) -> DataFrame:
     """A many-to-many join by `keys` in which no task meets more than a block of a group's left side.
 
-    Both sides carry their group's number of `blocks`. The right side is repeated for each of them.
+    The left side's groups are counted. The large ones are salted into blocks by a hash of `left_id`, and
+    their right side is repeated for each block.
     """
-    block = [*keys, "blocks", "block"]
-    salted = spread(left.withColumn("block", own_block(left_id)), *block)
-    repeated = spread(right.withColumn("block", every_block()), *block)
-    return salted.join(repeated.hint("merge"), block).drop("block")
+    sizes = left.groupBy(*keys).agg(block_count(F.count("*")).alias("blocks"))
+    large_groups = materialize(sizes.filter(F.col("blocks") > 1))
+
+    def salted(rows: DataFrame, block: Column) -> DataFrame:
+        sized = lookup(rows, large_groups, keys).fillna(1, "blocks")
+        return spread(sized.withColumn("block", block).drop("blocks"), *keys, "block")
+
+    repeated = salted(right, every_block()).hint("merge")
+    return salted(left, own_block(left_id)).join(repeated, [*keys, "block"]).drop("block")
 
 
 def tiled_join(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.concurrency import concurrently
 from tillbook.operators.constraints import unstorable
-from tillbook.plans.extract import delivered_records, stage_feed, staged_path
+from tillbook.plans.extract import delivered_records, read_staged, stage_feed, staged_path
 from tillbook.plans.progress import Progress, Retries
 from tillbook.plans.transform import Curated, curate
 from tillbook.reports.runs import run_totals
@@ -79,7 +79,10 @@ class DailyRun:
             concurrently(self.spark, feeds)
 
     def _transform(self) -> None:
-        staged = self.inputs if self.already_staged else {feed: self._staged(feed) for feed in self.inputs}
+        if self.already_staged:
+            staged = self.inputs
+        else:
+            staged = {feed: read_staged(self.spark, self._staging_dir, feed) for feed in self.inputs}
         curate(unify(staged), self._curated_dir, self.priority_source)
 
     def _load_catalog(self) -> None:
@@ -108,9 +111,6 @@ class DailyRun:
     def _checked_returns(self) -> DataFrame:
         return RETURNS.rules.check(prepare_returns(self._curated("returns"), self.run_date))
 
-    def _staged(self, feed: Feed) -> DataFrame:
-        return self.spark.read.schema(feed.schema).parquet(staged_path(self._staging_dir, feed))
-
     def _curated(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._curated_dir}/{name}")
 

@@ -1,13 +1,16 @@
-"""The extract job: CSV records to one staged Parquet dataset per feed. No business rule applies yet."""
+"""The extract job: CSV records to one staged Parquet dataset per feed. No business rule applies yet.
+
+A dataset has its lines under `status=usable`. Records with too many fields are set aside, with their text,
+under `status=overlong`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.concurrency import concurrently
-from tillbook.schemas import LINE_FIELDS
-from tillbook.sources.deliveries import overlong_records, parse_deliveries, usable_records
+from tillbook.schemas import LINE_FIELDS, records_schema
+from tillbook.sources.deliveries import parse_deliveries, usable_records
 from tillbook.sources.feeds import DAILY, HISTORY, Feed
-from tillbook.sources.scratch import new_folder, short_lived, write_dataset
+from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_table
 
 
@@ -16,23 +19,16 @@ def staged_path(staging: str, feed: Feed) -> str:
     return f"{staging}/{feed.source}"
 
 
+def read_staged(spark: SparkSession, staging: str, feed: Feed) -> DataFrame:
+    """The usable lines of a feed's staged dataset, by its declared all-text schema."""
+    return usable_records(spark.read.schema(records_schema(feed.columns)).parquet(staged_path(staging, feed)))
+
+
 def stage_feed(records: DataFrame, feed: Feed, staging: str) -> DataFrame:
-    """Overwrite the feed's staged dataset with `records`, under the feed's own column names, and return it.
-
-    Records with too many fields are set aside in `<source>_overlong` beside it.
-    """
-    path = staged_path(staging, feed)
-    with short_lived(records.sparkSession) as keep:
-        parsed = keep(records)
-        lines = usable_records(parsed).withColumnsRenamed(dict(zip(LINE_FIELDS, feed.columns)))
-        staged, _ = concurrently(
-            records.sparkSession,
-            [
-                lambda: write_dataset(lines, path),
-                lambda: write_dataset(overlong_records(parsed), f"{path}_overlong"),
-            ],
-        )
-    return staged
+    """Overwrite the feed's staged dataset with `records`, under its own column names, and read it back."""
+    writer = records.withColumnsRenamed(dict(zip(LINE_FIELDS, feed.columns))).write.partitionBy("status")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(staged_path(staging, feed))
+    return read_staged(records.sparkSession, staging, feed)
 
 
 def delivered_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

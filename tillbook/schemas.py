@@ -64,14 +64,22 @@ def text_schema(*names: str) -> StructType:
     return schema_of(**dict.fromkeys(names, TEXT))
 
 
+def records_schema(fields: list[str]) -> StructType:
+    """The schema of CSV records whose `fields` are all text. See `sources.deliveries.as_records`."""
+    return schema_of(
+        file_id=LongType(),
+        **dict.fromkeys(fields, TEXT),
+        source_dataset=TEXT,
+        surplus=IntegerType(),
+        record=TEXT,
+        status=TEXT,
+    )
+
+
 DELIVERIES = schema_of(
     file_id=LongType(), file_name=TEXT, source_dataset=TEXT, delivered_on=DateType(), content=BinaryType()
 )
 
-STAGED_RECORDS = schema_of(file_id=LongType(), **dict.fromkeys(LINE_FIELDS, TEXT), source_dataset=TEXT)
-
-OVERLONG_RECORDS = schema_of(file_id=LongType(), source_dataset=TEXT, surplus=IntegerType(), record=TEXT)
-
 CLEAN_LINES = schema_of(
     invoice_no=TEXT,
     product_code=TEXT,

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import null_if_missing
-from tillbook.schemas import LINE_FIELDS, OVERLONG_RECORDS, STAGED_RECORDS
+from tillbook.schemas import LINE_FIELDS
 from tillbook.sources.feeds import DAILY, HISTORY, Feed
 
 ENCODING = "ISO-8859-1"
 RECORDS_PER_CHUNK = 2_000
 
+USABLE = "usable"
+OVERLONG = "overlong"
+
 # Possessive quantifiers match without recursion, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a field only at the field's start; elsewhere, as in `7" plate`, it is ordinary text.
@@ -22,19 +25,25 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
+def _as_deliveries(files: DataFrame, feed: Feed) -> DataFrame:
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.lit(feed.source).alias("source_dataset"),
+        F.to_date("modificationTime").alias("delivered_on"),
+        "content",
+    )
+
+
 def read_deliveries(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The files at `path`, which may be a folder or a pattern, as deliveries of `feed`: one per row."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.col("path").alias("file_name"),
-            F.lit(feed.source).alias("source_dataset"),
-            F.to_date("modificationTime").alias("delivered_on"),
-            "content",
-        )
-    )
+    return _as_deliveries(spark.read.format("binaryFile").load(path), feed)
+
+
+def watch_deliveries(spark: SparkSession, inbox: str, feed: Feed, **options) -> DataFrame:
+    """The files that land in the folder `inbox`, as a stream of deliveries of `feed`."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_deliveries(spark.readStream.load(inbox, "binaryFile", schema, **options), feed)
 
 
 def split_fields(record: Column) -> Column:
@@ -65,11 +74,10 @@ def open_files(deliveries: DataFrame) -> DataFrame:
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per record after the header: its line fields as text, and its `surplus` of fields.
+    """One row per record after each file's header, in the columns of `as_records`.
 
-    Blank lines are no records, and a quoted line break ends none. Absent columns, the end of a short record
-    and missing markers are null. A record with more fields than its header can't be told apart into
-    columns, so it keeps its text in `record`, for callers to set aside.
+    Blank lines are no records, and a quoted line break ends none. Absent columns and the end of a short
+    record are null.
 
     Records are dealt out in chunks before they are parsed, so that many tasks share one large file.
     """
@@ -86,21 +94,22 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def as_records(parsed: DataFrame) -> DataFrame:
-    """The columns that every CSV reader gives, with missing markers as null."""
+    """What every CSV reader gives: the line fields as text, with missing markers as null.
+
+    `surplus` is the record's number of fields less its header's. With too many it can't be told apart
+    into columns, so its `status` is 'overlong' and not 'usable', and `record` keeps its text.
+    """
+    is_overlong = F.col("surplus") > 0
     return parsed.select(
         "file_id",
         *(null_if_missing(name).alias(name) for name in LINE_FIELDS),
         "source_dataset",
         "surplus",
-        F.when(F.col("surplus") > 0, F.col("record")).alias("record"),
+        F.when(is_overlong, F.col("record")).alias("record"),
+        F.when(is_overlong, OVERLONG).otherwise(USABLE).alias("status"),
     )
 
 
 def usable_records(records: DataFrame) -> DataFrame:
-    """The records that fit their header, in the declared all-text schema."""
-    return records.filter(F.col("surplus") <= 0).to(STAGED_RECORDS)
-
-
-def overlong_records(records: DataFrame) -> DataFrame:
-    """The records with too many fields, as delivered."""
-    return records.filter(F.col("surplus") > 0).to(OVERLONG_RECORDS)
+    """The file, fields and source of the records that fit their header."""
+    return records.filter(F.col("status") == USABLE).drop("surplus", "record", "status")

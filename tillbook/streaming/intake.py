@@ -1,80 +1,59 @@
 """Streaming jobs that only append: taking in delivered files, and routing feed lines."""
 
-from collections.abc import Callable, Mapping
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.cleaning import clean_lines, raw_payload, remember_raw
-from tillbook.operators.routing import REJECTED, RETURN, SALE, on_route, route_lines
-from tillbook.schemas import CLEAN_LINES, OVERLONG_RECORDS, STAGED_RECORDS, TEXT, extended
-from tillbook.sources.deliveries import overlong_records, parse_deliveries, usable_records
+from tillbook.operators.routing import REJECTED, route_lines
+from tillbook.schemas import CLEAN_LINES, LINE_FIELDS, TEXT, extended, records_schema
+from tillbook.sources.deliveries import parse_deliveries, usable_records
 from tillbook.sources.feeds import DAILY, Feed, standardise
 from tillbook.sources.scratch import new_folder
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
 from tillbook.streaming.sinks import BatchLog
 
-
-def _fan_out(
-    outputs: Mapping[BatchLog, Callable[[DataFrame], DataFrame]], batch: DataFrame, batch_id: int
-) -> None:
-    """Compute a batch once, and append to each output the rows that its function picks."""
-    batch.persist()
-    try:
-        for log, pick in outputs.items():
-            log.put(pick(batch), batch_id)
-    finally:
-        batch.unpersist()
+_ROUTED_LINES = extended(CLEAN_LINES, reason=TEXT, raw_payload=TEXT, route=TEXT)
 
 
 class FileIngest(StreamJob):
-    """Appends the records of delivered CSV files to `staged`, and those with too many fields to `overlong`.
+    """Appends the records of delivered CSV files to `staged`, taking each `file_id` in only once.
 
-    A `file_id` is taken in once, even if it is delivered again after a restart.
+    Records with too many fields are set aside in `staged/status=overlong`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.staged = BatchLog(spark, f"{folder}/staged", STAGED_RECORDS)
-        self.overlong = BatchLog(spark, f"{folder}/overlong", OVERLONG_RECORDS)
+        self.staged = BatchLog(spark, f"{folder}/staged", records_schema(LINE_FIELDS), split_by="status")
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
         records = parse_deliveries(deliveries.dropDuplicates(["file_id"]))
-        outputs = {self.staged: usable_records, self.overlong: overlong_records}
-        return [self._each_batch("files", records, partial(_fan_out, outputs))]
+        return [self._each_batch("files", records, self.staged.put)]
 
     def read(self) -> DataFrame:
-        return self.staged.read()
+        return usable_records(self.staged.read())
 
 
 class LineRouter(StreamJob):
-    """Cleans one feed's lines and appends each to `sales`, `returns` or, with its raw fields, `rejected`."""
+    """Cleans one feed's lines and appends each to one of three outputs under `lines`.
+
+    They are `route=sale`, `route=return` and `route=rejected`, and each can be read on its own. A rejected
+    line keeps its reason and its raw fields.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed = DAILY):
         super().__init__(spark, folder)
         self.feed = feed
-        rejected_lines = extended(CLEAN_LINES, reason=TEXT, raw_payload=TEXT)
-        self.outputs = {
-            SALE: BatchLog(spark, f"{folder}/sales", CLEAN_LINES),
-            RETURN: BatchLog(spark, f"{folder}/returns", CLEAN_LINES),
-            REJECTED: BatchLog(spark, f"{folder}/rejected", rejected_lines),
-        }
+        self.outputs = BatchLog(spark, f"{folder}/lines", _ROUTED_LINES, split_by="route")
 
     def writers(self, raw_lines: DataFrame) -> list[DataStreamWriter]:
-        routed = (
-            route_lines(clean_lines(remember_raw(standardise(raw_lines, self.feed))))
-            .withColumn("raw_payload", F.when(F.col("route") == REJECTED, raw_payload()))
-            .drop("raw")
-        )
-        outputs = {log: partial(on_route, route=route) for route, log in self.outputs.items()}
-        return [self._each_batch("lines", routed, partial(_fan_out, outputs))]
+        routed = route_lines(clean_lines(remember_raw(standardise(raw_lines, self.feed))))
+        payload = F.when(F.col("route") == REJECTED, raw_payload())
+        return [self._each_batch("lines", routed.withColumn("raw_payload", payload), self.outputs.put)]
 
     def read(self) -> DataFrame:
-        parts = (log.read().withColumn("route", F.lit(route)) for route, log in self.outputs.items())
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return self.outputs.read()
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillbook.concurrency import concurrently
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_table, table_path
 from tillbook.streaming.job import StreamJob
+from tillbook.warehouse.layout import MIN_ROWS_PER_FILE
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
@@ -19,9 +20,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(rows.inputFiles()) < batches:
         path = new_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows_per_batch = rows.count() / batches
+        tasks = min(spark.sparkContext.defaultParallelism, 1 + rows_per_batch // MIN_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

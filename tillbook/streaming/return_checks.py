@@ -62,21 +62,20 @@ class ReturnChecks(StreamJob):
         with short_lived(self.spark) as keep:
             outdated, arrived = concurrently(
                 self.spark,
-                [
-                    lambda: self._outdated_by(self.purchases.put(sales, batch_id), batch_id),
-                    lambda: keep(returns.toDF(*_RETURNS.names)),
-                ],
+                [lambda: self._take_in(sales, batch_id), lambda: keep(returns.toDF(*_RETURNS.names))],
             )
             unchecked = keep(outdated.unionByName(arrived).distinct())
             counted = with_nearby_totals(unchecked, self._purchases_for(unchecked), self.period, keep=keep)
             covered = F.col("units_bought") >= F.col("quantity_returned")
             self.current.put(counted.withColumns({"covered": covered, "month": month_of()}), batch_id)
 
-    def _outdated_by(self, sales: DataFrame, batch_id: int) -> DataFrame:
-        """The returns checked so far that new `sales` might match."""
-        not_earlier = F.col("month") >= _first_month(sales)
+    def _take_in(self, sales: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's `sales`, and give the returns checked so far that they might match."""
+        self.purchases.put(sales, batch_id)
+        bought = self.purchases.read(batch_id)
+        not_earlier = F.col("month") >= _first_month(bought)
         checks = self.current.find(
-            lambda rows: sharing_keys(rows.filter(not_earlier), sales, PURCHASE_KEY), batch_id
+            lambda rows: sharing_keys(rows.filter(not_earlier), bought, PURCHASE_KEY), batch_id
         )
         return checks.select(*_RETURNS.names)
 

@@ -12,20 +12,25 @@ from tillbook.warehouse.table import Table
 
 
 class BatchLog:
-    """A Parquet table that only grows. Each batch has a folder of its own, so a repeat overwrites itself."""
+    """A Parquet table that only grows. Each batch has folders of its own, so a repeat overwrites itself.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.table = Table(spark, path, schema, key=[]).create()
+    With `split_by`, each value of that column gets a separate output, all in one pass over the batch.
+    """
 
-    def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch's rows and return them as read back."""
-        folder = f"{self.table.path}/batch_id={batch_id}"
-        rows.select(*self.table.schema.names).write.mode("overwrite").parquet(folder)
-        return self.table.spark.read.schema(self.table.schema).parquet(folder)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, split_by: str | None = None):
+        self.table = Table(spark, path, extended(schema, batch_id=LongType()), key=[]).create()
+        self.folders = [split_by, "batch_id"] if split_by else ["batch_id"]
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.table.read()
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id)).select(*self.table.schema.names)
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.folders).parquet(self.table.path)
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        rows = self.table.read()
+        return (rows if batch_id is None else rows.filter(F.col("batch_id") == batch_id)).drop("batch_id")
 
 
 class KeyedTable:

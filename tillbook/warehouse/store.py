@@ -77,6 +77,11 @@ class Warehouse:
         """Sales and returns under common column names, without their ids."""
         return stack_facts(self.sales.read(), self.returns.read()).drop("stored_id")
 
+    def register_views(self) -> None:
+        """Make the four tables, as they now stand, available to `spark.sql` under their names."""
+        for table in (self.sales, self.returns, self.products, self.rejects):
+            table.read().createOrReplaceTempView(table.name)
+
     def withdraw_run(self, run_date: date) -> None:
         """Remove the facts and refused rows that one run stored. Values that it overwrote aren't restored."""
         tables = [self.sales, self.returns, self.rejects, *map(self.quarantine_of, _LOADED_TABLES)]
