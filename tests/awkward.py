@@ -107,6 +107,8 @@ def _pending(
         *({"net_revenue": value} for value in ("-999999999999.994", "-999999999999.995")),
         *({name: "é" * length} for name in texts for length in (50, 51, 101)),
         *({name: None} for name in nullable),
+        # Each fits its column, but their product doesn't.
+        {"quantity_returned": "1000000", "unit_price": "1000000"},
     ]
     rows = []
     for row_id in rng.sample(range(1_000), 300):

@@ -123,6 +123,14 @@ def test_ids_are_unique_and_stay_with_their_keys(spark, awkward_dir, many_tasks,
         assert row_id == before[key] if key in before else row_id > max(before.values())
 
 
+def test_the_ids_of_a_withdrawn_run_are_not_used_again(spark, warehouse):
+    load_sales(warehouse.create(), batch(spark, line("X")), DAY_1)
+    withdrawn = values(warehouse.sales.read(), "sale_id")
+    warehouse.withdraw_run(DAY_1)
+    load_sales(warehouse, batch(spark, line("Y")), DAY_1)
+    assert values(warehouse.sales.read(), "sale_id") > withdrawn
+
+
 def test_a_stop_during_the_write_loses_no_sale(spark, warehouse, stop_while_overwriting):
     warehouse.create(sales=stored(spark, line("X"), line("Y")))
     stop_while_overwriting(warehouse.sales, f"process_date={DAY_1}")

@@ -1,5 +1,6 @@
 """Backfills, summaries, repairs, compaction and publishing."""
 
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -17,14 +18,22 @@ from tests.support import (
 )
 from tillbook import schemas
 from tillbook.cli import main
+from tillbook.operators.routing import BAD_DATE
 from tillbook.plans.backfill import backfill
 from tillbook.plans.changes import create_summary, load_changes, refresh_summary
 from tillbook.plans.compaction import compact_sales
 from tillbook.plans.progress import Progress
 from tillbook.plans.publish import publish
-from tillbook.plans.repairs import purge_copies, restate_sales, stale_nets, surplus_copies
+from tillbook.plans.repairs import (
+    purge_copies,
+    restate_sales,
+    stale_nets,
+    surplus_copies,
+    write_recovered_batch,
+)
 from tillbook.sources.database import Database
 from tillbook.sources.tables import read_table, read_tables
+from tillbook.warehouse.facts import load_sales
 from tillbook.warehouse.store import SALES
 
 
@@ -84,6 +93,18 @@ def test_purging_keeps_the_chosen_source_and_leaves_nothing_to_purge(spark, awkw
     assert surplus_copies(purged, SALES).isEmpty()
 
 
+def test_recovered_lines_load_once_even_without_a_source(spark, warehouse, tmp_path):
+    # A made-up log entry.
+    fields = {"invoice_no": "1", "product_code": "a", "quantity": "3", "unit_price": "1.5"}
+    payload = json.dumps({**fields, "invoice_date": "01.07.2023 9:05"})
+    log = frame(spark, schemas.REJECTS, [{"rejected_id": 1, "reason": BAD_DATE, "raw_payload": payload}])
+    batch = write_recovered_batch(log, str(tmp_path / "recovered"))
+    for _ in range(2):
+        load_sales(warehouse.create(), batch, date(2024, 1, 16), replace=False)
+    stored = values(warehouse.sales.read(), "invoice_date_utc", "gross_revenue", "source_dataset")
+    assert stored == [("2023-07-01 08:05:00", "4.50", None)]
+
+
 @pytest.mark.parametrize("rows_per_file", [40, 10_000])
 def test_compacted_files_are_sorted_and_bounded(spark, awkward_dir, tmp_path, rows_per_file):
     sales = read_table(spark, awkward_dir, "dw_sales")

@@ -10,7 +10,6 @@ from tillbook.concurrency import concurrently
 from tillbook.operators.cleaning import payload_fields, remember_raw
 from tillbook.operators.constraints import unstorable
 from tillbook.operators.naming import canonical_names
-from tillbook.operators.revenue import date_returns
 from tillbook.operators.routing import REJECTED, on_route
 from tillbook.plans.transform import route_feeds
 from tillbook.reports.runs import control_totals
@@ -18,7 +17,7 @@ from tillbook.schemas import DAILY_SOURCE, DEFAULT_REJECT_TABLE
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DEFAULT_RUN_DATE, read_batch, read_tables, unify_feeds
 from tillbook.warehouse.catalog import upsert_products
-from tillbook.warehouse.facts import load_facts, load_returns, load_sales, prepare_returns
+from tillbook.warehouse.facts import load_returns, load_sales, prepare_returns
 from tillbook.warehouse.rejects import log_entries, log_rejects
 from tillbook.warehouse.store import RETURNS, SALES, Warehouse, working_copy
 
@@ -73,8 +72,8 @@ def upsert_partial_columns(
 ) -> DataFrame:
     """The returns table after corrections that carry no value: stored values and ids survive them."""
     warehouse = working_copy(spark, data_dir, "returns")
-    corrections = date_returns(read_batch(spark, data_dir, "pending_returns", run_date), run_date)
-    load_facts(warehouse, RETURNS, corrections, run_date, replace=False)
+    corrections = read_batch(spark, data_dir, "pending_returns", run_date)
+    load_returns(warehouse, corrections, run_date, replace=False, without=["return_value"])
     return warehouse.returns.read()
 
 

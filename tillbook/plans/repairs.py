@@ -13,7 +13,7 @@ from tillbook.functions.text import null_if_missing
 from tillbook.operators.cleaning import clean_lines, payload_fields
 from tillbook.operators.joins import lookup
 from tillbook.operators.routing import BAD_DATE
-from tillbook.schemas import AMOUNT, BUSINESS_KEY, DEFAULT_PRIORITY, LINE_FIELDS, TOTAL
+from tillbook.schemas import AMOUNT, BUSINESS_KEY, CURATED_AMOUNT, DEFAULT_PRIORITY, LINE_FIELDS, TOTAL
 from tillbook.sources.scratch import new_folder, write_dataset
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.warehouse.store import RETURNS, SALES, Fact
@@ -125,6 +125,15 @@ def recover_lines(
     )
 
 
+def write_recovered_batch(rejects: DataFrame, path: str) -> DataFrame:
+    """Write the `recover_lines` of a log, with their gross revenue, as a batch that `load_sales` accepts.
+
+    The batch has no nets, because those depend on stored returns. `restate_sales` fills them in.
+    """
+    gross = (F.col("quantity") * F.col("unit_price")).cast(CURATED_AMOUNT)
+    return write_dataset(recover_lines(rejects).withColumn("gross_revenue", gross), path)
+
+
 def restate_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose stored net misses returns of their day; a corrected copy of the table is written."""
     sales, returns = read_tables(spark, data_dir, "dw_sales", "dw_returns")
@@ -145,5 +154,5 @@ def purge_cross_source_copies(
 
 def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged sales that dd.mm.yyyy dates bring back, written as a batch for a later load."""
-    recovered = recover_lines(read_table(spark, data_dir, "dw_rejects"))
-    return write_dataset(recovered, new_folder(spark, "recovered"))
+    batch = write_recovered_batch(read_table(spark, data_dir, "dw_rejects"), new_folder(spark, "recovered"))
+    return batch.drop("gross_revenue")

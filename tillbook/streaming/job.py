@@ -4,7 +4,9 @@ Lines arrive weeks late and every one must count, so no job sets a watermark and
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,21 @@ from pyspark.sql.types import StructType
 
 from tillbook.streaming.sinks import KeyedTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give the queries started in the block their own number of partitions; Spark has no option for it."""
+    with _STARTING:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
 
 def watch_folder(spark: SparkSession, inbox: str, schema: StructType, **options) -> DataFrame:
     """A stream of the Parquet files that land anywhere under `inbox`, with a declared schema."""
@@ -19,7 +36,11 @@ def watch_folder(spark: SparkSession, inbox: str, schema: StructType, **options)
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its saved progress under `folder`, and resumes from there."""
+    """A job that keeps its tables and its saved progress under `folder`, and resumes from there.
+
+    Its state is split into the number of `partitions` given at its first start, or else the session's shuffle
+    partitions. Every batch commits each of them, so far more than the cluster has cores slow it down.
+    """
 
     # After this many batches, the changes to a job's `current` table are merged into it.
     compact_every = 32
@@ -38,13 +59,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, *streams: DataFrame, every: str = "1 minute") -> list[StreamingQuery]:
+    def start(
+        self, *streams: DataFrame, every: str = "1 minute", partitions: int | None = None
+    ) -> list[StreamingQuery]:
         """Keep running in the background, with a batch `every` so often."""
-        return [writer.trigger(processingTime=every).start() for writer in self.writers(*streams)]
+        writers = self.writers(*streams)
+        with _starting_with(self.spark, partitions):
+            return [writer.trigger(processingTime=every).start() for writer in writers]
 
-    def catch_up(self, *streams: DataFrame, compact: bool = False) -> None:
+    def catch_up(self, *streams: DataFrame, compact: bool = False, partitions: int | None = None) -> None:
         """Process what has arrived since the last time, then stop. With `compact`, leave no loose changes."""
-        queries = [writer.trigger(availableNow=True).start() for writer in self.writers(*streams)]
+        writers = self.writers(*streams)
+        with _starting_with(self.spark, partitions):
+            queries = [writer.trigger(availableNow=True).start() for writer in writers]
         try:
             for query in queries:
                 query.awaitTermination()

@@ -11,6 +11,9 @@ from tillbook.sources.tables import read_table, table_path
 from tillbook.streaming.job import StreamJob
 from tillbook.warehouse.layout import MIN_ROWS_PER_FILE
 
+# With files of the usual size, this leaves each state store a few gigabytes at most.
+FILES_PER_STATE_PARTITION = 16
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
     """All rows of a data folder's table as a stream of about `batches` batches, in no particular order.
@@ -30,6 +33,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
 
 def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = 3) -> DataFrame:
     """Stream the named tables, one per input of `job`, through it to their end, and return its result."""
-    readers = [partial(stream_table, job.spark, data_dir, name, batches) for name in tables]
-    job.catch_up(*concurrently(job.spark, readers), compact=True)
+    spark = job.spark
+    streams = concurrently(spark, [partial(stream_table, spark, data_dir, name, batches) for name in tables])
+    file_count = sum(len(read_table(spark, data_dir, name).inputFiles()) for name in tables)
+    partitions = max(spark.sparkContext.defaultParallelism, file_count // FILES_PER_STATE_PARTITION)
+    job.catch_up(*streams, compact=True, partitions=partitions)
     return job.read()

@@ -3,24 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.concurrency import concurrently
+from tillbook.sources import files
 from tillbook.sources.scratch import Keep
+from tillbook.warehouse.table import Table
 
 # The low 33 bits of Spark's increasing id count the rows within a task.
 _POSITION_BITS = 2**33 - 1
 
 
-def with_new_ids(rows: DataFrame, id_column: str, stored: DataFrame, keep: Keep) -> DataFrame:
-    """Give every row an `id_column` of its own, above all the ids in `stored`.
+def _reserve(table: Table, id_column: str, count: int) -> int:
+    """The first of `count` successive ids that the table has never used.
+
+    The end of each reservation is noted, so only a table's first load has to scan it for its greatest id.
+    """
+    folder = f"{table.journal}/ids"
+    ends = [int(name) for name in files.list_names(table.spark, folder) if name.isdigit()]
+    if not ends:
+        (greatest,) = table.read().agg(F.max(id_column)).first()
+        ends = [0, greatest or 0]
+    files.write_note(table.spark, f"{folder}/{max(ends) + count}")
+    return max(ends) + 1
+
+
+def with_new_ids(rows: DataFrame, table: Table, keep: Keep) -> DataFrame:
+    """Give every row an unused value of the id column that is `table`'s key.
 
     The tasks take turns along the number line, which needs no sort and, unlike a hash, can't collide.
     `keep` writes the rows down first, so a retried task can't hand out an id for a second time.
     """
+    (id_column,) = table.key
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
-    placed = rows.withColumns({"_task": F.spark_partition_id(), "_position": position})
-    pinned, (last_id,) = concurrently(
-        stored.sparkSession, [lambda: keep(placed), stored.agg(F.max(id_column)).first]
-    )
-    (task_count,) = pinned.agg(F.max("_task") + 1).first()
-    new_id = (last_id or 0) + 1 + F.col("_position") * (task_count or 0) + F.col("_task")
+    pinned = keep(rows.withColumns({"_task": F.spark_partition_id(), "_position": position}))
+    tasks, turns = (1 + (last or 0) for last in pinned.agg(F.max("_task"), F.max("_position")).first())
+    new_id = _reserve(table, id_column, tasks * turns) + F.col("_position") * tasks + F.col("_task")
     return pinned.withColumn(id_column, new_id).drop("_task", "_position")

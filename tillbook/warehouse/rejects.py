@@ -24,5 +24,4 @@ def log_rejects(warehouse: Warehouse, entries: DataFrame, run_date: date) -> Non
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     stamps = {"rejected_at": F.lit(now.isoformat()).cast(TIME), "process_date": F.lit(run_date)}
     with short_lived(warehouse.spark) as keep:
-        numbered = with_new_ids(entries, "rejected_id", table.read(), keep)
-        table.replace(numbered.withColumns(stamps), [run_date])
+        table.replace(with_new_ids(entries, table, keep).withColumns(stamps), [run_date])

@@ -49,7 +49,7 @@ class Table:
         self.partition_column = partition_column
         self.sort_by = sort_by
         parent, separator, self.name = self.path.rpartition("/")
-        self._journal = f"{parent}{separator}_journal/{self.name}"
+        self.journal = f"{parent}{separator}_journal/{self.name}"
 
     def exists(self) -> bool:
         """Whether the table was created, even if an interrupted overwrite has taken its folder away."""
@@ -59,7 +59,7 @@ class Table:
         """Create the table, empty or holding `rows`, unless it exists. It appears whole or not at all."""
         if self.exists():
             return self
-        draft = f"{self._journal}/drafts/{uuid4().hex}"
+        draft = f"{self.journal}/drafts/{uuid4().hex}"
         if rows is not None:
             self._write(rows, draft)
         files.write_note(self.spark, f"{draft}/_schema.json", self.schema.json())
@@ -93,7 +93,7 @@ class Table:
         Listed `partitions` that get no rows are emptied; all others stay untouched. `rows` may be derived
         from the table itself. A `label` is recorded together with the change, for `has_applied`.
         """
-        change = f"{self._journal}/changes/{uuid4().hex}"
+        change = f"{self.journal}/changes/{uuid4().hex}"
         self._typed(rows).write.parquet(f"{change}/rows")
         intent = {"folders": [self._folder_of(value) for value in partitions], "label": label}
         files.write_note(self.spark, f"{change}/intent", json.dumps(intent))
@@ -119,7 +119,7 @@ class Table:
         return self
 
     def _unfinished_changes(self) -> list[str]:
-        folder = f"{self._journal}/changes"
+        folder = f"{self.journal}/changes"
         changes = [f"{folder}/{name}" for name in files.list_names(self.spark, folder)]
         staged = [change for change in changes if files.exists(self.spark, f"{change}/intent")]
         return [change for change in staged if not files.exists(self.spark, f"{change}/recovered")]
@@ -170,4 +170,4 @@ class Table:
         return f"{self.partition_column}={_NULL_PARTITION if value is None else value}"
 
     def _label_path(self, label: str) -> str:
-        return f"{self._journal}/applied/{quote(label, safe='')}"
+        return f"{self.journal}/applied/{quote(label, safe='')}"
