@@ -10,11 +10,12 @@ import pytest
 from tests.csv_model import deliveries_in, usable_lines
 from tests.support import assert_matches_sql, data_files, read_rows, values, write_data_folder
 from tillbook.cli import main
+from tillbook.functions.dates import DOTTED
 from tillbook.plans import daily
 from tillbook.plans.daily import DailyRun, daily_run
 from tillbook.sources.database import Database
 from tillbook.sources.deliveries import parse_deliveries, read_deliveries
-from tillbook.sources.feeds import DAILY, HISTORY
+from tillbook.sources.feeds import DAILY, HISTORY, Feed
 from tillbook.warehouse.store import Warehouse
 
 RUN_DATE = date(2024, 1, 15)
@@ -82,7 +83,7 @@ def write_files(folder: Path, files: dict) -> dict:
 
 def run_on(spark, folder: Path, files: dict) -> DailyRun:
     paths = write_files(folder, files)
-    records = {feed: parse_deliveries(read_deliveries(spark, path, feed)) for feed, path in paths.items()}
+    records = {feed: parse_deliveries(read_deliveries(spark, paths[feed], feed), [feed]) for feed in files}
     return DailyRun(spark, RUN_DATE, records, str(folder / "work"), str(folder / "warehouse"))
 
 
@@ -205,3 +206,22 @@ def test_unstorable_lines_are_logged_as_they_arrived(spark, tmp_path):
         "country": None,
     }
     assert warehouse.read_facts().isEmpty()
+
+
+def test_a_month_first_feed_meets_the_other_on_the_same_key(spark, tmp_path, warehouse):
+    files = {
+        DAILY: "InvoiceNo,StockCode,Quantity,InvoiceDate,UnitPrice\n1,A,1,2/1/2023 9:05,1\n",
+        HISTORY: "Invoice,StockCode,Quantity,InvoiceDate,Price\n1,A,2,1/2/2023 9:05,1\n",
+    }
+    paths = write_files(tmp_path, files)
+    places = ("--daily", paths[DAILY], "--history", paths[HISTORY], "--work", str(tmp_path / "work"))
+    choices = ("--month-first", DAILY.source, "--priority-source", DAILY.source)
+    main(["run", "--date", "2024-01-15", "--warehouse", warehouse.root, *places, *choices])
+    assert values(warehouse.sales.read(), "invoice_date_utc", "quantity") == [("2023-02-01 09:05:00", 1)]
+
+
+def test_a_further_feed_with_its_own_headings_and_dates(spark, tmp_path):
+    till = Feed("till", ("No", "Item", "Text", "Units", "When", "Each", "Card", "Land"), (DOTTED,))
+    warehouse = run_on(spark, tmp_path, {till: "When,No,Item,Units,Each\n01.02.2023 9:05,1,a,2,3"}).execute()
+    stored = values(warehouse.sales.read(), "source_dataset", "invoice_date_utc", "gross_revenue")
+    assert stored == [("till", "2023-02-01 09:05:00", "6.00")]

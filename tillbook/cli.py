@@ -4,11 +4,13 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.dates import MONTH_FIRST, YEAR_FIRST
 from tillbook.plans.backfill import backfill
 from tillbook.plans.daily import DailyRun
 from tillbook.plans.progress import Progress, Retries
@@ -41,7 +43,7 @@ def _loaded_tables(warehouse: Warehouse) -> list[DataFrame]:
 
 def _read_csv(spark: SparkSession, path: str, feed: Feed, layout: str) -> DataFrame:
     if layout == "deliveries":
-        return parse_deliveries(read_deliveries(spark, path, feed))
+        return parse_deliveries(read_deliveries(spark, path, feed), [feed])
     return read_export(spark, path, feed, quoted_line_breaks=layout == "export")
 
 
@@ -53,11 +55,15 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Extract both feeds, transform them and load the warehouse."""
-    paths = {DAILY: args.daily, HISTORY: args.history}
+    inputs = {}
+    for feed, path in ((DAILY, args.daily), (HISTORY, args.history)):
+        if feed.source in args.month_first:
+            feed = replace(feed, date_shapes=(YEAR_FIRST, MONTH_FIRST))
+        inputs[feed] = _read_csv(warehouse.spark, path, feed, args.layout)
     run = DailyRun(
         warehouse.spark,
         args.date,
-        {feed: _read_csv(warehouse.spark, path, feed, args.layout) for feed, path in paths.items()},
+        inputs,
         work_dir=args.work,
         warehouse_dir=warehouse.root,
         priority_source=args.priority_source,
@@ -132,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
         default="deliveries",
         help="files with headers of their own, a bulk export, or one without quoted line breaks",
     )
-    option("--priority-source", choices=[feed.source for feed in FEEDS], default=DEFAULT_PRIORITY)
+    sources = [feed.source for feed in FEEDS]
+    option("--priority-source", choices=sources, default=DEFAULT_PRIORITY, help="the source whose lines win")
+    option("--month-first", choices=sources, nargs="+", default=[], help="the sources that write m/d/yyyy")
     option("--retry-pause", type=float, default=120, help="seconds before a failed step is tried again")
     option("--from-start", action="store_true", help="redo the finished steps of a run that stopped")
 

@@ -33,6 +33,8 @@ def _taste_segments(
     purchases: DataFrame, customers: DataFrame, products: DataFrame, customer_count: int
 ) -> DataFrame:
     """The `customers` with the `cluster` of their taste."""
+    if not customer_count:
+        return customers.withColumn("cluster", F.lit(0))
     spark = purchases.sparkSession
     users, items = concurrently(
         spark,
@@ -93,10 +95,8 @@ def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
     purchases = materialize(pairs.agg(F.count("*").alias("lines")))
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
     products = purchases.groupBy("product_code").agg(F.count("*").alias("buyers"))
-    if customer_count := customers.count():
-        members = materialize(_taste_segments(purchases, customers, products, customer_count))
-    else:
-        members = customers.withColumn("cluster", F.lit(0))
+    customer_count = customers.count()
+    members = materialize(_taste_segments(purchases, customers, products, customer_count))
     rankings = materialize(_rankings(purchases, members, products, customer_count))
     candidates = (
         lookup(_places_to_consider(members, rankings, top), rankings, ["cluster", "place"], "inner")

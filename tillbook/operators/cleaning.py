@@ -1,6 +1,6 @@
 """Type and normalise unified feed lines. Cleaning drops nothing: what can't be read becomes null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +9,34 @@ from tillbook.functions.dates import FEED_DATE_SHAPES, SHOP_ZONE, DateShape, par
 from tillbook.functions.numbers import parse_number
 from tillbook.functions.text import has_text, normalise, strip
 from tillbook.schemas import LINE_FIELDS, UNKNOWN, text_schema
+from tillbook.sources.feeds import Feed
 
 REWRITTEN_FIELDS = ["product_code", "quantity", "invoice_date", "unit_price", "customer_id"]
 
 
 def clean_lines(
-    lines: DataFrame, date_shapes: Sequence[DateShape] = FEED_DATE_SHAPES, zone: str = SHOP_ZONE
+    lines: DataFrame,
+    date_shapes: Sequence[DateShape] = FEED_DATE_SHAPES,
+    zone: str = SHOP_ZONE,
+    feeds: Iterable[Feed] = (),
 ) -> DataFrame:
     """Normalise codes, read numbers and clock times, add `invoice_date_utc` and label guests.
 
-    A line without a customer is real revenue, so it is kept under the customer 'UNKNOWN'.
+    Dates are read by `date_shapes`, except for those of `feeds` that have shapes of their own. A line
+    without a customer is real revenue, so it is kept under the customer 'UNKNOWN'.
     """
+    clock_time = parse_clock_time(F.col("invoice_date"), date_shapes)
+    for feed in feeds:
+        if feed.date_shapes:
+            own_reading = parse_clock_time(F.col("invoice_date"), feed.date_shapes)
+            clock_time = F.when(F.col("source_dataset") == feed.source, own_reading).otherwise(clock_time)
     return (
         lines.withColumns({name: strip(name) for name in ("quantity", "invoice_date", "unit_price")})
         .withColumns(
             {
                 "product_code": normalise("product_code"),
                 "quantity": parse_number(F.col("quantity")),
-                "invoice_date": parse_clock_time(F.col("invoice_date"), date_shapes),
+                "invoice_date": clock_time,
                 "unit_price": parse_number(F.col("unit_price")),
                 "customer_id": F.when(has_text("customer_id"), F.col("customer_id")).otherwise(UNKNOWN),
             }

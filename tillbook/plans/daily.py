@@ -83,7 +83,7 @@ class DailyRun:
             staged = self.inputs
         else:
             staged = {feed: read_staged(self.spark, self._staging_dir, feed) for feed in self.inputs}
-        curate(unify(staged), self._curated_dir, self.priority_source)
+        curate(unify(staged), self._curated_dir, self.priority_source, feeds=self.inputs.keys())
 
     def _load_catalog(self) -> None:
         upsert_products(self._warehouse, self._curated("products"), self.run_date)
@@ -117,7 +117,7 @@ class DailyRun:
     def _progress(self, resume: bool) -> Progress:
         settings = {
             "run_date": self.run_date.isoformat(),
-            "feeds": ",".join(sorted(feed.source for feed in self.inputs)),
+            "feeds": ", ".join(sorted(map(repr, self.inputs))),
             "warehouse": self.warehouse_dir,
             "priority_source": self.priority_source,
             "reject_table": self.reject_table,

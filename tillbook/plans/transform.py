@@ -1,5 +1,6 @@
 """The transform job: unified feed lines to curated sales, returns, rejected lines and product names."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tillbook.operators.naming import canonical_names
 from tillbook.operators.revenue import value_returns, value_sales
 from tillbook.operators.routing import NO_QUANTITY, REJECTED, RETURN, SALE, on_route, route_lines
 from tillbook.schemas import CURATED_AMOUNT, DEFAULT_PRIORITY, STORAGE_KEY
+from tillbook.sources.feeds import FEEDS, Feed
 from tillbook.sources.scratch import new_folder, short_lived, write_dataset
 from tillbook.sources.tables import unify_feeds
 
@@ -32,9 +34,11 @@ class Curated:
         return [f"{folder}/{field.name}" for field in fields(cls)]
 
 
-def route_feeds(lines: DataFrame, priority_source: str = DEFAULT_PRIORITY) -> DataFrame:
+def route_feeds(
+    lines: DataFrame, priority_source: str = DEFAULT_PRIORITY, feeds: Iterable[Feed] = FEEDS
+) -> DataFrame:
     """Clean, deduplicate and route unified lines. Invalid lines compete for their key like any other."""
-    return route_lines(keep_priority_source(clean_lines(lines), priority_source))
+    return route_lines(keep_priority_source(clean_lines(lines, feeds=feeds), priority_source))
 
 
 def _valued_returns(routed: DataFrame) -> DataFrame:
@@ -61,19 +65,22 @@ def storable_sales(lines: DataFrame, priority_source: str = DEFAULT_PRIORITY) ->
     return SALE_RULES.storable(SALE_RULES.check(curated_sales(route_feeds(lines, priority_source))))
 
 
-def curate(lines: DataFrame, folder: str, priority_source: str = DEFAULT_PRIORITY) -> Curated:
-    """Overwrite the four curated datasets in `folder` and return them as read back.
+def curate(
+    lines: DataFrame, folder: str, priority_source: str = DEFAULT_PRIORITY, feeds: Iterable[Feed] = FEEDS
+) -> Curated:
+    """Overwrite the four curated datasets in `folder` from the unified lines of `feeds`, and read them back.
 
     Lines are cleaned and deduplicated once for the three line outputs, and keep their raw text for the
     reject log. `rejected` also holds the lines without a readable quantity.
     """
     spark = lines.sparkSession
     sales_path, returns_path, rejected_path, products_path = Curated.paths(folder)
+    survivors = route_feeds(remember_raw(lines), priority_source, feeds)
     with short_lived(spark) as keep:
         routed, products = concurrently(
             spark,
             [
-                lambda: keep(route_feeds(remember_raw(lines), priority_source), partition_by=["route"]),
+                lambda: keep(survivors, partition_by=["route"]),
                 lambda: write_dataset(canonical_names(lines), products_path),
             ],
         )

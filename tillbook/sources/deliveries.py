@@ -5,12 +5,14 @@ header to a whole folder. So records and fields are cut out with JVM regular exp
 that are too large to be held as one value go through `tillbook.sources.exports`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import null_if_missing
 from tillbook.schemas import LINE_FIELDS
-from tillbook.sources.feeds import DAILY, HISTORY, Feed
+from tillbook.sources.feeds import FEEDS, Feed
 
 ENCODING = "ISO-8859-1"
 RECORDS_PER_CHUNK = 2_000
@@ -57,13 +59,16 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, ","))
 
 
-def open_files(deliveries: DataFrame) -> DataFrame:
+def open_files(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add each file's decoded `text`, its header's `width`, and the `positions` of the line fields in it.
 
-    Positions count from 1, and 0 marks a column that the file lacks.
+    Positions count from 1, and 0 marks a column that the file lacks. A file whose source is not among
+    `feeds` is expected to have the last feed's headings.
     """
-    is_daily = F.col("source_dataset") == DAILY.source
-    expected = F.when(is_daily, F.lit(list(DAILY.headers))).otherwise(F.lit(list(HISTORY.headers)))
+    expected = F.lit(list(feeds[-1].headers))
+    for feed in feeds[:-1]:
+        is_of_feed = F.col("source_dataset") == feed.source
+        expected = F.when(is_of_feed, F.lit(list(feed.headers))).otherwise(expected)
     positions = F.transform(expected, lambda name: F.array_position("headings", name).cast("int"))
     return (
         deliveries.withColumn("text", F.decode("content", ENCODING))
@@ -73,7 +78,7 @@ def open_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+def parse_deliveries(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One row per record after each file's header, in the columns of `as_records`.
 
     Blank lines are no records, and a quoted line break ends none. Absent columns and the end of a short
@@ -84,7 +89,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("record_no", "record")
     by_position = {name: F.get("fields", F.col("positions")[i] - 1) for i, name in enumerate(LINE_FIELDS)}
     return as_records(
-        open_files(deliveries)
+        open_files(deliveries, feeds)
         .select("file_id", "source_dataset", "width", "positions", records)
         .filter(F.col("record_no") > 0)
         .repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_CHUNK))

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.dates import DateShape
 from tillbook.functions.text import null_if_missing
 from tillbook.schemas import DAILY_SOURCE, HISTORY_SOURCE, LINE_FIELDS, TEXT, text_schema
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A source of invoice lines. `headers` are its CSV headings, in the order of `LINE_FIELDS`."""
+    """A source of invoice lines. `headers` are its CSV headings, in the order of `LINE_FIELDS`.
+
+    Give `date_shapes` if it doesn't write dates in the usual ways.
+    """
 
     source: str
     headers: tuple[str, ...]
+    date_shapes: tuple[DateShape, ...] = ()
 
     @property
     def columns(self) -> list[str]:
