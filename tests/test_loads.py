@@ -7,10 +7,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import data_files, frame, read_rows, records, return_rows, sale_rows, values
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    frame,
+    read_rows,
+    records,
+    return_rows,
+    sale_rows,
+    values,
+)
 from tillbook import schemas
+from tillbook.cli import main
 from tillbook.operators.constraints import UnstorableRows
 from tillbook.plans import load
+from tillbook.reports.runs import control_totals
 from tillbook.schemas import DAILY_SOURCE, HISTORY_SOURCE, STORAGE_KEY, text_schema
 from tillbook.warehouse import layout
 from tillbook.warehouse.catalog import upsert_products
@@ -152,6 +163,16 @@ def test_a_stop_during_the_write_loses_no_product(spark, warehouse, stop_while_o
     assert values(warehouse.products.read(), "product_code") == [("X",), ("Y",)]
 
 
+def test_retrying_a_partial_load_stores_nothing_twice(awkward_dir, warehouse, stop_while_overwriting):
+    main(["init", "--warehouse", warehouse.root, "--import-from", awkward_dir])
+    command = ["load", "--warehouse", warehouse.root, "--waiting", awkward_dir, "--date", "2024-01-15"]
+    stop_while_overwriting(warehouse.returns, "process_date=2024-01-15")
+    with pytest.raises(OSError, match="stopped"):
+        main(command)
+    assert main(command) == 0
+    assert_matches_sql(control_totals(warehouse), "load_warehouse", awkward_dir)
+
+
 def test_a_default_applies_only_to_an_absent_column(spark, warehouse):
     schema = text_schema("product_code", "canonical_description", "category")
     entries = frame(spark, schema, [{"product_code": "X", "canonical_description": "MUG"}, {}])

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, groupby
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,10 +116,10 @@ def test_scans_read_only_what_they_need(spark, sample_dir):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with scratch.short_lived(spark) as keep:
         (path,) = keep(spark.range(0, 3, 1, 1)).inputFiles()
-        assert shared in path
+        assert urlparse(path).path.startswith(urlparse(shared).path)
     assert not exists(spark, path) and exists(spark, shared)
 
 

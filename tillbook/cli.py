@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.dates import MONTH_FIRST, YEAR_FIRST
 from tillbook.plans.backfill import backfill
 from tillbook.plans.daily import DailyRun
+from tillbook.plans.load import load_run
 from tillbook.plans.progress import Progress, Retries
 from tillbook.plans.publish import publish
 from tillbook.quality.integrity import constraint_checklist
@@ -73,6 +74,12 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(control_totals(run.execute(resume=not args.from_start)))
 
 
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the catalog entries, sales and returns that wait for one run."""
+    load_run(warehouse, args.waiting, args.date)
+    _show(control_totals(warehouse))
+
+
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the waiting sales and returns of missed runs."""
     waiting = read_tables(warehouse.spark, args.waiting, "pending_sales", "pending_returns")
@@ -144,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--retry-pause", type=float, default=120, help="seconds before a failed step is tried again")
     option("--from-start", action="store_true", help="redo the finished steps of a run that stopped")
 
+    option = command("load", _load)
+    option("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
+    option("--waiting", required=True, help="a data folder with catalog_feed and the two pending_ tables")
+
     option = command("backfill", _backfill)
     option("--waiting", required=True, help="a data folder with pending_sales and pending_returns")
     option("--work", required=True, help="a folder for the record of finished dates")

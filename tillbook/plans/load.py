@@ -1,4 +1,4 @@
-"""The load job and its parts, run against a copy of a data folder's warehouse tables."""
+"""The load job, and its parts run against a copy of a data folder's warehouse tables."""
 
 from datetime import date
 from functools import reduce
@@ -22,13 +22,13 @@ from tillbook.warehouse.rejects import log_entries, log_rejects
 from tillbook.warehouse.store import RETURNS, SALES, Warehouse, working_copy
 
 
-def load_run(
-    warehouse: Warehouse, run_date: date, entries: DataFrame, sales: DataFrame, returns: DataFrame
-) -> None:
-    """Store one run's catalog entries, and then its sales and returns. After a failure, run it again.
+def load_run(warehouse: Warehouse, waiting_dir: str, run_date: date) -> None:
+    """Store the catalog entries and then the facts that wait in a data folder for one run. Safe to retry.
 
     A fact is stored whether or not the catalog lists its code, and an empty batch leaves its table alone.
     """
+    waiting = ("catalog_feed", "pending_sales", "pending_returns")
+    entries, sales, returns = (read_batch(warehouse.spark, waiting_dir, name, run_date) for name in waiting)
     upsert_products(warehouse.create(), entries, run_date)
     concurrently(
         warehouse.spark,
@@ -39,8 +39,7 @@ def load_run(
 def load_warehouse(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Load one run's waiting catalog entries, sales and returns, and report control totals."""
     warehouse = working_copy(spark, data_dir, "products", "sales", "returns")
-    waiting = ("catalog_feed", "pending_sales", "pending_returns")
-    load_run(warehouse, run_date, *(read_batch(spark, data_dir, name, run_date) for name in waiting))
+    load_run(warehouse, data_dir, run_date)
     return control_totals(warehouse)
 
 

@@ -15,6 +15,12 @@ from tillbook.warehouse.layout import MIN_ROWS_PER_FILE
 FILES_PER_STATE_PARTITION = 16
 
 
+def _batch_size(file_count: int, batches: int) -> int:
+    """An even share of the files, rounded up unless that would leave nothing for the last batch."""
+    size = math.ceil(file_count / batches)
+    return size if size * (batches - 1) < file_count else max(1, size - 1)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
     """All rows of a data folder's table as a stream of about `batches` batches, in no particular order.
 
@@ -27,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
         tasks = min(spark.sparkContext.defaultParallelism, 1 + rows_per_batch // MIN_ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    files_per_batch = _batch_size(len(rows.inputFiles()), batches)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
