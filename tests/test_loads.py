@@ -1,9 +1,7 @@
 """What a load does to ids, dates and files, and what happens when it is repeated or cut short."""
 
 import json
-import shutil
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -25,10 +23,10 @@ from tillbook.reports.runs import control_totals
 from tillbook.schemas import DAILY_SOURCE, HISTORY_SOURCE, STORAGE_KEY, text_schema
 from tillbook.warehouse import layout
 from tillbook.warehouse.catalog import upsert_products
-from tillbook.warehouse.facts import load_facts, load_sales
+from tillbook.warehouse.facts import load_facts, load_returns, load_sales
 from tillbook.warehouse.rejects import log_rejects
 from tillbook.warehouse.store import RETURNS, Warehouse
-from tillbook.warehouse.table import Table, UnfinishedChange
+from tillbook.warehouse.table import UnfinishedChange
 
 DAY_1, DAY_2, DAY_3 = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -50,25 +48,6 @@ def placed(warehouse) -> list[tuple]:
     return values(warehouse.spark.read.parquet(warehouse.sales.path), "product_code", "process_date")
 
 
-@pytest.fixture
-def stop_while_overwriting(monkeypatch):
-    """A function after which a table's next overwrite removes the old files and then fails."""
-
-    def arm(table: Table, lost: str) -> None:
-        write = Table._write
-
-        def interrupted(self, rows, path):
-            if path != table.path:
-                return write(self, rows, path)
-            monkeypatch.setattr(Table, "_write", write)
-            shutil.rmtree(Path(path, lost))
-            raise OSError("stopped")
-
-        monkeypatch.setattr(Table, "_write", interrupted)
-
-    return arm
-
-
 def test_a_key_moves_with_its_id_and_other_dates_stay_untouched(spark, warehouse):
     warehouse.create(sales=stored(spark, line("X"), line("Y", DAY_2), line("Z", DAY_3)))
     other_date = data_files(f"{warehouse.sales.path}/process_date={DAY_2}")
@@ -120,6 +99,14 @@ def test_merging_twice_keeps_ids_and_the_lacking_column(spark, warehouse):
     assert outcomes[0][0] == (1, "9.00", "7.00") and outcomes[0][1][1:] == ("2.00", None)
 
 
+def test_a_column_that_is_left_out_is_still_checked(spark, warehouse):
+    too_valuable = return_rows(line("X", quantity_returned=10**6, unit_price=10**6))
+    corrections = frame(spark, schemas.PENDING_RETURNS, too_valuable)
+    load_returns(warehouse.create(), corrections, DAY_1, replace=False, without=["return_value"])
+    assert warehouse.returns.read().isEmpty()
+    assert values(warehouse.quarantine_of("returns").read(), "broken_rule") == [("out_of_range",)]
+
+
 @pytest.mark.parametrize(
     "query, table, id_column",
     [(load.load_sales_batch, "dw_sales", "sale_id"), (load.load_returns_batch, "dw_returns", "return_id")],

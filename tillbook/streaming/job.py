@@ -4,7 +4,7 @@ Lines arrive weeks late and every one must count, so no job sets a watermark and
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -63,15 +63,11 @@ class StreamJob(ABC):
         self, *streams: DataFrame, every: str = "1 minute", partitions: int | None = None
     ) -> list[StreamingQuery]:
         """Keep running in the background, with a batch `every` so often."""
-        writers = self.writers(*streams)
-        with _starting_with(self.spark, partitions):
-            return [writer.trigger(processingTime=every).start() for writer in writers]
+        return self._launch(streams, partitions, processingTime=every)
 
     def catch_up(self, *streams: DataFrame, compact: bool = False, partitions: int | None = None) -> None:
         """Process what has arrived since the last time, then stop. With `compact`, leave no loose changes."""
-        writers = self.writers(*streams)
-        with _starting_with(self.spark, partitions):
-            queries = [writer.trigger(availableNow=True).start() for writer in writers]
+        queries = self._launch(streams, partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -79,7 +75,16 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
         if compact and self.current:
-            self.current.recover().compact()
+            self.current.compact()
+
+    def _launch(
+        self, streams: Sequence[DataFrame], partitions: int | None, **trigger
+    ) -> list[StreamingQuery]:
+        if self.current:
+            self.current.recover()
+        writers = self.writers(*streams)
+        with _starting_with(self.spark, partitions):
+            return [writer.trigger(**trigger).start() for writer in writers]
 
     def _each_batch(
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
@@ -87,10 +92,8 @@ class StreamJob(ABC):
         """A query that hands each batch of `rows`, and its number, to `apply`."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if self.current:
-                self.current.recover()
-                if batch_id > 0 and batch_id % self.compact_every == 0:
-                    self.current.compact(before_batch=batch_id)
+            if self.current and batch_id > 0 and batch_id % self.compact_every == 0:
+                self.current.compact(before_batch=batch_id)
             apply(batch, batch_id)
 
         progress = f"{self.folder}/progress/{name}"

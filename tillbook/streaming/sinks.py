@@ -88,11 +88,10 @@ class KeyedTable:
             self.table.replace(self._current(self._versions(self.table.read(changed), final)), changed)
             self.changes.replace(self.changes.read().filter(~is_final))
 
-    def recover(self) -> "KeyedTable":
+    def recover(self) -> None:
         """Finish a compaction that was cut short."""
         self.table.recover()
         self.changes.recover()
-        return self
 
     def _versioned(self, rows: DataFrame, batch_id: int, removed: bool) -> DataFrame:
         marks = F.lit(removed).alias("removed"), F.lit(batch_id).alias("batch_id")
