@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import latest_only
 
 # Throughout, an edge leads from a `node` to a smaller `parent`.
 
@@ -45,7 +45,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     one, other = (F.col(name) for name in links.columns)
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    edges = materialize(links.filter(one != other).select(*ends).distinct())
+    keep = latest_only()
+    edges = keep(links.filter(one != other).select(*ends).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+        edges = keep(_small_star(_large_star(edges).distinct()).distinct())
     return edges.withColumnRenamed("parent", "root")

@@ -30,17 +30,47 @@ def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _until_exit(rows: DataFrame, folder: str) -> DataFrame:
+    written = write_dataset(rows, folder)
+    file_system, location = hadoop_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return written
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table that lasts until the application ends.
 
     This cuts lineage, survives lost executors and tells the optimizer the real size of the rows, so
     that it broadcasts them only if they are measured to be small.
     """
-    folder = new_folder(rows.sparkSession, "rows")
-    written = write_dataset(rows, folder)
-    file_system, location = hadoop_path(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    return written
+    return _until_exit(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def latest_only() -> Keep:
+    """A function like `materialize` for the steps of an iteration: each table goes once the next is written."""
+    folders = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        folders.append(new_folder(rows.sparkSession, "rows"))
+        written = _until_exit(rows, folders[-1])
+        if len(folders) > 1:
+            file_system, location = hadoop_path(rows.sparkSession, folders.pop(0))
+            file_system.delete(location, True)
+        return written
+
+    return keep
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each action's shuffle files as it ends, instead of at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 @contextmanager
