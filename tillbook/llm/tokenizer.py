@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ from tillbook.llm.documents import ids_and_texts, read_corpus
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank files. No merge crosses the end of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits added after Unicode 16. tiktoken doesn't know them, and so splits them as symbols.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_PATTERN = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _NEWER_CHARACTERS) + "]"
 
 # Bytes become the letters from U+0100 on, none of which SentencePiece treats specially.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
@@ -84,7 +94,7 @@ class _Codec(dict):
     def __init__(self, model: bytes, pattern: str):
         super().__init__()
         self.processor = SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         pieces = self.processor.id_to_piece(list(range(len(self.processor))))
         tokens = [None if text.isascii() else text.translate(_TO_BYTES).encode("latin-1") for text in pieces]
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
@@ -101,9 +111,15 @@ class _Codec(dict):
             self[pre_token] = packed
         return packed
 
+    def _pre_tokens(self, text: str, masked: str) -> list[str]:
+        if masked == text:
+            return self.pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids = [b"".join(map(self.__getitem__, self.split(text))) for text in texts.to_pylist()]
-        return pa.array(ids, pa.binary())
+        masked = pc.replace_substring_regex(texts, _NEWER_PATTERN, "\N{REPLACEMENT CHARACTER}")
+        split = map(self._pre_tokens, texts.to_pylist(), masked.to_pylist())
+        return pa.array([b"".join(map(self.__getitem__, pre_tokens)) for pre_tokens in split], pa.binary())
 
     def decode(self, packed: pa.Array) -> pa.Array:
         ids, bounds = unpack(packed, "<u4")
