@@ -1,15 +1,14 @@
 """The shared session and data folders."""
 
 import os
-import shutil
 import sys
-from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, write_data_folder
 from tillbook.session import build_session
+from tillbook.sources import files
 from tillbook.warehouse.store import Warehouse
 from tillbook.warehouse.table import Table
 
@@ -85,18 +84,18 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def stop_while_overwriting(monkeypatch):
-    """A function after which a table's next overwrite removes the old files and then fails."""
+    """A function after which a table's next change takes the old files out and then fails."""
 
-    def arm(table: Table, lost: str) -> None:
-        write = Table._write
+    def arm(table: Table) -> None:
+        move_all = files.move_all
 
-        def interrupted(self, rows, path):
-            if path != table.path:
-                return write(self, rows, path)
-            monkeypatch.setattr(Table, "_write", write)
-            shutil.rmtree(Path(path, lost))
+        def interrupted(spark, names, source, target):
+            if target != table.path:
+                return move_all(spark, names, source, target)
+            monkeypatch.setattr(files, "move_all", move_all)
+            move_all(spark, names[1:], source, target)
             raise OSError("stopped")
 
-        monkeypatch.setattr(Table, "_write", interrupted)
+        monkeypatch.setattr(files, "move_all", interrupted)
 
     return arm

@@ -133,6 +133,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows Spark reads from files to compute `rows`, which must be a filtered scan."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Spark names every file anew, so equal sets mean untouched data."""
     return set(Path(folder).rglob("*.parquet"))

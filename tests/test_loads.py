@@ -1,8 +1,9 @@
 """What a load does to ids, dates and files, and what happens when it is repeated or cut short."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -13,6 +14,7 @@ from tests.support import (
     records,
     return_rows,
     sale_rows,
+    scanned_rows,
     values,
 )
 from tillbook import schemas
@@ -21,12 +23,13 @@ from tillbook.operators.constraints import UnstorableRows
 from tillbook.plans import load
 from tillbook.reports.runs import control_totals
 from tillbook.schemas import DAILY_SOURCE, HISTORY_SOURCE, STORAGE_KEY, text_schema
-from tillbook.warehouse import layout
+from tillbook.sources.tables import read_table
+from tillbook.warehouse import facts, layout
 from tillbook.warehouse.catalog import upsert_products
 from tillbook.warehouse.facts import load_facts, load_returns, load_sales
 from tillbook.warehouse.rejects import log_rejects
 from tillbook.warehouse.store import RETURNS, Warehouse
-from tillbook.warehouse.table import UnfinishedChange
+from tillbook.warehouse.table import Table, UnfinishedChange
 
 DAY_1, DAY_2, DAY_3 = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -67,10 +70,10 @@ def test_a_batch_without_storable_rows_deletes_nothing(spark, warehouse):
 
 
 def test_strict_mode_fails_before_any_write(spark, warehouse):
-    warehouse.create()
+    before = data_files(warehouse.create().root)
     with pytest.raises(UnstorableRows, match="missing: 1 rows"):
         load_sales(warehouse, batch(spark, line("X"), line("Y", invoice_no=None)), DAY_1, strict=True)
-    assert not data_files(warehouse.root)
+    assert data_files(warehouse.root) == before
 
 
 def test_the_quarantine_follows_each_source_s_latest_load(spark, warehouse):
@@ -131,7 +134,7 @@ def test_the_ids_of_a_withdrawn_run_are_not_used_again(spark, warehouse):
 
 def test_a_stop_during_the_write_loses_no_sale(spark, warehouse, stop_while_overwriting):
     warehouse.create(sales=stored(spark, line("X"), line("Y")))
-    stop_while_overwriting(warehouse.sales, f"process_date={DAY_1}")
+    stop_while_overwriting(warehouse.sales)
     with pytest.raises(OSError, match="stopped"):
         load_sales(warehouse, batch(spark, line("X")), DAY_2)
     with pytest.raises(UnfinishedChange):
@@ -143,7 +146,7 @@ def test_a_stop_during_the_write_loses_no_sale(spark, warehouse, stop_while_over
 def test_a_stop_during_the_write_loses_no_product(spark, warehouse, stop_while_overwriting):
     warehouse.create(products=frame(spark, schemas.PRODUCTS, [{"product_code": "X"}]))
     entries = frame(spark, schemas.CATALOG_ENTRIES, [{"entry_id": 1, "product_code": "Y"}])
-    stop_while_overwriting(warehouse.products, "")
+    stop_while_overwriting(warehouse.products)
     with pytest.raises(OSError, match="stopped"):
         upsert_products(warehouse, entries, DAY_1)
     upsert_products(warehouse.create(), entries, DAY_1)
@@ -153,7 +156,7 @@ def test_a_stop_during_the_write_loses_no_product(spark, warehouse, stop_while_o
 def test_retrying_a_partial_load_stores_nothing_twice(awkward_dir, warehouse, stop_while_overwriting):
     main(["init", "--warehouse", warehouse.root, "--import-from", awkward_dir])
     command = ["load", "--warehouse", warehouse.root, "--waiting", awkward_dir, "--date", "2024-01-15"]
-    stop_while_overwriting(warehouse.returns, "process_date=2024-01-15")
+    stop_while_overwriting(warehouse.returns)
     with pytest.raises(OSError, match="stopped"):
         main(command)
     assert main(command) == 0
@@ -213,3 +216,55 @@ def test_a_hot_partition_gets_many_even_files(spark, warehouse, monkeypatch):
 def test_the_reject_log_cannot_take_another_folder(spark, tmp_path, name):
     with pytest.raises(ValueError):
         Warehouse(spark, str(tmp_path), name)
+
+
+@pytest.mark.parametrize("broadcast_ids", [facts.MAX_BROADCAST_IDS, 0])
+def test_a_correction_writes_the_rows_of_one_file_once(spark, warehouse, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_FILE", 500)
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_FILE", 500)
+    monkeypatch.setattr(facts, "MAX_BROADCAST_IDS", broadcast_ids)
+    warehouse.create(sales=stored(spark, *(line(str(number)) for number in range(3_000))))
+    before, write, written = data_files(warehouse.sales.path), Table._write, []
+
+    def counted(table, rows, path):
+        write(table, rows, path)
+        written.extend(pq.read_metadata(file).num_rows for file in data_files(path))
+
+    monkeypatch.setattr(Table, "_write", counted)
+    load_sales(warehouse, batch(spark, line("7", quantity=9)), DAY_2)
+    (touched,) = before - data_files(warehouse.sales.path)
+    (archived,) = data_files(warehouse.sales.journal)
+    assert len(before) == 6 and archived.name == touched.name
+    assert sum(written) == pq.read_metadata(archived).num_rows
+    assert warehouse.sales.read().selectExpr("count(*)", "sum(quantity)").first() == (3_000, 3_008)
+
+
+def test_the_keys_of_a_batch_are_looked_for_only_on_its_days(spark, large_dir, warehouse):
+    sales = read_table(spark, large_dir, "dw_sales")
+    table = warehouse.create(sales=sales).sales
+    for days in ([date(2023, 3, 14)], [date(2022, 1, 20), date(2023, 11, 20)]):
+        found = table.read_located(days)
+        assert found.count() == sales.filter(sales.invoice_date_utc.cast("date").isin(days)).count() > 0
+        assert scanned_rows(found) < len(days) * sales.count() / 8
+
+
+def test_spans_cover_every_day_and_leave_the_widest_gaps_out(monkeypatch):
+    monkeypatch.setattr(layout, "MAX_SPANS", 3)
+    days = [DAY_1 + timedelta(days=offset) for offset in (50, 0, 1, 3, 20, 52)]
+    spans = [((first - DAY_1).days, (last - DAY_1).days) for first, last in layout.spans_of(days)]
+    assert spans == [(0, 3), (20, 20), (50, 52)]
+
+
+def test_files_without_the_day_column_are_still_searched(spark, warehouse):
+    stored(spark, line("X")).write.partitionBy("process_date").parquet(warehouse.sales.path)
+    load_sales(warehouse.create(), batch(spark, line("X")), DAY_2)
+    assert placed(warehouse) == [("X", "2024-01-02")]
+
+
+def test_a_new_or_emptied_table_is_plain_parquet(spark, warehouse):
+    assert placed(warehouse.create()) == []
+    assert spark.read.parquet(warehouse.products.path).dtypes == warehouse.products.read().dtypes
+    load_sales(warehouse, batch(spark, line("X")), DAY_1)
+    assert len(data_files(warehouse.sales.path)) == 1
+    warehouse.withdraw_run(DAY_1)
+    assert placed(warehouse) == []

@@ -1,5 +1,9 @@
 """Small folder operations on any file system that Spark can reach. Rows never pass through here."""
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -7,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +29,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths below `folder` of the Parquet files in it and in its partitions."""
+    for name in list_names(spark, folder):
+        if name.endswith(".parquet"):
+            yield name
+        elif "=" in name:
+            yield from (f"{name}/{inner}" for inner in data_files(spark, f"{folder}/{name}"))
+
+
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` holds any Parquet file."""
+    return any(data_files(spark, folder))
+
+
+def version_of(spark: SparkSession, uris: Iterable[str]) -> str:
+    """A digest of the paths, sizes and modification times of files, which changes when one is replaced."""
+    digest = hashlib.sha256()
+    for uri in sorted(uris):
+        file_system, location = hadoop_path(spark, unquote(uri))
+        status = file_system.getFileStatus(location)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     file_system, destination = hadoop_path(spark, target)
@@ -35,6 +63,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_all(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move the named files from one folder to another, apart from those that have arrived already."""
+    for name in names:
+        with suppress(FileExistsError):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file that readers see whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"

@@ -1,7 +1,8 @@
 """Deal a table's rows out to files of even size, however unevenly its partitions are filled."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,23 @@ from pyspark.sql import functions as F
 MAX_ROWS_PER_FILE = 5_000_000
 # Small tables get smaller files, down to this size, so that all cores take part in writing them.
 MIN_ROWS_PER_FILE = 50_000
+# A page is the least that a scan can skip within a file.
+ROWS_PER_PAGE = 1_000
+# The most spans of days in a scan's filter, which keeps it cheap to evaluate.
+MAX_SPANS = 32
 
 
-def one_task_per_file(rows: DataFrame, partition: Column, key: Sequence[str]) -> tuple[DataFrame, list]:
-    """Shuffle `rows` so that each task holds one file's worth of one `partition`; list the partitions too.
+def spans_of(days: Collection[date]) -> list[tuple[date, date]]:
+    """The first and last day of a few spans that cover all `days`, with the widest gaps left out."""
+    ordered = sorted(days)
+    gaps = [(before, after) for before, after in zip(ordered, ordered[1:]) if (after - before).days > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1]
+    ends = sorted([ordered[0], ordered[-1], *(day for gap in widest for day in gap)])
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def one_task_per_file(rows: DataFrame, partition: Column, key: Sequence[str]) -> DataFrame:
+    """Shuffle `rows` so that each task holds one file's worth of one `partition`.
 
     The rows are counted first. A partition gets as many files as its size calls for, and its rows are
     salted over them by their unique `key`.
@@ -22,7 +36,7 @@ def one_task_per_file(rows: DataFrame, partition: Column, key: Sequence[str]) ->
     tag = F.xxhash64(partition).alias("tag")
     sizes = rows.groupBy(partition.alias("value"), tag).agg(F.count("*").alias("rows")).collect()
     if not sizes:
-        return rows, []
+        return rows
     rows_per_core = sum(size.rows for size in sizes) // rows.sparkSession.sparkContext.defaultParallelism
     rows_per_file = max(MIN_ROWS_PER_FILE, min(MAX_ROWS_PER_FILE, rows_per_core))
     file_counts = [math.ceil(size.rows / rows_per_file) for size in sizes]
@@ -32,4 +46,4 @@ def one_task_per_file(rows: DataFrame, partition: Column, key: Sequence[str]) ->
     )
     place = F.expr(f"map({entries})")[tag]
     file_no = place["first_file"] + F.pmod(F.hash(*key), place["files"])
-    return rows.repartitionById(sum(file_counts), file_no), [size.value for size in sizes]
+    return rows.repartitionById(sum(file_counts), file_no)

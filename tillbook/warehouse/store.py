@@ -4,6 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillbook import schemas
 from tillbook.concurrency import concurrently
 from tillbook.operators.constraints import RETURN_RULES, SALE_RULES, StorageRules, unstorable
 from tillbook.operators.routing import RETURN, SALE
+from tillbook.sources import files
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.tables import read_table
 from tillbook.warehouse.table import Table
@@ -33,7 +35,7 @@ class Fact:
     def table_in(self, spark: SparkSession, root: str) -> Table:
         """This fact's table under the folder `root`."""
         path = f"{root}/{self.table}"
-        return Table(spark, path, self.rules.schema, [self.id], "process_date", sort_by=["invoice_date_utc"])
+        return Table(spark, path, self.rules.schema, [self.id], "process_date", "invoice_date_utc")
 
 
 SALES = Fact(SALE, "sales", SALE_RULES, "sale_id", "quantity", "gross_revenue")
@@ -84,9 +86,17 @@ class Warehouse:
 
     def withdraw_run(self, run_date: date) -> None:
         """Remove the facts and refused rows that one run stored. Values that it overwrote aren't restored."""
+        files.write_note(self.spark, f"{self._withdrawal_notes(run_date)}/{uuid4().hex}")
         tables = [self.sales, self.returns, self.rejects, *map(self.quarantine_of, _LOADED_TABLES)]
         concurrently(self.spark, [partial(table.recover().clear, [run_date]) for table in tables])
 
+    def times_withdrawn(self, run_date: date) -> int:
+        """How often a run was withdrawn. A record of finished work holds only while this stays the same."""
+        return len(files.list_names(self.spark, self._withdrawal_notes(run_date)))
+
+    def _withdrawal_notes(self, run_date: date) -> str:
+        return f"{self.root}/_journal/_withdrawn/{run_date}"
+
     def quarantine_of(self, table: str) -> Table:
         """Where the loads of `table` keep the rows that they refused. It exists from the first load on."""
         path = f"{self.root}/quarantine/{table}"

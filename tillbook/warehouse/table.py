@@ -1,36 +1,36 @@
-"""A Parquet table whose partitions can be replaced without losing rows to a stop."""
+"""A Parquet table whose files can be replaced without losing rows to a stop."""
 
 import json
-from collections.abc import Collection, Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from tillbook.concurrency import concurrently
+from tillbook.schemas import extended
 from tillbook.sources import files
-from tillbook.warehouse.layout import one_task_per_file
+from tillbook.warehouse.layout import ROWS_PER_PAGE, one_task_per_file, spans_of
 
 # What Spark calls the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnfinishedChange(RuntimeError):
-    """A writer stopped while overwriting a table. Rerunning its job, or `Table.recover`, finishes it."""
+    """A writer stopped while changing a table. Rerunning its job, or `Table.recover`, finishes it."""
 
 
 class Table:
     """An ordinary Parquet folder with a declared schema and key, optionally partitioned by a date or number.
 
-    Overwriting a partition is not atomic: Spark removes the old files before it moves the new ones in.
-    So `replace` first stages the complete new content in `_journal` beside the table and notes its
-    intent. If the overwrite is cut short, `recover` repeats it from the staged copy. One job at a time
-    may write to a table.
+    A change writes its files once, in their final layout, to `_journal` beside the table, and notes which
+    files they supersede. Then files are only moved, and if that is cut short `recover` finishes it from the
+    note. Superseded files are kept in the journal. One job at a time may write to a table.
 
-    Files are sorted by `sort_by`, so that Parquet's statistics let filters on it skip most of each file.
+    With a `time_column`, files are sorted by it and also store its date, as `_day`. Parquet's statistics
+    then let `read_located` skip other days, which Spark can't do by a time without a zone.
     """
 
     def __init__(
@@ -40,20 +40,20 @@ class Table:
         schema: StructType,
         key: Sequence[str],
         partition_column: str | None = None,
-        sort_by: Sequence[str] = (),
+        time_column: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
         self.partition_column = partition_column
-        self.sort_by = sort_by
+        self.time_column = time_column
         parent, separator, self.name = self.path.rpartition("/")
         self.journal = f"{parent}{separator}_journal/{self.name}"
 
     def exists(self) -> bool:
-        """Whether the table was created, even if an interrupted overwrite has taken its folder away."""
-        return files.exists(self.spark, self.path) or bool(self._unfinished_changes())
+        """Whether the table was created."""
+        return files.exists(self.spark, self.path)
 
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table, empty or holding `rows`, unless it exists. It appears whole or not at all."""
@@ -61,18 +61,30 @@ class Table:
             return self
         draft = f"{self.journal}/drafts/{uuid4().hex}"
         if rows is not None:
-            self._write(rows, draft)
-        files.write_note(self.spark, f"{draft}/_schema.json", self.schema.json())
+            self._write(one_task_per_file(self._typed(rows), self._partition, self.key), draft)
+        if not files.has_data(self.spark, draft):
+            self._write_no_rows(draft)
         files.move(self.spark, draft, self.path)
         return self
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
-        if self._unfinished_changes():
-            raise UnfinishedChange(self.path)
-        rows = self._scan(self.path)
+        rows = self._scan(self.path).selectExpr(*self.schema.names)
         return rows if partitions is None else rows.filter(self.is_in(partitions))
 
+    def read_located(self, days: Collection[date] = ()) -> DataFrame:
+        """The rows with the `file` of each. Given `days`, rows of other days may be left out."""
+        rows = self._scan(self.path)
+        if days:
+            spans = (f"_day BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in spans_of(days))
+            rows = rows.filter(" OR ".join(["_day IS NULL", *spans]))
+        file = F.substring_index("_metadata.file_path", "/", -1 - len(self._partitioning))
+        return rows.select(*self.schema.names, file.alias("file"))
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rows of the files that `read_located` calls `names`."""
+        return self._scan(*(f"{self.path}/{name}" for name in names)).selectExpr(*self.schema.names)
+
     def is_in(self, partitions: Collection) -> Column:
         """Whether a row belongs to one of `partitions`; never null."""
         column = self._partition
@@ -83,9 +95,13 @@ class Table:
         """The partitions in which `rows` belong."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` by partition, into tasks that Spark splits or merges to an even size."""
+        return self._typed(rows).hint("rebalance", *self._partitioning)
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at what is stored."""
-        self._typed(rows).write.mode("append").partitionBy(*self._partitioning).parquet(self.path)
+        self._write(self.laid_out(rows) if self.partition_column else rows, self.path)
 
     def replace(self, rows: DataFrame, partitions: Collection = (), label: str | None = None) -> None:
         """Make `rows` the whole content of their partitions, or of an unpartitioned table.
@@ -93,19 +109,18 @@ class Table:
         Listed `partitions` that get no rows are emptied; all others stay untouched. `rows` may be derived
         from the table itself. A `label` is recorded together with the change, for `has_applied`.
         """
-        change = f"{self.journal}/changes/{uuid4().hex}"
-        self._typed(rows).write.parquet(f"{change}/rows")
-        intent = {"folders": [self._folder_of(value) for value in partitions], "label": label}
-        files.write_note(self.spark, f"{change}/intent", json.dumps(intent))
-        self._publish(change)
-        # The intent goes first, so that a half-removed staging copy can never be published.
-        for own_path in (f"{change}/intent", change):
-            file_system, location = files.hadoop_path(self.spark, own_path)
-            file_system.delete(location, True)
+        change, added = self._stage(self.laid_out(rows))
+        folders = {*map(self._folder_of, partitions), *(name[: name.rfind("/") + 1] for name in added)}
+        self._commit(change, added, self._files_in(folders), label)
+
+    def replace_files(self, names: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of the files called `names`. Each task writes what it holds, unshuffled."""
+        self._commit(*self._stage(rows), names)
 
     def clear(self, partitions: Collection) -> None:
         """Leave no rows in `partitions`."""
-        self._empty({self._folder_of(value) for value in partitions})
+        if superseded := self._files_in(map(self._folder_of, partitions)):
+            self._commit(self._new_change(), [], superseded)
 
     def has_applied(self, label: str) -> bool:
         """Whether a change with this label is in the table. It makes additive updates safe to repeat."""
@@ -124,34 +139,55 @@ class Table:
         staged = [change for change in changes if files.exists(self.spark, f"{change}/intent")]
         return [change for change in staged if not files.exists(self.spark, f"{change}/recovered")]
 
+    def _new_change(self) -> str:
+        return f"{self.journal}/changes/{uuid4().hex}"
+
+    def _stage(self, rows: DataFrame) -> tuple[str, list[str]]:
+        change = self._new_change()
+        self._write(rows, f"{change}/rows")
+        return change, list(files.data_files(self.spark, f"{change}/rows"))
+
+    def _commit(self, change: str, added: list[str], gone: Collection[str], label: str | None = None) -> None:
+        # A table without rows has one empty file at its top, from which any reader can take the schema.
+        superseded = {*gone, *self._files_in([""] if added and self.partition_column else [])}
+        if not added and all(name in superseded for name in files.data_files(self.spark, self.path)):
+            self._write_no_rows(f"{change}/rows")
+            added = list(files.data_files(self.spark, f"{change}/rows"))
+        intent = {"added": added, "superseded": sorted(superseded), "label": label}
+        files.write_note(self.spark, f"{change}/intent", json.dumps(intent))
+        self._publish(change)
+        file_system, location = files.hadoop_path(self.spark, change)
+        file_system.delete(location, True)
+
     def _publish(self, change: str) -> None:
         intent = json.loads(files.read_note(self.spark, f"{change}/intent"))
-        filled = self._write(self._scan(f"{change}/rows"), self.path)
-        self._empty(set(intent["folders"]) - filled)
+        archive = f"{self.journal}/superseded/{change.rpartition('/')[2]}"
+        files.move_all(self.spark, intent["superseded"], self.path, archive)
+        files.move_all(self.spark, intent["added"], f"{change}/rows", self.path)
         if intent["label"] is not None and not self.has_applied(intent["label"]):
             files.write_note(self.spark, self._label_path(intent["label"]))
 
-    def _write(self, rows: DataFrame, path: str) -> set[str]:
-        """Overwrite the partitions under `path` that `rows` belong in, and return their folders."""
-        placed, partitions = one_task_per_file(self._typed(rows), self._partition, self.key)
-        if self.sort_by:
-            placed = placed.sortWithinPartitions(*self._partitioning, *self.sort_by)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partitioning).parquet(path)
-        return {self._folder_of(value) for value in partitions}
-
-    def _empty(self, folders: set[str]) -> None:
-        """A dynamic overwrite skips partitions without new rows, so each gets an overwrite of its own."""
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        stored = [path for path in paths if files.exists(self.spark, path)]
-        concurrently(self.spark, [partial(self._write_no_rows, path) for path in stored])
+    def _files_in(self, folders: Iterable[str]) -> list[str]:
+        listed = ((folder, files.list_names(self.spark, f"{self.path}/{folder}")) for folder in folders)
+        return [folder + name for folder, names in listed for name in names if name.endswith(".parquet")]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        stored = self._typed(rows)
+        if self.time_column:
+            in_order = stored.sortWithinPartitions(*self._partitioning, self.time_column)
+            stored = in_order.withColumn("_day", F.to_date(self.time_column))
+        pages = {"parquet.page.row.count.limit": ROWS_PER_PAGE} if self.time_column else {}
+        stored.write.mode("append").options(**pages).partitionBy(*self._partitioning).parquet(path)
 
     def _write_no_rows(self, path: str) -> None:
-        no_rows = self._typed(self.spark.range(0).withColumns(dict.fromkeys(self.schema.names, F.lit(None))))
-        no_rows.drop(*self._partitioning).write.mode("overwrite").parquet(path)
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        self.spark.range(0).selectExpr(*nulls).limit(0).write.mode("append").parquet(path)
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder).selectExpr(*self.schema.names)
+    def _scan(self, *paths: str) -> DataFrame:
+        if self._unfinished_changes():
+            raise UnfinishedChange(self.path)
+        schema = extended(self.schema, _day=DateType()) if self.time_column else self.schema
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
@@ -167,7 +203,9 @@ class Table:
         return F.col(self.partition_column) if self.partition_column else F.lit("all")
 
     def _folder_of(self, value) -> str:
-        return f"{self.partition_column}={_NULL_PARTITION if value is None else value}"
+        if not self.partition_column:
+            return ""
+        return f"{self.partition_column}={_NULL_PARTITION if value is None else value}/"
 
     def _label_path(self, label: str) -> str:
         return f"{self.journal}/applied/{quote(label, safe='')}"
