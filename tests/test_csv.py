@@ -1,16 +1,19 @@
 """Reading and checking CSV files. All file contents are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.csv_model import deliveries_in, feed_of, header_and_records, usable_lines
-from tests.support import assert_same_rows, frame, records, values
+from tests.support import assert_same_rows, frame, physical_plan, records, values
 from tillbook.plans.extract import extract_daily_files, extract_history_files, stage_feed
 from tillbook.quality.deliveries import audit_delivered_files, date_orders, detect_date_order
 from tillbook.schemas import DELIVERIES, LINE_FIELDS, text_schema
-from tillbook.sources.deliveries import parse_deliveries, read_deliveries
+from tillbook.sources.deliveries import parse_deliveries, read_deliveries, usable_records
 from tillbook.sources.exports import read_export
 from tillbook.sources.feeds import DAILY, HISTORY, unify
 from tillbook.streaming.intake import stream_file_ingest
@@ -102,9 +105,8 @@ def test_date_order_verdicts(spark):
     [
         lambda spark, path: parse_deliveries(read_deliveries(spark, path, DAILY)),
         lambda spark, path: read_export(spark, path, DAILY),
-        lambda spark, path: read_export(spark, path, DAILY, quoted_line_breaks=False),
     ],
-    ids=["deliveries", "export", "one-line export"],
+    ids=["deliveries", "export"],
 )
 def test_every_reader_stages_a_ragged_file_alike(spark, tmp_path, read):
     (tmp_path / "monday.csv").write_bytes(RAGGED_FILE)
@@ -119,21 +121,37 @@ def test_every_reader_stages_a_ragged_file_alike(spark, tmp_path, read):
     assert values(set_aside, "surplus", "record") == [(1, "Spain,4,D,4,Lamp,")]
 
 
-def test_an_export_refuses_files_with_different_headers(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("InvoiceNo,StockCode\n1,A\n")
-    (tmp_path / "2.csv").write_text("StockCode,InvoiceNo\nB,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_export(spark, str(tmp_path), DAILY).collect()
+def test_files_on_disk_are_read_each_by_its_own_header(spark, data_dir, tmp_path):
+    deliveries = [file for file in deliveries_in(data_dir) if feed_of(file) == DAILY]
+    for file in deliveries:
+        (tmp_path / f"{file['file_id']}.csv").write_bytes(file["content"])
+    expected = [{name: line[name] for name in LINE_FIELDS} for line in usable_lines(deliveries)]
+    assert_same_rows(records(usable_records(read_export(spark, str(tmp_path), DAILY))), expected)
 
 
-def test_one_large_file_is_shared_by_many_tasks(spark, tmp_path, many_tasks, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "50k"})
-    content = "InvoiceNo,StockCode\n" + "".join(f"{number},A\n" for number in range(60_000))
-    (tmp_path / "year.csv").write_text(content)
-    from_disk = read_export(spark, str(tmp_path), DAILY, quoted_line_breaks=False)
-    for parsed in (from_disk, parse_deliveries(delivered(spark, content.encode()))):
-        per_task = [count for _, count in parsed.groupBy(F.spark_partition_id()).count().collect()]
-        assert sum(per_task) == 60_000 and max(per_task) < 20_000
+def test_many_tasks_share_one_file_with_quoted_line_breaks(spark, tmp_path, many_tasks, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    rng, text = random.Random(0), io.StringIO(newline="")
+    names = ["".join(rng.choices(["é", "\r\n", "\n", ",", '"', '","', "b"], k=12)) for _ in range(4_000)]
+    names[2_000] = "several ranges\r\n" * 2_000
+    csv.writer(text).writerows([("InvoiceNo", "Description", "Country"), *zip(range(4_000), names, names[::-1])])
+    text.write('4000,7" plate,"a\r\nb"\r\n')
+    (tmp_path / "year.csv").write_bytes(text.getvalue().encode("iso-8859-1"))
+
+    parsed = read_export(spark, str(tmp_path), DAILY)
+    _, *expected = csv.reader(io.StringIO(text.getvalue(), newline=""))
+    assert values(parsed, "invoice_no", "description", "country") == sorted(map(tuple, expected))
+    assert max(count for _, count in parsed.groupBy(F.spark_partition_id()).count().collect()) < 1_000
+
+
+def test_a_quote_that_never_closes_swallows_nothing(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('\nInvoiceNo,Description\n1,"a\nb"\n2,"cut off\n3,Lamp\n')
+    found = values(read_export(spark, str(tmp_path), DAILY), "invoice_no", "description")
+    assert found == [("1", "a\nb"), ("2", '"cut off'), ("3", "Lamp")]
+
+
+def test_deliveries_are_parsed_without_a_shuffle(spark):
+    assert "Exchange" not in physical_plan(parse_deliveries(delivered(spark, RAGGED_FILE)))
 
 
 def test_a_very_long_quoted_field(spark):

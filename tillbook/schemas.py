@@ -65,7 +65,7 @@ def text_schema(*names: str) -> StructType:
 
 
 def records_schema(fields: list[str]) -> StructType:
-    """The schema of CSV records whose `fields` are all text. See `sources.deliveries.as_records`."""
+    """The schema of CSV records whose `fields` are all text. See `sources.deliveries.parse_records`."""
     return schema_of(
         file_id=LongType(),
         **dict.fromkeys(fields, TEXT),

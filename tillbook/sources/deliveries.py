@@ -1,8 +1,8 @@
 """Turn delivered CSV files into records, reading each file by its own header.
 
 Exporters reorder, add and drop columns from one file to the next, and Spark's CSV source applies one
-header to a whole folder. So records and fields are cut out with JVM regular expressions instead. Exports
-that are too large to be held as one value go through `tillbook.sources.exports`.
+header to a whole folder. So records and fields are cut out with JVM regular expressions instead. Files
+on disk, which may be too large to be held as one value, go through `tillbook.sources.exports`.
 """
 
 from collections.abc import Sequence
@@ -15,16 +15,15 @@ from tillbook.schemas import LINE_FIELDS
 from tillbook.sources.feeds import FEEDS, Feed
 
 ENCODING = "ISO-8859-1"
-RECORDS_PER_CHUNK = 2_000
 
 USABLE = "usable"
 OVERLONG = "overlong"
 
 # Possessive quantifiers match without recursion, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a field only at the field's start; elsewhere, as in `7" plate`, it is ordinary text.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
+_FIELD = rf",((?:{QUOTED})?+[^,]*+)"
 
 
 def _as_deliveries(files: DataFrame, feed: Feed) -> DataFrame:
@@ -53,57 +52,55 @@ def split_fields(record: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
+        return F.when(field.rlike(rf"^{QUOTED}\z"), inner).otherwise(field)
 
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, ","))
 
 
+def with_layout(rows: DataFrame, headings: Column, expected: Column) -> DataFrame:
+    """Add the `width` of a file's `headings`, and the `positions` of the `expected` ones among them.
+
+    Positions count from 1, and 0 marks a column that the file lacks.
+    """
+    positions = F.transform(expected, lambda name: F.array_position("headings", name).cast("int"))
+    layout = {"width": F.size("headings"), "positions": positions}
+    return rows.withColumn("headings", headings).withColumns(layout).drop("headings")
+
+
 def open_files(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Add each file's decoded `text`, its header's `width`, and the `positions` of the line fields in it.
+    """Add each file's decoded `text`, and the layout of its header as by `with_layout`.
 
-    Positions count from 1, and 0 marks a column that the file lacks. A file whose source is not among
-    `feeds` is expected to have the last feed's headings.
+    A file whose source is not among `feeds` is expected to have the last feed's headings.
     """
     expected = F.lit(list(feeds[-1].headers))
     for feed in feeds[:-1]:
         is_of_feed = F.col("source_dataset") == feed.source
         expected = F.when(is_of_feed, F.lit(list(feed.headers))).otherwise(expected)
-    positions = F.transform(expected, lambda name: F.array_position("headings", name).cast("int"))
-    return (
-        deliveries.withColumn("text", F.decode("content", ENCODING))
-        .withColumn("headings", split_fields(F.regexp_extract("text", _RECORD, 0)))
-        .withColumns({"width": F.size("headings"), "positions": positions})
-        .drop("headings")
-    )
+    decoded = deliveries.withColumn("text", F.decode("content", ENCODING))
+    return with_layout(decoded, split_fields(F.regexp_extract("text", _RECORD, 0)), expected)
 
 
 def parse_deliveries(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """One row per record after each file's header, in the columns of `as_records`.
-
-    Blank lines are no records, and a quoted line break ends none. Absent columns and the end of a short
-    record are null.
+    """One row per record after each file's header, in the columns of `parse_records`, without a shuffle.
 
-    Records are dealt out in chunks before they are parsed, so that many tasks share one large file.
+    Blank lines are no records, and a quoted line break ends none.
     """
     records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("record_no", "record")
-    by_position = {name: F.get("fields", F.col("positions")[i] - 1) for i, name in enumerate(LINE_FIELDS)}
-    return as_records(
-        open_files(deliveries, feeds)
-        .select("file_id", "source_dataset", "width", "positions", records)
-        .filter(F.col("record_no") > 0)
-        .repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_CHUNK))
-        .withColumn("fields", split_fields(F.col("record")))
-        .withColumns({**by_position, "surplus": F.size("fields") - F.col("width")})
-    )
+    numbered = open_files(deliveries, feeds).select("file_id", "source_dataset", "width", "positions", records)
+    return parse_records(numbered.filter(F.col("record_no") > 0))
 
 
-def as_records(parsed: DataFrame) -> DataFrame:
-    """What every CSV reader gives: the line fields as text, with missing markers as null.
+def parse_records(records: DataFrame) -> DataFrame:
+    """What every CSV reader gives for each `record` with its file's layout: the line fields as text.
 
-    `surplus` is the record's number of fields less its header's. With too many it can't be told apart
-    into columns, so its `status` is 'overlong' and not 'usable', and `record` keeps its text.
+    Missing markers, absent columns and the end of a short record are null. `surplus` is the record's number
+    of fields less its header's. With too many it can't be told apart into columns, so its `status` is
+    'overlong' and not 'usable', and `record` keeps its text.
     """
+    by_position = {name: F.get("fields", F.col("positions")[i] - 1) for i, name in enumerate(LINE_FIELDS)}
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    parsed = split.withColumns({**by_position, "surplus": F.size("fields") - F.col("width")})
     is_overlong = F.col("surplus") > 0
     return parsed.select(
         "file_id",

@@ -1,48 +1,119 @@
-"""Read bulk CSV exports of any size with Spark's CSV source. All files of an export share one header."""
+"""Read CSV files of any size from disk, each by its own header, with many tasks sharing one file.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark cuts a file into byte ranges at line feeds, but a line feed inside quotes ends no record, and a range
+can't tell by itself whether it begins inside quotes. So each range is summed up for both cases. The summaries
+of a file, one row per range, then settle which case holds, and only the lines of records that have a line
+break are brought together.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.schemas import LINE_FIELDS, TEXT, text_schema
-from tillbook.sources.deliveries import ENCODING, as_records, split_fields
+from tillbook.sources.deliveries import ENCODING, QUOTED, parse_records, split_fields, with_layout
 from tillbook.sources.feeds import Feed
 
-# Spark puts the text of a record in this column if it has more or fewer fields than the header.
-_RAGGED = "_ragged_record"
+_RANGE = ["file_id", "range_start"]
+_FIELD = rf'(?:{QUOTED}|(?!"))[^,]*+'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+
 
-_OPTIONS = {
-    "header": True,
-    "encoding": ENCODING,
-    "escape": '"',
-    # A file with another header fails the read instead of filling the wrong columns.
-    "enforceSchema": False,
-    # A parser that skips unused columns doesn't count a record's fields.
-    "columnPruning": False,
-    "columnNameOfCorruptRecord": _RAGGED,
-}
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line`, and whether it ends inside quotes: `if_outside` them at its start, and `if_inside`."""
+    line = F.col("line")
+    has_quote = line.contains('"')
+    return (
+        spark.read.text(path, lineSep="\n")
+        .select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("range_start"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+        )
+        .withColumn("if_outside", has_quote & ~line.rlike(_WHOLE_RECORD))
+        .withColumn("if_inside", ~has_quote | ~F.concat(F.lit('"'), line).rlike(_WHOLE_RECORD))
+    )
 
 
-def read_export(spark: SparkSession, path: str, feed: Feed, quoted_line_breaks: bool = True) -> DataFrame:
-    """The records of the CSV file or files at `path`, in the same form as `parse_deliveries` gives.
+def _chained(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make `if_outside` and `if_inside` refer to the start of the window's first part, and not of each part.
 
-    Turn `quoted_line_breaks` off if no field holds one. Spark then splits a file among many tasks, whereas
-    otherwise each file is streamed through one.
+    A part either forces the state or flips it or leaves it, so only the flips since the last forcing count.
     """
-    options = {**_OPTIONS, "multiLine": quoted_line_breaks}
-    headings = spark.read.options(**options).csv(path).columns
-    rows = spark.read.options(**options).schema(text_schema(*headings, _RAGGED)).csv(path)
-    fields = (
-        (F.col(f"`{header}`") if header in headings else F.lit(None).cast(TEXT)).alias(name)
-        for name, header in zip(LINE_FIELDS, feed.headers)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    if_outside, if_inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
+    forced = F.last(F.when(if_outside == if_inside, if_outside != flipped), ignorenulls=True).over(so_far)
+    return (
+        parts.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
+        .withColumn("forced", forced)
+        .withColumn("if_outside", F.coalesce("forced", F.lit(False)) != flipped)
+        .withColumn("if_inside", F.coalesce("forced", F.lit(True)) != flipped)
     )
-    ragged = F.col(_RAGGED)
-    surplus = F.when(ragged.isNull(), 0).otherwise(F.size(split_fields(ragged)) - len(headings))
-    return as_records(
-        rows.select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            *fields,
-            F.lit(feed.source).alias("source_dataset"),
-            surplus.alias("surplus"),
-            F.btrim(ragged, F.lit("\r\n")).alias("record"),
+
+
+def _place() -> Column:
+    return F.struct("range_start", "line_no")
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _range_starts(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per range: whether it begins `inside` quotes, the record `begun` before it, and its file's header.
+
+    `unclosed` is the place of the file's last record if that never closes its quotes.
+    """
+    filled = ~F.col("line").isin("", "\r")
+    summaries = lines.groupBy(*_RANGE).agg(
+        *(F.max_by(case, "line_no").alias(case) for case in ("if_outside", "if_inside")),
+        F.max(F.when(F.col("begins_if_outside"), _place())).alias("last_if_outside"),
+        F.max(F.when(F.col("begins_if_inside"), _place())).alias("last_if_inside"),
+        F.min(F.when(filled, F.struct(_place().alias("place"), "line"))).alias("first"),
+    )
+    in_order = Window.partitionBy("file_id").orderBy("range_start")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = F.when(F.col("inside"), F.col("last_if_inside")).otherwise(F.col("last_if_outside"))
+    starts = (
+        _chained(summaries, in_order)
+        .withColumn("inside", F.lag("if_outside", default=False).over(in_order))
+        .select(
+            *_RANGE,
+            "inside",
+            F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("begun"),
+            F.when(F.last("if_outside").over(whole_file), F.max(last).over(whole_file)).alias("unclosed"),
+            F.min("first").over(whole_file).alias("header"),
         )
     )
+    return with_layout(starts, split_fields(_without_return(F.col("header.line"))), F.lit(list(feed.headers)))
+
+
+def read_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The records of the CSV file, folder or pattern at `path`, in the same form as `parse_deliveries` gives.
+
+    A file's first filled line is its header. Quoted line breaks stay exactly as they are. A quote that is
+    never closed is ordinary text, so it can't swallow the rest of a file.
+    """
+    in_order = Window.partitionBy(*_RANGE).orderBy("line_no")
+    lines = (
+        _chained(_lines(spark, path), in_order)
+        .withColumn("begins_if_outside", ~F.lag("if_outside", default=False).over(in_order))
+        .withColumn("begins_if_inside", ~F.lag("if_inside", default=True).over(in_order))
+    )
+
+    def settled(prefix: str) -> Column:
+        return F.when(F.col("inside"), F.col(f"{prefix}if_inside")).otherwise(F.col(f"{prefix}if_outside"))
+
+    begins, goes_on = settled("begins_"), settled("")
+    latest_begin = F.max(F.when(begins, _place())).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = (
+        lines.join(_range_starts(lines, feed).hint("merge"), _RANGE)
+        .withColumn("record_place", F.coalesce(latest_begin, "begun"))
+        .filter(F.col("record_place") != F.col("header.place"))
+    )
+    stands_alone = begins & ~goes_on | F.col("record_place").eqNullSafe(F.col("unclosed"))
+    layout = ["file_id", "width", "positions"]
+    pieces = F.sort_array(F.collect_list(F.struct("range_start", "line_no", "line")))["line"]
+    joined = placed.filter(~stands_alone).groupBy(*layout, "record_place").agg(F.array_join(pieces, "\n").alias("line"))
+    texts = placed.filter(stands_alone).select(*layout, "line").unionByName(joined.drop("record_place"))
+    records = texts.withColumns({"record": _without_return(F.col("line")), "source_dataset": F.lit(feed.source)})
+    return parse_records(records.filter(F.col("record") != ""))
