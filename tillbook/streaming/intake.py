@@ -48,7 +48,7 @@ class LineRouter(StreamJob):
         self.outputs = BatchLog(spark, f"{folder}/lines", _ROUTED_LINES, split_by="route")
 
     def writers(self, raw_lines: DataFrame) -> list[DataStreamWriter]:
-        routed = route_lines(clean_lines(remember_raw(standardise(raw_lines, self.feed))))
+        routed = route_lines(clean_lines(remember_raw(standardise(raw_lines, self.feed)), feeds=[self.feed]))
         payload = F.when(F.col("route") == REJECTED, raw_payload())
         return [self._each_batch("lines", routed.withColumn("raw_payload", payload), self.outputs.put)]
 

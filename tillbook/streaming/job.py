@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.concurrency import concurrently
 from tillbook.streaming.sinks import KeyedTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -42,7 +43,7 @@ class StreamJob(ABC):
     partitions. Every batch commits each of them, so far more than the cluster has cores slow it down.
     """
 
-    # After this many batches, the changes to a job's `current` table are merged into it.
+    # After this many batches, the changes to a job's keyed tables are merged into them.
     compact_every = 32
     # The table of one row per key that the job keeps up to date, if it has one.
     current: KeyedTable | None = None
@@ -59,6 +60,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        """The tables whose changes the job has to merge from time to time."""
+        return [self.current] if self.current else []
+
     def start(
         self, *streams: DataFrame, every: str = "1 minute", partitions: int | None = None
     ) -> list[StreamingQuery]:
@@ -74,14 +79,14 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        if compact and self.current:
-            self.current.compact()
+        if compact:
+            concurrently(self.spark, [table.compact for table in self.keyed_tables()])
 
     def _launch(
         self, streams: Sequence[DataFrame], partitions: int | None, **trigger
     ) -> list[StreamingQuery]:
-        if self.current:
-            self.current.recover()
+        for table in self.keyed_tables():
+            table.recover()
         writers = self.writers(*streams)
         with _starting_with(self.spark, partitions):
             return [writer.trigger(**trigger).start() for writer in writers]
@@ -92,8 +97,9 @@ class StreamJob(ABC):
         """A query that hands each batch of `rows`, and its number, to `apply`."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if self.current and batch_id > 0 and batch_id % self.compact_every == 0:
-                self.current.compact(before_batch=batch_id)
+            if batch_id > 0 and batch_id % self.compact_every == 0:
+                for table in self.keyed_tables():
+                    table.compact(before_batch=batch_id)
             apply(batch, batch_id)
 
         progress = f"{self.folder}/progress/{name}"

@@ -13,6 +13,7 @@ from tillbook.warehouse.layout import MIN_ROWS_PER_FILE
 
 # With files of the usual size, this leaves each state store a few gigabytes at most.
 FILES_PER_STATE_PARTITION = 16
+FILES_PER_BATCH = 256
 
 
 def _batch_size(file_count: int, batches: int) -> int:
@@ -21,10 +22,10 @@ def _batch_size(file_count: int, batches: int) -> int:
     return size if size * (batches - 1) < file_count else max(1, size - 1)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
-    """All rows of a data folder's table as a stream of about `batches` batches, in no particular order.
+def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int, files_per_batch: int) -> DataFrame:
+    """All rows of a data folder's table as a stream of at least `batches` batches, in no particular order.
 
-    A batch is a number of whole files, so a table with too few is first copied into smaller ones.
+    A batch is at most `files_per_batch` whole files. A table with too few is first copied into smaller ones.
     """
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(rows.inputFiles()) < batches:
@@ -33,14 +34,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
         tasks = min(spark.sparkContext.defaultParallelism, 1 + rows_per_batch // MIN_ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = _batch_size(len(rows.inputFiles()), batches)
+    files_per_batch = min(files_per_batch, _batch_size(len(rows.inputFiles()), batches))
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = 3) -> DataFrame:
-    """Stream the named tables, one per input of `job`, through it to their end, and return its result."""
+def replay(
+    job: StreamJob, data_dir: str, *tables: str, batches: int = 3, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the named tables, one per input of `job`, through it to their end, and return its result.
+
+    A larger table takes more than `batches` batches, since none gets over `files_per_batch` files of it.
+    """
     spark = job.spark
-    streams = concurrently(spark, [partial(stream_table, spark, data_dir, name, batches) for name in tables])
+    stream = partial(stream_table, spark, data_dir, batches=batches, files_per_batch=files_per_batch)
+    streams = concurrently(spark, [partial(stream, name) for name in tables])
     file_count = sum(len(read_table(spark, data_dir, name).inputFiles()) for name in tables)
     partitions = max(spark.sparkContext.defaultParallelism, file_count // FILES_PER_STATE_PARTITION)
     job.catch_up(*streams, compact=True, partitions=partitions)

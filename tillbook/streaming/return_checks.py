@@ -17,37 +17,45 @@ from tillbook.schemas import TEXT, TIME, extended, schema_of
 from tillbook.sources.scratch import new_folder, short_lived
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
-from tillbook.streaming.sinks import BatchLog, KeyedTable
+from tillbook.streaming.sinks import KeyedTable
 from tillbook.warehouse.store import stack_facts
 
 RETURN_PERIOD = timedelta(hours=720)
 
 _MOMENT = schema_of(customer_id=TEXT, product_code=TEXT, invoice_date_utc=TIME)
-_PURCHASES = extended(_MOMENT, units_bought=IntegerType())
+_PURCHASES = extended(_MOMENT, stored_id=LongType(), units_bought=IntegerType(), month=DateType())
 _RETURNS = extended(_MOMENT, return_id=LongType(), quantity_returned=IntegerType())
 _CHECKS = extended(
     _RETURNS, sale_count=LongType(), units_bought=LongType(), covered=BooleanType(), month=DateType()
 )
 
 
-def _first_month(rows: DataFrame) -> date | None:
-    return rows.agg(F.min(month_of())).first()[0]
+def _months_reached(rows: DataFrame, before: timedelta, after: timedelta) -> list[date]:
+    """The months that overlap the time from `before` until `after` any of `rows`."""
+    first, last = (F.trunc(F.to_date(F.col("invoice_date_utc") + shift), "month") for shift in (-before, after))
+    months = F.transform(F.sequence(F.lit(0), F.months_between(last, first).cast("int")), lambda n: F.add_months(first, n))
+    return [month for (month,) in rows.select(F.explode(months)).distinct().collect()]
 
 
 class ReturnChecks(StreamJob):
     """Keeps each identified return in `checks`, with the units bought in the `period` before it.
 
     A stream-stream join would pair every return with every matching sale and hold both in state for ever.
-    Instead, purchases are appended to a table, and each batch counts only for its own returns and for
+    Instead, purchases are kept in a table by month, and each batch counts only for its own returns and for
     those whose customer and product got a new sale.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = RETURN_PERIOD):
         super().__init__(spark, folder)
         self.period = period
-        self.purchases = BatchLog(spark, f"{folder}/purchases", _PURCHASES)
+        self.purchases = KeyedTable(
+            spark, f"{folder}/purchases", _PURCHASES, ["stored_id"], "month", partitioned_changes=True
+        )
         self.current = KeyedTable(spark, f"{folder}/checks", _CHECKS, ["return_id"], "month")
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        return [self.current, self.purchases]
+
     def writers(self, sales: DataFrame, returns: DataFrame) -> list[DataStreamWriter]:
         facts = identified(stack_facts(sales, returns))
         needed = facts.select("fact", "stored_id", *_MOMENT.names, "quantity")
@@ -62,28 +70,28 @@ class ReturnChecks(StreamJob):
         with short_lived(self.spark) as keep:
             outdated, arrived = concurrently(
                 self.spark,
-                [lambda: self._take_in(sales, batch_id), lambda: keep(returns.toDF(*_RETURNS.names))],
+                [lambda: self._take_in(keep(sales), batch_id), lambda: keep(returns.toDF(*_RETURNS.names))],
             )
             unchecked = keep(outdated.unionByName(arrived).distinct())
-            counted = with_nearby_totals(unchecked, self._purchases_for(unchecked), self.period, keep=keep)
+            purchases = self.purchases_for(unchecked, batch_id)
+            counted = with_nearby_totals(unchecked, purchases, self.period, keep=keep)
             covered = F.col("units_bought") >= F.col("quantity_returned")
             self.current.put(counted.withColumns({"covered": covered, "month": month_of()}), batch_id)
 
     def _take_in(self, sales: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's `sales`, and give the returns checked so far that they might match."""
-        self.purchases.put(sales, batch_id)
-        bought = self.purchases.read(batch_id)
-        not_earlier = F.col("month") >= _first_month(bought)
-        checks = self.current.find(
-            lambda rows: sharing_keys(rows.filter(not_earlier), bought, PURCHASE_KEY), batch_id
-        )
+        self.purchases.put(sales.withColumn("month", month_of()), batch_id)
+        is_near = F.col("month").isin(_months_reached(sales, timedelta(0), self.period))
+        checks = self.current.find(lambda rows: sharing_keys(rows.filter(is_near), sales, PURCHASE_KEY), batch_id)
         return checks.select(*_RETURNS.names)
 
-    def _purchases_for(self, returns: DataFrame) -> DataFrame:
-        """The purchases so far that might match `returns`."""
-        is_recent = F.col("invoice_date_utc") >= F.lit(_first_month(returns)).cast(TIME) - self.period
-        purchases = sharing_keys(self.purchases.read().filter(is_recent), returns, PURCHASE_KEY)
-        return purchases.withColumn("sale_count", F.lit(1))
+    def purchases_for(self, returns: DataFrame, batch_id: int) -> DataFrame:
+        """The purchases up to a batch that might match `returns`. Only the months they can reach are read."""
+        is_near = F.col("month").isin(_months_reached(returns, self.period, timedelta(0)))
+        purchases = self.purchases.find(
+            lambda rows: sharing_keys(rows.filter(is_near), returns, PURCHASE_KEY), batch_id + 1
+        )
+        return purchases.drop("stored_id", "month").withColumn("sale_count", F.lit(1))
 
 
 def stream_return_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ class KeyedTable:
     `<path>_changes`, `read` lays those changes over the table, and `compact` now and then merges them in.
 
     The key must determine the partition. A key's current row is its latest one, or its first by `order`.
+    With `partitioned_changes`, a batch writes more files, but `find` can skip partitions of the changes too.
     """
 
     def __init__(
@@ -50,10 +51,12 @@ class KeyedTable:
         key: Sequence[str],
         partition_column: str | None = None,
         order: Sequence[Column] = (),
+        partitioned_changes: bool = False,
     ):
         self.table = Table(spark, path, schema, key, partition_column).create()
         change_schema = extended(schema, removed=BooleanType(), batch_id=LongType())
-        self.changes = Table(spark, f"{path}_changes", change_schema, key).create()
+        change_partition = partition_column if partitioned_changes else None
+        self.changes = Table(spark, f"{path}_changes", change_schema, key, change_partition).create()
         self.order = [*order, F.desc("batch_id"), F.asc("removed")]
 
     def put(self, rows: DataFrame, batch_id: int, removing: DataFrame | None = None) -> None:
@@ -86,7 +89,7 @@ class KeyedTable:
         final = self.changes.read().filter(is_final)
         if changed := self.table.partitions_of(final):
             self.table.replace(self._current(self._versions(self.table.read(changed), final)), changed)
-            self.changes.replace(self.changes.read().filter(~is_final))
+            self.changes.replace(self.changes.read().filter(~is_final), changed)
 
     def recover(self) -> None:
         """Finish a compaction that was cut short."""
