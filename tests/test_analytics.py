@@ -18,7 +18,7 @@ from tests.support import (
     write_data_folder,
 )
 from tillbook.analytics import baskets
-from tillbook.analytics.centrality import copurchase_rank
+from tillbook.analytics.centrality import copurchase_rank, product_centrality
 from tillbook.analytics.duplicates import relisted_products
 from tillbook.analytics.returns import allocate_returns_to_sales
 from tillbook.operators import joins
@@ -31,7 +31,6 @@ from tillbook.sources.tables import read_table
 def tiny_blocks(monkeypatch):
     """Make small groups take the paths meant for huge ones."""
     monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 3)
-    monkeypatch.setattr(baskets, "LARGE_BASKET", 4)
 
 
 def invoice_of(row: dict) -> tuple:
@@ -107,6 +106,29 @@ def test_a_giant_invoice_counts_without_being_paired(spark, tmp_path):
     assert values(rules, "product_code", "other_code", "together") == [("1", "2", 5), ("2", "1", 5)]
 
 
+def generated_sales(spark, lines: int, invoice: str, code: str):
+    """Sale lines numbered by `id`, whose invoice number and code are SQL expressions of it."""
+    fixed = "TIMESTAMP_NTZ '2023-06-01 12:00' AS invoice_date_utc", "'data_csv' AS source_dataset"
+    return spark.range(lines).selectExpr(f"string({invoice}) AS invoice_no", f"string({code}) AS product_code", *fixed)
+
+
+def test_ten_giant_invoices_of_frequent_products_are_not_paired(spark):
+    giants = generated_sales(spark, 200_000, "-1 - id % 10", "id")
+    # Four small invoices per product. Its partner changes each time, but for the first hundred products.
+    partner = "id % 100000 + if(id % 100000 < 100, 0, id div 100000)"
+    small = (generated_sales(spark, 400_000, "id", code) for code in ("id % 100000", f"100000 + {partner}"))
+    rules = baskets.pair_rules(giants.union(next(small)).union(next(small)))
+    pairs = [(str(number), str(100_000 + number)) for number in range(100)]
+    expected = sorted((*codes, 5) for pair in pairs for codes in (pair, pair[::-1]))
+    assert values(rules, "product_code", "other_code", "together") == expected
+
+
+def test_two_equal_giant_invoices_are_merged_once(spark):
+    scores = product_centrality(generated_sales(spark, 200_000, "id % 2", "id div 2"))
+    summary = scores.selectExpr("count(*)", "collect_set(neighbours)", "min(score)", "max(score)").first()
+    assert summary == (100_000, [99_999], pytest.approx(1e-5), pytest.approx(1e-5))
+
+
 def test_similar_names_of_every_length_are_found(spark, tmp_path):
     rng = random.Random(0)
     names = []

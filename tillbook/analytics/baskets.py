@@ -1,27 +1,26 @@
 """Products that are bought together.
 
 Counts are exact, yet a basket's combinations are never listed in full. A set grows only from sets already
-known to be frequent, the largest invoices are only asked whether they hold a set, and any other large
-invoice is cut into tiles.
+known to be frequent, its outsized invoices are only asked whether they hold a candidate, and any other
+large invoice is cut into tiles.
 """
 
 import math
+import sys
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import concurrently
 from tillbook.functions.numbers import share
 from tillbook.operators.joins import block_count, lookup, tiled_join
 from tillbook.schemas import INVOICE_KEY
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Keep, materialize, short_lived
 from tillbook.sources.tables import read_table
 
 MIN_INVOICES = 5
-LARGE_BASKET = 64
-_MASK_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -55,51 +54,80 @@ class Baskets:
         return cls(items, invoices.select("invoice", "size"), products)
 
 
-def _single_products(baskets: Baskets, min_invoices: int) -> DataFrame:
-    """Where frequent products occur outside the largest invoices, with a `mask` of those that hold them.
+def _cutoffs(occurrences: DataFrame, members: list[str], min_invoices: int) -> DataFrame:
+    """The sets that can still grow, each with the `cutoff` size from which its invoices are set `aside`.
 
-    Fewer than `min_invoices` invoices are set apart like this, so every frequent set still occurs in one of
-    the others. It is found there, and the masks of its products give the rest of its count.
+    Invoices are set aside if each is larger than all the set's smaller ones together, for then asking them
+    about candidates costs less than pairing them. They are fewer than `min_invoices`, so every frequent
+    extension still turns up in one of the others.
     """
-    largest = baskets.invoices.filter(F.col("size") > LARGE_BASKET).orderBy(F.desc("size"))
-    set_apart = [row.invoice for row in largest.take(min(min_invoices - 1, _MASK_BITS))]
-    place = F.array_position(F.lit(set_apart).cast("array<bigint>"), F.col("invoice"))
-    items = baskets.items.withColumn("place", place.cast("int"))
-    mask = F.expr("bit_or(shiftleft(1L, place - 1))").alias("mask")
-    frequent = (
-        baskets.products.filter(F.col("support") >= min_invoices)
-        .join(items.filter("place > 0").groupBy("product").agg(mask), "product", "left")
-        .select("product", F.coalesce("mask", F.lit(0)).alias("mask"))
-    )
-    return lookup(items.filter("place = 0 AND size > 1"), materialize(frequent), ["product"], "inner").select(
-        "invoice", block_count(F.col("size")).alias("blocks"), F.col("product").alias("item_1"), "mask"
+    size, invoices = F.col("size"), F.col("count")
+    by_size = Window.partitionBy(*members).orderBy(size)
+    smaller = F.sum(size * invoices).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    from_here = F.sum(invoices).over(by_size.rowsBetween(0, Window.unboundedFollowing))
+    return (
+        occurrences.groupBy(*members, size)
+        .count()
+        .withColumn("aside", F.when((size > smaller) & (from_here < min_invoices), from_here))
+        .groupBy(*members)
+        .agg(
+            F.sum(invoices).alias("support"),
+            F.min(F.when(F.col("aside") > 0, size).otherwise(sys.maxsize)).alias("cutoff"),
+            F.zeroifnull(F.max("aside")).alias("aside"),
+        )
+        .filter(F.col("support") >= min_invoices)
+        .drop("support")
     )
 
 
+def _grow(
+    occurrences: DataFrame, members: list[str], min_invoices: int, keep: Keep, is_last: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent sets of `members` and where they occur, from the `occurrences` of those with one less."""
+    *prefix, last, added = members
+    group, smaller_set = ["invoice", *prefix], [*prefix, last]
+    sizes = occurrences.groupBy(*group).agg(F.count("*").alias("size")).filter(F.col("size") > 1)
+    sized = keep(lookup(occurrences, sizes, group, "inner"))
+    planned = lookup(sized, keep(_cutoffs(sized, smaller_set, min_invoices)), smaller_set, "inner")
+
+    # Of a candidate's two halves, the one with the lower cutoff knows all the invoices that weren't paired.
+    plan = F.struct("cutoff", "aside", F.col(last).alias("asker")).alias("plan")
+    paired = planned.filter("size < cutoff").select(*group, last, plan, block_count(F.col("size")).alias("blocks"))
+    partners = paired.withColumnsRenamed({last: added, "plan": "other_plan"})
+    met = tiled_join(paired, partners, group, last, added).filter(F.col(last) < F.col(added))
+    met = met.withColumn("plan", F.least("plan", "other_plan")).select("invoice", *members, "plan.aside", "plan.asker")
+    met = met if is_last else keep(met)
+    counts = met.groupBy(*members, "aside", "asker").count()
+    candidates = keep(counts.filter(F.col("count") + F.col("aside") >= min_invoices))
+
+    unpaired = planned.filter("size >= cutoff").select(*group, F.col(last).alias("asker"))
+    other_half = F.when(F.col("asker") == F.col(last), F.col(added)).otherwise(F.col(last))
+    questions = lookup(candidates.filter("aside > 0"), unpaired, [*prefix, "asker"], "inner")
+    held = sized.select(*group, F.col(last).alias("other"))
+    answers = lookup(questions.withColumn("other", other_half), held, [*group, "other"], "left_semi")
+    confirmed = keep(answers.select("invoice", *members))
+
+    parts = candidates.select(*members, "count").union(confirmed.select(*members, F.lit(1)))
+    totals = parts.groupBy(*members).agg(F.sum("count").alias("invoice_count"))
+    found = materialize(totals.filter(F.col("invoice_count") >= min_invoices))
+    return found, lookup(confirmed.union(met.select("invoice", *members)), found, members, "left_semi")
+
+
 def frequent_sets(baskets: Baskets, min_invoices: int, max_size: int) -> list[DataFrame]:
     """For each size from 2 to `max_size`, the sets (item_1, item_2, ...) that `min_invoices` invoices hold.
 
     Two frequent sets on one invoice that differ only in their last product make a candidate. Rare products
     come first in a set, so a product that is on most invoices is never the common part of many candidates.
     """
-    occurrences = _single_products(baskets, min_invoices)
-    common_mask = F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask")
-    invoice_count = (F.count("*") + F.bit_count(F.max("mask"))).alias("invoice_count")
-    found = []
-    for size in range(2, max_size + 1):
-        members = [f"item_{place}" for place in range(1, size + 1)]
-        *prefix, last, added = members
-        partners = occurrences.withColumnsRenamed({last: added, "mask": "added_mask"})
-        candidates = (
-            tiled_join(occurrences, partners, ["invoice", *prefix], last, added)
-            .filter(F.col(last) < F.col(added))
-            .select("invoice", "blocks", *members, common_mask)
-        )
-        counted = candidates.groupBy(*members).agg(invoice_count)
-        found.append(materialize(counted.filter(F.col("invoice_count") >= min_invoices)))
-        if size < max_size:
-            occurrences = materialize(lookup(candidates, found[-1], members, "left_semi"))
-    return found
+    frequent = baskets.products.filter(F.col("support") >= min_invoices)
+    items = lookup(baskets.items.filter(F.col("size") > 1), frequent, ["product"], "left_semi")
+    occurrences, levels = items.select("invoice", F.col("product").alias("item_1")), []
+    with short_lived(items.sparkSession) as keep:
+        for size in range(2, max_size + 1):
+            members = [f"item_{place}" for place in range(1, size + 1)]
+            found, occurrences = _grow(keep(occurrences), members, min_invoices, keep, size == max_size)
+            levels.append(found)
+    return levels
 
 
 def pair_rules(sales: DataFrame, min_invoices: int = MIN_INVOICES) -> DataFrame:

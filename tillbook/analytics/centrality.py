@@ -12,36 +12,44 @@ from pyspark.sql import functions as F
 from tillbook.analytics.baskets import Baskets
 from tillbook.concurrency import concurrently
 from tillbook.operators.joins import lookup, salted_join
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import latest_only, materialize
 from tillbook.sources.tables import read_table
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """For each product, the exact number of others that share an invoice with it.
 
-    A product's largest invoice simply contributes its size, so one giant invoice costs nothing extra. What
-    the product's other invoices add is found by OR-ing their bitmaps, 64 products to a word.
+    Invoices are bitmaps of 64 products to a word. A product's `core` is its largest invoice and those of
+    comparable size. Their bitmaps are OR-ed once for all products with the same core, so giant invoices cost
+    their lines and not their pairs. Only what the product's smaller invoices add is found for it alone.
     """
-    items = baskets.items
     bits = F.expr("bit_or(shiftleft(1L, int(product & 63)))").alias("bits")
-    word = F.shiftright("product", 6).alias("word")
-    words = materialize(items.groupBy("invoice", word).agg(bits))
-    largest = materialize(
-        items.groupBy("product").agg(F.max_by("invoice", "size").alias("main"), F.max("size").alias("most"))
+    words = materialize(baskets.items.groupBy("invoice", F.shiftright("product", 6).alias("word")).agg(bits))
+    largest = baskets.items.groupBy("product").agg(F.max(F.struct("size", "invoice")).alias("largest"))
+    is_core = (F.col("invoice") == F.col("largest.invoice")) | (F.pow("size", 2) > 64 * F.col("largest.size"))
+    items = materialize(lookup(baskets.items, largest, ["product"]).select("invoice", "product", is_core.alias("is_core")))
+    core_items = items.filter("is_core")
+    core = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "invoice")) for seed in range(2)))
+    cores = materialize(core_items.groupBy("product").agg(core.alias("core")))
+
+    samples = core_items.join(cores.groupBy("core").agg(F.min("product").alias("product")), "product")
+    in_core = materialize(
+        salted_join(samples, words, ["invoice"], "product").groupBy("core", "word").agg(F.bit_or("bits").alias("bits"))
     )
-    other_items = lookup(items, largest, ["product"]).filter(F.col("invoice") != F.col("main"))
+    core_sizes = in_core.groupBy("core").agg(F.sum(F.bit_count("bits")).alias("in_core"))
+    other_items = lookup(items.filter("NOT is_core"), cores, ["product"])
     elsewhere = (
         salted_join(other_items, words, ["invoice"], "product")
-        .groupBy("product", F.col("main").alias("invoice"), "word")
+        .groupBy("product", "core", "word")
         .agg(F.bit_or("bits").alias("met"))
     )
     added = (
-        lookup(elsewhere, words, ["invoice", "word"])
+        lookup(elsewhere, in_core, ["core", "word"])
         .groupBy("product")
         .agg(F.expr("sum(bit_count(met & ~coalesce(bits, 0)))").alias("added"))
     )
-    neighbours = F.col("most") - 1 + F.coalesce("added", F.lit(0))
-    return largest.join(added, "product", "left").select("product", neighbours.alias("neighbours"))
+    neighbours = (F.col("in_core") - 1 + F.zeroifnull("added")).alias("neighbours")
+    return lookup(cores, core_sizes, ["core"]).join(added, "product", "left").select("product", neighbours)
 
 
 def _pass_on(ranks: DataFrame, items: DataFrame, damping: float) -> DataFrame:
@@ -85,11 +93,12 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0005
     best_momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
     momentum, moved = 0.0, math.inf if linked else 0.0
     last_rank, rank, next_rank = F.col("last_rank"), F.col("rank"), F.col("next_rank")
+    keep = latest_only()
     while moved > tolerance:
         stepped = _pass_on(ranks, shared_items, damping).withColumns(
             {"last_rank": rank, "rank": next_rank + momentum * (next_rank - last_rank)}
         )
-        ranks = materialize(stepped.select(*ranks.columns))
+        ranks = keep(stepped.select(*ranks.columns))
         moved_before, (moved,) = moved, ranks.agg(F.max(F.abs(next_rank - last_rank))).first()
         if moved > moved_before * math.sqrt(best_momentum):
             momentum = best_momentum
