@@ -81,7 +81,7 @@ def test_frequent_products(spark, data_dir, lines_by_source):
 
 def test_a_feed_without_frequent_codes_still_gets_ten(spark):
     lines = spark.range(5_000).withColumns({"source_dataset": F.lit("flat"), "product_code": F.hex("id")})
-    found = values(estimates.frequent_codes(lines, tracked=16), "rank_no", "estimated_lines")
+    found = values(estimates.frequent_codes(lines), "rank_no", "estimated_lines")
     assert found == [(rank, 1) for rank in range(1, 11)]
 
 

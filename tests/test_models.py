@@ -1,7 +1,7 @@
 """Models are judged on outcomes that they never saw, and must not learn from them."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import islice
 
 import numpy as np
@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    AS_IF_LARGE,
     assert_same_rows,
     frame,
     read_rows,
@@ -111,6 +112,15 @@ def test_the_forecast_reports_later_sales_without_learning_from_them(spark, requ
     assert all(0 <= row["forecast_lines"] < np.inf for row in found)
 
 
+@pytest.mark.parametrize("days, ratio", [(448, 3.0), (447, 3.0), (400, 2.7), (300, 1.0)])
+def test_last_year_s_season_counts_as_far_as_the_history_reaches(spark, days, ratio):
+    start = datetime(2023, 12, 18)
+    sold = [start - timedelta(days=ago) for ago in [*range(1, days + 1), *[*range(323, 379)] * 2] if ago <= days]
+    sales = frame(spark, schemas.SALES, sale_rows(*({"invoice_date_utc": time} for time in sold)))
+    forecast = records(forecast_demand(sales, frame(spark, schemas.PRODUCTS, []), start.date()))
+    assert [row["forecast_lines"] for row in forecast] == pytest.approx([ratio] * 28, rel=0.05)
+
+
 def test_customer_clusters_are_tight_and_settled(spark, large_dir):
     customers = pd.DataFrame(records(cluster_customers(spark, large_dir)))
     logs = np.log1p(customers[["recency_days", "invoice_count", "gross_revenue"]].astype(float).clip(lower=0))
@@ -165,6 +175,12 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
     assert sum(code in later[customer] for customer, _, code, _ in found) > baseline_hits
 
 
+def test_recommendations_are_the_same_however_the_rows_are_dealt(spark, sample_dir, settings):
+    first = records(recommend_products(spark, sample_dir))
+    settings({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"})
+    assert_same_rows(records(recommend_products(spark, sample_dir)), first)
+
+
 def test_recommendations_stop_when_candidates_run_out(spark, awkward_dir):
     assert checked_recommendations(spark, awkward_dir, purchases_around_october(awkward_dir)[0])
 

@@ -7,14 +7,12 @@ from tillbook.functions.dates import month_of
 from tillbook.operators.dedup import top_per_key
 from tillbook.plans.transform import clean_feed_lines
 from tillbook.schemas import BUSINESS_KEY, DAILY_SOURCE, HISTORY_SOURCE, INVOICE_KEY, UNKNOWN
-from tillbook.sources.scratch import materialize, new_folder, write_dataset
+from tillbook.sources.scratch import new_folder, write_dataset
 from tillbook.sources.tables import read_table
 
 # 2^14 registers give a standard error of 0.8%, and 2^15 theta entries one of 0.6%.
 HLL_LOG_SIZE = 14
 THETA_LOG_SIZE = 15
-# A frequency is off by at most 3.5 in this many lines.
-TRACKED_CODES = 16_384
 # A quantile's position is off by at most 1 in this many tickets.
 QUANTILE_ACCURACY = 10_000
 
@@ -63,24 +61,18 @@ def ticket_quantiles(sales: DataFrame) -> DataFrame:
     )
 
 
-def frequent_codes(lines: DataFrame, top: int = 10, tracked: int = TRACKED_CODES) -> DataFrame:
-    """The `top` most frequent codes in each source's cleaned lines, from a frequent-items sketch.
+def frequent_codes(lines: DataFrame, top: int = 10) -> DataFrame:
+    """The `top` most frequent codes in each source's cleaned lines.
 
-    The sketch names only codes that stand out from its error. A source with too few of those is counted
-    exactly instead.
+    Each task's summary is simply its count per code, which is no larger than the catalog and has no error.
+    A frequent-items sketch would be smaller, but names no code at all where none stands out.
     """
     coded = lines.filter(F.col("product_code") != "")
-    leaders = F.expr(f"approx_top_k(product_code, {top}, {tracked})").alias("leaders")
-    summaries = materialize(coded.groupBy("source_dataset").agg(leaders, F.count("*").alias("total_lines")))
-    is_full = F.size("leaders") == top
-    flat_sources = [row.source_dataset for row in summaries.filter(~is_full).collect()]
-    sketched = summaries.filter(is_full).select("source_dataset", F.inline("leaders"))
-    flat = coded.filter(F.col("source_dataset").isin(flat_sources))
-    counted = flat.groupBy("source_dataset", "product_code").count()
-    estimates = counted.union(sketched).withColumnRenamed("count", "estimated_lines")
+    counts = coded.groupBy("source_dataset", "product_code").agg(F.count("*").alias("estimated_lines"))
+    totals = counts.groupBy("source_dataset").agg(F.sum("estimated_lines").alias("total_lines"))
     return (
-        top_per_key(estimates, ["source_dataset"], [F.desc("estimated_lines"), "product_code"], top)
-        .join(summaries, "source_dataset")
+        top_per_key(counts, ["source_dataset"], [F.desc("estimated_lines"), "product_code"], top)
+        .join(totals, "source_dataset")
         .select("source_dataset", "rank_no", "product_code", "estimated_lines", "total_lines")
     )
 

@@ -12,16 +12,23 @@ from tillbook.concurrency import concurrently
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
+POINTS_PER_TASK = 250_000
+
 _MEASURES = ("recency_days", "invoice_count", "gross_revenue")
 
 
 def with_clusters(
-    rows: DataFrame, point: Column, count: int, starts: int, max_steps: int, tolerance: float
+    rows: DataFrame, key: str, point: Column, count: int, starts: int, max_steps: int, tolerance: float
 ) -> DataFrame:
-    """Add the `cluster` of each row's `point`, an array of numbers, from the best of several `starts`."""
-    if rows.isEmpty():
+    """Add the `cluster` of each row's `point`, an array of numbers, from the best of several `starts`.
+
+    The starts are drawn by position, so rows are first arranged by their unique `key`: every run draws alike.
+    """
+    size = rows.count()
+    if not size:
         return rows.withColumn("cluster", F.lit(0))
-    points = rows.withColumn("features", array_to_vector(point))
+    arranged = rows.repartition(1 + size // POINTS_PER_TASK, key).sortWithinPartitions(key)
+    points = arranged.withColumn("features", array_to_vector(point))
     fits = [
         partial(KMeans(k=count, seed=seed, maxIter=max_steps, tol=tolerance).fit, points)
         for seed in range(starts)
@@ -36,7 +43,9 @@ def behaviour_segments(sales: DataFrame, count: int = 5) -> DataFrame:
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
     moments = customers.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     scaled = [(value - mean) / sigma if sigma else F.lit(0.0) for value, (mean, sigma) in zip(logs, moments)]
-    return with_clusters(customers, F.array(*scaled), count, starts=3, max_steps=100, tolerance=0.005)
+    return with_clusters(
+        customers, "customer_id", F.array(*scaled), count, starts=3, max_steps=100, tolerance=0.005
+    )
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:

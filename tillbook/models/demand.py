@@ -25,7 +25,8 @@ SEASON_DAYS = 14
 def _shop_factors(history: DataFrame, first_offset: int) -> DataFrame:
     """For each coming day, the shop's expected lines as a multiple of its mean over the last `LEVEL_DAYS`.
 
-    `offset` counts days from the forecast's start. Without a full year behind the level, the season is flat.
+    `offset` counts days from the forecast's start. Days of last year that lie before the history count as
+    average ones, so the season fades out evenly as the history gets shorter.
     """
     offset, lines = F.col("offset"), F.col("lines")
     weekday = F.pmod(offset, F.lit(7)).alias("weekday")
@@ -36,13 +37,19 @@ def _shop_factors(history: DataFrame, first_offset: int) -> DataFrame:
     weights = whole_weeks.groupBy(weekday).agg(F.sum(lines).alias("weekday_lines"))
     weight = F.coalesce(7 * F.coalesce("weekday_lines", F.lit(0)) / weekly, F.lit(1.0))
 
-    has_full_year = first_offset <= -YEAR_DAYS - LEVEL_DAYS
-    year_ago = shop.withColumn("offset", offset + YEAR_DAYS).filter(F.lit(has_full_year))
-    level_then = year_ago.filter(offset.between(-LEVEL_DAYS, -1)).agg(F.sum(lines) / LEVEL_DAYS).scalar()
+    usual = shop.agg(F.sum(lines) / -first_offset).scalar()
+
+    def mean_a_year_ago(known_lines: Column, first_day: Column, days: int) -> Column:
+        unknown_days = F.least(F.greatest(first_offset + YEAR_DAYS - first_day, F.lit(0)), F.lit(days))
+        return (F.zeroifnull(known_lines) + unknown_days * usual) / days
+
+    year_ago = shop.withColumn("offset", offset + YEAR_DAYS)
+    level_lines = year_ago.filter(offset.between(-LEVEL_DAYS, -1)).agg(F.sum(lines)).scalar()
+    level_then = mean_a_year_ago(level_lines, F.lit(-LEVEL_DAYS), LEVEL_DAYS)
     around = F.explode(F.sequence(offset - SEASON_DAYS // 2 + 1, offset + SEASON_DAYS // 2)).alias("offset")
-    mean_lines = (F.sum(lines) / SEASON_DAYS).alias("smoothed")
-    smoothed = year_ago.select(around, lines).groupBy("offset").agg(mean_lines)
-    season = F.coalesce(F.coalesce("smoothed", F.lit(0)) / level_then, F.lit(1.0))
+    smoothed = year_ago.select(around, lines).groupBy("offset").agg(F.sum(lines).alias("lines_around"))
+    demand_then = mean_a_year_ago(F.col("lines_around"), offset - SEASON_DAYS // 2, SEASON_DAYS)
+    season = F.coalesce(F.try_divide(demand_then, level_then), F.lit(1.0))
 
     return (
         history.sparkSession.range(HORIZON_DAYS)

@@ -5,7 +5,7 @@ product's score for a customer is the share of their segment that bought it. One
 segment, and each customer's best candidates are found exactly without scoring them against every product.
 """
 
-import math
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
@@ -22,18 +22,32 @@ from tillbook.schemas import TIME
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
-TASTE_DIMENSIONS = 16
-MAX_SEGMENTS = 32
-PURCHASES_PER_BLOCK = 2_000_000
+PURCHASES_PER_BLOCK = 500_000
 # The ranking of all customers' purchases, for those who have exhausted their own segment's.
 _EVERYONE = -1
 
 
+@dataclass(frozen=True)
+class TasteModel:
+    """The model's size and the limits of its training, none of which follows the amount of data.
+
+    Tastes have `dimensions` factors, fitted in `passes` of alternating least squares. K-means cuts them into
+    `segments`, and stops once no centre moves by `tolerance` or after `max_steps`. More segments give more
+    personal lists, as long as each still has some dozens of customers.
+    """
+
+    dimensions: int = 16
+    passes: int = 10
+    segments: int = 32
+    tolerance: float = 0.01
+    max_steps: int = 100
+
+
 def _taste_segments(
-    purchases: DataFrame, customers: DataFrame, products: DataFrame, customer_count: int
+    purchases: DataFrame, customers: DataFrame, products: DataFrame, model: TasteModel
 ) -> DataFrame:
     """The `customers` with the `cluster` of their taste."""
-    if not customer_count:
+    if purchases.isEmpty():
         return customers.withColumn("cluster", F.lit(0))
     spark = purchases.sparkSession
     users, items = concurrently(
@@ -45,14 +59,16 @@ def _taste_segments(
     )
     numbered = lookup(lookup(purchases, users, ["customer_id"]), items, ["product_code"])
     ratings = materialize(numbered.select("user", "item", F.log1p("lines").alias("rating")))
-    factoriser = ALS(rank=TASTE_DIMENSIONS, maxIter=4, implicitPrefs=True, alpha=5.0, seed=0)
-    blocks = max(spark.sparkContext.defaultParallelism, ratings.count() // PURCHASES_PER_BLOCK)
+    factoriser = ALS(rank=model.dimensions, maxIter=model.passes, implicitPrefs=True, alpha=5.0, seed=0)
+    # The starting factors depend on the blocks, so their number must not depend on the cluster.
+    blocks = 1 + ratings.count() // PURCHASES_PER_BLOCK
     tastes = factoriser.setNumBlocks(blocks).fit(ratings).userFactors
     length = F.sqrt(F.aggregate("features", F.lit(1e-12), lambda squares, value: squares + value * value))
     direction = F.transform("features", lambda value: value / F.col("length")).alias("taste")
     directions = materialize(tastes.withColumn("length", length).select(F.col("id").alias("user"), direction))
-    segments = min(MAX_SEGMENTS, max(2, math.isqrt(customer_count // 2)))
-    clustered = with_clusters(directions, F.col("taste"), segments, starts=1, max_steps=10, tolerance=0.01)
+    clustered = with_clusters(
+        directions, "user", F.col("taste"), model.segments, 1, model.max_steps, model.tolerance
+    )
     return users.join(clustered, "user").select(*customers.columns, "cluster")
 
 
@@ -89,14 +105,14 @@ def _places_to_consider(members: DataFrame, rankings: DataFrame, top: int) -> Da
     return spread(blocks, "customer_id", "block").withColumn("place", F.explode(places))
 
 
-def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
+def recommend(sales: DataFrame, top: int = 10, model: TasteModel = TasteModel()) -> DataFrame:
     """For each identified customer in `sales`, its `top` best-scoring products that they haven't bought."""
     pairs = identified(sales).groupBy("customer_id", "product_code")
     purchases = materialize(pairs.agg(F.count("*").alias("lines")))
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
     products = purchases.groupBy("product_code").agg(F.count("*").alias("buyers"))
     customer_count = customers.count()
-    members = materialize(_taste_segments(purchases, customers, products, customer_count))
+    members = materialize(_taste_segments(purchases, customers, products, model))
     rankings = materialize(_rankings(purchases, members, products, customer_count))
     candidates = (
         lookup(_places_to_consider(members, rankings, top), rankings, ["cluster", "place"], "inner")
@@ -108,7 +124,9 @@ def recommend(sales: DataFrame, top: int = 10) -> DataFrame:
     return best.select("customer_id", "rank_no", "product_code", "score")
 
 
-def recommend_products(spark: SparkSession, data_dir: str, before: date = date(2023, 10, 1)) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, before: date = date(2023, 10, 1), model: TasteModel = TasteModel()
+) -> DataFrame:
     """Recommend to each identified customer ten products that they hadn't bought `before` a date."""
     sales = read_table(spark, data_dir, "dw_sales")
-    return recommend(sales.filter(F.col("invoice_date_utc") < F.lit(before).cast(TIME)))
+    return recommend(sales.filter(F.col("invoice_date_utc") < F.lit(before).cast(TIME)), model=model)
