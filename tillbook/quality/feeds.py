@@ -118,22 +118,22 @@ def losses_by_merging(lines: DataFrame) -> DataFrame:
     """Per source and month, the valid sale lines that deduplication drops although they are no copies.
 
     An invoice can list a product twice, with another quantity or price. Those lines share a business key,
-    so of each feed's lines at most the smallest is kept, and the others' revenue is never stored.
+    so each feed keeps only its first by quantity and price. That one may itself be a return or be rejected
+    later, and the revenue of the others is never stored.
     """
     quantity, price = F.col("quantity"), F.col("unit_price")
     is_valid = F.isnotnull("invoice_no") & (F.col("product_code") != "") & (quantity > 0) & (price > 0)
-    worth = (quantity * price).cast("decimal(27,2)").alias("worth")
+    measures = {"lines": F.lit(1), "units": quantity, "worth": (quantity * price).cast("decimal(27,2)")}
+    sale = F.when(is_valid, F.struct(*(value.alias(name) for name, value in measures.items())))
+    # Within one feed, `priority_order` begins with these.
+    kept = F.min(F.struct(quantity.isNull(), quantity, price.isNull(), price, "sale"))["sale"]
     surplus = (
         clean_lines(lines)
         .select(*STORAGE_KEY, quantity, price)
         .distinct()
-        .withColumn("sale", F.when(is_valid, F.struct(quantity, price, worth)))
+        .withColumn("sale", sale)
         .groupBy(*STORAGE_KEY)
-        .agg(
-            (F.count("sale") - 1).alias("lines"),
-            (F.sum("sale.quantity") - F.min("sale")["quantity"]).alias("units"),
-            (F.sum("sale.worth") - F.min("sale")["worth"]).alias("worth"),
-        )
+        .agg(*((F.sum(f"sale.{name}") - F.zeroifnull(kept[name])).alias(name) for name in measures))
         .dropna()
         .filter(F.col("lines") > 0)
     )

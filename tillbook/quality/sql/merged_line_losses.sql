@@ -1,15 +1,14 @@
 -- The different sale lines that one feed has under one business key, apart from the one that would be kept.
--- uses: clean_feed_lines
-WITH variants AS (
-    SELECT DISTINCT source_dataset, invoice_no, product_code, invoice_date_utc, quantity, unit_price
+-- uses: clean_feed_lines, winners_by_priority
+WITH lost AS (
+    SELECT source_dataset, invoice_no, product_code, invoice_date_utc, quantity, unit_price
     FROM clean_feed_lines
     WHERE invoice_no IS NOT NULL AND product_code <> '' AND invoice_date_utc IS NOT NULL
       AND quantity > 0 AND unit_price > 0
-), lost AS (
-    FROM variants
-    QUALIFY row_number() OVER (
-        PARTITION BY source_dataset, invoice_no, product_code, invoice_date_utc ORDER BY quantity, unit_price
-    ) > 1
+    EXCEPT
+    SELECT source_dataset, invoice_no, product_code, invoice_date_utc, quantity, unit_price
+    FROM winners_by_priority
+    WHERE priority = source_dataset
 )
 SELECT source_dataset, date_trunc('month', invoice_date_utc)::DATE AS month,
        count(DISTINCT (invoice_no, product_code, invoice_date_utc)) AS merged_keys, count(*) AS lost_lines,
