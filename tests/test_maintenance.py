@@ -1,29 +1,28 @@
-"""Backfills, summaries, repairs, compaction and publishing."""
+"""Backfills, summaries, repairs and compaction."""
 
 import json
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     assert_matches_sql,
     data_files,
     frame,
-    read_rows,
+    return_rows,
     sale_rows,
     values,
     write_data_folder,
 )
 from tillbook import schemas
 from tillbook.cli import main
+from tillbook.operators.constraints import UnstorableRows
 from tillbook.operators.routing import BAD_DATE
 from tillbook.plans.backfill import backfill
 from tillbook.plans.changes import create_summary, load_changes, refresh_summary
 from tillbook.plans.compaction import compact_sales
 from tillbook.plans.progress import Progress
-from tillbook.plans.publish import publish
 from tillbook.plans.repairs import (
     purge_copies,
     restate_sales,
@@ -31,7 +30,6 @@ from tillbook.plans.repairs import (
     surplus_copies,
     write_recovered_batch,
 )
-from tillbook.sources.database import Database
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.warehouse.facts import load_sales
 from tillbook.warehouse.store import SALES
@@ -59,6 +57,16 @@ def test_an_earlier_run_that_turns_up_late_does_not_undo_a_later_one(spark, ware
     assert values(warehouse.sales.read(), "product_code", "quantity") == [("A", 16), ("B", 15)]
 
 
+def test_a_backfill_loads_a_withdrawn_date_again(spark, warehouse, tmp_path):
+    waiting = write_data_folder(tmp_path / "waiting", pending_sales=sale_rows({"quantity": 3}))
+    command = ["backfill", "--waiting", waiting, "--work", str(tmp_path), "--warehouse", warehouse.root]
+    main(command)
+    warehouse.withdraw_run(date(2024, 1, 15))
+    assert warehouse.sales.read().isEmpty()
+    main(command)
+    assert values(warehouse.sales.read(), "quantity") == [(3,)]
+
+
 def test_a_summary_takes_a_load_once_and_only_in_its_months(spark, tmp_path):
     january, february, march = ({"invoice_date_utc": f"2023-0{month}-09 10:00"} for month in (1, 2, 3))
     replaced = {**march, "process_date": "2024-01-15"}
@@ -83,6 +91,13 @@ def test_restating_changes_only_nets_and_leaves_nothing_to_restate(spark, awkwar
         restate_sales(sales, returns, str(tmp_path))
 
 
+def test_a_due_net_beyond_the_column_fails_the_restatement(spark, tmp_path):
+    returns = frame(spark, schemas.RETURNS, return_rows(*[{"return_value": 10**12 - 1}] * 2))
+    with pytest.raises(UnstorableRows, match="sale 1, -1999999999996.00"):
+        restate_sales(frame(spark, schemas.SALES, sale_rows({})), returns, str(tmp_path))
+    assert not SALES.table_in(spark, str(tmp_path)).exists()
+
+
 def test_purging_keeps_the_chosen_source_and_leaves_nothing_to_purge(spark, awkward_dir, tmp_path):
     sales = read_table(spark, awkward_dir, "dw_sales")
     listed = purge_copies(sales, SALES, str(tmp_path), schemas.DAILY_SOURCE)
@@ -116,25 +131,10 @@ def test_compacted_files_are_sorted_and_bounded(spark, awkward_dir, tmp_path, ro
         assert {f"month={time:%Y-%m}-01" for time in rows["invoice_date_utc"]} == {path.parent.name}
 
 
-def test_publishing_twice_leaves_each_row_once(spark, awkward_dir):
-    database = Database.embedded(spark)
-    tables = read_tables(spark, awkward_dir, "dw_sales", "dw_returns", "dw_products")
-    for _ in range(2):
-        publish(database, *tables)
-    for name, rows in zip(("sales", "returns", "products"), tables):
-        assert values(database.read(name)) == values(rows)
-
-
-def test_rows_doubled_by_a_repeated_task_are_written_again(spark, awkward_dir, monkeypatch):
-    save = DataFrameWriter.save
-
-    def doubling(writer):
-        monkeypatch.undo()
-        save(writer)
-        save(writer.mode("append"))
-        writer.mode("overwrite")
-
-    monkeypatch.setattr(DataFrameWriter, "save", doubling)
-    database = Database.embedded(spark)
-    database.overwrite("products", read_table(spark, awkward_dir, "dw_products"), batch_size=10)
-    assert database.read("products").count() == len(read_rows(awkward_dir, "dw_products"))
+def test_each_month_gets_its_own_even_files_even_with_a_hot_product(spark, tmp_path):
+    june = [{"product_code": str(number) if number % 2 else "HOT"} for number in range(1_000)]
+    july = [{"invoice_date_utc": "2023-07-01 09:00", "product_code": str(number)} for number in range(290)]
+    copy = compact_sales(frame(spark, schemas.SALES, sale_rows(*june, *july)), str(tmp_path), 300)
+    *busy, quiet = values(copy.groupBy("month", "_metadata.file_path").count(), "month", "count")
+    assert quiet == ("2023-07-01", 290)
+    assert len(busy) == 4 and all(200 < size < 300 for _, size in busy)

@@ -25,23 +25,29 @@ def backfill(
 ) -> None:
     """Load every `run_date` of the waiting sales and returns up to `until`, oldest first.
 
-    Most of a load's cost is rewriting the dates that its corrections reach, so `runs_per_load` successive
+    Most of a load's cost is rewriting the files that its corrections reach, so `runs_per_load` successive
     runs share one rewrite. Each finished date is recorded, and a restart continues with the first
     unfinished one. If an earlier date turns up late, the later ones are therefore loaded again after it.
+    A date that was withdrawn since it was loaded counts as unfinished.
     """
+
+    def step(run_date: date) -> str:
+        withdrawals = warehouse.times_withdrawn(run_date)
+        return f"{run_date}-after-withdrawal-{withdrawals}" if withdrawals else str(run_date)
+
     waiting = {SALES: sales, RETURNS: prepare_returns(returns, F.col("run_date"))}
     offered = sales.select("run_date").union(returns.select("run_date")).distinct().collect()
     run_dates = sorted(row.run_date for row in offered if row.run_date <= until)
-    remaining = list(dropwhile(lambda run_date: progress.is_done(str(run_date)), run_dates))
+    remaining = list(dropwhile(lambda run_date: progress.is_done(step(run_date)), run_dates))
     while remaining:
         # A load reaches past all finished runs, so that no stop leaves their rows overwritten by older ones.
-        finished = [place for place, day in enumerate(remaining, start=1) if progress.is_done(str(day))]
+        finished = [place for place, day in enumerate(remaining, start=1) if progress.is_done(step(day))]
         count = max([runs_per_load, *finished])
         dates, remaining = remaining[:count], remaining[count:]
         loads = [partial(load_several_runs, warehouse, fact, rows, dates) for fact, rows in waiting.items()]
         progress.retries.attempt(partial(concurrently, warehouse.spark, loads))
         for run_date in dates:
-            progress.mark_done(str(run_date))
+            progress.mark_done(step(run_date))
 
 
 def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """A copy of the sales table laid out for readers, who filter by invoice date, product and country."""
 
 import math
+from collections.abc import Mapping
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import total
-from tillbook.sources.scratch import new_folder
+from tillbook.operators.joins import lookup
+from tillbook.operators.ordered import cut_into_slices, running_by_key
+from tillbook.sources.scratch import materialize, new_folder
 from tillbook.sources.tables import read_table
 from tillbook.warehouse.layout import MAX_ROWS_PER_FILE
 
@@ -22,21 +27,35 @@ def _control_totals(dated: DataFrame) -> dict:
     return {month: (rows, gross) for month, rows, gross in per_month.collect()}
 
 
+def _in_ranges(dated: DataFrame, month_sizes: Mapping[date, int], rows_per_file: int) -> DataFrame:
+    """Shuffle so that each task holds one file of one month. A product on a file's edge is salted over both."""
+    if not month_sizes:
+        return dated
+    products = dated.groupBy("month", "product_code").agg(F.count("*").alias("lines"))
+    sliced = cut_into_slices(products, ["month"], ["product_code"])
+    ends = materialize(running_by_key(sliced, ["month"], ["product_code"], {"end": (F.sum, "lines")}))
+    file_counts = [math.ceil(size / rows_per_file) for size in month_sizes.values()]
+    month = F.array_position(F.lit(list(month_sizes)), F.col("month")) - 1
+    first_file, files, size = (
+        F.lit(list(per_month))[month]
+        for per_month in (accumulate(file_counts, initial=0), file_counts, month_sizes.values())
+    )
+    position = F.col("end") - 1 - F.pmod(F.xxhash64("sale_id"), F.col("lines"))
+    file_no = (first_file + F.floor(position / size * files)).cast("int")
+    placed = lookup(dated, ends, ["month", "product_code"]).select(*dated.columns, file_no.alias("file_no"))
+    return placed.repartitionById(sum(file_counts), "file_no").drop("file_no")
+
+
 def compact_sales(sales: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Overwrite `path` with `sales` in one folder per month, check the copy and return it as read back.
 
-    Rows are sorted by product, country and time, so Parquet's statistics skip what an index would. While
-    every month fits in a file, each gets one. Beyond that the sorted order is cut into ranges of
-    `rows_per_file`, so a busy month or product spans many files.
+    Rows are sorted by product, country and time, so Parquet's statistics skip what an index would. Each
+    month is cut into as few even ranges of products as keep a file to about `rows_per_file`.
     """
     dated = sales.withColumn("month", month_of())
     expected = _control_totals(dated)
-    sizes = [rows for rows, _ in expected.values()]
+    ranges = _in_ranges(dated, {month: rows for month, (rows, _) in expected.items()}, rows_per_file)
     order = ["month", "product_code", "country", "invoice_date_utc", "sale_id"]
-    if max(sizes, default=0) <= rows_per_file:
-        ranges = dated.repartition("month")
-    else:
-        ranges = dated.repartitionByRange(math.ceil(sum(sizes) / rows_per_file), *order)
     writer = ranges.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("month")
     writer.options(partitionOverwriteMode="static", maxRecordsPerFile=2 * rows_per_file).parquet(path)
     copy = sales.sparkSession.read.schema(dated.schema).parquet(path)

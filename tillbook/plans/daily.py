@@ -28,6 +28,12 @@ PHASES = (("extract",), ("transform",), ("catalog",), ("sales", "returns", "reje
 STEPS = tuple(step for phase in PHASES for step in phase)
 
 
+def _version(rows: DataFrame) -> str:
+    """Changes when the files behind `rows` do, or for rows without files when their plan does."""
+    uris = rows.inputFiles()
+    return files.version_of(rows.sparkSession, uris) if uris else str(rows.semanticHash())
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """One day's run. Staged data, curated data and the record of finished steps lie under `work_dir`.
@@ -49,9 +55,9 @@ class DailyRun:
     def execute(self, stop_after: str = STEPS[-1], resume: bool = True) -> Warehouse:
         """Carry out the steps up to `stop_after`, and return the warehouse.
 
-        If the previous attempt had the same settings and didn't finish, its finished steps are skipped,
-        unless `resume` is off or their outputs are no longer whole. Repeating a finished run redoes every
-        step, so it picks up new deliveries and stores nothing twice.
+        If the previous attempt had the same settings and input files and didn't finish, its finished steps
+        are skipped, unless `resume` is off, their outputs are no longer whole or the run was withdrawn.
+        Repeating a finished run redoes every step, so it picks up new deliveries and stores nothing twice.
         """
         progress = self._progress(resume)
         if not self._outputs_are_whole(progress):
@@ -115,9 +121,11 @@ class DailyRun:
         return self.spark.read.parquet(f"{self._curated_dir}/{name}")
 
     def _progress(self, resume: bool) -> Progress:
+        versions = (f"{feed!r} at {_version(rows)}" for feed, rows in self.inputs.items())
         settings = {
             "run_date": self.run_date.isoformat(),
-            "feeds": ", ".join(sorted(map(repr, self.inputs))),
+            "feeds": ", ".join(sorted(versions)),
+            "withdrawals": str(self._warehouse.times_withdrawn(self.run_date)),
             "warehouse": self.warehouse_dir,
             "priority_source": self.priority_source,
             "reject_table": self.reject_table,

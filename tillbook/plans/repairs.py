@@ -11,6 +11,7 @@ from tillbook.functions.dates import DOTTED, FEED_DATE_SHAPES, DateShape, day_of
 from tillbook.functions.numbers import total
 from tillbook.functions.text import null_if_missing
 from tillbook.operators.cleaning import clean_lines, payload_fields
+from tillbook.operators.constraints import UnstorableRows
 from tillbook.operators.joins import lookup
 from tillbook.operators.routing import BAD_DATE
 from tillbook.schemas import AMOUNT, BUSINESS_KEY, CURATED_AMOUNT, DEFAULT_PRIORITY, LINE_FIELDS, TOTAL
@@ -53,13 +54,14 @@ def stale_nets(sales: DataFrame, returns: DataFrame) -> DataFrame:
 def restate_sales(sales: DataFrame, returns: DataFrame, output: str) -> DataFrame:
     """Write `sales` with its `stale_nets` corrected to a new table under `output`, and list the corrections.
 
-    A due net that is too large for the column is stored as null.
+    A due net that is too large for the column raises `UnstorableRows`, and then no table is written.
     """
     table = _unused_table(sales.sparkSession, SALES, output)
     corrections = write_dataset(stale_nets(sales, returns), f"{output}/sales_corrections")
-    net = F.when(F.isnull("new_net"), F.col("net_revenue")).otherwise(F.col("new_net").try_cast(AMOUNT))
+    if too_large := corrections.filter(F.col("new_net").try_cast(AMOUNT).isNull()).first():
+        raise UnstorableRows(f"the due net of sale {too_large.sale_id}, {too_large.new_net}, is out of range")
     restated = sales.join(corrections.select("sale_id", "new_net"), "sale_id", "left")
-    table.create(restated.withColumn("net_revenue", net))
+    table.create(restated.withColumn("net_revenue", F.coalesce("new_net", "net_revenue")))
     return corrections
 
 
