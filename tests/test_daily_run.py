@@ -13,6 +13,7 @@ from tillbook.cli import main
 from tillbook.functions.dates import DOTTED
 from tillbook.plans import daily
 from tillbook.plans.daily import DailyRun, daily_run
+from tillbook.plans.publish import published_facts
 from tillbook.sources.database import Database
 from tillbook.sources.deliveries import parse_deliveries, read_deliveries
 from tillbook.sources.feeds import DAILY, HISTORY, Feed
@@ -103,8 +104,8 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
 
     assert tillbook("init") == 0
     feeds = ("--daily", paths[DAILY], "--history", paths[HISTORY], "--work", str(tmp_path / "work"))
-    for layout in ("deliveries", "export"):
-        assert tillbook("run", "--date", "2024-01-15", "--layout", layout, *feeds) == 0
+    for _ in range(2):
+        assert tillbook("run", "--date", "2024-01-15", *feeds) == 0
         assert_complete(warehouse)
     assert tillbook("audit") == 0
 
@@ -121,10 +122,16 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
 
     assert tillbook("sql", "SELECT sum(return_value) FROM returns JOIN products USING (product_code)") == 0
     assert "|17.00 " in capsys.readouterr().out
+    assert tillbook("sql", "SELECT explode(sequence(1, 50)) FROM sales", "--output", str(tmp_path / "all")) == 0
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 250
 
     database = Database.embedded(spark)
-    assert tillbook("publish", "--url", database.url) == 0
-    assert database.read("sales").count() == 5
+    for options in (("--date", "2024-01-15"), ()):
+        assert tillbook("publish", "--url", database.url, *options) == 0
+        assert values(published_facts(database).drop("stored_id")) == values(warehouse.read_facts())
+
+    assert tillbook("anonymise", "--cutoff", "2011-06-01", "--output", str(tmp_path / "erased")) == 0
+    assert set(values(spark.read.parquet(str(tmp_path / "erased/sales")), "customer_id")) == {("502",), ("UNKNOWN",)}
 
     warehouse.products.append(warehouse.products.read())
     assert tillbook("audit") == 1
@@ -133,6 +140,13 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     assert warehouse.read_facts().isEmpty() and warehouse.rejects.read().isEmpty()
 
 
+def test_a_first_update_at_the_command_line_equals_a_run(warehouse, tmp_path):
+    paths = write_files(tmp_path, FILES)
+    feeds = ("--daily", paths[DAILY], "--history", paths[HISTORY], "--work", str(tmp_path / "work"))
+    assert main(["update", "--date", "2024-01-15", "--warehouse", warehouse.root, *feeds]) == 0
+    assert_complete(warehouse)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_a_run_from_files_equals_one_from_their_records(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
@@ -167,6 +181,15 @@ def test_a_half_written_output_is_made_again(run):
     assert_complete(run.execute())
 
 
+def test_a_corrected_input_file_does_not_resume_an_open_run(spark, tmp_path):
+    def with_quantity(quantity: int) -> DailyRun:
+        line = f"1,A,Mug,{quantity},15/01/2011 10:00,2,501,France"
+        return run_on(spark, tmp_path, {DAILY: f"{','.join(DAILY.headers)}\n{line}"})
+
+    with_quantity(999).execute(stop_after="transform")
+    assert values(with_quantity(1).execute().sales.read(), "quantity") == [(1,)]
+
+
 def test_other_settings_do_not_resume_an_open_run(run):
     replace(run, priority_source=DAILY.source).execute(stop_after="transform")
     assert_complete(run.execute())

@@ -1,13 +1,14 @@
-"""Every query: against its SQL statement where it has one, and for the shape of its plans."""
+"""Every query: for its columns, against its SQL statement where it has one, and for the shape of its plans."""
 
 import inspect
-import pkgutil
 import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StructType
 
 import tillbook
 from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, records, run_sql
@@ -22,11 +23,14 @@ def _is_query(member) -> bool:
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+# The corpus operators read other tables, and have tests of their own.
+_MODULES = [path for path in Path(tillbook.__file__).parent.glob("*/[a-z]*.py") if path.parent.name != "llm"]
 QUERIES = {
     name: query
-    for module in pkgutil.walk_packages(tillbook.__path__, "tillbook.")
-    for name, query in inspect.getmembers(import_module(module.name), _is_query)
+    for path in _MODULES
+    for name, query in inspect.getmembers(import_module(f"tillbook.{path.parent.name}.{path.stem}"), _is_query)
 }
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 # Python in the row path, joins of all rows with all rows, and a window over a whole table.
 UNSCALABLE = re.compile(
@@ -40,8 +44,9 @@ def _scalable(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _run(session, name: str, data_dir: str) -> list[dict]:
-    return records(_scalable(QUERIES[name](session, data_dir)))
+def _run(session, name: str, data_dir: str) -> tuple[str, list[dict]]:
+    result = _scalable(QUERIES[name](session, data_dir))
+    return result.schema.simpleString(), records(result)
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -74,7 +79,8 @@ def results(request, spark, folder):
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query(request, results, folder, name):
-    found = results[name].result()
+    columns, found = results[name].result()
+    assert columns == StructType.fromDDL(COLUMNS[name]).simpleString()
     if name in spec_names():
         assert_same_rows(found, run_sql(request.getfixturevalue(folder), sql_spec(name)))
 

@@ -8,23 +8,25 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import MONTH_FIRST, YEAR_FIRST
 from tillbook.plans.backfill import backfill
 from tillbook.plans.daily import DailyRun
+from tillbook.plans.incremental import IncrementalLoad
 from tillbook.plans.load import load_run
+from tillbook.plans.privacy import anonymise
 from tillbook.plans.progress import Progress, Retries
-from tillbook.plans.publish import publish
+from tillbook.plans.publish import first_fill, publish, publish_run
 from tillbook.quality.integrity import constraint_checklist
 from tillbook.reports.runs import control_totals, inventory
 from tillbook.reports.standard import write_reports
 from tillbook.schemas import DEFAULT_PRIORITY, DEFAULT_REJECT_TABLE
 from tillbook.session import build_session
 from tillbook.sources.database import Database
-from tillbook.sources.deliveries import parse_deliveries, read_deliveries
+from tillbook.sources.deliveries import read_deliveries
 from tillbook.sources.exports import read_export
-from tillbook.sources.feeds import DAILY, FEEDS, HISTORY, Feed
+from tillbook.sources.feeds import DAILY, FEEDS, HISTORY
 from tillbook.sources.tables import read_tables
 from tillbook.warehouse.store import Warehouse
 
@@ -42,12 +44,6 @@ def _loaded_tables(warehouse: Warehouse) -> list[DataFrame]:
     return [table.read() for table in (warehouse.sales, warehouse.returns, warehouse.products)]
 
 
-def _read_csv(spark: SparkSession, path: str, feed: Feed, layout: str) -> DataFrame:
-    if layout == "deliveries":
-        return parse_deliveries(read_deliveries(spark, path, feed), [feed])
-    return read_export(spark, path, feed, quoted_line_breaks=layout == "export")
-
-
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Create the warehouse tables that are absent."""
     names = ("dw_sales", "dw_returns", "dw_products", "dw_rejects") if args.import_from else ()
@@ -60,7 +56,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     for feed, path in ((DAILY, args.daily), (HISTORY, args.history)):
         if feed.source in args.month_first:
             feed = replace(feed, date_shapes=(YEAR_FIRST, MONTH_FIRST))
-        inputs[feed] = _read_csv(warehouse.spark, path, feed, args.layout)
+        inputs[feed] = read_export(warehouse.spark, path, feed)
     run = DailyRun(
         warehouse.spark,
         args.date,
@@ -74,6 +70,14 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(control_totals(run.execute(resume=not args.from_start)))
 
 
+def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring the warehouse up to date from the delivered files that no earlier update has taken."""
+    daily = read_deliveries(warehouse.spark, args.daily, DAILY)
+    deliveries = daily.union(read_deliveries(warehouse.spark, args.history, HISTORY))
+    IncrementalLoad(warehouse, args.work, args.priority_source).run(deliveries, args.date)
+    _show(control_totals(warehouse))
+
+
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the catalog entries, sales and returns that wait for one run."""
     load_run(warehouse, args.waiting, args.date)
@@ -101,9 +105,13 @@ def _reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a Spark SQL query on the warehouse's tables, and print the start of its result."""
+    """Run a Spark SQL query on the warehouse's tables, and write its result or print the start of it."""
     warehouse.register_views()
-    warehouse.spark.sql(args.query).show(SHOWN_ROWS, truncate=False)
+    result = warehouse.spark.sql(args.query)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _audit(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -115,9 +123,21 @@ def _audit(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 
 def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Replace the sales, returns and products tables of a relational database."""
+    """Replace the sales, returns and products tables of a relational database, or one run in them."""
     options = json.loads(args.options_file.read_text(encoding="utf-8")) if args.options_file else {}
-    publish(Database(warehouse.spark, args.url, options), *_loaded_tables(warehouse))
+    database, tables = Database(warehouse.spark, args.url, options), _loaded_tables(warehouse)
+    if args.date:
+        first_fill(database, *tables)
+        publish_run(database, args.date, *tables)
+    else:
+        publish(database, *tables)
+
+
+def _anonymise(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write a copy of the warehouse without the ids of lapsed customers."""
+    sales, returns, products = _loaded_tables(warehouse)
+    copy = Warehouse(warehouse.spark, args.output, args.reject_table)
+    _show(inventory(anonymise(sales, returns, warehouse.rejects.read(), copy, args.cutoff, products)))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,18 +159,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--daily", required=True, help="the daily feed's CSV file, folder or pattern")
     option("--history", required=True, help="the history feed's CSV file, folder or pattern")
     option("--work", required=True, help="a folder for staged data, curated data and finished steps")
-    option(
-        "--layout",
-        choices=["deliveries", "export", "one-line-export"],
-        default="deliveries",
-        help="files with headers of their own, a bulk export, or one without quoted line breaks",
-    )
     sources = [feed.source for feed in FEEDS]
     option("--priority-source", choices=sources, default=DEFAULT_PRIORITY, help="the source whose lines win")
     option("--month-first", choices=sources, nargs="+", default=[], help="the sources that write m/d/yyyy")
     option("--retry-pause", type=float, default=120, help="seconds before a failed step is tried again")
     option("--from-start", action="store_true", help="redo the finished steps of a run that stopped")
 
+    option = command("update", _update)
+    option("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
+    option("--daily", required=True, help="the folder or pattern of the daily feed's deliveries")
+    option("--history", required=True, help="the folder or pattern of the history feed's deliveries")
+    option("--work", required=True, help="a lasting folder for the record of files, winning lines and votes")
+    option("--priority-source", choices=sources, default=DEFAULT_PRIORITY, help="the source whose lines win")
+
     option = command("load", _load)
     option("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
     option("--waiting", required=True, help="a data folder with catalog_feed and the two pending_ tables")
@@ -168,12 +189,18 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("sql", _sql)
     option("query", help="a statement over sales, returns, products and the reject log")
+    option("--output", help="a new folder that gets the whole result as Parquet")
 
     command("audit", _audit)
 
     option = command("publish", _publish)
     option("--url", required=True, help="the database's JDBC address")
+    option("--date", type=date.fromisoformat, help="send only the facts of this run date, and the catalog")
     option("--options-file", type=Path, help="a JSON object of JDBC options, such as user and password")
+
+    option = command("anonymise", _anonymise)
+    option("--cutoff", required=True, type=date.fromisoformat, help="who has no fact since then has lapsed")
+    option("--output", required=True, help="the root folder of the new warehouse")
     return parser
 
 

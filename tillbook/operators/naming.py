@@ -19,7 +19,12 @@ def description_votes(lines: DataFrame) -> DataFrame:
     return described_codes(lines).groupBy("product_code", "description").agg(F.count("*").alias("votes"))
 
 
-def canonical_names(lines: DataFrame) -> DataFrame:
-    """Each product's most frequent description; a tie goes to the smallest."""
-    winners = first_per_key(description_votes(lines), ["product_code"], [F.desc("votes"), "description"])
+def elected_names(votes: DataFrame) -> DataFrame:
+    """The description with the most `description_votes` of each product; a tie goes to the smallest."""
+    winners = first_per_key(votes, ["product_code"], [F.desc("votes"), "description"])
     return winners.select("product_code", F.col("description").alias("canonical_description"))
+
+
+def canonical_names(lines: DataFrame) -> DataFrame:
+    """Each product's most frequent description in unified lines."""
+    return elected_names(description_votes(lines))
