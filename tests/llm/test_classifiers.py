@@ -50,7 +50,8 @@ def test_ftrl_follows_its_update_rule():
 
 def test_the_sample_is_bounded_and_takes_each_labelled_document_once(spark):
     docs = documents(spark, [(n // 2, f"text {n}") for n in range(40)] + [(None, "no id")])
-    labels = spark.createDataFrame([(n, n % 2) for n in range(1, 999)] + [(0, None), (None, 1)], "doc_id long, label int")
+    marks = [(n, n % 2) for n in range(1, 999)] + [(0, None), (None, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, label int")
     assert sorted(row.doc_id for row in linear.labelled_sample(docs, labels, 99).collect()) == list(range(1, 20))
     assert linear.labelled_sample(docs, labels, 7).count() == 7
 
@@ -78,7 +79,8 @@ def test_ordinal_gradients_match_differences(grade):
 
 def test_five_grades_are_learnt_in_order(spark):
     generator = random.Random(2)
-    texts = (prose(generator, 20 * (n % 5), 60, "fine") + prose(generator, 80 - 20 * (n % 5), 60, "poor") for n in range(900))
+    fine_words = (20 * (n % 5) for n in range(900))
+    texts = (prose(generator, fine, 60, "fine") + prose(generator, 80 - fine, 60, "poor") for fine in fine_words)
     rows = list(enumerate(map(" ".join, texts)))
     ratings = spark.createDataFrame([(n, n % 5) for n in range(700)] + [(1, 99), (2, None)], "doc_id long, grade int")
     model = train_quality(documents(spark, rows), ratings, top_grade=4)
@@ -96,7 +98,12 @@ def test_five_grades_are_learnt_in_order(spark):
     "query, label, decision, columns",
     [
         (toxicity_scores, "toxic", "predicted", "held_out:boolean,score:double,predicted:int"),
-        (quality_grades, "quality", "keep", "expected_grade:double,tail_probability:double,keep:boolean,held_out:boolean"),
+        (
+            quality_grades,
+            "quality",
+            "keep",
+            "expected_grade:double,tail_probability:double,keep:boolean,held_out:boolean",
+        ),
     ],
     ids=["toxicity", "quality"],
 )
@@ -108,6 +115,5 @@ def test_the_queries_are_right_on_held_out_labels(spark, large_dir, query, label
     assert all(row.held_out == (crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scored.items())
     unseen = (row for row in read_rows(large_dir, "labels") if scored[row["doc_id"]].held_out)
     outcomes = Counter((row[label], int(scored[row["doc_id"]][decision])) for row in unseen)
-    print(label, outcomes)
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 9 * outcomes[0, 1]
     assert outcomes[1, 0] + outcomes[0, 1] <= 0.02 * outcomes.total()

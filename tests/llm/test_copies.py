@@ -48,7 +48,8 @@ def test_the_longest_text_stays_then_the_smallest_id_and_a_repeated_row_once(spa
     docs = documents(spark, rows)
     kept = drop_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(kept.select("doc_id", "text", "lang").collect()) == [(2, "a\t\tb", None), (7, "c", "de"), (7, "d", None)]
+    found = sorted(kept.select("doc_id", "text", "lang").collect())
+    assert found == [(2, "a\t\tb", None), (7, "c", "de"), (7, "d", None)]
 
 
 def test_an_empty_table(spark):

@@ -62,7 +62,8 @@ def test_odd_rows_are_rated_and_drawn_as_rated(spark, rows, classifier):
     given = rows[:60] + ODD_ROWS + [(1, rows[1][1], None, "another")]
     docs, mixture = documents(spark, given), Mixture(max_sources=2, max_steps=4)
     rated, drawn = mixture.rates(docs, classifier).collect(), mixture.draw(docs, classifier)
-    assert Counter((row.doc_id, row.n_tokens) for row in rated) == Counter((row[0], len(words_of(row[1]))) for row in given)
+    lengths = Counter((doc_id, len(words_of(text))) for doc_id, text, *_ in given)
+    assert Counter((row.doc_id, row.n_tokens) for row in rated) == lengths
     assert all(sum(row.posterior.values()) == pytest.approx(1) for row in rated)
     assert drawn.dtypes == docs.dtypes
     expected = Counter((row.doc_id, row.source) for row in rated for _ in range(row.copies))
@@ -77,7 +78,8 @@ def test_without_labels_or_tokens_everything_stays(spark, given):
 
 
 def test_small_domains_are_learnt_together(spark):
-    labelled = spark.createDataFrame([("x", "a"), ("x", "a"), ("y", "b"), (None, "c"), ("z", None)], "text string, domain string")
+    examples = [("x", "a"), ("x", "a"), ("y", "b"), (None, "c"), ("z", None)]
+    labelled = spark.createDataFrame(examples, "text string, domain string")
     assert DomainClassifier.train(labelled, max_domains=1).domains == [OTHER, "a"]
 
 

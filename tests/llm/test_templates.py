@@ -49,14 +49,14 @@ def test_unmarked_furniture_goes_only_on_the_host_where_it_recurs(spark, many_ta
 def test_copies_and_common_paragraphs_of_articles_are_no_template(spark):
     stories = [f"Story {n}\nOften quoted" if n < 6 else f"Story {n}" for n in range(10)] + ["Popular"] * 60
     articles = (story.replace("\n", "<p>") + "<div>Tell your friends</div>" for story in stories)
-    pages = [(f"http://a.example/{n}", f"<div>Offer {n}</div><article><p>{each}</article>") for n, each in enumerate(articles)]
-    assert _texts(spark, pages) == stories
+    pages = (f"<div>Offer {n}</div><article><p>{each}</article>" for n, each in enumerate(articles))
+    assert _texts(spark, [("http://a.example/", html) for html in pages]) == stories
 
 
 def test_odd_rows(spark):
     long = "<p>word" * 100_000
     menu = "<div><a href=/>Home</a> | <a href=/x>About us</a></div><p>See <a href=/y>this</a> 😀"
-    rows = [(1, None, None), (None, "", ""), (2, "?", "plain"), (2, "?", "plain"), (3, "http://a", long), (4, "b", menu)]
+    rows = [(1, None, None), (None, "", ""), *[(2, "?", "plain")] * 2, (3, "http://a", long), (4, "b", menu)]
     texts = ["", "", "plain", "plain", "\n".join(["word"] * 100_000), "See this 😀"]
     expected = Counter((page_id, url, text, len(text)) for (page_id, url, _), text in zip(rows, texts))
     assert tally(extract_main_text(table(spark, "pages", rows))) == expected

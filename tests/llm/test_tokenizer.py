@@ -30,7 +30,8 @@ def _expected(rows: list[tuple], ranks: dict[bytes, int]) -> list[tuple]:
 @pytest.mark.parametrize("rank_file", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_encode_as_tiktoken_does_and_decode_exactly(spark, rank_file):
     generator = random.Random(1)
-    parts = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x85", "\x1f", "▁", "<unk>", "<|endoftext|>", "aa", "12", "é", "😀"]
+    parts = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x85", "\x1f", "aa", "12", "é", "😀"]
+    parts += ["▁", "<unk>", "<|endoftext|>"]
     rows = [(n, "".join(generator.choices(parts, k=40))) for n in range(300)] + ODD_ROWS
     ranks = _ranks(rank_file)
     assert tally(ByteLevelBpe(ranks).round_trip(documents(spark, rows))) == Counter(_expected(rows, ranks))
@@ -38,7 +39,8 @@ def test_odd_texts_encode_as_tiktoken_does_and_decode_exactly(spark, rank_file):
 
 def test_every_character_is_classed_as_tiktoken_classes_it(spark):
     letters = [chr(code) for code in range(0x34000) if unicodedata.category(chr(code)) != "Cs"]
-    rows = [(at, "".join(f"a{each}'s 1{each}'s " for each in letters[at : at + 256])) for at in range(0, len(letters), 256)]
+    probes = [f"a{each}'s 1{each}'s " for each in letters]
+    rows = [(at, "".join(probes[at : at + 256])) for at in range(0, len(letters), 256)]
     found = tally(ByteLevelBpe(_ranks()).round_trip(documents(spark, rows)))
     assert [hex(ord(letters[row[0]])) for row in _expected(rows, _ranks()) if row not in found] == []
 

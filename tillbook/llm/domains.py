@@ -88,7 +88,8 @@ class DomainClassifier:
             )
         )
         damping = F.sqrt(F.col("words") * F.col("rows"))
-        scores = F.array(*(F.zeroifnull(F.try_divide(f"evidence_{at}", damping)) + self.log_priors[at] for at in places))
+        evidence = [F.zeroifnull(F.try_divide(f"evidence_{at}", damping)) for at in places]
+        scores = F.array(*(evidence[at] + self.log_priors[at] for at in places))
         odds = F.transform("scores", lambda score: F.exp(score - F.array_max("scores")))
         return sums.withColumn("scores", scores).withColumn("odds", odds).select(
             F.struct("doc_id", "text_hash").alias("key"),

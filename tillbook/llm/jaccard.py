@@ -62,11 +62,12 @@ class JaccardJoin:
         nodes = sets.filter(F.col("node").isNotNull()).select("node", "size", "prefix", rare.alias("rare"))
         postings = nodes.distinct().select("node", "size", "rare", F.posexplode("prefix").alias("at", "token"))
         postings = postings.select("token", "node", "size", (F.col("rare") + F.col("at")).cast("long").alias("at"))
-        homes = postings.groupBy("token").agg(F.min(F.struct("at", "node"))["node"].alias("home"), F.count("*").alias("n"))
+        home = F.min(F.struct("at", "node"))["node"].alias("home")
+        homes = postings.groupBy("token").agg(home, F.count("*").alias("nodes")).filter(F.col("nodes") > 1)
         above, below = self._ratio.as_integer_ratio()
         reach = F.expr(f"(size - min(at)) * {above + below} div {above} - size")
         return (
-            lookup(postings, homes.filter(F.col("n") > 1), ["token"], "inner")
+            lookup(postings, homes, ["token"], "inner")
             .groupBy("home", "node", "size")
             .agg(F.collect_list("token").alias("owned"), reach.alias("reach"))
         )

@@ -141,7 +141,8 @@ class Page:
             if element.name in _BLOCKS:
                 self._end_block()
                 if len(self.blocks) > element.first_block:
-                    digest = xxhash.xxh3_64_digest(b"\0".join([element.name.encode(), *self._parts[element.first_part :]]))
+                    content = [element.name.encode(), *self._parts[element.first_part :]]
+                    digest = xxhash.xxh3_64_digest(b"\0".join(content))
                     self._parts[element.first_part :] = [digest]
                     self.subtrees.append(Subtree(digest, element.first_block, len(self.blocks)))
             self._depths[self._open.pop().name].pop()

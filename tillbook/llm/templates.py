@@ -34,8 +34,8 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 def _candidate_digests(page: Page) -> list[bytes]:
     """The subtrees of the region that the text is taken from. Copies of an article agree in these."""
     region = max((block.region for block in page.blocks), default=UNMARKED)
-    inside = (each for each in page.subtrees if page.blocks[each.start].region == region == page.blocks[each.end - 1].region)
-    return sorted({subtree.digest for subtree in inside})
+    inside = [block.region == region for block in page.blocks]
+    return sorted({digest for digest, start, end in page.subtrees if inside[start] and inside[end - 1]})
 
 
 def _main_text(page: Page, template: Mapping[bytes, float], min_article_share: float) -> str:
