@@ -23,8 +23,8 @@ FILES = [
 
 def delivered(spark, count: int):
     texts = ((feed.source, "\n".join([",".join(feed.headers), *lines])) for feed, lines in FILES[:count])
-    rows = [{"file_id": n, "source_dataset": source, "content": text.encode()} for n, (source, text) in enumerate(texts)]
-    return frame(spark, DELIVERIES, rows)
+    files = ({"source_dataset": source, "content": text.encode()} for source, text in texts)
+    return frame(spark, DELIVERIES, [{"file_id": number, **file} for number, file in enumerate(files)])
 
 
 def test_late_lines_displace_and_correct_stored_ones_across_a_stop(

@@ -129,3 +129,11 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(spark, "rows")
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    keep = scratch.latest_only()
+    first = keep(spark.range(3))
+    first_file = first.inputFiles()[0]
+    second = keep(first.selectExpr("id + 1 AS id"))
+    assert values(second) == [(1,), (2,), (3,)] and not exists(spark, first_file)

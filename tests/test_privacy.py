@@ -26,7 +26,8 @@ def test_lapsed_ids_go_from_facts_and_payloads_and_all_else_stays(spark, tmp_pat
     assert first == second
     assert [row[2] for row in sold] == [*staying, *["UNKNOWN"] * len(going), "buyer"]
     assert [row[2:4] for row in returned] == [("returner.0", "2.00"), ("UNKNOWN", "2.00")]
-    assert [json.loads(row[4]) for row in logged[:2]] == [{**whole, "customer_id": "UNKNOWN"}, {"customer_id": "UNKNOWN"}]
+    erased = {"customer_id": "UNKNOWN"}
+    assert [json.loads(row[4]) for row in logged[:2]] == [whole | erased, erased]
     assert [row[4] for row in logged[2:]] == payloads[2:]
     assert not any("gone" in str(pq.ParquetFile(path).read().to_pylist()) for path in data_files(target))
     with pytest.raises(LapsedIdsRemain):

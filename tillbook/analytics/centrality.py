@@ -27,7 +27,8 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
     words = materialize(baskets.items.groupBy("invoice", F.shiftright("product", 6).alias("word")).agg(bits))
     largest = baskets.items.groupBy("product").agg(F.max(F.struct("size", "invoice")).alias("largest"))
     is_core = (F.col("invoice") == F.col("largest.invoice")) | (F.pow("size", 2) > 64 * F.col("largest.size"))
-    items = materialize(lookup(baskets.items, largest, ["product"]).select("invoice", "product", is_core.alias("is_core")))
+    compared = lookup(baskets.items, largest, ["product"])
+    items = materialize(compared.select("invoice", "product", is_core.alias("is_core")))
     core_items = items.filter("is_core")
     core = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "invoice")) for seed in range(2)))
     cores = materialize(core_items.groupBy("product").agg(core.alias("core")))

@@ -93,5 +93,6 @@ def anonymise_lapsed_customers(
     log = _with_customer_id(target.rejects.read())
     result = listed(target.rejects.name, log, "rejected_id", F.lit(None), F.col("raw_payload"))
     for fact in (SALES, RETURNS):
-        result = result.union(listed(fact.table, target.table_of(fact).read(), fact.id, F.col(fact.amount), F.lit(None)))
+        stored = target.table_of(fact).read()
+        result = result.union(listed(fact.table, stored, fact.id, F.col(fact.amount), F.lit(None)))
     return result

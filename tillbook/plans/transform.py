@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.concurrency import concurrently
 from tillbook.operators.cleaning import clean_lines, remember_raw
-from tillbook.operators.constraints import SALE_RULES
+from tillbook.operators.constraints import SALE_RULES, StorageRules
 from tillbook.operators.dedup import keep_priority_source
 from tillbook.operators.naming import canonical_names
 from tillbook.operators.revenue import value_returns, value_sales
@@ -65,13 +65,18 @@ def storable_sales(lines: DataFrame, priority_source: str = DEFAULT_PRIORITY) ->
     return SALE_RULES.storable(SALE_RULES.check(curated_sales(route_feeds(lines, priority_source))))
 
 
+def _raw_where_refused(rows: DataFrame, rules: StorageRules) -> DataFrame:
+    raw = F.when(F.isnotnull("broken_rule"), F.col("raw"))
+    return rules.check(rows).withColumn("raw", raw).drop("broken_rule")
+
+
 def curate(
     lines: DataFrame, folder: str, priority_source: str = DEFAULT_PRIORITY, feeds: Iterable[Feed] = FEEDS
 ) -> Curated:
     """Overwrite the four curated datasets in `folder` from the unified lines of `feeds`, and read them back.
 
-    Lines are cleaned and deduplicated once for the three line outputs, and keep their raw text for the
-    reject log. `rejected` also holds the lines without a readable quantity.
+    Lines are cleaned and deduplicated once for the three line outputs. Those that the warehouse might refuse
+    keep their raw text for the reject log. `rejected` also holds the lines without a readable quantity.
     """
     spark = lines.sparkSession
     sales_path, returns_path, rejected_path, products_path = Curated.paths(folder)
@@ -87,7 +92,7 @@ def curate(
         sales, returns, rejected = concurrently(
             spark,
             [
-                lambda: write_dataset(curated_sales(routed), sales_path),
+                lambda: write_dataset(_raw_where_refused(curated_sales(routed), SALE_RULES), sales_path),
                 lambda: write_dataset(curated_returns(routed), returns_path),
                 lambda: write_dataset(on_route(routed, REJECTED), rejected_path),
             ],

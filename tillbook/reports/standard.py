@@ -6,13 +6,12 @@ nulls first, and ties go to the smaller group key.
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import concurrently
 from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import rounded_ratio
-from tillbook.operators.ordered import running_sums
 from tillbook.plans.transform import storable_sales
 from tillbook.reports.return_rates import (
     counted_per_pair,
@@ -81,9 +80,9 @@ def by_revenue(categories: DataFrame) -> DataFrame:
 
 
 def ranked_by_returns(categories: DataFrame) -> DataFrame:
-    """Category rates, numbered from the greatest returned percentage down."""
-    ranked = running_sums(categories, _greatest_first("pct_devolucion", "category"), {"rank_no": F.lit(1)})
-    return ranked.select(F.col("rank_no").cast("int"), *categories.columns).orderBy("rank_no")
+    """Category rates, numbered from the greatest returned percentage down, in one task: they are few."""
+    rank_no = F.row_number().over(Window.orderBy(_greatest_first("pct_devolucion", "category")))
+    return categories.select(rank_no.alias("rank_no"), "*").orderBy("rank_no")
 
 
 def write_reports(

@@ -33,7 +33,8 @@ _CHECKS = extended(
 def _months_reached(rows: DataFrame, before: timedelta, after: timedelta) -> list[date]:
     """The months that overlap the time from `before` until `after` any of `rows`."""
     first, last = (F.trunc(F.to_date(F.col("invoice_date_utc") + shift), "month") for shift in (-before, after))
-    months = F.transform(F.sequence(F.lit(0), F.months_between(last, first).cast("int")), lambda n: F.add_months(first, n))
+    steps = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
+    months = F.transform(steps, lambda step: F.add_months(first, step))
     return [month for (month,) in rows.select(F.explode(months)).distinct().collect()]
 
 
