@@ -112,13 +112,17 @@ def test_the_forecast_reports_later_sales_without_learning_from_them(spark, requ
     assert all(0 <= row["forecast_lines"] < np.inf for row in found)
 
 
-@pytest.mark.parametrize("days, ratio", [(448, 3.0), (447, 3.0), (400, 2.7), (300, 1.0)])
+@pytest.mark.parametrize(
+    "days, ratio",
+    [(448, 3 * 84 / 112), (447, 3 * 84 / (111 + 559 / 447)), (400, 3 * 84 / (64 + 48 * 512 / 400)), (300, 1)],
+)
 def test_last_year_s_season_counts_as_far_as_the_history_reaches(spark, days, ratio):
+    # One line a day, and three a day for eight weeks that began two weeks before this time last year.
     start = datetime(2023, 12, 18)
     sold = [start - timedelta(days=ago) for ago in [*range(1, days + 1), *[*range(323, 379)] * 2] if ago <= days]
     sales = frame(spark, schemas.SALES, sale_rows(*({"invoice_date_utc": time} for time in sold)))
     forecast = records(forecast_demand(sales, frame(spark, schemas.PRODUCTS, []), start.date()))
-    assert [row["forecast_lines"] for row in forecast] == pytest.approx([ratio] * 28, rel=0.05)
+    assert [row["forecast_lines"] for row in forecast] == pytest.approx([ratio] * 28)
 
 
 def test_customer_clusters_are_tight_and_settled(spark, large_dir):
