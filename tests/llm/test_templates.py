@@ -53,6 +53,12 @@ def test_copies_and_common_paragraphs_of_articles_are_no_template(spark):
     assert _texts(spark, [("http://a.example/", html) for html in pages]) == stories
 
 
+def test_marked_articles_reveal_the_template_of_their_host_s_unmarked_pages(spark):
+    bodies = [f'<article class="category-social">Story {n}</article>' for n in range(5)] + ["<p>Story 5</p>"]
+    pages = [("http://a.example/", f"<div>Welcome</div>{body}") for body in bodies]
+    assert _texts(spark, pages) == [f"Story {n}" for n in range(6)]
+
+
 def test_odd_rows(spark):
     long = "<p>word" * 100_000
     menu = "<div><a href=/>Home</a> | <a href=/x>About us</a></div><p>See <a href=/y>this</a> 😀"

@@ -41,8 +41,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A name such as "has-sidebar" describes a layout around the article.
-_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|with|no|and)[-_]\S*")
+# Names such as "has-sidebar" and "category-social" describe the article or the layout around it.
+_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|with|no|and|category|tag)[-_]\S*")
 _FURNITURE_NAME = re.compile(rf"(?<![a-z])(?:{_FURNITURE_WORDS})(?![a-z])")
 
 UNMARKED, MAIN, ARTICLE = range(3)

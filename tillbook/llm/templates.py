@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +32,11 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"), host.alias("host"))
 
 
-def _candidate_digests(page: Page) -> list[bytes]:
-    """The subtrees of the region that the text is taken from. Copies of an article agree in these."""
+def _fingerprints(page: Page) -> tuple[bytes, list[bytes]]:
+    """A digest of the page's innermost region, in which copies of an article agree, and those of its subtrees."""
     region = max((block.region for block in page.blocks), default=UNMARKED)
-    inside = [block.region == region for block in page.blocks]
-    return sorted({digest for digest, start, end in page.subtrees if inside[start] and inside[end - 1]})
+    content = "\n".join(block.text for block in page.blocks if block.region == region)
+    return xxhash.xxh3_128_digest(content.encode()), sorted({subtree.digest for subtree in page.subtrees})
 
 
 def _main_text(page: Page, template: Mapping[bytes, float], min_article_share: float) -> str:
@@ -60,11 +61,13 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, "html"):
-            found = [_candidate_digests(Page(html)) for html in piece["html"].to_pylist()]
-            yield pa.record_batch({"host": piece["host"], "digests": pa.array(found, pa.list_(pa.binary()))})
+            contents, found = zip(*(_fingerprints(Page(html)) for html in piece["html"].to_pylist()))
+            subtrees = pa.array(found, pa.list_(pa.binary()))
+            yield pa.record_batch({"host": piece["host"], "content": pa.array(contents), "digests": subtrees})
 
     hosted = _with_hosts(pages).filter(F.col("host").isNotNull()).select("host", "html")
-    contents = hosted.mapInArrow(digests, "host string, digests array<binary>").distinct()
+    hashed = hosted.mapInArrow(digests, "host string, content binary, digests array<binary>")
+    contents = hashed.groupBy("host", "content").agg(F.min("digests").alias("digests"))
     # Every page also has the null digest, whose count is then the host's number of pages.
     digest = F.explode(F.array_append("digests", F.lit(None).cast("binary"))).alias("digest")
     counts = contents.select("host", digest).groupBy("host", "digest").count()
