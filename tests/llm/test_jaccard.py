@@ -10,7 +10,7 @@ from tests.support import read_rows
 from tillbook.llm.jaccard import JaccardJoin, near_copy_groups
 
 
-def _variants(seed: int, families: int = 3, count: int = 240) -> list[tuple]:
+def _variants(seed: int, families: int = 3, count: int = 300) -> list[tuple]:
     """Edited and shortened copies of a few texts, with many pairs just above and below any threshold."""
     generator, rows = random.Random(seed), []
     opening = prose(generator, 40)

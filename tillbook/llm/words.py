@@ -7,7 +7,6 @@ import pyarrow.compute as pc
 from tillbook.llm.arrays import bounds_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _ASCII_PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN\p{So}]"
