@@ -29,8 +29,9 @@ def with_clusters(
         return rows.withColumn("cluster", F.lit(0))
     arranged = rows.repartition(1 + size // POINTS_PER_TASK, key).sortWithinPartitions(key)
     points = arranged.withColumn("features", array_to_vector(point))
+    # The block solver fails on fewer distinct points than clusters.
     fits = [
-        partial(KMeans(k=count, seed=seed, maxIter=max_steps, tol=tolerance).fit, points)
+        partial(KMeans(k=count, seed=seed, maxIter=max_steps, tol=tolerance, solver="row").fit, points)
         for seed in range(starts)
     ]
     best = min(concurrently(rows.sparkSession, fits), key=lambda model: model.summary.trainingCost)
