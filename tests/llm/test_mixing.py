@@ -58,9 +58,26 @@ def test_rates_stay_in_bounds_when_a_target_is_out_of_reach(spark, rows, classif
     assert all(0 <= row.rate < 0.5 for row in rated if row.posterior["aa"] > 0.5)
 
 
+def test_each_of_a_thousand_sources_meets_its_own_target(spark):
+    small = [(n, "word " * (2 + n % 7), None, f"site{n}") for n in range(999)]
+    hot = [(1000 + n, "word " * 2, None, None) for n in range(500)]
+    docs = documents(spark, small + hot)
+    shares = _shares(Mixture(smoothing=0).rates(docs, language_classifier(docs)).collect())
+    assert shares.pop(OTHER) == pytest.approx(1, rel=0.001)
+    assert shares.pop(None) == pytest.approx(0.001, abs=0.0001)
+    assert shares == pytest.approx({source: 0.001 for *_, source in small}, rel=0.001)
+
+
+@pytest.mark.parametrize("weights, named, rest", [({"named": 1}, 3, 0), ({"named": 1, OTHER: 1}, 1.5, 0.75)])
+def test_sources_without_a_weight_share_that_of_the_rest_or_go(spark, weights, named, rest):
+    docs = documents(spark, [(1, "word", None, "named"), (2, "word", None, "unnamed"), (3, "word", None, None)])
+    rates = {row.source: row.rate for row in Mixture(None, weights).rates(docs, language_classifier(docs)).collect()}
+    assert rates == pytest.approx({"named": named, "unnamed": rest, None: rest}, abs=0.001)
+
+
 def test_odd_rows_are_rated_and_drawn_as_rated(spark, rows, classifier):
     given = rows[:60] + ODD_ROWS + [(1, rows[1][1], None, "another")]
-    docs, mixture = documents(spark, given), Mixture(max_sources=2, max_steps=4)
+    docs, mixture = documents(spark, given), Mixture(max_steps=4)
     rated, drawn = mixture.rates(docs, classifier).collect(), mixture.draw(docs, classifier)
     lengths = Counter((doc_id, len(words_of(text))) for doc_id, text, *_ in given)
     assert Counter((row.doc_id, row.n_tokens) for row in rated) == lengths

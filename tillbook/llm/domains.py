@@ -26,7 +26,7 @@ def _bucket() -> Column:
     return F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), WORD_BUCKETS)).alias("bucket")
 
 
-def place_in(names: list[str], name: Column) -> Column:
+def _place_in(names: list[str], name: Column) -> Column:
     """The place, from 0, of `name` among `names`, or else that of `OTHER`."""
     listed = F.array_position(F.lit(names), name)
     return F.when(listed > 0, listed - 1).otherwise(names.index(OTHER) if OTHER in names else None).cast("int")
@@ -57,7 +57,7 @@ class DomainClassifier:
         if rest:
             sizes[OTHER] = sizes.get(OTHER, 0) + rest
         domains = sorted(sizes)
-        labelled = labelled.withColumn("domain", place_in(domains, F.col("domain")))
+        labelled = labelled.withColumn("domain", _place_in(domains, F.col("domain")))
         chance = F.lit([max_examples / len(domains) / sizes[domain] for domain in domains])[F.col("domain")]
         sample = labelled.filter(F.pmod(F.xxhash64(whole_text()), 1 << 40) < chance * (1 << 40))
         per_domain = F.array(*(F.count_if(F.col("domain") == at) + 0.5 for at in range(len(domains))))

@@ -4,9 +4,10 @@ Each document gets a rate, its expected number of copies. It then adds rate * to
 domain, and rate * tokens to its source. Projected gradient descent finds rates between 0 and a maximum that
 minimise the squared gaps between these totals and their targets.
 
-Only built-in expressions run on the executors. A step is one aggregation over a table without texts, and
-returns a number per source and domain. The rates are never collected or stored between steps: each is a fold
-of the steps so far over the document's own memberships, so a lost task just computes it again.
+Only built-in expressions run on the executors. A step is one aggregation over a table without texts. Its
+totals by source stay in a table, so there may be any number of sources, and only those by domain are collected.
+The rates are never stored between steps: each is a fold of the steps so far over the document's own
+memberships, so a lost task just computes it again.
 """
 
 from collections.abc import Mapping
@@ -16,9 +17,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import keyed_rows, read_corpus
-from tillbook.llm.domains import OTHER, DomainClassifier, place_in
+from tillbook.llm.domains import OTHER, DomainClassifier
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import latest_only, materialize
+
+# With each squared gap divided by its natural total, the curvature is at most 2: one for domains and one for
+# sources. Any step below 1 then converges, and 2/3 does fastest for clear memberships.
+_STEP_SIZE = 2 / 3
+
+
+def _source_totals(members: DataFrame, rate: Column, domains: int) -> DataFrame:
+    """The tokens that each source `group` has `reached` at `rate`, and their `parts` by domain."""
+    rated = members.withColumn("expected", rate * F.col("tokens"))
+    parts = F.array(*(F.sum(F.col("expected") * F.col("posterior")[at]) for at in range(domains)))
+    return rated.groupBy("group").agg(F.sum("expected").alias("reached"), parts.alias("parts"))
+
+
+def _domain_totals(sources: DataFrame, domains: int, further: Column) -> list[float]:
+    """The tokens of each domain over all `sources`, followed by the sum of one `further` column."""
+    summands = [*(F.col("parts")[at] for at in range(domains)), further]
+    return list(sources.agg(*(F.zeroifnull(F.sum(summand)) for summand in summands)).first())
 
 
 @dataclass(frozen=True)
@@ -27,10 +45,11 @@ class Mixture:
 
     `domain_weights` and `source_weights` are relative. A name that they lack has weight 0, unless
     `source_weights` has an entry for `OTHER`, which also covers null sources. Where they are None, the weights
-    are the natural shares to the power `smoothing`, so 1 changes nothing and 0 makes all equal; sources beyond
-    the `max_sources` largest then share one target. The mix has `size` times the corpus's tokens, and no
-    document is expected more than `max_rate` times. Fitting ends when a step moves no total by `tolerance` of
-    the mix. Targets that can't be met are approached as closely as possible.
+    are the natural shares to the power `smoothing`, so 1 changes nothing and 0 makes all equal; every source
+    then has a target of its own, however small. The mix has `size` times the corpus's tokens, and no document
+    is expected more than `max_rate` times. Fitting ends when a step moves at most `tolerance` of the mix among
+    sources and among domains, or after `max_steps`. Targets that can't be met are approached as closely as
+    possible.
     """
 
     domain_weights: Mapping[str, float] | None = None
@@ -38,7 +57,6 @@ class Mixture:
     smoothing: float = 0.5
     size: float = 1.0
     max_rate: float = 4.0
-    max_sources: int = 256
     tolerance: float = 1e-4
     max_steps: int = 100
     seed: int = 0
@@ -48,60 +66,80 @@ class Mixture:
             if sum(weights.values()) <= 0 or min(weights.values()) < 0:
                 raise ValueError("weights can't be negative, and at least one must be positive")
 
-    def _sources(self, members: DataFrame) -> list[str]:
-        if self.source_weights is not None:
-            return sorted({*self.source_weights, OTHER})
-        sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("tokens").alias("tokens"))
-        largest = sizes.orderBy(F.desc("tokens"), "source").limit(self.max_sources)
-        return sorted({*(row["source"] for row in largest.collect()), OTHER})
+    @property
+    def _first_rate(self) -> float:
+        return float(min(self.size, self.max_rate))
+
+    def _group(self) -> Column:
+        """The name under which a document's source has its target."""
+        if self.source_weights is None:
+            return F.coalesce("source", F.lit(OTHER))
+        return F.when(F.col("source").isin(*self.source_weights), F.col("source")).otherwise(OTHER)
 
-    def _targets(self, names: list[str], natural: list[float], given: Mapping[str, float] | None) -> list[float]:
+    def _source_weight(self) -> Column:
+        if self.source_weights is None:
+            return F.when(F.col("natural") > 0, F.pow("natural", self.smoothing)).otherwise(0.0)
+        names, weights = list(self.source_weights), list(map(float, self.source_weights.values()))
+        return F.zeroifnull(F.try_element_at(F.map_from_arrays(F.lit(names), F.lit(weights)), "group"))
+
+    def _domain_targets(self, domains: list[str], natural: list[float]) -> list[float]:
+        given = self.domain_weights
         if given is None:
-            given = {name: tokens**self.smoothing for name, tokens in zip(names, natural) if tokens}
-        return [self.size * sum(natural) * given.get(name, 0) / (sum(given.values()) or 1) for name in names]
+            given = {name: tokens**self.smoothing for name, tokens in zip(domains, natural) if tokens}
+        return [self.size * sum(natural) * given.get(name, 0) / (sum(given.values()) or 1) for name in domains]
 
-    def _rate(self, steps: list[list[float]], domains: int) -> Column:
-        """A document's rate after `steps`, each of which has a number per domain and then one per source."""
+    def _rate(self, domain_steps: list[list[float]]) -> Column:
+        """A document's rate after `domain_steps`, of a number per domain each, and its source's `steps`."""
+        if not domain_steps:
+            return F.lit(self._first_rate)
+        listed = ", ".join(f"array({', '.join(f'{number!r}D' for number in step)})" for step in domain_steps)
+        by_domain = F.expr(f"array({listed})")
 
         def descend(rate: Column, step: Column) -> Column:
-            gradient = sum(F.col("posterior")[at] * step[at] for at in range(domains)) + step[domains + F.col("group")]
-            return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(self.max_rate)))
-
-        start = F.lit(float(min(self.size, self.max_rate)))
-        listed = ", ".join(f"array({', '.join(f'{number!r}D' for number in step)})" for step in steps)
-        return F.aggregate(F.expr(f"array({listed})"), start, descend) if steps else start
+            pulls = (F.col("posterior")[at] * by_domain[step][at] for at in range(len(domain_steps[0])))
+            moved = rate - sum(pulls) - F.col("steps")[step]
+            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.max_rate)))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(len(domain_steps) - 1)), F.lit(self._first_rate), descend)
+
+    def _descend(self, members: DataFrame, domains: list[str]) -> DataFrame:
+        """The `members` with the `rate` at which the descent ends."""
+        keep, count = latest_only(), len(domains)
+        sources = keep(_source_totals(members, F.lit(1.0), count)).withColumnRenamed("reached", "natural")
+        *natural, all_weights = _domain_totals(sources, count, self._source_weight())
+        mix_tokens, targets = self.size * sum(natural), self._domain_targets(domains, natural)
+        sources = sources.withColumns(
+            {
+                "target": self._source_weight() * (mix_tokens / (all_weights or 1)),
+                "reached": self._first_rate * F.col("natural"),
+                "steps": F.array().cast("array<double>"),
+            }
+        )
+        source_step = F.round(_STEP_SIZE * (F.col("reached") - F.col("target")) / F.greatest("natural", F.lit(1)), 9)
+        reached, domain_steps = [self._first_rate * tokens for tokens in natural], []
+        while len(domain_steps) < self.max_steps:
+            gaps = zip(reached, targets, natural)
+            domain_steps.append([round(_STEP_SIZE * (now - goal) / max(tokens, 1), 9) for now, goal, tokens in gaps])
+            steps = F.array_append("steps", source_step).alias("steps")
+            sources = sources.select("group", "natural", "target", steps, F.col("reached").alias("before"))
+            stepped = lookup(members, sources.select("group", "steps"), ["group"])
+            sources = keep(_source_totals(stepped, self._rate(domain_steps), count).join(sources, "group"))
+            before = reached
+            *reached, among_sources = _domain_totals(sources, count, F.abs(F.col("reached") - F.col("before")))
+            among_domains = sum(abs(new - old) for new, old in zip(reached, before))
+            if max(among_sources, among_domains) <= self.tolerance * mix_tokens:
+                break
+        stepped = lookup(members, sources.select("group", "steps"), ["group"])
+        return stepped.withColumn("rate", self._rate(domain_steps)).drop("steps")
 
     def fit(self, posteriors: DataFrame, domains: list[str]) -> DataFrame:
         """Add a `rate` and a number of `copies` to the result of `DomainClassifier.posteriors`.
 
         The copies are the rate rounded up or down at random, by a hash of the document and the `seed`.
         """
-        members = materialize(posteriors).withColumn("tokens", F.col("n_tokens") * F.col("rows"))
-        sources = self._sources(members)
-        members = members.withColumn("group", place_in(sources, F.col("source")))
-
-        def totals(rate: Column) -> list[float]:
-            rated = members.withColumn("expected", rate * F.col("tokens"))
-            sums = (F.sum(F.col("expected") * F.col("posterior")[at]) for at in range(len(domains)))
-            cells = {group: parts for group, *parts in rated.groupBy("group").agg(*sums).collect()}
-            by_domain = [sum(parts[at] for parts in cells.values()) for at in range(len(domains))]
-            return by_domain + [sum(cells.get(group, ())) for group in range(len(sources))]
-
-        natural, steps = totals(F.lit(1.0)), []
-        by_domain, by_source = natural[: len(domains)], natural[len(domains) :]
-        targets = self._targets(domains, by_domain, self.domain_weights)
-        targets += self._targets(sources, by_source, self.source_weights)
-        reached = [min(self.size, self.max_rate) * tokens for tokens in natural]
-        while len(steps) < self.max_steps:
-            # With each squared gap divided by its natural total, the curvature is at most 2: one for domains
-            # and one for sources. Any step below 1 then converges, and 2/3 does fastest for clear memberships.
-            gaps = zip(reached, targets, natural)
-            steps.append([round(2 / 3 * (now - target) / max(tokens, 1), 9) for now, target, tokens in gaps])
-            before, reached = reached, totals(self._rate(steps, len(domains)))
-            if max(abs(new - old) for new, old in zip(reached, before)) <= self.tolerance * self.size * sum(by_domain):
-                break
+        helpers = {"tokens": F.col("n_tokens") * F.col("rows"), "group": self._group()}
+        rated = self._descend(materialize(posteriors).withColumns(helpers), domains).drop(*helpers)
         chance = F.pmod(F.xxhash64("key", F.lit(self.seed)), 1 << 40) / (1 << 40)
-        rated = members.withColumn("rate", self._rate(steps, len(domains))).drop("tokens", "group")
         return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
     def rates(self, docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
