@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import in_pieces, ranges
-from tillbook.llm.documents import document_key, read_corpus, select_documents, whole_text
+from tillbook.llm.documents import document_key, each_repeat, read_corpus, select_documents, whole_text
 from tillbook.llm.words import WHITE_SPACE, mix
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, short_lived
@@ -98,7 +98,7 @@ def find_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, fingerprint_bit
     and an empty table gives an empty result.
     """
     judged = _with_winners(chunk_recipes(docs, chunk_bytes, fingerprint_bits))
-    return judged.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows"))).select(
+    return each_repeat(judged).select(
         "key.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",

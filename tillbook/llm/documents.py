@@ -6,6 +6,7 @@ A document is a row with a `doc_id` and a `text`. Either may be null, and ids or
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import spread
 from tillbook.sources.tables import table_path
 
 CORPUS_TABLES = {
@@ -14,6 +15,7 @@ CORPUS_TABLES = {
     "embeddings": "vec_id long, embedding array<float>",
     "pages": "page_id long, url string, html string",
 }
+REPEATS_PER_BLOCK = 1 << 16
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -41,6 +43,16 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def each_repeat(merged: DataFrame, per_block: int = REPEATS_PER_BLOCK) -> DataFrame:
+    """Each `key` once for each of the `rows` merged under it, numbered from 1 in `repeat`.
+
+    The repeats of a key are made in blocks that go to different tasks.
+    """
+    blocks = merged.withColumn("first", F.explode(F.sequence(F.lit(1), "rows", F.lit(per_block))))
+    numbers = F.sequence("first", F.least(F.col("first") + (per_block - 1), "rows"))
+    return spread(blocks, "key", "first").withColumn("repeat", F.explode(numbers)).drop("first")
+
+
 def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each of the distinct `key` values of `chosen`."""
     others = F.col("row").withField("text", F.col("row.text").isNull()).cast("string")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import keyed_rows, read_corpus
+from tillbook.llm.documents import each_repeat, keyed_rows, read_corpus
 from tillbook.llm.domains import OTHER, DomainClassifier
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import latest_only, materialize
@@ -150,8 +150,7 @@ class Mixture:
         """
         rated = self.fit(classifier.posteriors(docs), classifier.domains)
         posterior = F.map_from_arrays(F.lit(classifier.domains), "posterior").alias("posterior")
-        each_row = rated.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
-        return each_row.select("key.doc_id", "source", "n_tokens", posterior, "rate", "copies")
+        return each_repeat(rated).select("key.doc_id", "source", "n_tokens", posterior, "rate", "copies")
 
     def draw(self, docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
         """The mixed corpus: each row of `docs`, with all its columns, as often as `rates` gives it copies."""

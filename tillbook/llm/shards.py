@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import pack, run_bounds, unpack
 from tillbook.llm.documents import document_key, whole_text
+from tillbook.sources.scratch import materialize
 
 SHARD_BYTES = 4 << 20
 _ROW_BYTES = 64
@@ -56,15 +57,22 @@ class Shards:
     """A corpus in shards of about `shard_bytes`, as tables of `shard`, the document's `key` and `text`.
 
     Documents are dealt by id and text, so copies spread evenly and a retried task deals them alike. All
-    steps of one plan read the same shuffle: a text moves once.
+    steps of one plan read the same shuffle: a text moves once. Nothing tells apart rows that agree in both id
+    and text. If the repeats of one would overfill a shard, rows are numbered, written down and dealt by number.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+        weighed = texts.select("key.*", (F.octet_length("text") + _ROW_BYTES).alias("bytes"))
+        repeats = weighed.groupBy(*weighed.columns).count()
+        size, surplus = repeats.selectExpr("nvl(sum(bytes * count), 0)", "nvl(max(bytes * (count - 1)), 0)").first()
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._number = max(math.ceil(size / shard_bytes), partitions)
-        texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-        self._shards = texts.withColumn("shard", F.pmod(F.xxhash64("key"), self._number)).groupBy("shard")
+        dealt_by = "key"
+        if surplus > shard_bytes:
+            texts, dealt_by = materialize(texts.withColumn("number", F.monotonically_increasing_id())), "number"
+        shard = F.pmod(F.xxhash64(dealt_by), self._number).alias("shard")
+        self._shards = texts.select("key", "text", shard).groupBy("shard")
 
     def apply(self, function: Callable[..., pa.Table], schema: str, *counted: DataFrame) -> DataFrame:
         """Call `function` with each shard and, for each `counted` result of `count`, the shard's totals."""
