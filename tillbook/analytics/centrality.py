@@ -1,17 +1,19 @@
 """How central each product is among those bought together.
 
 The graph links two products by the number of invoices that hold both. Its edges are never built: every
-step goes from products to invoices and back, so the work follows the number of sale lines.
+step goes from products to invoices and back, so the work follows the number of sale lines. For the steps the
+lines are packed once into lists of bounded length, so that a step joins those lists and never single lines.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import Baskets
 from tillbook.concurrency import concurrently
-from tillbook.operators.joins import lookup, salted_join
+from tillbook.operators.joins import block_count, lookup, own_block, salted_join
 from tillbook.sources.scratch import latest_only, materialize
 from tillbook.sources.tables import read_table
 
@@ -53,23 +55,29 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
     return lookup(cores, core_sizes, ["core"]).join(added, "product", "left").select("product", neighbours)
 
 
-def _pass_on(ranks: DataFrame, items: DataFrame, damping: float) -> DataFrame:
+def _packed(items: DataFrame, owner: str, member: str) -> DataFrame:
+    """Each `owner` with the list of its values of `member`. A long list is cut into several rows."""
+    sizes = items.groupBy(owner).agg(block_count(F.count("*")).alias("blocks"))
+    lists = lookup(items, sizes, [owner]).groupBy(owner, own_block(member)).agg(F.collect_list(member).alias(member))
+    return materialize(lists.select(owner, member))
+
+
+def _handed_out(amounts: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each member of `_packed` lists, the total `amount` of the owners that list it."""
+    owner, member = lists.columns
+    given = lookup(lists, amounts.select(owner, "amount"), [owner]).select(F.explode(member).alias(member), "amount")
+    return given.groupBy(member).agg(F.sum("amount").alias("amount"))
+
+
+def _pass_on(ranks: DataFrame, by_product: DataFrame, by_invoice: DataFrame, damping: float) -> DataFrame:
     """Add the `next_rank` that one PageRank step gives.
 
     Each product puts its rank per unit of weight into its invoices' pots, and takes what the others put in.
     """
     offers = ranks.withColumn("offer", F.try_divide("rank", "weight"))
-    pots = (
-        lookup(items, offers.select("product", "offer"), ["product"])
-        .groupBy("invoice")
-        .agg(F.sum("offer").alias("pot"))
-    )
-    taken = (
-        lookup(items, pots, ["invoice"])
-        .groupBy("product")
-        .agg(F.sum("pot").alias("pots"), F.count("*").alias("shares"))
-    )
-    received = F.coalesce(F.col("pots") - F.col("shares") * F.col("offer"), F.lit(0.0))
+    pots = _handed_out(offers.withColumnRenamed("offer", "amount"), by_product)
+    taken = _handed_out(pots, by_invoice)
+    received = F.coalesce(F.col("amount") - F.col("shares") * F.col("offer"), F.lit(0.0))
     return offers.join(taken, "product", "left").withColumn("next_rank", 1 + damping * received)
 
 
@@ -83,20 +91,28 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0005
     Plain steps are quick on a well-mixed graph and slow on stars and chains. Once they are seen to be slow,
     they get the momentum of the second-order Richardson method, whose pace holds on any graph.
     """
-    weights = materialize(baskets.items.groupBy("product").agg(F.sum(F.col("size") - 1).alias("weight")))
+    is_shared = F.col("size") > 1
+    totals = F.sum(F.col("size") - 1).alias("weight"), F.count_if(is_shared).alias("shares")
+    weights, by_product, by_invoice = concurrently(
+        baskets.items.sparkSession,
+        [
+            partial(materialize, baskets.items.groupBy("product").agg(*totals)),
+            partial(_packed, baskets.items.filter(is_shared), "product", "invoice"),
+            partial(_packed, baskets.items.filter(is_shared), "invoice", "product"),
+        ],
+    )
     extent = weights.agg(F.count("*"), F.count_if(F.col("weight") > 0), F.sum("weight"))
     products, linked, total_weight = extent.first()
     passed_on = linked * damping / (1 - damping)
     first_guess = 1 + F.col("weight") * (passed_on / (total_weight or 1))
     ranks = weights.withColumns(dict.fromkeys(["last_rank", "rank", "next_rank"], first_guess))
-    shared_items = baskets.items.filter(F.col("size") > 1).drop("size")
 
     best_momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
     momentum, moved = 0.0, math.inf if linked else 0.0
     last_rank, rank, next_rank = F.col("last_rank"), F.col("rank"), F.col("next_rank")
     keep = latest_only()
     while moved > tolerance:
-        stepped = _pass_on(ranks, shared_items, damping).withColumns(
+        stepped = _pass_on(ranks, by_product, by_invoice, damping).withColumns(
             {"last_rank": rank, "rank": next_rank + momentum * (next_rank - last_rank)}
         )
         ranks = keep(stepped.select(*ranks.columns))
