@@ -46,9 +46,9 @@ class DomainClassifier:
     ) -> "DomainClassifier":
         """Learn from a table of `text` and `domain`, ignoring rows without a domain.
 
-        About `max_examples` rows are used at most, in equal parts per domain and chosen by a hash of the text.
-        Domains beyond the `max_domains` largest are learnt together as `OTHER`, which is also the only domain
-        if there are no labels.
+        About `max_examples` texts are used at most, in equal parts per domain and chosen by their hashes. A
+        chosen text teaches its words once, however many copies it has. Domains beyond the `max_domains` largest
+        are learnt together as `OTHER`, which is also the only domain if there are no labels.
         """
         labelled = labelled.select("text", F.col("domain").cast("string")).dropna(subset="domain")
         largest = labelled.rollup("domain").count().orderBy(F.desc("count"), "domain").limit(max_domains + 1)
@@ -59,7 +59,7 @@ class DomainClassifier:
         domains = sorted(sizes)
         labelled = labelled.withColumn("domain", _place_in(domains, F.col("domain")))
         chance = F.lit([max_examples / len(domains) / sizes[domain] for domain in domains])[F.col("domain")]
-        sample = labelled.filter(F.pmod(F.xxhash64(whole_text()), 1 << 40) < chance * (1 << 40))
+        sample = labelled.filter(F.pmod(F.xxhash64(whole_text()), 1 << 40) < chance * (1 << 40)).distinct()
         per_domain = F.array(*(F.count_if(F.col("domain") == at) + 0.5 for at in range(len(domains))))
         buckets = sample.select("domain", _words()).select("domain", _bucket()).dropna()
         counts = materialize(buckets.groupBy("bucket").agg(per_domain.alias("counts")))
