@@ -50,6 +50,18 @@ def test_expected_totals_meet_the_targets_of_domains_and_sources(spark, many_tas
     assert all(0.001 < share < 0.999 for share in mixed)
 
 
+def test_clear_memberships_are_fitted_in_three_steps(spark, rows, classifier):
+    mixture = Mixture({"aa": 1, "bb": 1}, {"hot": 2, "mild": 1, "cold": 2}, max_steps=3)
+    rated = mixture.rates(documents(spark, [row for row in rows if row[2]]), classifier).collect()
+    assert _shares(rated) == pytest.approx({"aa": 0.5, "bb": 0.5, "hot": 0.4, "mild": 0.2, "cold": 0.4}, abs=0.001)
+
+
+def test_the_descent_settles_where_each_source_is_one_domain(spark, rows, classifier):
+    aligned = [(doc_id, text, lang, f"site {lang}") for doc_id, text, lang, _ in rows if lang]
+    rated = Mixture(smoothing=0, max_steps=6).rates(documents(spark, aligned), classifier).collect()
+    assert _shares(rated) == pytest.approx(dict.fromkeys(["aa", "bb", "site aa", "site bb"], 0.5), abs=0.001)
+
+
 def test_rates_stay_in_bounds_when_a_target_is_out_of_reach(spark, rows, classifier):
     pure = [row for row in rows if row[2]]
     mixture = Mixture({"bb": 1, "absent": 0}, smoothing=1, max_rate=1.5, tolerance=0.002)

@@ -12,6 +12,7 @@ memberships, so a lost task just computes it again.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from tillbook.llm.domains import OTHER, DomainClassifier
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import latest_only, materialize
 
-# With each squared gap divided by its natural total, the curvature is at most 2: one for domains and one for
-# sources. Any step below 1 then converges, and 2/3 does fastest for clear memberships.
-_STEP_SIZE = 2 / 3
+# With each squared gap divided by its natural total, the curvature is at most 2, so no step up to 1 does harm.
+# It is 2 for the size of the whole mix, which sources and domains both measure, and near 1 for shifts among
+# clear memberships. Steps that take turns at the inverses of these close each kind of gap almost at once.
+_STEP_SIZES = (1.0, 0.5)
 
 
 def _source_totals(members: DataFrame, rate: Column, domains: int) -> DataFrame:
@@ -115,12 +117,12 @@ class Mixture:
                 "steps": F.array().cast("array<double>"),
             }
         )
-        source_step = F.round(_STEP_SIZE * (F.col("reached") - F.col("target")) / F.greatest("natural", F.lit(1)), 9)
+        source_gap = (F.col("reached") - F.col("target")) / F.greatest("natural", F.lit(1))
         reached, domain_steps = [self._first_rate * tokens for tokens in natural], []
-        while len(domain_steps) < self.max_steps:
+        for step_size in islice(cycle(_STEP_SIZES), self.max_steps):
             gaps = zip(reached, targets, natural)
-            domain_steps.append([round(_STEP_SIZE * (now - goal) / max(tokens, 1), 9) for now, goal, tokens in gaps])
-            steps = F.array_append("steps", source_step).alias("steps")
+            domain_steps.append([round(step_size * (now - goal) / max(tokens, 1), 9) for now, goal, tokens in gaps])
+            steps = F.array_append("steps", F.round(step_size * source_gap, 9)).alias("steps")
             sources = sources.select("group", "natural", "target", steps, F.col("reached").alias("before"))
             stepped = lookup(members, sources.select("group", "steps"), ["group"])
             sources = keep(_source_totals(stepped, self._rate(domain_steps), count).join(sources, "group"))
