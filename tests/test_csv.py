@@ -14,7 +14,7 @@ from tillbook.plans.extract import extract_daily_files, extract_history_files, s
 from tillbook.quality.deliveries import audit_delivered_files, date_orders, detect_date_order
 from tillbook.schemas import DELIVERIES, LINE_FIELDS, text_schema
 from tillbook.sources.deliveries import parse_deliveries, read_deliveries, usable_records
-from tillbook.sources.exports import read_export
+from tillbook.sources.exports import parse_from_disk, read_export
 from tillbook.sources.feeds import DAILY, HISTORY, unify
 from tillbook.streaming.intake import stream_file_ingest
 
@@ -144,6 +144,14 @@ def test_many_tasks_share_one_file_with_quoted_line_breaks(spark, tmp_path, many
     assert max(count for _, count in parsed.groupBy(F.spark_partition_id()).count().collect()) < 1_000
 
 
+def test_only_the_listed_files_are_parsed_from_disk_whatever_their_names(spark, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "1"})
+    for number, name in enumerate(["day1.csv", "day[1].csv", "day*.csv", "50% of {a,b}.csv"]):
+        (tmp_path / name).write_text(f"InvoiceNo\n{number}\n")
+    listed = read_deliveries(spark, str(tmp_path), DAILY).filter(~F.col("file_name").endswith("day1.csv"))
+    assert values(parse_from_disk(listed), "invoice_no", "source_dataset") == [(n, DAILY.source) for n in "123"]
+
+
 def test_a_quote_that_never_closes_swallows_nothing(spark, tmp_path):
     (tmp_path / "cut.csv").write_text('\nInvoiceNo,Description\n1,"a\nb"\n2,"cut off\n3,Lamp\n')
     found = values(read_export(spark, str(tmp_path), DAILY), "invoice_no", "description")

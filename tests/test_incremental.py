@@ -6,6 +6,7 @@ import pytest
 
 from tests.csv_model import deliveries_in, usable_lines
 from tests.support import assert_same_rows, data_files, frame, records, run_sql, values, write_data_folder
+from tillbook.cli import main
 from tillbook.plans.incremental import IncrementalLoad, load_new_deliveries
 from tillbook.schemas import DAILY_SOURCE, DELIVERIES
 from tillbook.sources.feeds import DAILY, HISTORY
@@ -57,6 +58,17 @@ def test_late_lines_displace_and_correct_stored_ones_across_a_stop(
         IncrementalLoad(warehouse, str(tmp_path / "work"), DAILY_SOURCE).run(delivered(spark, 3), WEDNESDAY)
 
 
+def test_the_command_takes_month_first_files_too_large_for_one_value(warehouse, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "1"})
+    arguments = ["update", "--date", "2024-01-15", "--warehouse", warehouse.root, "--work", str(tmp_path / "work")]
+    for name, feed in (("daily", DAILY), ("history", HISTORY)):
+        (tmp_path / name).write_text(f"{','.join(feed.headers)}\n{name},A,mug,2,2/1/2023 12:00,5")
+        arguments += [f"--{name}", str(tmp_path / name)]
+    assert main([*arguments, "--month-first", DAILY_SOURCE]) == 0
+    stored = values(warehouse.sales.read(), "invoice_no", "invoice_date_utc")
+    assert stored == [("daily", "2023-02-01 12:00:00"), ("history", "2023-01-02 12:00:00")]
+
+
 def test_four_runs_store_what_one_run_on_all_files_does(spark, sample_dir, tmp_path):
     deliveries = deliveries_in(sample_dir)
     feeds = {"daily_feed": usable_lines(deliveries, DAILY), "history_feed": usable_lines(deliveries, HISTORY)}

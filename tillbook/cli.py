@@ -25,8 +25,8 @@ from tillbook.schemas import DEFAULT_PRIORITY, DEFAULT_REJECT_TABLE
 from tillbook.session import build_session
 from tillbook.sources.database import Database
 from tillbook.sources.deliveries import read_deliveries
-from tillbook.sources.exports import read_export
-from tillbook.sources.feeds import DAILY, FEEDS, HISTORY
+from tillbook.sources.exports import parse_from_disk, read_export
+from tillbook.sources.feeds import DAILY, FEEDS, HISTORY, Feed
 from tillbook.sources.tables import read_tables
 from tillbook.warehouse.store import Warehouse
 
@@ -44,6 +44,13 @@ def _loaded_tables(warehouse: Warehouse) -> list[DataFrame]:
     return [table.read() for table in (warehouse.sales, warehouse.returns, warehouse.products)]
 
 
+def _feed_paths(args: argparse.Namespace) -> dict[Feed, str]:
+    def as_written(feed: Feed) -> Feed:
+        return replace(feed, date_shapes=(YEAR_FIRST, MONTH_FIRST)) if feed.source in args.month_first else feed
+
+    return {as_written(DAILY): args.daily, as_written(HISTORY): args.history}
+
+
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Create the warehouse tables that are absent."""
     names = ("dw_sales", "dw_returns", "dw_products", "dw_rejects") if args.import_from else ()
@@ -52,11 +59,7 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Extract both feeds, transform them and load the warehouse."""
-    inputs = {}
-    for feed, path in ((DAILY, args.daily), (HISTORY, args.history)):
-        if feed.source in args.month_first:
-            feed = replace(feed, date_shapes=(YEAR_FIRST, MONTH_FIRST))
-        inputs[feed] = read_export(warehouse.spark, path, feed)
+    inputs = {feed: read_export(warehouse.spark, path, feed) for feed, path in _feed_paths(args).items()}
     run = DailyRun(
         warehouse.spark,
         args.date,
@@ -72,9 +75,10 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Bring the warehouse up to date from the delivered files that no earlier update has taken."""
-    daily = read_deliveries(warehouse.spark, args.daily, DAILY)
-    deliveries = daily.union(read_deliveries(warehouse.spark, args.history, HISTORY))
-    IncrementalLoad(warehouse, args.work, args.priority_source).run(deliveries, args.date)
+    paths = _feed_paths(args)
+    daily, history = (read_deliveries(warehouse.spark, path, feed) for feed, path in paths.items())
+    job = IncrementalLoad(warehouse, args.work, args.priority_source, list(paths), parse_from_disk)
+    job.run(daily.union(history), args.date)
     _show(control_totals(warehouse))
 
 
@@ -171,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--history", required=True, help="the folder or pattern of the history feed's deliveries")
     option("--work", required=True, help="a lasting folder for the record of files, winning lines and votes")
     option("--priority-source", choices=sources, default=DEFAULT_PRIORITY, help="the source whose lines win")
+    option("--month-first", choices=sources, nargs="+", default=[], help="the sources that write m/d/yyyy")
 
     option = command("load", _load)
     option("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")

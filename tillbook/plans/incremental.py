@@ -6,7 +6,7 @@ changed. So a late line can displace a stored one, and a late return corrects th
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -55,7 +55,10 @@ _REFUSED = extended(text_schema("source_dataset", "reason", "raw_payload"), run_
 
 
 class IncrementalLoad:
-    """Loads `warehouse` run by run, and keeps its record of files, winners and votes under `work_dir`."""
+    """Loads `warehouse` run by run, and keeps its record of files, winners and votes under `work_dir`.
+
+    `parse` gives the records of a run's deliveries. For files of any size on disk, pass `parse_from_disk`.
+    """
 
     def __init__(
         self,
@@ -63,11 +66,13 @@ class IncrementalLoad:
         work_dir: str,
         priority_source: str = DEFAULT_PRIORITY,
         feeds: Sequence[Feed] = FEEDS,
+        parse: Callable[[DataFrame, Sequence[Feed]], DataFrame] = parse_deliveries,
     ):
         self.spark = spark = warehouse.spark
         self.warehouse = warehouse.create()
         self.priority_source = priority_source
         self.feeds = feeds
+        self.parse = parse
         self.runs = f"{work_dir}/runs"
         self.taken = BatchLog(spark, f"{work_dir}/taken", schema_of(file_id=LongType()))
         self.refused = BatchLog(spark, f"{work_dir}/refused", _REFUSED, split_by="run_date")
@@ -98,7 +103,7 @@ class IncrementalLoad:
         own_files = self.taken.read(number)
         if not own_files.join(deliveries, "file_id", "left_anti").isEmpty():
             raise FileNotFoundError(f"files of the unfinished run of {run_date} are no longer delivered")
-        records = usable_records(parse_deliveries(deliveries.join(own_files, "file_id", "left_semi"), self.feeds))
+        records = usable_records(self.parse(deliveries.join(own_files, "file_id", "left_semi"), self.feeds))
         with short_lived(self.spark) as keep:
             lines = keep(records.drop("file_id"))
             steps = (self._update_catalog, self._update_facts)

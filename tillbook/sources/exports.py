@@ -6,18 +6,23 @@ of a file, one row per range, then settle which case holds, and only the lines o
 break are brought together.
 """
 
+import re
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.sources.deliveries import ENCODING, QUOTED, parse_records, split_fields, with_layout
-from tillbook.sources.feeds import Feed
+from tillbook.sources.feeds import FEEDS, Feed
 
 _RANGE = ["file_id", "range_start"]
 _FIELD = rf'(?:{QUOTED}|(?!"))[^,]*+'
 _WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each `line`, and whether it ends inside quotes: `if_outside` them at its start, and `if_inside`."""
     line = F.col("line")
     has_quote = line.contains('"')
@@ -87,8 +92,8 @@ def _range_starts(lines: DataFrame, feed: Feed) -> DataFrame:
     return with_layout(starts, split_fields(_without_return(F.col("header.line"))), F.lit(list(feed.headers)))
 
 
-def read_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The records of the CSV file, folder or pattern at `path`, in the same form as `parse_deliveries` gives.
+def read_export(spark: SparkSession, path: str | list[str], feed: Feed) -> DataFrame:
+    """The records of the CSV files, folders or patterns at `path`, in the same form as `parse_deliveries` gives.
 
     A file's first filled line is its header. Quoted line breaks stay exactly as they are. A quote that is
     never closed is ordinary text, so it can't swallow the rest of a file.
@@ -117,3 +122,15 @@ def read_export(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     texts = placed.filter(stands_alone).select(*layout, "line").unionByName(joined.drop("record_place"))
     records = texts.withColumns({"record": _without_return(F.col("line")), "source_dataset": F.lit(feed.source)})
     return parse_records(records.filter(F.col("record") != ""))
+
+
+def parse_from_disk(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """`parse_deliveries` for rows of `read_deliveries` whose files may be too large to be held as one value.
+
+    Their `content` is never loaded. Only the names are collected, which Spark needs to plan any scan of files.
+    """
+    paths = {feed.source: [] for feed in feeds}
+    for source, name in deliveries.select("source_dataset", "file_name").collect():
+        paths[source].append(_WILDCARD.sub(r"\\\g<0>", name))
+    records = (read_export(deliveries.sparkSession, paths[feed.source], feed) for feed in feeds)
+    return reduce(DataFrame.unionByName, records)
