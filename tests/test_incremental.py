@@ -58,9 +58,10 @@ def test_late_lines_displace_and_correct_stored_ones_across_a_stop(
         IncrementalLoad(warehouse, str(tmp_path / "work"), DAILY_SOURCE).run(delivered(spark, 3), WEDNESDAY)
 
 
-def test_the_command_takes_month_first_files_too_large_for_one_value(warehouse, tmp_path, settings):
+@pytest.mark.parametrize("command", ["run", "update"])
+def test_both_commands_take_month_first_files_too_large_for_one_value(warehouse, tmp_path, settings, command):
     settings({"spark.sql.sources.binaryFile.maxLength": "1"})
-    arguments = ["update", "--date", "2024-01-15", "--warehouse", warehouse.root, "--work", str(tmp_path / "work")]
+    arguments = [command, "--date", "2024-01-15", "--warehouse", warehouse.root, "--work", str(tmp_path / "work")]
     for name, feed in (("daily", DAILY), ("history", HISTORY)):
         (tmp_path / name).write_text(f"{','.join(feed.headers)}\n{name},A,mug,2,2/1/2023 12:00,5")
         arguments += [f"--{name}", str(tmp_path / name)]
