@@ -2,11 +2,13 @@
 
 import os
 import sys
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, write_data_folder
+from tests.support import AS_IF_LARGE, shuffled, write_data_folder
 from tillbook.session import build_session
 from tillbook.sources import files
 from tillbook.warehouse.store import Warehouse
@@ -76,6 +78,25 @@ def many_tasks(settings):
     settings(AS_IF_LARGE)
 
 
+@pytest.fixture
+def shuffled_by(monkeypatch):
+    """A function that runs an action and adds up what is `shuffled` for all the datasets that it writes."""
+
+    def measure(action) -> Counter:
+        parquet, amounts = DataFrameWriter.parquet, []
+
+        def measured(writer, *args, **options):
+            amounts.append(shuffled(writer._df))
+            parquet(writer, *args, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", measured)
+            action()
+        return sum(amounts, Counter())
+
+    return measure
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A warehouse whose tables haven't been created yet."""

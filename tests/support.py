@@ -1,6 +1,7 @@
 """Build small tables, and compare results."""
 
 import math
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -140,6 +141,24 @@ def scanned_rows(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def shuffled(rows: DataFrame) -> Counter:
+    """How many `rows`, and `bytes` before compression, Spark shuffles to compute `rows`."""
+    execution, totals = rows._jdf.queryExecution(), Counter()
+    execution.toRdd().count()
+    nodes = [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            totals["rows"] += node.metrics().apply("shuffleRecordsWritten").value()
+            totals["bytes"] += node.metrics().apply("dataSize").value()
+        nodes.extend(node.children().apply(at) for at in range(node.children().size()))
+    return totals
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Spark names every file anew, so equal sets mean untouched data."""
     return set(Path(folder).rglob("*.parquet"))

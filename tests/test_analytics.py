@@ -17,13 +17,14 @@ from tests.support import (
     values,
     write_data_folder,
 )
-from tillbook.analytics import baskets
+from tillbook.analytics import baskets, centrality
 from tillbook.analytics.centrality import copurchase_rank, product_centrality
 from tillbook.analytics.duplicates import relisted_products
 from tillbook.analytics.returns import allocate_returns_to_sales
 from tillbook.operators import joins
 from tillbook.quality.sampling import draw_invoices, write_audit_sample
 from tillbook.schemas import INVOICE_KEY, UNKNOWN
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 
@@ -129,6 +130,23 @@ def test_two_equal_giant_invoices_are_merged_once(spark):
     assert summary == (100_000, [99_999], pytest.approx(1e-5), pytest.approx(1e-5))
 
 
+def test_page_rank_over_many_tiles_with_hot_products_and_giant_invoices(spark, tmp_path, monkeypatch, many_tasks):
+    for name, value in {"SMALL_INVOICE": 5, "HOT_SUPPORT": 6, "GIANT_INVOICE": 50, "MAX_LINES_PER_TILE": 200}.items():
+        monkeypatch.setattr(centrality, name, value)
+    rng = random.Random(0)
+    invoices = [rng.sample(range(200), size) for size in [1, 2, 3, 5] * 60 + [8, 20, 70, 90]]
+    lines = [{"invoice_no": str(n), "product_code": str(code)} for n, held in enumerate(invoices) for code in held]
+    assert_exact_page_rank(spark, write_data_folder(tmp_path, dw_sales=sale_rows(*lines)))
+
+
+def test_centrality_shuffles_neither_pairs_nor_the_lines_in_every_step(spark, many_tasks, shuffled_by):
+    scattered = baskets.Baskets.of(generated_sales(spark, 40_000, "id div 40", "pmod(hash(id), 20000)"))
+    counting = shuffled_by(lambda: materialize(centrality.neighbour_counts(scattered)))
+    assert counting["rows"] < 6 * 40_000
+    crowded = baskets.Baskets.of(generated_sales(spark, 40_000, "id div 4", "pmod(hash(id), 100)"))
+    assert shuffled_by(lambda: centrality.page_rank(crowded))["rows"] < 40_000
+
+
 def test_similar_names_of_every_length_are_found(spark, tmp_path):
     rng = random.Random(0)
     names = []

@@ -2,57 +2,96 @@
 
 The graph links two products by the number of invoices that hold both. Its edges are never built: every
 step goes from products to invoices and back, so the work follows the number of sale lines. For the steps the
-lines are packed once into lists of bounded length, so that a step joins those lists and never single lines.
+invoices are dealt once into tiles that stay in place, so that a step shuffles a number per product and tile,
+and never the lines. Invoices too large for a tile are packed into lists of bounded length instead.
 """
 
 import math
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import Baskets
 from tillbook.concurrency import concurrently
-from tillbook.operators.joins import block_count, lookup, own_block, salted_join
+from tillbook.operators.joins import block_count, lookup, own_block, salted_join, spread
 from tillbook.sources.scratch import latest_only, materialize
 from tillbook.sources.tables import read_table
 
+# Invoices up to this size are no product's core: their bitmaps are short enough to go to each of their products.
+SMALL_INVOICE = 1_024
+# The bitmaps of a product in more invoices than this are merged by many tasks.
+HOT_SUPPORT = 20_000
+MAX_LINES_PER_TILE = 4_000_000
+# Fewer lines get smaller tiles, down to this size, so that all cores take part.
+MIN_LINES_PER_TILE = 250_000
+# Larger invoices would unbalance the tiles.
+GIANT_INVOICE = 50_000
+
+# Takes each product's offered `amount` to its invoices, and gives parts of the `amount` in each product's invoices.
+Pooling = Callable[[DataFrame], DataFrame]
+
+
+def _bitmaps(items: DataFrame) -> DataFrame:
+    """Each invoice's products as a list of `word` numbers and one of their `bits`. Long lists take several rows."""
+    placed = items.withColumns({"word": F.shiftright("product", 6), "blocks": block_count(F.col("size"))})
+    bits = F.expr("bit_or(shiftleft(1L, int(product & 63)))").alias("bits")
+    lists = (
+        placed.select("invoice", own_block("word").alias("block"), "product")
+        .repartition("invoice", "block")
+        .groupBy("invoice", "block", F.shiftright("product", 6).alias("word"))
+        .agg(bits)
+        .groupBy("invoice", "block")
+        .agg(F.collect_list(F.struct("word", "bits")).alias("words"))
+    )
+    return materialize(lists.select("invoice", "words.word", "words.bits"))
+
+
+def _merged(bitmaps: DataFrame, *keys: str) -> DataFrame:
+    """The `bits` of each `word` in any of the `_bitmaps` with the same `keys`."""
+    words = bitmaps.select(*keys, F.inline(F.arrays_zip("word", "bits")))
+    return words.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
+
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """For each product, the exact number of others that share an invoice with it.
 
     Invoices are bitmaps of 64 products to a word. A product's `core` is its largest invoice and those of
-    comparable size. Their bitmaps are OR-ed once for all products with the same core, so giant invoices cost
-    their lines and not their pairs. Only what the product's smaller invoices add is found for it alone.
+    comparable size, unless they are small. Their bitmaps are OR-ed once for all products with the same core, so
+    giant invoices cost their lines and not their pairs. Only what the product's other invoices add is found
+    for it alone: their bitmaps travel whole, and are taken apart only in the task that counts them.
     """
-    bits = F.expr("bit_or(shiftleft(1L, int(product & 63)))").alias("bits")
-    words = materialize(baskets.items.groupBy("invoice", F.shiftright("product", 6).alias("word")).agg(bits))
-    largest = baskets.items.groupBy("product").agg(F.max(F.struct("size", "invoice")).alias("largest"))
+    is_small = F.col("size") <= SMALL_INVOICE
+    large_items = baskets.items.filter(~is_small)
+    largest = large_items.groupBy("product").agg(F.max(F.struct("size", "invoice")).alias("largest"))
     is_core = (F.col("invoice") == F.col("largest.invoice")) | (F.pow("size", 2) > 64 * F.col("largest.size"))
-    compared = lookup(baskets.items, largest, ["product"])
+    compared = lookup(large_items, largest, ["product"])
     items = materialize(compared.select("invoice", "product", is_core.alias("is_core")))
     core_items = items.filter("is_core")
     core = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "invoice")) for seed in range(2)))
     cores = materialize(core_items.groupBy("product").agg(core.alias("core")))
 
+    bitmaps = _bitmaps(baskets.items)
     samples = core_items.join(cores.groupBy("core").agg(F.min("product").alias("product")), "product")
-    in_core = materialize(
-        salted_join(samples, words, ["invoice"], "product").groupBy("core", "word").agg(F.bit_or("bits").alias("bits"))
-    )
-    core_sizes = in_core.groupBy("core").agg(F.sum(F.bit_count("bits")).alias("in_core"))
-    other_items = lookup(items.filter("NOT is_core"), cores, ["product"])
-    elsewhere = (
-        salted_join(other_items, words, ["invoice"], "product")
-        .groupBy("product", "core", "word")
-        .agg(F.bit_or("bits").alias("met"))
+    in_core = materialize(_merged(salted_join(samples, bitmaps, ["invoice"], "product"), "core"))
+    core_sizes = in_core.groupBy("core").agg(F.sum(F.bit_count("bits")).alias("found"))
+
+    other_items = baskets.items.filter(is_small).drop("size").unionByName(items.filter("NOT is_core").drop("is_core"))
+    met = salted_join(lookup(other_items, cores, ["product"]), bitmaps, ["invoice"], "product")
+    (first_hot,) = baskets.products.filter(F.col("support") > HOT_SUPPORT).agg(F.min("product")).first()
+    is_hot = F.lit(False) if first_hot is None else F.col("product") >= first_hot
+    parts = spread(met.filter(~is_hot), "product"), met.filter(is_hot)
+    elsewhere = reduce(DataFrame.union, (_merged(part, "product", "core") for part in parts))
+    beside_core = lookup(elsewhere.dropna(subset="core"), in_core.withColumnRenamed("bits", "known"), ["core", "word"])
+    found = (
+        elsewhere.filter(F.isnull("core"))
+        .select("product", F.bit_count("bits").alias("found"))
+        .unionByName(beside_core.selectExpr("product", "bit_count(bits & ~coalesce(known, 0)) AS found"))
+        .unionByName(lookup(cores, core_sizes, ["core"]).select("product", "found"))
     )
-    added = (
-        lookup(elsewhere, in_core, ["core", "word"])
-        .groupBy("product")
-        .agg(F.expr("sum(bit_count(met & ~coalesce(bits, 0)))").alias("added"))
-    )
-    neighbours = (F.col("in_core") - 1 + F.zeroifnull("added")).alias("neighbours")
-    return lookup(cores, core_sizes, ["core"]).join(added, "product", "left").select("product", neighbours)
+    return found.groupBy("product").agg((F.sum("found") - 1).alias("neighbours"))
 
 
 def _packed(items: DataFrame, owner: str, member: str) -> DataFrame:
@@ -69,14 +108,45 @@ def _handed_out(amounts: DataFrame, lists: DataFrame) -> DataFrame:
     return given.groupBy(member).agg(F.sum("amount").alias("amount"))
 
 
-def _pass_on(ranks: DataFrame, by_product: DataFrame, by_invoice: DataFrame, damping: float) -> DataFrame:
+def _pooled_in_lists(by_product: DataFrame, by_invoice: DataFrame, offers: DataFrame) -> DataFrame:
+    return _handed_out(_handed_out(offers, by_product), by_invoice)
+
+
+def _tile_count(items: DataFrame) -> int:
+    lines, cores = items.count(), items.sparkSession.sparkContext.defaultParallelism
+    # Spark would shuffle a single partition again for every join.
+    return max(2, 1 + lines // MAX_LINES_PER_TILE, min(cores, 1 + lines // MIN_LINES_PER_TILE))
+
+
+@contextmanager
+def _tiled(items: DataFrame, tiles: int) -> Iterator[DataFrame]:
+    """Provide the lines with the `tile` of their invoice, cached in one partition per tile."""
+    tile = F.pmod(F.xxhash64("invoice"), F.lit(tiles)).cast("int")
+    lines = items.select(tile.alias("tile"), "invoice", "product").repartitionById(tiles, "tile").cache()
+    try:
+        # Spark knows how a cache is partitioned only once it is filled.
+        lines.count()
+        yield lines
+    finally:
+        lines.unpersist()
+
+
+def _pooled_in_tiles(lines: DataFrame, tiles: int, offers: DataFrame) -> DataFrame:
+    """An offer goes once to each of its product's `tiles`, and both joins then stay within a tile's task."""
+    sent = offers.select(F.explode("tiles").alias("tile"), "product", "amount").repartitionById(tiles, "tile")
+    given = lines.join(sent.hint("shuffle_hash"), ["tile", "product"])
+    pots = given.groupBy("tile", "invoice").agg(F.sum("amount").alias("amount"))
+    return lines.join(pots.hint("shuffle_hash"), ["tile", "invoice"]).select("product", "amount")
+
+
+def _pass_on(ranks: DataFrame, poolings: Sequence[Pooling], damping: float) -> DataFrame:
     """Add the `next_rank` that one PageRank step gives.
 
     Each product puts its rank per unit of weight into its invoices' pots, and takes what the others put in.
     """
     offers = ranks.withColumn("offer", F.try_divide("rank", "weight"))
-    pots = _handed_out(offers.withColumnRenamed("offer", "amount"), by_product)
-    taken = _handed_out(pots, by_invoice)
+    parts = (pooled(offers.withColumnRenamed("offer", "amount")) for pooled in poolings)
+    taken = reduce(DataFrame.unionByName, parts).groupBy("product").agg(F.sum("amount").alias("amount"))
     received = F.coalesce(F.col("amount") - F.col("shares") * F.col("offer"), F.lit(0.0))
     return offers.join(taken, "product", "left").withColumn("next_rank", 1 + damping * received)
 
@@ -91,16 +161,22 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0005
     Plain steps are quick on a well-mixed graph and slow on stars and chains. Once they are seen to be slow,
     they get the momentum of the second-order Richardson method, whose pace holds on any graph.
     """
-    is_shared = F.col("size") > 1
+    is_shared, is_giant = F.col("size") > 1, F.col("size") > GIANT_INVOICE
     totals = F.sum(F.col("size") - 1).alias("weight"), F.count_if(is_shared).alias("shares")
-    weights, by_product, by_invoice = concurrently(
-        baskets.items.sparkSession,
-        [
-            partial(materialize, baskets.items.groupBy("product").agg(*totals)),
-            partial(_packed, baskets.items.filter(is_shared), "product", "invoice"),
-            partial(_packed, baskets.items.filter(is_shared), "invoice", "product"),
-        ],
-    )
+    ordinary, giants = baskets.items.filter(is_shared & ~is_giant), baskets.items.filter(is_giant)
+    tiles = _tile_count(ordinary)
+    with _tiled(ordinary, tiles) as lines:
+        poolings = [partial(_pooled_in_tiles, lines, tiles)]
+        if not giants.isEmpty():
+            lists = _packed(giants, "product", "invoice"), _packed(giants, "invoice", "product")
+            poolings.append(partial(_pooled_in_lists, *lists))
+        places = lines.groupBy("product").agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
+        weights = materialize(baskets.items.groupBy("product").agg(*totals).join(places, "product", "left"))
+        return _settled(weights, poolings, damping, tolerance)
+
+
+def _settled(weights: DataFrame, poolings: Sequence[Pooling], damping: float, tolerance: float) -> DataFrame:
+    """Each product's `score` once a step moves no rank by more than `tolerance`."""
     extent = weights.agg(F.count("*"), F.count_if(F.col("weight") > 0), F.sum("weight"))
     products, linked, total_weight = extent.first()
     passed_on = linked * damping / (1 - damping)
@@ -112,7 +188,7 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0005
     last_rank, rank, next_rank = F.col("last_rank"), F.col("rank"), F.col("next_rank")
     keep = latest_only()
     while moved > tolerance:
-        stepped = _pass_on(ranks, by_product, by_invoice, damping).withColumns(
+        stepped = _pass_on(ranks, poolings, damping).withColumns(
             {"last_rank": rank, "rank": next_rank + momentum * (next_rank - last_rank)}
         )
         ranks = keep(stepped.select(*ranks.columns))
