@@ -1,6 +1,6 @@
 """The transform job: unified feed lines to curated sales, returns, rejected lines and product names."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,14 @@ from tillbook.concurrency import concurrently
 from tillbook.operators.cleaning import clean_lines, remember_raw
 from tillbook.operators.constraints import SALE_RULES, StorageRules
 from tillbook.operators.dedup import keep_priority_source
+from tillbook.operators.joins import lookup
 from tillbook.operators.naming import canonical_names
 from tillbook.operators.revenue import value_returns, value_sales
 from tillbook.operators.routing import NO_QUANTITY, REJECTED, RETURN, SALE, on_route, route_lines
-from tillbook.schemas import CURATED_AMOUNT, DEFAULT_PRIORITY, STORAGE_KEY
+from tillbook.operators.sieves import repeated_keys, sift, sparse_lookup
+from tillbook.schemas import BUSINESS_KEY, CURATED_AMOUNT, DEFAULT_PRIORITY, STORAGE_KEY, UNKNOWN
 from tillbook.sources.feeds import FEEDS, Feed
-from tillbook.sources.scratch import new_folder, short_lived, write_dataset
+from tillbook.sources.scratch import Keep, new_folder, short_lived, write_dataset
 from tillbook.sources.tables import unify_feeds
 
 
@@ -41,6 +43,14 @@ def route_feeds(
     return route_lines(keep_priority_source(clean_lines(lines, feeds=feeds), priority_source))
 
 
+def _routed_once(lines: DataFrame, priority_source: str, feeds: Iterable[Feed], keep: Keep) -> DataFrame:
+    """The rows of `route_feeds`, written down. Only lines that may share their key with another are shuffled."""
+    cleaned = clean_lines(lines, feeds=feeds).fillna(UNKNOWN, "source_dataset")
+    routed = keep(route_lines(cleaned))
+    rivals, unrivalled = sift(routed, keep(repeated_keys(routed, BUSINESS_KEY)), BUSINESS_KEY)
+    return unrivalled.unionByName(keep(keep_priority_source(rivals, priority_source)))
+
+
 def _valued_returns(routed: DataFrame) -> DataFrame:
     return value_returns(on_route(routed, RETURN).withColumn("quantity_returned", F.abs("quantity")))
 
@@ -54,9 +64,9 @@ def curated_returns(routed: DataFrame) -> DataFrame:
     return _rounded(_valued_returns(routed), "return_value")
 
 
-def curated_sales(routed: DataFrame) -> DataFrame:
+def curated_sales(routed: DataFrame, join: Callable[..., DataFrame] = lookup) -> DataFrame:
     """The valid sales among routed lines, with their UTC day and their gross and net revenue."""
-    valued = value_sales(on_route(routed, SALE), _valued_returns(routed))
+    valued = value_sales(on_route(routed, SALE), _valued_returns(routed), join)
     return _rounded(valued, "gross_revenue", "net_revenue")
 
 
@@ -80,19 +90,19 @@ def curate(
     """
     spark = lines.sparkSession
     sales_path, returns_path, rejected_path, products_path = Curated.paths(folder)
-    survivors = route_feeds(remember_raw(lines), priority_source, feeds)
     with short_lived(spark) as keep:
         routed, products = concurrently(
             spark,
             [
-                lambda: keep(survivors, partition_by=["route"]),
+                lambda: _routed_once(remember_raw(lines), priority_source, feeds, keep),
                 lambda: write_dataset(canonical_names(lines), products_path),
             ],
         )
+        valued = curated_sales(routed, sparse_lookup)
         sales, returns, rejected = concurrently(
             spark,
             [
-                lambda: write_dataset(_raw_where_refused(curated_sales(routed), SALE_RULES), sales_path),
+                lambda: write_dataset(_raw_where_refused(valued, SALE_RULES), sales_path, "zstd"),
                 lambda: write_dataset(curated_returns(routed), returns_path),
                 lambda: write_dataset(on_route(routed, REJECTED), rejected_path),
             ],
