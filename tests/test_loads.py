@@ -28,7 +28,7 @@ from tillbook.warehouse import facts, layout
 from tillbook.warehouse.catalog import upsert_products
 from tillbook.warehouse.facts import load_facts, load_returns, load_sales
 from tillbook.warehouse.rejects import log_rejects
-from tillbook.warehouse.store import RETURNS, Warehouse
+from tillbook.warehouse.store import SALES, RETURNS, Warehouse
 from tillbook.warehouse.table import Table, UnfinishedChange
 
 DAY_1, DAY_2, DAY_3 = (date(2024, 1, day) for day in (1, 2, 3))
@@ -268,3 +268,18 @@ def test_a_new_or_emptied_table_is_plain_parquet(spark, warehouse):
     assert len(data_files(warehouse.sales.path)) == 1
     warehouse.withdraw_run(DAY_1)
     assert placed(warehouse) == []
+
+
+def test_a_bulk_load_shuffles_neither_new_rows_nor_survivors(spark, warehouse, monkeypatch, many_tasks, shuffled_by):
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_FILE", 10)
+    monkeypatch.setattr(facts, "MAX_BROADCAST_IDS", 50)
+    old, new = "o" * 100, "n" * 100
+    warehouse.create(sales=stored(spark, *(line(str(number), country=old) for number in range(3_000))))
+    arriving = batch(spark, *(line(str(number), country=new) for number in range(2_900, 5_900)))
+    rows = facts.storable_rows(SALES.rules.check(arriving), SALES, DAY_2)
+    assert shuffled_by(lambda: facts.upsert_facts(warehouse.sales, SALES, rows))["bytes"] < 400 * 3_000
+
+    found = values(warehouse.sales.read().selectExpr("int(product_code)", "country", "sale_id"))
+    assert [row[:2] for row in found] == [(number, old if number < 2_900 else new) for number in range(5_900)]
+    ids = [row[2] for row in found]
+    assert ids[:3_000] == list(range(1, 3_001)) and len(set(ids)) == 5_900
