@@ -22,6 +22,7 @@ from tests.support import (
     write_data_folder,
 )
 from tillbook import schemas
+from tillbook.models import recommendations
 from tillbook.models.anomalies import flag_unusual_invoices
 from tillbook.models.categories import predict_categories, predict_product_category, suggest_categories
 from tillbook.models.clustering import cluster_customers
@@ -185,6 +186,23 @@ def test_recommendations_are_the_same_however_the_rows_are_dealt(spark, sample_d
     assert_same_rows(records(recommend_products(spark, sample_dir)), first)
 
 
+def test_products_lie_in_fewer_blocks_than_customers_with_the_same_recommendations(spark, sample_dir, monkeypatch):
+    fit, blocks = recommendations.ALS.fit, []
+
+    def noted(factoriser, ratings):
+        blocks.append((factoriser.getNumUserBlocks(), factoriser.getNumItemBlocks()))
+        return fit(factoriser, ratings)
+
+    monkeypatch.setattr(recommendations.ALS, "fit", noted)
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_BLOCK", 3_000)
+    found = records(recommend_products(spark, sample_dir))
+    ((customer_blocks, product_blocks),) = blocks
+    assert customer_blocks > product_blocks == 1
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_PRODUCT_BLOCK", 3_000)
+    assert_same_rows(found, records(recommend_products(spark, sample_dir)))
+    assert blocks[1] == (customer_blocks, customer_blocks)
+
+
 def test_recommendations_stop_when_candidates_run_out(spark, awkward_dir):
     assert checked_recommendations(spark, awkward_dir, purchases_around_october(awkward_dir)[0])
 

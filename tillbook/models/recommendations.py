@@ -23,6 +23,8 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 PURCHASES_PER_BLOCK = 500_000
+# About 40 MB once packed. Each pass sends a customer's factors to every block that holds one of their products.
+PURCHASES_PER_PRODUCT_BLOCK = 5_000_000
 # The ranking of all customers' purchases, for those who have exhausted their own segment's.
 _EVERYONE = -1
 
@@ -43,6 +45,17 @@ class TasteModel:
     max_steps: int = 100
 
 
+def _factoriser(model: TasteModel, purchases: int) -> ALS:
+    """Alternating least squares in blocks of bounded size.
+
+    The starting factors depend on the customers' blocks, so their number must not depend on the cluster. The
+    products' blocks only decide how often factors are shuffled, so they are few and large.
+    """
+    factoriser = ALS(rank=model.dimensions, maxIter=model.passes, implicitPrefs=True, alpha=5.0, seed=0)
+    factoriser.setNumUserBlocks(1 + purchases // PURCHASES_PER_BLOCK)
+    return factoriser.setNumItemBlocks(1 + purchases // PURCHASES_PER_PRODUCT_BLOCK)
+
+
 def _taste_segments(
     purchases: DataFrame, customers: DataFrame, products: DataFrame, model: TasteModel
 ) -> DataFrame:
@@ -59,10 +72,7 @@ def _taste_segments(
     )
     numbered = lookup(lookup(purchases, users, ["customer_id"]), items, ["product_code"])
     ratings = materialize(numbered.select("user", "item", F.log1p("lines").alias("rating")))
-    factoriser = ALS(rank=model.dimensions, maxIter=model.passes, implicitPrefs=True, alpha=5.0, seed=0)
-    # The starting factors depend on the blocks, so their number must not depend on the cluster.
-    blocks = 1 + ratings.count() // PURCHASES_PER_BLOCK
-    tastes = factoriser.setNumBlocks(blocks).fit(ratings).userFactors
+    tastes = _factoriser(model, ratings.count()).fit(ratings).userFactors
     length = F.sqrt(F.aggregate("features", F.lit(1e-12), lambda squares, value: squares + value * value))
     direction = F.transform("features", lambda value: value / F.col("length")).alias("taste")
     directions = materialize(tastes.withColumn("length", length).select(F.col("id").alias("user"), direction))
