@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.csv_model import deliveries_in, feed_of, header_and_records, usable_lines
-from tests.support import assert_same_rows, frame, physical_plan, records, values
+from tests.support import assert_same_rows, frame, physical_plan, records, shuffled, values
 from tillbook.plans.extract import extract_daily_files, extract_history_files, stage_feed
 from tillbook.quality.deliveries import audit_delivered_files, date_orders, detect_date_order
 from tillbook.schemas import DELIVERIES, LINE_FIELDS, text_schema
+from tillbook.sources import exports
 from tillbook.sources.deliveries import parse_deliveries, read_deliveries, usable_records
 from tillbook.sources.exports import parse_from_disk, read_export
 from tillbook.sources.feeds import DAILY, HISTORY, unify
@@ -144,6 +145,25 @@ def test_many_tasks_share_one_file_with_quoted_line_breaks(spark, tmp_path, many
     assert max(count for _, count in parsed.groupBy(F.spark_partition_id()).count().collect()) < 1_000
 
 
+def test_no_task_sorts_all_lines_of_a_long_byte_range(spark, tmp_path):
+    (tmp_path / "year.csv").write_text("InvoiceNo,Description\n" + "".join(f'{n},"a\nb\nc"\n' for n in range(60_000)))
+    parsed = read_export(spark, str(tmp_path), DAILY).withColumn("task", F.spark_partition_id())
+    numbers, names, tasks = zip(*values(parsed, "invoice_no", "description", "task"))
+    assert sorted(map(int, numbers)) == list(range(60_000)) and set(names) == {"a\nb\nc"}
+    assert max(map(tasks.count, set(tasks))) < 40_000
+
+
+def test_a_larger_export_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "BYTES_PER_TASK", 100)
+    (tmp_path / "year.csv").write_text("InvoiceNo\n" + "1\n" * 15_000)
+    assert ", 301), REPARTITION_BY_NUM" in physical_plan(read_export(spark, str(tmp_path), DAILY))
+
+
+def test_the_lines_of_an_export_are_shuffled_once(spark, tmp_path):
+    (tmp_path / "year.csv").write_text("InvoiceNo\n" + "1\n" * 15_000)
+    assert shuffled(read_export(spark, str(tmp_path), DAILY))["rows"] < 16_000
+
+
 def test_only_the_listed_files_are_parsed_from_disk_whatever_their_names(spark, tmp_path, settings):
     settings({"spark.sql.sources.binaryFile.maxLength": "1"})
     for number, name in enumerate(["day1.csv", "day[1].csv", "day*.csv", "50% of {a,b}.csv"]):

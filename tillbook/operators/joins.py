@@ -48,11 +48,11 @@ def every_block() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
     """Shuffle by `keys` over all cores, for a step with much more work than its input's bytes suggest."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(tasks, min_tasks), *keys)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Spark cuts a file into byte ranges at line feeds, but a line feed inside quotes ends no record, and a range
 can't tell by itself whether it begins inside quotes. So each range is summed up for both cases. The summaries
 of a file, one row per range, then settle which case holds, and only the lines of records that have a line
-break are brought together.
+break are brought together. Ranges are cut further, to a bounded number of lines, and the number of tasks follows
+the size of the files, so a task sorts no more lines for a large export than for a small one.
 """
 
 import re
@@ -13,10 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import spread
 from tillbook.sources.deliveries import ENCODING, QUOTED, parse_records, split_fields, with_layout
 from tillbook.sources.feeds import FEEDS, Feed
 
-_RANGE = ["file_id", "range_start"]
+# A power of two, so that a mask gives the first line of a range.
+LINES_PER_RANGE = 1 << 13
+BYTES_PER_TASK = 16 << 20
+
+_RANGE = ["file_id", "range_start", "range_line"]
 _FIELD = rf'(?:{QUOTED}|(?!"))[^,]*+'
 _WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
@@ -34,11 +40,17 @@ def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
             F.monotonically_increasing_id().alias("line_no"),
             F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
         )
+        .withColumn("range_line", F.col("line_no").bitwiseAND(-LINES_PER_RANGE))
         .withColumn("if_outside", has_quote & ~line.rlike(_WHOLE_RECORD))
         .withColumn("if_inside", ~has_quote | ~F.concat(F.lit('"'), line).rlike(_WHOLE_RECORD))
     )
 
 
+def _task_count(spark: SparkSession, path: str | list[str]) -> int:
+    (size,) = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()
+    return 1 + (size or 0) // BYTES_PER_TASK
+
+
 def _chained(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Make `if_outside` and `if_inside` refer to the start of the window's first part, and not of each part.
 
@@ -75,7 +87,7 @@ def _range_starts(lines: DataFrame, feed: Feed) -> DataFrame:
         F.max(F.when(F.col("begins_if_inside"), _place())).alias("last_if_inside"),
         F.min(F.when(filled, F.struct(_place().alias("place"), "line"))).alias("first"),
     )
-    in_order = Window.partitionBy("file_id").orderBy("range_start")
+    in_order = Window.partitionBy("file_id").orderBy("range_start", "range_line")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last = F.when(F.col("inside"), F.col("last_if_inside")).otherwise(F.col("last_if_outside"))
     starts = (
@@ -99,8 +111,9 @@ def read_export(spark: SparkSession, path: str | list[str], feed: Feed) -> DataF
     never closed is ordinary text, so it can't swallow the rest of a file.
     """
     in_order = Window.partitionBy(*_RANGE).orderBy("line_no")
+    dealt = spread(_lines(spark, path), *_RANGE, min_tasks=_task_count(spark, path))
     lines = (
-        _chained(_lines(spark, path), in_order)
+        _chained(dealt, in_order)
         .withColumn("begins_if_outside", ~F.lag("if_outside", default=False).over(in_order))
         .withColumn("begins_if_inside", ~F.lag("if_inside", default=True).over(in_order))
     )
